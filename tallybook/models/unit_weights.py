@@ -37,18 +37,16 @@ def estimate_net_deltas(log: DataFrame, moves: DataFrame, holdout: date) -> Data
     """
     is_discrete = fold("calculation_method") == DISCRETE
     counted = log.where(is_discrete).select(
-        item_of(), SKU, F.lit(DISCRETE).alias("method"), grams_per_unit("quantity_gram", "number_of_unit").alias("weight")
+        item_of(), SKU, grams_per_unit("quantity_gram", "number_of_unit").alias("weight")
     )
     moved = moves.where(F.col("time") < midnight(holdout)).select(
         item_of(), grams_per_unit(NET_DELTA, UNIT_DELTA).alias("weight")
     )
-    items = latest_counts(log).where(is_discrete).select(
-        item_of(), SKU, fold("calculation_method").alias("method"), F.col("time").alias("count_time")
-    )
-    items = lookup(items, _median_weight(counted.select(ITEM, "weight").union(moved), ITEM, "of_item"), ITEM)
+    overall = quartiles(counted, [], "weight", TOLERANCE).first()["median"] or 0.0
+    items = latest_counts(log).where(is_discrete).select(item_of(), SKU, F.col("time").alias("count_time"))
+    items = lookup(items, _median_weight(counted.drop(SKU).union(moved), ITEM, "of_item"), ITEM)
     items = lookup(items, _median_weight(counted, SKU, "of_sku"), SKU)
-    items = lookup(items, _median_weight(counted, "method", "of_all"), "method")
-    weights = items.select(ITEM, "count_time", F.coalesce("of_item", "of_sku", "of_all", F.lit(0.0)).alias("weight"))
+    weights = items.select(ITEM, "count_time", F.coalesce("of_item", "of_sku", F.lit(overall)).alias("weight"))
 
     wanted = (F.col(UNIT_DELTA) != 0) & (F.isnull(NET_DELTA) | (F.col("time") >= midnight(holdout)))
     return (
