@@ -10,14 +10,32 @@ from pyspark.sql import functions as F
 from tallybook.schemas import GRAMS, UNITS
 
 
-def units(value: Column) -> Column:
+def as_column(value: Column | str) -> Column:
+    """The expression, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def units(value: Column | str) -> Column:
     """A computed unit count, with one decimal."""
-    return value.cast(UNITS.simpleString())
+    return as_column(value).cast(UNITS.simpleString())
 
 
-def grams(value: Column) -> Column:
+def grams(value: Column | str) -> Column:
     """A computed weight, with two decimals."""
-    return value.cast(GRAMS.simpleString())
+    return as_column(value).cast(GRAMS.simpleString())
+
+
+def to_hundredths(name: str) -> Column:
+    """A recorded figure as a whole number of hundredths, which Spark adds up much faster than decimals.
+
+    The step through a double is exact for figures of up to fifteen digits; recorded ones have ten.
+    """
+    return F.expr(f"CAST(rint(CAST({name} AS double) * 100) AS bigint)")
+
+
+def from_hundredths(value: Column | str) -> Column:
+    """A whole number of hundredths as an exact decimal."""
+    return as_column(value) * F.lit(Decimal("0.01"))
 
 
 def or_zero(value: Column | str) -> Column:
@@ -33,7 +51,7 @@ def at_least_zero(value: Column | str) -> Column:
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that satisfy ``where``; 0 when there is nothing to add."""
     if where is not None:
-        value = F.when(where, F.col(value) if isinstance(value, str) else value)
+        value = F.when(where, as_column(value))
     return or_zero(F.sum(value))
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import day_of, days_until
-from tallybook.functions.quantities import at_least_zero, total
+from tallybook.functions.quantities import from_hundredths, outflow, total, units
 from tallybook.models.fitting import fit_linear
-from tallybook.operators.history import StockCard
+from tallybook.operators.card import StockCard
 from tallybook.operators.ledger import ITEM
 from tallybook.session import materialize
 
@@ -24,15 +24,15 @@ MIN_EXAMPLES = 10
 
 def _outlooks(log: DataFrame, moves: DataFrame, cutoff: date) -> DataFrame:
     """Each stocked item's past and its fate, as seen from the cutoff (period 0) and from earlier starts."""
-    entries = StockCard(log, moves, before=cutoff + timedelta(days=HORIZON_DAYS)).entries
+    entries = StockCard(log, moves, before=cutoff + timedelta(days=HORIZON_DAYS)).entries()
     ago, period = F.col("days_ago"), F.col("period")
     # Entries are first reduced to the periods that they fall in, so that only those are copied per outlook.
     spans = (
         entries.withColumn("days_ago", days_until(cutoff, day_of("time")))
         .groupBy(ITEM, F.least(F.ceil(ago / HORIZON_DAYS), F.lit(PAST_PERIODS + 2)).alias("span"))
         .agg(
-            F.max_by("unit_balance", "time").alias("closing"),
-            F.sum(at_least_zero(F.negative("unit_change"))).alias("used"),
+            units(from_hundredths(F.max_by("unit_balance", "time"))).alias("closing"),
+            units(from_hundredths(outflow("unit_change"))).alias("used"),
             F.min(ago).alias("last_ago"),
             F.max(ago).alias("first_ago"),
         )

@@ -43,7 +43,8 @@ def estimate_net_deltas(log: DataFrame, moves: DataFrame, holdout: date) -> Data
         item_of(), grams_per_unit(NET_DELTA, UNIT_DELTA).alias("weight")
     )
     overall = quartiles(counted, [], "weight", TOLERANCE).first()["median"] or 0.0
-    items = latest_counts(log).where(is_discrete).select(item_of(), SKU, F.col("time").alias("count_time"))
+    latest = latest_counts(log, "calculation_method", SKU).where(is_discrete)
+    items = latest.select(item_of(), SKU, F.col("time").alias("count_time"))
     items = lookup(items, _median_weight(counted.drop(SKU).union(moved), ITEM, "of_item"), ITEM)
     items = lookup(items, _median_weight(counted, SKU, "of_sku"), SKU)
     weights = items.select(ITEM, "count_time", F.coalesce("of_item", "of_sku", F.lit(overall)).alias("weight"))

@@ -1,8 +1,4 @@
-"""Stock over time: each item's running balance, and the reports that follow from it.
-
-Unlike the position, the history treats a recount as a fresh start: from its time on it replaces the book
-balance. Log statuses play no part.
-"""
+"""Reports on stock over time, all drawn from the stock card."""
 
 from __future__ import annotations
 
@@ -11,91 +7,21 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import day_of, midnight, month_of
-from tallybook.functions.quantities import at_least_zero, grams, or_zero, total, units
-from tallybook.operators.ledger import GROSS_DELTA, ITEM, NET_DELTA, UNIT_DELTA, best_count, item_times, with_item
-from tallybook.operators.position import net_weight_after
+from tallybook.functions.dates import day_of, month_of
+from tallybook.functions.quantities import from_hundredths, grams, inflow, or_zero, outflow, units
+from tallybook.functions.text import folded
+from tallybook.operators.card import StockCard
+from tallybook.operators.ledger import ITEM
 from tallybook.operators.tiers import SKU
-from tallybook.scale.running import Nearest, Slicing, Sum
-
-_COUNTED = ("number_of_unit", "quantity_gram", "gross_weight", "tare_weight", "calculation_method")
-_MOVED = {"units": UNIT_DELTA, "net": NET_DELTA, "gross": GROSS_DELTA}
-
+from tallybook.scale.running import Nearest
 
-def _dated(rows: DataFrame, before: date | None = None) -> DataFrame:
-    in_range = F.isnotnull("time") if before is None else F.col("time") < midnight(before)
-    return with_item(rows.where(F.isnotnull("inventory_id") & in_range))
 
+def _as_units(name: str, hundredths: Column | None = None) -> Column:
+    return units(from_hundredths(name if hundredths is None else hundredths)).alias(name)
 
-def _events(log: DataFrame, moves: DataFrame, fields: tuple[str, ...], before: date | None = None) -> DataFrame:
-    """One row per item and time: what moved then, and any ``count`` as a struct of its time and ``fields``."""
-    best = best_count()
-    count = F.struct(F.col("time").alias("count_time"), *[best[name].alias(name) for name in fields])
-    counts = _dated(log, before).groupBy(ITEM, "time").agg(count.alias("count"))
-    sums = [grams(F.sum(delta)).alias(name) for name, delta in _MOVED.items()]
-    changes = _dated(moves, before).groupBy(ITEM, "time").agg(F.count("*").alias("moves"), *sums)
-    return changes.join(counts, [ITEM, "time"], "full")
 
-
-class StockCard:
-    """Every item's balance after each distinct time at which it was counted or moved.
-
-    ``entries`` starts at an item's first count, and ends before the day ``before`` if one is given. Its
-    columns are ``item``, ``time``, ``count_time``, ``is_count``, ``unit_change``, the three balances, and
-    the figures and ``labels`` of the count in force.
-    """
-
-    def __init__(
-        self, log: DataFrame, moves: DataFrame, labels: tuple[str, ...] = (), before: date | None = None
-    ):
-        self._slicing = Slicing(item_times(moves, log), ITEM, ["time"])
-        events = _events(log, moves, (*_COUNTED, *labels), before)
-        # What moved since the count in force is what has moved by now, less what had moved by that count.
-        moved = self._slicing.scan(events, {f"{name}_by_now": Sum(or_zero(name)) for name in _MOVED})
-        by_then = [grams(F.col(f"{name}_by_now")).alias(f"{name}_by_then") for name in _MOVED]
-        is_count = F.isnotnull("count")
-        in_force = Nearest(F.when(is_count, F.struct("count.*", *by_then)))
-        anchored = self._slicing.scan(moved, {"in_force": in_force})
-
-        since = {name: F.col(f"{name}_by_now") - F.col(f"{name}_by_then") for name in _MOVED}
-        self.entries = (
-            anchored.where(F.isnotnull("in_force"))
-            .select("*", "in_force.*")
-            .withColumns(
-                {
-                    "is_count": is_count,
-                    "unit_change": units(F.when(is_count, 0).otherwise(or_zero("units"))),
-                    "unit_balance": units(F.col("number_of_unit") + since["units"]),
-                    "gross_balance": grams(F.col("gross_weight") + since["gross"]),
-                    "net_balance": net_weight_after(since["net"], since["gross"]),
-                }
-            )
-        )
-
-    def looking_back(self, **values: Column) -> DataFrame:
-        """The entries, each with the last non-null ``values`` among its item's earlier entries."""
-        nearest = {name: Nearest(value) for name, value in values.items()}
-        return self._slicing.scan(self.entries, nearest, exclusive=True)
-
-    def postings(self, label: str, **holdings: Column) -> DataFrame:
-        """The entries as changes to the ``holdings`` of each value of ``label``.
-
-        An entry adds what the item holds now and takes back what it held before, so the changes up to any
-        time add up to the holdings at that time, without finding each item's last entry per period. When a
-        recount changes the label, a second row takes the old holdings out of the old label.
-        """
-        now = F.struct(label, *[value.alias(name) for name, value in holdings.items()])
-        relabelled = F.isnotnull("before") & ~F.col(f"before.{label}").eqNullSafe(F.col(label))
-        held = {name: or_zero(f"before.{name}") for name in holdings}
-        change = [(holdings[name] - F.when(relabelled, 0).otherwise(held[name])).alias(name) for name in held]
-        release = [(-held[name]).alias(name) for name in held]
-        rows = F.array(F.struct(label, *change), F.when(relabelled, F.struct(f"before.{label}", *release)))
-        return (
-            self.looking_back(before=now)
-            .select("time", "is_count", "unit_change", F.isnull("before").alias("is_new"), F.explode(rows).alias("row"))
-            .where(F.isnotnull("row"))
-            .select("time", "is_count", "is_new", "unit_change", "row.*")
-        )
+def _as_grams(name: str, hundredths: Column | None = None) -> Column:
+    return grams(from_hundredths(name if hundredths is None else hundredths)).alias(name)
 
 
 def carry_forward(changes: DataFrame, key: str, period: str, step: str, last: date, held: list[str]) -> DataFrame:
@@ -122,68 +48,52 @@ def carry_forward(changes: DataFrame, key: str, period: str, step: str, last: da
 
 
 def stock_card(log: DataFrame, moves: DataFrame) -> DataFrame:
-    """The audit trail: one row per item and time, with its balances. Movements at a count's time are void."""
-    return StockCard(log, moves, (SKU,)).entries.select(
+    """The audit trail: one row per item and time, with the balances after it."""
+    entries = StockCard(log, moves, (SKU,)).entries()
+    return entries.select(
         F.col(ITEM).alias("inventory_id"),
         "time",
         SKU,
         "is_count",
-        "unit_change",
-        "unit_balance",
-        "gross_balance",
-        "net_balance",
+        _as_units("unit_change"),
+        _as_units("unit_balance"),
+        _as_grams("gross_balance"),
+        _as_grams("net_balance"),
     )
 
 
 def overdraft_episodes(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Each unbroken run of entries with negative units or gross weight, and the entry that ended it."""
+    card = StockCard(log, moves)
     overdrawn = (F.least("unit_balance", "gross_balance") < 0).eqNullSafe(True)
-    # A run and the entry that ends it look back on the same last sound entry, which so names the episode.
-    entries = StockCard(log, moves).looking_back(
-        last_sound=F.when(~overdrawn, F.col("time")), was_overdrawn=overdrawn
-    )
+    continues = F.col("was_overdrawn").eqNullSafe(True)
+    involved = card.entries(was_overdrawn=overdrawn).where(overdrawn | continues)
     by_count = F.max(F.when(~overdrawn, F.col("is_count")))
     return (
-        entries.where(overdrawn | F.col("was_overdrawn"))
-        .groupBy(F.col(ITEM).alias("inventory_id"), "last_sound")
+        card.slicing.scan(involved, {"start_time": Nearest(F.when(~continues, F.col("time")))})
+        .groupBy(F.col(ITEM).alias("inventory_id"), "start_time")
         .agg(
-            F.min("time").alias("start_time"),
             F.max(F.when(~overdrawn, F.col("time"))).alias("end_time"),
             F.count_if(overdrawn).alias("entries"),
-            F.min(F.when(overdrawn, F.col("unit_balance"))).alias("lowest_units"),
-            F.min(F.when(overdrawn, F.col("gross_balance"))).alias("lowest_gross"),
+            _as_units("lowest_units", F.min(F.when(overdrawn, F.col("unit_balance")))),
+            _as_grams("lowest_gross", F.min(F.when(overdrawn, F.col("gross_balance")))),
             F.when(by_count, "count").when(~by_count, "movement").alias("ended_by"),
         )
-        .drop("last_sound")
     )
 
 
 def recount_variance(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Each recount against the previous count plus the movements up to it. Losses are negative."""
-    events = _events(log, moves, ("number_of_unit", "gross_weight"))
-    periods = (
-        Slicing(item_times(moves, log), ITEM, ["time"])
-        .scan(events, {"previous": Nearest("count")}, exclusive=True)
-        .where(F.isnotnull("previous"))
-        .groupBy(ITEM, F.col("previous.count_time").alias("previous_time"))
-        .agg(
-            F.max("count.count_time").alias("time"),
-            total("moves").alias("move_count"),
-            units(F.max("previous.number_of_unit") + total("units")).alias("book_units"),
-            grams(F.max("previous.gross_weight") + total("gross")).alias("book_gross"),
-            F.max("count.number_of_unit").alias("found_units"),
-            F.max("count.gross_weight").alias("found_gross"),
-        )
-    )
-    return periods.where(F.isnotnull("time")).select(
+    recounts = StockCard(log, moves).recounts()
+    return recounts.select(
         F.col(ITEM).alias("inventory_id"),
         "time",
         "previous_time",
         "move_count",
-        "book_units",
-        "book_gross",
-        units(F.col("found_units") - F.col("book_units")).alias("unit_variance"),
-        grams(F.col("found_gross") - F.col("book_gross")).alias("gross_variance"),
+        _as_units("book_units"),
+        _as_grams("book_gross"),
+        _as_units("unit_variance", F.col("unit_balance") - F.col("book_units")),
+        _as_grams("gross_variance", F.col("gross_balance") - F.col("book_gross")),
     )
 
 
@@ -192,17 +102,16 @@ def monthly_stock_rollforward(log: DataFrame, moves: DataFrame, before: date) ->
 
     ``units_counted`` is what new items and recounts contributed. Unknown balances count as 0.
     """
-    postings = StockCard(log, moves, (SKU,), before).postings(
-        SKU, held_units=or_zero("unit_balance"), held_net=or_zero("net_balance")
-    )
     changes = (
-        postings.where(F.isnotnull(SKU))
+        StockCard(log, moves, (SKU,), before)
+        .postings(SKU, unit_growth=or_zero("unit_balance"), net_growth=or_zero("net_balance"))
+        .where(F.isnotnull(SKU))
         .groupBy(SKU, month_of("time").alias("month_start"))
         .agg(
-            F.sum(at_least_zero("unit_change")).alias("units_in"),
-            F.sum(at_least_zero(F.negative("unit_change"))).alias("units_out"),
-            F.sum("held_units").alias("unit_growth"),
-            F.sum("held_net").alias("net_growth"),
+            inflow("unit_change").alias("units_in"),
+            outflow("unit_change").alias("units_out"),
+            F.sum("unit_growth").alias("unit_growth"),
+            F.sum("net_growth").alias("net_growth"),
         )
         .selectExpr("*", "unit_growth AS closing_units", "net_growth AS closing_net")
     )
@@ -210,29 +119,30 @@ def monthly_stock_rollforward(log: DataFrame, moves: DataFrame, before: date) ->
     return carry_forward(changes, SKU, "month_start", "month", last, ["closing_units", "closing_net"]).select(
         SKU,
         "month_start",
-        units(F.col("closing_units") - F.col("unit_growth")).alias("opening_units"),
-        units(F.col("units_in")).alias("units_in"),
-        units(F.col("units_out")).alias("units_out"),
-        units(F.col("unit_growth") - F.col("units_in") + F.col("units_out")).alias("units_counted"),
-        units(F.col("closing_units")).alias("closing_units"),
-        grams(F.col("closing_net") - F.col("net_growth")).alias("opening_net"),
-        grams(F.col("closing_net")).alias("closing_net"),
+        _as_units("opening_units", F.col("closing_units") - F.col("unit_growth")),
+        _as_units("units_in"),
+        _as_units("units_out"),
+        _as_units("units_counted", F.col("unit_growth") - F.col("units_in") + F.col("units_out")),
+        _as_units("closing_units"),
+        _as_grams("opening_net", F.col("closing_net") - F.col("net_growth")),
+        _as_grams("closing_net"),
     )
 
 
 def daily_location_balance(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
     """What each location held at the end of every day, up to the day ``before``."""
-    located = log.withColumn("location", F.lower("location"))
     holdings = {
         "item_count": F.when(F.col("net_balance") > 0, 1).otherwise(0),
         "quantity_unit": or_zero("unit_balance"),
         "net_weight": or_zero("net_balance"),
     }
     changes = (
-        StockCard(located, moves, ("location",), before)
+        StockCard(log, moves, ("location",), before)
         .postings("location", **holdings)
-        .groupBy("location", day_of("time").alias("balance_date"))
+        .groupBy(folded("location"), day_of("time").alias("balance_date"))
         .agg(*[F.sum(name).alias(name) for name in holdings])
     )
-    daily = carry_forward(changes, "location", "balance_date", "day", before - timedelta(days=1), list(holdings))
-    return daily.withColumns({"quantity_unit": units(F.col("quantity_unit")), "net_weight": grams(F.col("net_weight"))})
+    last = before - timedelta(days=1)
+    return carry_forward(changes, "location", "balance_date", "day", last, list(holdings)).select(
+        "location", "balance_date", "item_count", _as_units("quantity_unit"), _as_grams("net_weight")
+    )

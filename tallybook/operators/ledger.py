@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.quantities import grams
+from tallybook.functions.quantities import from_hundredths, grams, to_hundredths
 from tallybook.functions.text import fold, greatest_text
 from tallybook.scale.joins import lookup
 from tallybook.scale.running import Least, Sum, as_of
@@ -57,27 +57,21 @@ def with_item(rows: DataFrame, id_column: str = STOCK.log_id) -> DataFrame:
     return rows.withColumn(ITEM, fold(id_column))
 
 
-def item_times(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
-    """The item and time of every movement and count: the cheapest table in which to look for hot items."""
-    return moves.select(item_of(ledger.move_id), "time").union(log.select(item_of(ledger.log_id), "time"))
-
-
 def moves_after_opening(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
     """Keep the movements that are strictly later than a count of their item, of whatever status.
 
     Adds ``item``, ``earlier_counts`` (how many log rows precede the movement) and ``start_time`` (the first
     of them). Movements without a time or a known id are left out; future-dated ones stay.
     """
-    counts = log.groupBy(item_of(ledger.log_id), "time").agg(F.count("*").alias("log_rows"))
-    values = {
-        "earlier_counts": Sum("log_rows"),
-        "start_time": Least(F.when(F.isnotnull("log_rows"), F.col("time"))),
-    }
-    like = item_times(moves, log, ledger)
-    placed = as_of(with_item(moves, ledger.move_id), counts, ITEM, "time", values, like=like)
+    values = {"earlier_counts": Sum(F.lit(1)), "start_time": Least("time")}
+    placed = as_of(with_item(moves, ledger.move_id), with_item(log, ledger.log_id), ITEM, "time", values)
     return placed.where(F.isnotnull("earlier_counts"))
 
 
+def _summed_deltas(times: Column | int = 1) -> list[Column]:
+    return [grams(from_hundredths(F.sum(to_hundredths(delta) * times))).alias(name) for name, delta in SUMS.items()]
+
+
 def move_totals(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
     """Total each item's movements since its opening count: one row per lower-cased id.
 
@@ -85,12 +79,11 @@ def move_totals(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> Dat
     pasted twice inflates the totals. ``quality.duplicate_log_ids`` measures by how much, and
     ``position.stock_position_latest_count`` is free of it.
     """
-    times = F.col("earlier_counts")
     return (
         moves_after_opening(moves, log, ledger)
         .groupBy(F.col(ITEM).alias(ledger.move_id))
         .agg(
-            *[grams(F.sum(F.col(delta) * times)).alias(name) for name, delta in SUMS.items()],
+            *_summed_deltas(times=F.col("earlier_counts")),
             F.min("start_time").alias("start_time"),
             F.max("time").alias("real_time"),
             *map(greatest_text, ledger.move_labels),
@@ -113,21 +106,24 @@ def timed_totals(totals: DataFrame) -> DataFrame:
     return totals.where(F.isnotnull("start_time") & F.isnotnull("real_time"))
 
 
-def best_count() -> Column:
-    """Aggregate: a group's latest stock count, as a struct of the log's columns from ``time`` on.
+def ranked_count(*fields: str) -> Column:
+    """A stock count as a struct that holds ``time`` and ``fields``, and is greater for the count that prevails.
 
-    Counts taken at the same time are ranked by their remaining columns, so row order never decides.
+    The later count prevails. Counts taken at the same time are ranked by their remaining columns, in table
+    order, so that row order never decides; columns after the last of ``fields`` cannot affect those.
     """
-    return F.max(F.struct(*INPUTS["stock_log"].names[1:]))
+    columns = INPUTS["stock_log"].names
+    return F.struct(*columns[1 : max(map(columns.index, fields)) + 1])
 
 
-def latest_counts(log: DataFrame) -> DataFrame:
-    """Reduce the stock log to each item's latest count, of whatever status. Ids come out lower-cased."""
+def latest_counts(log: DataFrame, *fields: str) -> DataFrame:
+    """Each stock item's latest count, of whatever status: its lower-cased id, time and ``fields`` (or all)."""
+    fields = fields or INPUTS["stock_log"].names[2:]
     return (
         log.where(F.isnotnull("inventory_id"))
         .groupBy(fold("inventory_id").alias("inventory_id"))
-        .agg(best_count().alias("count"))
-        .select("inventory_id", "count.*")
+        .agg(F.max(ranked_count(*fields)).alias("count"))
+        .select("inventory_id", *[f"count.{name}" for name in ("time", *fields)])
     )
 
 
@@ -139,7 +135,7 @@ def totals_since_latest_count(moves: DataFrame, log: DataFrame) -> DataFrame:
         .where(F.col("time") > F.col("start_time"))
         .groupBy(F.col(ITEM).alias("inventory_id"), "start_time")
         .agg(
-            *[grams(F.sum(delta)).alias(name) for name, delta in SUMS.items()],
+            *_summed_deltas(),
             F.max("time").alias("real_time"),
             F.count("*").alias("moves"),
         )

@@ -103,7 +103,7 @@ def net_weight_after(net_change: Column, gross_change: Column) -> Column:
     method, counted = fold("calculation_method"), F.col("quantity_gram")
     left = counted + gross_change
     weighed = F.when(left == -F.col("tare_weight"), 0).when(left >= 0, left)
-    return grams(F.when(method == DISCRETE, counted + net_change).when(method == WEIGHED, weighed))
+    return F.when(method == DISCRETE, counted + net_change).when(method == WEIGHED, weighed)
 
 
 def stock_net_weight(items: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def stock_net_weight(items: DataFrame) -> DataFrame:
     finds the items that this affects.
     """
     net = net_weight_after(or_zero("net_weight_sum"), or_zero("gross_weight_change"))
-    return items.withColumn("net_weight_rt", net)
+    return items.withColumn("net_weight_rt", grams(net))
 
 
 def supply_net_quantity(items: DataFrame) -> DataFrame:

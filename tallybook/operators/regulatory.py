@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_of, ship_date
-from tallybook.functions.quantities import grams, or_zero, total, units
+from tallybook.functions.quantities import from_hundredths, grams, or_zero, total, units
 from tallybook.functions.text import fold
-from tallybook.operators.history import StockCard, carry_forward
+from tallybook.operators.card import StockCard
+from tallybook.operators.history import carry_forward
 from tallybook.operators.tiers import LABELLED, SKU, TIERS, tier_skus
 from tallybook.scale.joins import lookup
 
@@ -39,15 +40,16 @@ def _ledger_changes(log: DataFrame, moves: DataFrame, before: date) -> DataFrame
     )
     is_new, is_count = F.col("is_new"), F.col("is_count")
     figures = [F.sum(name).alias(name) for name in _ITEM_COUNTS]
-    for measure in _MEASURES:
+    for measure, typed in _MEASURES.items():
         change = F.col(f"closing_{measure}")
-        figures += [
-            total(change, is_new).alias(f"produced_{measure}"),
-            total(change, ~is_count & (change > 0)).alias(f"received_{measure}"),
-            total(-change, ~is_count & (change < 0)).alias(f"withdrawn_{measure}"),
-            total(change, is_count & ~is_new).alias(f"adjusted_{measure}"),
-            total(change).alias(f"closing_{measure}"),
-        ]
+        sums = {
+            "produced": total(change, is_new),
+            "received": total(change, ~is_count & (change > 0)),
+            "withdrawn": total(-change, ~is_count & (change < 0)),
+            "adjusted": total(change, is_count & ~is_new),
+            "closing": total(change),
+        }
+        figures += [typed(from_hundredths(value)).alias(f"{name}_{measure}") for name, value in sums.items()]
     return postings.groupBy(SKU, month_of("time").alias("month_start")).agg(*figures)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import midnight
 from tallybook.functions.quantities import grams, rounded_ratio, total, units
 from tallybook.functions.text import fold, folded, greatest_text
-from tallybook.operators.ledger import ITEM, SUPPLY, UNIT_DELTA, item_of
+from tallybook.operators.ledger import ITEM, SUPPLY, UNIT_DELTA, item_of, with_item
 from tallybook.operators.position import in_vault
 from tallybook.scale.joins import lookup
 from tallybook.scale.running import Nearest, Slicing, Sum, as_of
@@ -55,11 +55,9 @@ def supply_days_of_cover(log: DataFrame, moves: DataFrame, position: DataFrame,
     """
     start = report_date - timedelta(days=USAGE_DAYS)
     recent = (F.col("time") >= midnight(start)) & (F.col("time") < midnight(report_date))
-    withdrawals = moves.where(recent & (F.col(UNIT_DELTA) < 0)).select(item_of(SUPPLY.move_id), "time", UNIT_DELTA)
-    usage = withdrawals.groupBy(ITEM, "time").agg(units(-F.sum(UNIT_DELTA)).alias("taken"))
+    withdrawals = with_item(moves.where(recent & (F.col(UNIT_DELTA) < 0)), SUPPLY.move_id)
     logged = log.groupBy(item_of(SUPPLY.log_id), folded("ncsku")).agg(F.min("time").alias("time"))
-    like = withdrawals.drop(UNIT_DELTA).union(log.select(item_of(SUPPLY.log_id), "time"))
-    used = as_of(logged, usage, ITEM, "time", {"used_units": Sum("taken")}, later=True, like=like)
+    used = as_of(logged, withdrawals, ITEM, "time", {"used_units": Sum(F.abs(UNIT_DELTA))}, later=True)
 
     on_hand = position.where(in_vault()).select(folded("ncsku"), F.col("unit_rt").alias("on_hand_units"))
     cover = F.try_divide((USAGE_DAYS * F.col("on_hand_units")).cast("double"), F.col("used_units").cast("double"))
@@ -93,7 +91,7 @@ def supply_stage_history(log: DataFrame, moves: DataFrame) -> DataFrame:
         .groupBy(ITEM, "time")
         .agg(F.max("stage").alias("stage"))
     )
-    slicing = Slicing(changed.union(counted), ITEM, ["time"])
+    slicing = Slicing(ITEM, ["time"], changed, counted)
     starts = slicing.scan(events, {"previous": Nearest("stage")}, exclusive=True).where(
         ~F.col("stage").eqNullSafe(F.col("previous"))
     )

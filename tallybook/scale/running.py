@@ -11,21 +11,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Session setting: the number of rows that one task handles comfortably. Smaller keys are never cut.
-MIN_SLICE_ROWS_SETTING = "spark.tallybook.minSliceRows"
-MIN_SLICE_ROWS = 500_000
+from tallybook.functions.quantities import as_column
 
-SLICES_PER_PARTITION = 4
+# Session setting: the number of rows that one task handles with ease. A smaller table is not even sampled.
+TASK_ROWS_SETTING = "spark.tallybook.taskRows"
+TASK_ROWS = 500_000
+
+# Slices land in partitions by hash, and several small ones per partition even out better than one large one.
+SLICES_PER_TASK = 8
 # Bounds everything that is collected or broadcast here, whatever the size of the data.
 MAX_CUTS = 65_536
 SAMPLES_PER_SLICE = 50
 
-_SLICE = "_slice"
+# Working column: the number of a row's slice within its key.
+SLICE = "_slice"
 _IS_MARK = "_is_mark"
 
 
@@ -33,7 +38,7 @@ _IS_MARK = "_is_mark"
 class Running:
     """A value that accumulates along a key's rows. Nulls are skipped; with no value yet it is null."""
 
-    value: Column | str
+    column: Column | str
 
     def accumulate(self, value: Column | str) -> Column:
         """The window function that accumulates values, be they those of rows or of whole slices."""
@@ -41,7 +46,7 @@ class Running:
 
     def summarize(self, position: Column, reverse: bool) -> Column:
         """The aggregate that a whole slice passes on."""
-        return self.accumulate(self.value)
+        return self.accumulate(self.column)
 
     def combine(self, inherited: Column, own: Column) -> Column:
         """Merge what a slice inherited with what has accumulated inside it."""
@@ -76,53 +81,61 @@ class Nearest(Running):
 
     def summarize(self, position: Column, reverse: bool) -> Column:
         last_met = F.min_by if reverse else F.max_by
-        return last_met(self.value, F.when(F.isnotnull(self.value), position))
+        return last_met(self.column, F.when(F.isnotnull(self.column), position))
 
     def combine(self, inherited: Column, own: Column) -> Column:
         return F.coalesce(own, inherited)
 
 
 class Slicing:
-    """Where to cut the hot keys of a table, found from a sample of ``like``.
+    """Where to cut the hot keys of a table, found from a sample of the tables that it is made of.
 
-    ``like`` is the table itself, or anything cheaper to read that has the same ``key`` and ``order``
-    columns and about the same spread, such as its rows before they were filtered or aggregated.
+    The ``parts`` need only have the ``key`` and ``order`` columns and about the table's spread, so they may
+    be its rows before a filter or an aggregation. They are read twice, and should be cheap to read.
     """
 
-    def __init__(self, like: DataFrame, key: str, order: Sequence[str]):
+    def __init__(self, key: str, order: Sequence[str], *parts: DataFrame):
         self.key, self.order = key, list(order)
         self.hot_keys: list = []
-        spark = like.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(partitions * SLICES_PER_PARTITION, MAX_CUTS // 2)
-        size = like.count()
-        slice_rows = max(size / slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
-        if size <= slice_rows:
+        # Whether rows that are equal in key and order, which no cut can part, fill a slice by themselves.
+        self.has_heavy_ties = False
+
+        spark = parts[0].sparkSession
+        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+        size = reduce(DataFrame.union, [part.select() for part in parts]).count()
+        if size <= task_rows:
             return
-        cuts = self._sample_cuts(like, slice_rows)
+        task_rows = max(task_rows, size / int(spark.conf.get("spark.sql.shuffle.partitions")))
+        cuts = self._sample_cuts(parts, slice_rows=max(task_rows / SLICES_PER_TASK, 2 * size / MAX_CUTS))
         found = cuts.toArrow()
         if found.num_rows:
             self.hot_keys = found["_hot_key"].to_pylist()
+            self.has_heavy_ties = any(found["_tied"].to_pylist())
             self._most_cuts = max(len(points) for points in found["_cuts"])
-            self._cuts = spark.createDataFrame(found, cuts.schema)
+            self._cuts = spark.createDataFrame(found, cuts.schema).drop("_tied")
 
-    def _sample_cuts(self, like: DataFrame, slice_rows: float) -> DataFrame:
+    def _sample_cuts(self, parts: Sequence[DataFrame], slice_rows: float) -> DataFrame:
         """Every n-th sampled row of a key is a cut point, so keys with fewer than n have none."""
         rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-        place = F.row_number().over(Window.partitionBy("_hot_key").orderBy("_cut"))
+        point = (F.col(self.key).alias("_hot_key"), self._position(spread_ties=True).alias("_cut"))
+        sample = reduce(DataFrame.union, [part.sample(rate, seed=0).select(*point) for part in parts])
         return (
-            like.sample(rate, seed=0)
-            .select(F.col(self.key).alias("_hot_key"), self._position(spread_ties=True).alias("_cut"))
-            .withColumn("_place", place)
+            sample.withColumn("_place", F.row_number().over(Window.partitionBy("_hot_key").orderBy("_cut")))
             .where(F.col("_place") % math.ceil(rate * slice_rows) == 0)
             .limit(MAX_CUTS)
             .groupBy("_hot_key")
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+            .withColumn("_tied", F.size(F.array_distinct("_cuts.order")) < F.size("_cuts"))
         )
 
     def _position(self, spread_ties: bool) -> Column:
         origin = F.spark_partition_id() if spread_ties else F.lit(0)
-        return F.struct(*self.order, origin.alias("_origin"))
+        return F.struct(F.struct(*self.order).alias("order"), origin.alias("origin"))
+
+    @property
+    def groups(self) -> list[str]:
+        """The columns by which to partition a window over rows that have been ``cut``."""
+        return [self.key, SLICE] if self.hot_keys else [self.key]
 
     def cut(self, rows: DataFrame, spread_ties: bool = False) -> DataFrame:
         """Number each row's slice, by binary search among its key's cut points.
@@ -130,16 +143,32 @@ class Slicing:
         ``spread_ties`` lets rows that are equal in order fall into several slices, according to the
         partition that they were read from. It suits rows that add nothing to the running values.
         """
-        if not self.hot_keys or _SLICE in rows.columns:
+        if not self.hot_keys or SLICE in rows.columns:
             return rows
-        rows = rows.withColumns({"_position": self._position(spread_ties), _SLICE: F.lit(0)})
         rows = rows.join(F.broadcast(self._cuts), F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
+        rows = rows.withColumns({"_position": F.when(F.isnotnull("_cuts"), self._position(spread_ties)), SLICE: F.lit(0)})
         for bit in reversed(range(self._most_cuts.bit_length())):
-            further = F.col(_SLICE) + (1 << bit)
+            further = F.col(SLICE) + (1 << bit)
             reached = F.try_element_at("_cuts", further) <= F.col("_position")
-            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
         return rows.drop("_hot_key", "_cuts", "_position")
 
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, cut into slices. The filter is one that Spark pushes down to the scan."""
+        is_hot = F.col(self.key).isin([key for key in self.hot_keys if key is not None])
+        return self.cut(rows.where(is_hot | F.isnull(self.key) if None in self.hot_keys else is_hot))
+
+    def per_slice(self, hot_rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row of ``aggregates`` for every slice of every hot key, null where a slice has no rows."""
+        slices = self._cuts.select("_hot_key", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_hot_slice"))
+        summaries = hot_rows.groupBy(*self.groups).agg(*aggregates)
+        return slices.join(summaries, self._same_slice(), "left").select(
+            F.col("_hot_key").alias(self.key), F.col("_hot_slice").alias(SLICE), *summaries.columns[2:]
+        )
+
+    def _same_slice(self) -> Column:
+        return F.col(self.key).eqNullSafe(F.col("_hot_key")) & (F.col(SLICE) == F.col("_hot_slice"))
+
     def scan(
         self,
         rows: DataFrame,
@@ -153,99 +182,70 @@ class Slicing:
 
         ``exclusive`` stops just short of the row, and ``reverse`` runs from a key's last row to its first.
         ``contributing`` names the rows that hold all non-null values, if they are cheaper to read alone.
-        A working column stays in the result, so that a further scan needs no new shuffle.
+        The slice numbers stay in the result, so that a further scan needs no new shuffle.
         """
         direction = F.desc if reverse else F.asc
-        groups = [self.key, _SLICE] if self.hot_keys else [self.key]
         so_far = (
-            Window.partitionBy(*groups)
+            Window.partitionBy(*self.groups)
             .orderBy(*map(direction, self.order))
             .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
         )
         scanned = self.cut(rows).withColumns(
-            {name: running.accumulate(running.value).over(so_far) for name, running in values.items()}
+            {name: value.accumulate(value.column).over(so_far) for name, value in values.items()}
         )
         if not self.hot_keys:
             return scanned
 
-        inherited = self._inherited(rows if contributing is None else contributing, values, reverse)
-        same_slice = F.col(self.key).eqNullSafe(F.col("_hot_key")) & (F.col(_SLICE) == F.col("_hot_slice"))
-        kinds = dict(scanned.dtypes)
-        combined = {
-            name: running.combine(F.col(f"_before_{name}"), F.col(name)).cast(kinds[name])
-            for name, running in values.items()
-        }
-        return (
-            scanned.join(F.broadcast(inherited), same_slice, "left")
-            .withColumns(combined)
-            .drop(*inherited.columns)
+        summaries = self.per_slice(
+            self.hot_rows(rows if contributing is None else contributing),
+            *[value.summarize(F.struct(*self.order), reverse).alias(name) for name, value in values.items()],
         )
-
-    def _inherited(self, rows: DataFrame, values: dict[str, Running], reverse: bool) -> DataFrame:
-        """One row per slice of each hot key, with what accumulated in the slices before it."""
-        is_hot = F.col(self.key).isin([key for key in self.hot_keys if key is not None])
-        if None in self.hot_keys:
-            is_hot |= F.col(self.key).isNull()
-        position = F.struct(*self.order)
-        summaries = (
-            self.cut(rows.where(is_hot))
-            .groupBy(F.col(self.key).alias("_hot_key"), F.col(_SLICE).alias("_hot_slice"))
-            .agg(*[running.summarize(position, reverse).alias(name) for name, running in values.items()])
-        )
-        every_slice = self._cuts.select(
-            "_hot_key", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_hot_slice")
-        )
-        before = (
-            Window.partitionBy("_hot_key")
-            .orderBy(F.desc("_hot_slice") if reverse else F.asc("_hot_slice"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return every_slice.join(
-            summaries.withColumnsRenamed({"_hot_key": "_key", "_hot_slice": _SLICE}),
-            F.col("_hot_key").eqNullSafe(F.col("_key")) & (F.col("_hot_slice") == F.col(_SLICE)),
-            "left",
-        ).select(
-            "_hot_key",
-            "_hot_slice",
+        before = Window.partitionBy(self.key).orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        inherited = summaries.select(
+            F.col(self.key).alias("_hot_key"),
+            F.col(SLICE).alias("_hot_slice"),
             *[value.accumulate(name).over(before).alias(f"_before_{name}") for name, value in values.items()],
         )
+        combined = {
+            name: value.combine(F.col(f"_before_{name}"), F.col(name)).cast(scanned.schema[name].dataType)
+            for name, value in values.items()
+        }
+        joined = scanned.join(F.broadcast(inherited), self._same_slice(), "left")
+        return joined.withColumns(combined).drop(*inherited.columns)
 
 
 def running(rows: DataFrame, key: str, order: Sequence[str], values: dict[str, Running]) -> DataFrame:
     """Add running ``values`` to a table that is cheap to read more than once."""
-    return Slicing(rows, key, order).scan(rows, values).drop(_SLICE)
+    return Slicing(key, order, rows).scan(rows, values).drop(SLICE)
 
 
 def as_of(
-    rows: DataFrame,
-    marks: DataFrame,
-    key: str,
-    time: str,
-    values: dict[str, Running],
-    *,
-    later: bool = False,
-    like: DataFrame | None = None,
+    rows: DataFrame, marks: DataFrame, key: str, time: str, values: dict[str, Running], later: bool = False
 ) -> DataFrame:
     """Give each row the ``values`` accumulated over its key's strictly earlier (or ``later``) marks.
 
-    This answers what an inequality join would, in one sorted pass and without forming pairs. ``marks`` has
-    one row per key and time. Rows and marks without a key or a time are left out. ``like`` may stand in
-    for both tables when looking for hot keys.
+    This answers what an inequality join would, in one sorted pass and without forming pairs. Rows and marks
+    without a key or a time are left out. Both tables should be cheap to read more than once.
     """
-    # At equal times the scan has to meet the rows before the mark.
+    columns = [*rows.columns, *values]
+    # At equal times the scan has to meet the rows before the marks.
     rows = rows.withColumn(_IS_MARK, F.lit(0))
-    marked = F.lit(-1 if later else 1).alias(_IS_MARK)
-    if like is None:
-        like = rows.select(key, time).union(marks.select(key, time))
-    slicing = Slicing(like.withColumn(_IS_MARK, F.lit(0)), key, [time, _IS_MARK])
+    marks = marks.select(
+        key,
+        time,
+        F.lit(-1 if later else 1).alias(_IS_MARK),
+        *[as_column(value.column).alias(name) for name, value in values.items()],
+    )
+    values = {name: replace(value, column=name) for name, value in values.items()}
+    slicing = Slicing(key, [time, _IS_MARK], rows, marks)
 
     placed = F.isnotnull(key) & F.isnotnull(time)
-    marks = marks.select("*", marked).where(placed)
-    both = slicing.cut(rows.where(placed), spread_ties=True).unionByName(
+    marks = marks.where(placed)
+    if slicing.has_heavy_ties:
+        merged = [value.accumulate(name).alias(name) for name, value in values.items()]
+        marks = marks.groupBy(key, time, _IS_MARK).agg(*merged)
+    both = slicing.cut(rows.where(placed), spread_ties=slicing.has_heavy_ties).unionByName(
         slicing.cut(marks), allowMissingColumns=True
     )
-    return (
-        slicing.scan(both, values, reverse=later, contributing=marks)
-        .where(F.col(_IS_MARK) == 0)
-        .select(*[name for name in rows.columns if name != _IS_MARK], *values)
-    )
+    scanned = slicing.scan(both, values, reverse=later, contributing=marks)
+    return scanned.where(F.col(_IS_MARK) == 0).select(*columns)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tallybook.scale.graphs import EDGES_AT_ONCE_SETTING
-from tallybook.scale.running import MIN_SLICE_ROWS_SETTING
+from tallybook.scale.running import TASK_ROWS_SETTING
 from tallybook.session import build_session
 from tests.helpers import write_inputs
 from tests.messy import messy_tables
@@ -34,7 +34,7 @@ def strained_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    session.conf.set(TASK_ROWS_SETTING, "16")
     session.conf.set(EDGES_AT_ONCE_SETTING, "40")
     return session
 
