@@ -7,14 +7,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallybook.functions.columns import as_column
 from tallybook.schemas import GRAMS, UNITS
 
 
-def as_column(value: Column | str) -> Column:
-    """The expression, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def units(value: Column | str) -> Column:
     """A computed unit count, with one decimal."""
     return as_column(value).cast(UNITS.simpleString())

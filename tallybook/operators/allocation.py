@@ -49,7 +49,7 @@ def _supply(position: DataFrame) -> DataFrame:
 def _queue(rows: DataFrame, amount: str, *order: str) -> DataFrame:
     """Lay each SKU's rows end to end in ``order``: a row spans the SKU's units from ``start`` to ``end``."""
     ends = running(rows.withColumn("turn", _nulls_last(*order)), LABELLED_SKU, ["turn"], {"end": Sum(amount)})
-    span = {"start": units(F.col("end") - F.col(amount)), "end": units(F.col("end"))}
+    span = {"start": units(F.col("end") - F.col(amount)), "end": units("end")}
     return ends.withColumns(span).drop("turn")
 
 

@@ -32,7 +32,7 @@ def stack_demand(summary: DataFrame, forecast: DataFrame) -> DataFrame:
     """Order summary rows and forecast rows in one list, each with its own quantity column filled."""
     ordered = summary.selectExpr("productgtin", "product_name", "quantity_unit AS po_qty_unit")
     planned = forecast.select(
-        F.col("product_gtin").alias("productgtin"), "product_name", units(F.col("qty")).alias("threshold_qty_unit")
+        F.col("product_gtin").alias("productgtin"), "product_name", units("qty").alias("threshold_qty_unit")
     )
     return ordered.unionByName(planned, allowMissingColumns=True)
 

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.columns import computed_once
 from tallybook.functions.dates import day_of, days_until, midnight, pack_date
 from tallybook.functions.quantities import grams, or_zero, units
 from tallybook.functions.text import fold, folded
@@ -138,7 +139,7 @@ def stock_status(items: DataFrame) -> DataFrame:
     on_site = F.when((count >= 0) & (net > 0), IN_VAULT).when((count == 0) & (tracked_weight == 0), EMPTIED)
     outside = F.when(net > 0, OUTSIDE_AVAILABLE).when(net == 0, OUTSIDE_DEPLETED).when(net < 0, OUTSIDE_ERROR)
     by_site = F.when(status == ACTIVE, on_site).when((status == HELD_OUTSIDE) & discrete, outside)
-    return items.withColumn("status_rt", F.coalesce(by_site, F.lit(BALANCE_ERROR)))
+    return items.withColumn("status_rt", computed_once(F.coalesce(by_site, F.lit(BALANCE_ERROR))))
 
 
 def supply_status(items: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.columns import computed_once
 from tallybook.functions.quantities import grams, or_zero, rounded_ratio, total, units
 from tallybook.functions.text import fold, folded, greatest_text
 from tallybook.operators.ledger import (
@@ -180,7 +181,7 @@ def unit_only_weight_drift(live: DataFrame) -> DataFrame:
     implied = rounded_ratio(F.col("unit_rt") * F.col("quantity_gram"), F.col("number_of_unit"), decimals=2)
     return (
         live.where(fold("calculation_method") == DISCRETE)
-        .select("inventory_id", "status_rt", "unit_rt", "net_weight_rt", grams(implied).alias("implied_net"))
+        .select("inventory_id", "status_rt", "unit_rt", "net_weight_rt", computed_once(grams(implied)).alias("implied_net"))
         .withColumn("drift", grams(F.col("net_weight_rt") - F.col("implied_net")))
         .where(F.col("drift") != 0)
     )

@@ -101,7 +101,7 @@ def regulatory_stock_return(
     return monthly.select(
         *keys,
         *declared,
-        units(F.col("shipped_units")).alias("shipped_units"),
+        units("shipped_units").alias("shipped_units"),
         units(unshipped).alias("unshipped_units"),
         *_ITEM_COUNTS,
     ).orderBy(*keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.cells import is_malformed, read_cell, split_record
+from tallybook.functions.columns import computed_once
 from tallybook.functions.text import fold
 from tallybook.operators.ledger import ITEM, STOCK, Ledger, item_of, with_item
 from tallybook.scale.joins import lookup
@@ -45,11 +46,6 @@ def _is_bad_cell(cell: Column, column: Column) -> Column:
     return verdict
 
 
-def _computed_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every later filter that mentions it."""
-    return F.explode(F.array(value))
-
-
 def screen_records(records: DataFrame) -> DataFrame:
     """Decide the ``outcome`` of each distinct record, and split it into ``cells``.
 
@@ -60,25 +56,22 @@ def screen_records(records: DataFrame) -> DataFrame:
     layout = F.col("_layout")
     bad_column = F.get(layout, (F.col("_first_bad") - 1).cast("int"))
     fits = F.array_size("cells") == F.array_size(layout)
-    blank = F.isnull("csv_text") | F.col("csv_text").rlike(r"\A[, ]*+\z")
+    skipped = (F.col("row_no") == HEADER_ROW) | F.isnull("csv_text") | F.col("csv_text").rlike(r"\A[, ]*+\z")
     reason = (
-        F.when(layout.isNull(), "unknown_sheet")
+        F.when(skipped, None)
+        .when(layout.isNull(), "unknown_sheet")
         .when(F.isnull("_first_bad"), "bad_shape")
         .when(bad_column["kind"] == TIME.simpleString(), "bad_time")
         .when(bad_column.isNotNull(), "bad_number")
     )
-    outcome = (
-        F.when((F.col("row_no") == HEADER_ROW) | blank, SKIPPED)
-        .when(F.col("_first_bad") == 0, LOADED)
-        .otherwise(REJECTED)
-    )
+    outcome = F.when(skipped, SKIPPED).when(F.col("_first_bad") == 0, LOADED).otherwise(REJECTED)
     first_bad = F.when(fits, F.array_position(F.zip_with("cells", layout, _is_bad_cell), True))
     return (
         records.select(*SHEET_ROWS.names)
         .distinct()
-        .withColumn("cells", _computed_once(split_record(F.col("csv_text"))))
+        .withColumn("cells", computed_once(split_record(F.col("csv_text"))))
         .withColumn("_layout", _layout())
-        .withColumn("_first_bad", _computed_once(first_bad))
+        .withColumn("_first_bad", computed_once(first_bad))
         .withColumns({"outcome": outcome, "reason": reason, "column_name": bad_column["name"]})
         .drop("_layout", "_first_bad")
     )

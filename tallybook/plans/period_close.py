@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import midnight, month_of
 from tallybook.operators.position import closing_counts
-from tallybook.schemas import DATE, schema_of
+from tallybook.schemas import DATE, INPUTS, schema_of
 from tallybook.session import concurrently
 from tallybook.sources.inputs import Sources
 from tallybook.sources.tables import StoredTable
 
-ARCHIVE = "stock_moves_archive"
+
+def archive_table(spark: SparkSession, location: str) -> StoredTable:
+    """The movements of all periods closed at ``location``, partitioned by ``month``."""
+    schema = schema_of(INPUTS["stock_moves"], month=DATE)
+    return StoredTable(spark, f"{location}/stock_moves_archive", schema, partition_by=["month"])
 
 
 def close_stock_period(sources: Sources, output: str, new_period: date) -> DataFrame:
@@ -32,7 +36,7 @@ def close_stock_period(sources: Sources, output: str, new_period: date) -> DataF
     is_closed = (F.col("time") < midnight(new_period)).eqNullSafe(True)
     counts = closing_counts(log, moves, new_period)
     new_log = StoredTable(spark, f"{output}/stock_log", counts.schema)
-    archive = StoredTable(spark, f"{output}/{ARCHIVE}", schema_of(moves.schema, month=DATE), partition_by=["month"])
+    archive = archive_table(spark, output)
     ledger = StoredTable(spark, f"{output}/stock_moves")
 
     def is_due(table: StoredTable) -> bool:

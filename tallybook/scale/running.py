@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.quantities import as_column
+from tallybook.functions.columns import as_column
 
 # Session setting: the number of rows that one task handles with ease. A smaller table is not even sampled.
 TASK_ROWS_SETTING = "spark.tallybook.taskRows"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import pytest
@@ -9,6 +10,8 @@ import pytest
 from tallybook.scale.graphs import EDGES_AT_ONCE_SETTING
 from tallybook.scale.running import TASK_ROWS_SETTING
 from tallybook.session import build_session
+from tallybook.sources.folders import Folder
+from tallybook.sources.tables import COMMITS
 from tests.helpers import write_inputs
 from tests.messy import messy_tables
 
@@ -52,3 +55,23 @@ def messy_inputs(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_inputs(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make the job stop once at a commit to the named table: just before it takes effect, or just after."""
+    mark = Folder.mark
+
+    def arrange(table: str, *, committed: bool = False) -> None:
+        passed = itertools.count()
+
+        def mark_or_stop(folder: Folder, name: str) -> None:
+            stops = folder.path.endswith(f"/{table}/{COMMITS}") and next(passed) == 0
+            if committed or not stops:
+                mark(folder, name)
+            if stops:
+                raise RuntimeError("stopped by the test")
+
+        monkeypatch.setattr(Folder, "mark", mark_or_stop)
+
+    return arrange
