@@ -23,14 +23,20 @@ class Books(Sources):
         self.report_date = report_date or date.today()
 
     @property
-    def stock_ledger(self) -> tuple[DataFrame, DataFrame]:
+    def stock_ledger(self) -> list[DataFrame]:
         """The stock log and the stock movements."""
-        return self["stock_log"], self["stock_moves"]
+        return self.open("stock_log", "stock_moves")
+
+    @property
+    def supply_ledger(self) -> list[DataFrame]:
+        """The supply log and the supply movements."""
+        return self.open("supply_log", "supply_moves")
 
     @cached_property
     def stock_totals(self) -> DataFrame:
         """Each stock item's summed movements since its opening count."""
-        return ledger.move_totals(self["stock_moves"], self["stock_log"])
+        log, moves = self.stock_ledger
+        return ledger.move_totals(moves, log)
 
     @cached_property
     def live_stock(self) -> DataFrame:
@@ -50,7 +56,8 @@ class Books(Sources):
     @cached_property
     def supply_totals(self) -> DataFrame:
         """Each supply item's summed movements since its opening count."""
-        return ledger.move_totals(self["supply_moves"], self["supply_log"], ledger.SUPPLY)
+        log, moves = self.supply_ledger
+        return ledger.move_totals(moves, log, ledger.SUPPLY)
 
     @cached_property
     def supply_position(self) -> DataFrame:
@@ -76,5 +83,7 @@ class Books(Sources):
     @cached_property
     def demand_vs_stock(self) -> DataFrame:
         """Each product's demand beside its stock in the three tiers."""
-        totals = tiers.tier_totals(self.stock_report, self["product_map"])
-        return demand.demand_vs_stock(self.order_summary, self["forecast"], self["product_map"], totals)
+        others = ("stock_log", "stock_moves", "shipments", "customer_skus")
+        forecast, product_map, *_ = self.open("forecast", "product_map", *others)
+        totals = tiers.tier_totals(self.stock_report, product_map)
+        return demand.demand_vs_stock(self.order_summary, forecast, product_map, totals)

@@ -28,6 +28,11 @@ def sheet_time(text: Column) -> Column:
     return _parse(text, f"{_DAY}(?: {_CLOCK})?", "timestamp_ntz")
 
 
+def stored_time(text: Column) -> Column:
+    """As ``sheet_time``, but with the fractions of a second that other systems write."""
+    return _parse(text, rf"{_DAY}(?:[ T]{_CLOCK}(?:\.[0-9]+)?)?", "timestamp_ntz")
+
+
 def has_ship_date_shape(text: Column) -> Column:
     """Whether the text looks like ``yyyy-MM-dd``, real day or not."""
     return text.rlike(rf"\A{_SHIP_DAY}\z")

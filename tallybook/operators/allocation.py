@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,9 +88,8 @@ def fifo_pick_list(
         .agg(F.min(pack_date(F.col("pack_on_date"))).alias("pack_date"), units(F.sum("unit_rt")).alias("held"))
         .where(F.col("held") > 0)
     )
-    wanted, items = concurrently(
-        orders.sparkSession, materialize, [_sku_orders(orders, catalogue, product_map), items]
-    )
+    wanted = _sku_orders(orders, catalogue, product_map)
+    wanted, items = concurrently(orders.sparkSession, [partial(materialize, rows) for rows in (wanted, items)])
     order_starts = _queue(wanted, "ordered_units", "po_shipdate", "po_number").select(
         LABELLED_SKU, "start", F.struct("po_shipdate", "po_number", "end").alias("next_order")
     )

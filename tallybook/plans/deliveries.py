@@ -73,9 +73,10 @@ def refresh_from_sheets(sources: Sources, records: DataFrame, output: str, repor
     sources.check(INPUTS)
     ingest_records(records, loaded)
 
-    updates = {"shipments": upsert_order_lines}
+    delivered = {sheet: loaded_table(spark, loaded, sheet).read() for sheet in SHEETS}
+    updates = [partial(upsert_order_lines, sources, delivered["shipments"], copies)]
     for ledger in LEDGERS:
-        updates[ledger.moves] = partial(append_movements, ledger=ledger)
-        updates[ledger.log] = partial(upsert_counts, ledger=ledger)
-    concurrently(spark, lambda sheet: updates[sheet](sources, loaded_table(spark, loaded, sheet).read(), copies), SHEETS)
+        updates.append(partial(append_movements, sources, delivered[ledger.moves], copies, ledger))
+        updates.append(partial(upsert_counts, sources, delivered[ledger.log], copies, ledger))
+    concurrently(spark, updates)
     return refresh_all(spark, sources.relocated(SHEETS, copies), output, report_date)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,5 +49,5 @@ def export_stock_reports(sources: Sources, output: str, report_date: date) -> Da
         for tier in tiers.TIERS:
             reports[f"{tier}_details"] = tiers.tier_details(report, product_map, tier, report_date)
             reports[f"{tier}_summary"] = tiers.tier_summary(report, product_map, tier)
-        concurrently(spark, lambda name: exported_report(spark, output, name).replace(reports[name]), reports)
+        concurrently(spark, [partial(exported_report(spark, output, name).replace, reports[name]) for name in reports])
     return reduce(DataFrame.union, [_read_back(spark, output, name) for name in EXPORTED_REPORTS])

@@ -61,7 +61,7 @@ def update_stock_totals(sources: Sources, records: DataFrame, location: str) ->
     ]
     if not totals.exists():
         preparations.append(lambda: totals.replace(move_totals(moves, log), _progress_tag(0, 0)))
-    concurrently(spark, lambda prepare: prepare(), preparations)
+    concurrently(spark, preparations)
 
     tag = _progress_tag(len(counts.commits()), len(movements.commits()))
     if totals.last_tag() != tag:

@@ -7,7 +7,7 @@ stopped load restarted, at any time.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def ingest_records(records: DataFrame, location: str) -> None:
         loads = [(loaded_table(spark, location, sheet), sheets.loaded_records(screened, sheet)) for sheet in SHEETS]
         loads.append((quarantine_table(spark, location), sheets.rejected_records(screened)))
         loads.append((skipped_table(spark, location), screened.where(F.col("outcome") == SKIPPED)))
-        concurrently(spark, lambda load: append_new_records(*load), loads)
+        concurrently(spark, [partial(append_new_records, table, rows) for table, rows in loads])
 
 
 def ingest_sheets(spark: SparkSession, exports: str, location: str) -> DataFrame:

@@ -45,7 +45,7 @@ def close_stock_period(sources: Sources, output: str, new_period: date) -> DataF
     # Rebalancing gathers each month into few files, and still splits a month that is too large for one task.
     old_moves = moves.where(is_closed).withColumn("month", month_of("time")).hint("rebalance", "month")
     writes = {new_log: lambda: new_log.replace(counts, tag), archive: lambda: archive.append(old_moves, tag)}
-    concurrently(spark, lambda table: writes[table](), filter(is_due, writes))
+    concurrently(spark, [write for table, write in writes.items() if is_due(table)])
     if is_due(ledger):
         ledger.replace(moves.where(~is_closed), tag)
     return new_log.read()

@@ -8,14 +8,17 @@ totals, taken from what it wrote.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallybook.functions.quantities import grams, total
 from tallybook.operators import demand, orders, position, supplies, tiers
 from tallybook.operators.ledger import SUPPLY, move_totals
+from tallybook.schemas import PUBLISHED
 from tallybook.session import concurrently
 from tallybook.sources.folders import Folder
 from tallybook.sources.inputs import Sources
@@ -56,7 +59,7 @@ class _Publisher:
         return table.read()
 
     def many(self, builds: dict[str, Callable[[], DataFrame]]) -> list[DataFrame]:
-        return concurrently(self.spark, lambda name: self.one(name, builds[name]), builds)
+        return concurrently(self.spark, [partial(self.one, name, build) for name, build in builds.items()])
 
 
 def _publish_stock(
@@ -85,14 +88,8 @@ def _publish_supply(sources: Sources, publisher: _Publisher) -> None:
     )
 
 
-def _publish_demand(sources: Sources, stock: str, publisher: _Publisher) -> None:
-    stock_totals = reduce(
-        DataFrame.union,
-        [
-            tiers.totals_from_summary(published_table(sources.spark, stock, f"{tier}_summary").read(), tier)
-            for tier in tiers.TIERS
-        ],
-    )
+def _publish_orders(sources: Sources, publisher: _Publisher) -> DataFrame:
+    """Publish the three order tables, which need no stock, and return the summary."""
     lines = publisher.one("open_orders", partial(orders.open_orders, sources["shipments"]))
     summary, _ = publisher.many(
         {
@@ -100,30 +97,47 @@ def _publish_demand(sources: Sources, stock: str, publisher: _Publisher) -> None
             "order_details": partial(orders.order_details, lines),
         }
     )
-    plan = partial(demand.demand_vs_stock, summary, sources["forecast"], sources["product_map"], stock_totals)
-    publisher.one("demand_vs_stock", plan)
+    return summary
+
 
+def _published_stock(spark: SparkSession, location: str) -> DataFrame:
+    summaries = {tier: published_table(spark, location, f"{tier}_summary").read() for tier in tiers.TIERS}
+    return reduce(DataFrame.union, [tiers.totals_from_summary(rows, tier) for tier, rows in summaries.items()])
 
-def control_totals(spark: SparkSession, location: str, job: str) -> DataFrame:
-    """One row per table that ``job`` published at ``location``, with its row count and summed quantities."""
 
-    def of_table(name: str) -> DataFrame:
-        rows = published_table(spark, location, name).read()
+def _publish_plan(sources: Sources, publisher: _Publisher, summary: DataFrame, stock: DataFrame) -> None:
+    plan = partial(demand.demand_vs_stock, summary, sources["forecast"], sources["product_map"], stock)
+    publisher.one("demand_vs_stock", plan)
 
-        def summed(candidates: Sequence[str], most: int | None = 1) -> str:
-            terms = [f"coalesce(sum({column}), 0)" for column in candidates if column in rows.columns][:most]
-            return f"CAST({' + '.join(terms) or 0} AS decimal(18,2))"
 
-        return rows.selectExpr(
-            f"'{job}' AS job",
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"{summed(_UNIT_COLUMNS)} AS unit_total",
-            f"{summed(_NET_COLUMNS)} AS net_total",
-            f"{summed(_STOCK_COLUMNS, most=None)} AS stock_unit_total",
+def control_totals(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """One row per table that each job published at its location, with its row count and summed quantities."""
+    parts = []
+    for job, location in locations.items():
+        for name in JOB_TABLES[job]:
+            has = PUBLISHED[name].names.__contains__
+            figures = {
+                "row_count": "1",
+                "unit_total": next(filter(has, _UNIT_COLUMNS)),
+                "net_total": next(filter(has, _NET_COLUMNS), "0"),
+                "stock_unit_total": " + ".join(["0", *(f"nvl({column}, 0)" for column in filter(has, _STOCK_COLUMNS))]),
+            }
+            labels = (f"'{job}' AS job", f"'{name}' AS table_name")
+            typed = [f"CAST({value} AS decimal(18,2)) AS {figure}" for figure, value in figures.items()]
+            parts.append(published_table(spark, location, name).read().selectExpr(*labels, *typed))
+
+    # A row of nulls for each table keeps the empty ones in the list.
+    listed = ", ".join(f"('{job}', '{name}')" for job in locations for name in JOB_TABLES[job])
+    blanks = spark.sql(f"VALUES {listed} AS tables (job, table_name)")
+    return (
+        reduce(DataFrame.union, parts)
+        .unionByName(blanks, allowMissingColumns=True)
+        .groupBy("job", "table_name")
+        .agg(
+            F.count("row_count").alias("row_count"),
+            *[grams(total(name)).alias(name) for name in ("unit_total", "net_total", "stock_unit_total")],
         )
-
-    return reduce(DataFrame.union, map(of_table, JOB_TABLES[job]))
+    )
 
 
 def _checked(spark: SparkSession, inputs: str | Sources, jobs: Sequence[str]) -> Sources:
@@ -139,7 +153,7 @@ def _input_names(jobs: Sequence[str]) -> list[str]:
 def refresh_stock(spark: SparkSession, inputs: str | Sources, output: str, report_date: date) -> DataFrame:
     """Replace the ten stock tables at ``output``."""
     _publish_stock(_checked(spark, inputs, ["stock"]), _Publisher(spark, output), report_date)
-    return control_totals(spark, output, "stock").drop("job", "stock_unit_total")
+    return control_totals(spark, {"stock": output}).drop("job", "stock_unit_total")
 
 
 def refresh_tier_summaries(spark: SparkSession, inputs: str | Sources, output: str, report_date: date) -> None:
@@ -151,13 +165,15 @@ def refresh_tier_summaries(spark: SparkSession, inputs: str | Sources, output: s
 def refresh_supply(spark: SparkSession, inputs: str | Sources, output: str) -> DataFrame:
     """Replace the four supply tables at ``output``."""
     _publish_supply(_checked(spark, inputs, ["supply"]), _Publisher(spark, output))
-    return control_totals(spark, output, "supply").drop("job", "stock_unit_total")
+    return control_totals(spark, {"supply": output}).drop("job", "stock_unit_total")
 
 
 def refresh_demand(spark: SparkSession, inputs: str | Sources, stock: str, output: str) -> DataFrame:
     """Replace the four demand tables at ``output``, using the tier summaries published at ``stock``."""
-    _publish_demand(_checked(spark, inputs, ["demand"]), stock, _Publisher(spark, output))
-    return control_totals(spark, output, "demand").drop("job", "net_total")
+    sources, publisher = _checked(spark, inputs, ["demand"]), _Publisher(spark, output)
+    stock_totals = _published_stock(spark, stock)
+    _publish_plan(sources, publisher, _publish_orders(sources, publisher), stock_totals)
+    return control_totals(spark, {"demand": output}).drop("job", "net_total")
 
 
 def refresh_all(
@@ -179,10 +195,16 @@ def refresh_all(
     run = f"run{len(finished.names()) + 1}-{report_date}-{sources.fingerprint(_input_names(JOBS))}"
     stock, supply, plan = (_Publisher(spark, f"{output}/{job}", run) for job in JOBS)
 
-    _publish_stock(sources, stock, report_date)
-    if not stock_only:
-        rest = [partial(_publish_supply, sources, supply), partial(_publish_demand, sources, stock.location, plan)]
-        concurrently(spark, lambda publish: publish(), rest)
+    if stock_only:
+        _publish_stock(sources, stock, report_date)
+    else:
+        independent = [
+            partial(_publish_stock, sources, stock, report_date),
+            partial(_publish_supply, sources, supply),
+            partial(_publish_orders, sources, plan),
+        ]
+        *_, summary = concurrently(spark, independent)
+        _publish_plan(sources, plan, summary, _published_stock(spark, stock.location))
         finished.mark(run)
-    totals = [control_totals(spark, f"{output}/{job}", job) for job in (JOBS[:1] if stock_only else JOBS)]
-    return reduce(DataFrame.union, totals).drop("net_total", "stock_unit_total")
+    locations = {job: f"{output}/{job}" for job in (["stock"] if stock_only else JOBS)}
+    return control_totals(spark, locations).drop("net_total", "stock_unit_total")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,9 @@ def refresh_all(
     spark: SparkSession, location: str, report_date: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
     """Publish all eighteen tables in a run that stops after the stock tables and is then started again."""
-    output = output or scratch_location(spark)
-    refresh.refresh_all(spark, location, output, report_date, stock_only=True)
-    return refresh.refresh_all(spark, location, output, report_date)
+    sources, output = Sources(spark, location), output or scratch_location(spark)
+    refresh.refresh_all(spark, sources, output, report_date, stock_only=True)
+    return refresh.refresh_all(spark, sources, output, report_date)
 
 
 def refresh_from_sheets(
@@ -80,7 +81,7 @@ def load_movement_sheets(spark: SparkSession, location: str, output: str | None
         labelled = added.select(*RECORD_ID.names, F.lit(ledger.moves).alias("sheet"), *INPUTS[ledger.moves].names)
         return labelled.withColumnRenamed(ledger.move_id, "inventory_id")
 
-    stock, supply = concurrently(spark, load, LEDGERS)
+    stock, supply = concurrently(spark, [partial(load, ledger) for ledger in LEDGERS])
     return stock.unionByName(supply, allowMissingColumns=True)
 
 

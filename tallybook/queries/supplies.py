@@ -34,11 +34,9 @@ def supply_summary(spark: SparkSession, location: str) -> DataFrame:
 def supply_days_of_cover(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """How many days each supply SKU will last at its recent rate of use."""
     books = Books(spark, location)
-    log, moves = books["supply_log"], books["supply_moves"]
-    return supplies.supply_days_of_cover(log, moves, books.supply_position, report_date)
+    return supplies.supply_days_of_cover(*books.supply_ledger, books.supply_position, report_date)
 
 
 def supply_stage_history(spark: SparkSession, location: str) -> DataFrame:
     """When each supply item entered and left each stage."""
-    books = Books(spark, location)
-    return supplies.supply_stage_history(books["supply_log"], books["supply_moves"])
+    return supplies.supply_stage_history(*Books(spark, location).supply_ledger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +19,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tallybook.functions.cells import is_malformed, read_cell
+from tallybook.functions.cells import read_cell
+from tallybook.functions.dates import stored_time
 from tallybook.schemas import SOURCES, TEXT, TIME
+from tallybook.session import concurrently
 from tallybook.sources.folders import Folder
 from tallybook.sources.tables import COMMITS, MissingTableError, StoredTable
 
@@ -65,12 +68,12 @@ def _convert(table: str, found: StructField, declared: StructField) -> Column:
         raise SchemaError(f"{problem}: it is stored as {found.dataType.simpleString()}")
     value = F.col(f"`{found.name}`")
     if found.dataType == TEXT:
-        converted, lost = read_cell(value, kind), is_malformed(value, kind)
+        converted = stored_time(F.trim(value)) if kind == TIME else read_cell(value, kind)
+        filled = F.trim(value) != ""
     else:
-        converted = value.try_cast(kind)
-        lost = value.isNotNull() & converted.isNull()
+        converted, filled = value.try_cast(kind), value.isNotNull()
     failure = F.raise_error(F.concat(F.lit(f"{problem}: it holds "), value.cast("string")))
-    return F.when(lost, failure).otherwise(converted)
+    return F.when(filled & converted.isNull(), failure).otherwise(converted)
 
 
 def _conversions(table: str, stored: StructType, schema: StructType) -> dict[str, Column]:
@@ -121,23 +124,28 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         return normalize_types(self._stored(name), name)
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several inputs at once. Listing their files and reading their schemas takes place side by side."""
+        return concurrently(self.spark, [partial(self.__getitem__, name) for name in names])
+
     def relocated(self, names: Iterable[str], location: str) -> Sources:
         """The same inputs, except that the named ones are read from ``location``."""
         return Sources(self.spark, self.location, {**self._locations, **dict.fromkeys(names, location)})
 
     def check(self, names: Iterable[str]) -> None:
         """Fail now if an input is missing or cannot take its types. Only retyped columns are scanned."""
-        for name in names:
-            stored = self._stored(name)
-            converted = _conversions(name, stored.schema, SOURCES[name])
-            if not converted:
-                continue
-            try:
+        concurrently(self.spark, [partial(self._check, name) for name in names])
+
+    def _check(self, name: str) -> None:
+        stored = self._stored(name)
+        converted = _conversions(name, stored.schema, SOURCES[name])
+        try:
+            if converted:
                 stored.select(*converted.values()).write.format("noop").mode("append").save()
-            except PySparkException as error:
-                if error.getCondition() != "USER_RAISED_EXCEPTION":
-                    raise
-                raise SchemaError(error.getMessageParameters()["errorMessage"]) from error
+        except PySparkException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise SchemaError(error.getMessageParameters()["errorMessage"]) from error
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A short text that changes when any file of the named inputs is added, removed or rewritten."""
