@@ -1,4 +1,4 @@
-"""The inputs at one location, together with the views of them that most reports start from."""
+"""The inputs, together with the views of them that most reports start from."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.operators import demand, ledger, orders, position, tiers
-from tallybook.sources.inputs import Sources
+from tallybook.sources.inputs import Locations, Sources
 
 
 class Books(Sources):
@@ -18,7 +18,7 @@ class Books(Sources):
     >>> books.stock_report.where("product_status = 'in-vault'").show()
     """
 
-    def __init__(self, spark: SparkSession, location: str, report_date: date | None = None):
+    def __init__(self, spark: SparkSession, location: Locations, report_date: date | None = None):
         super().__init__(spark, location)
         self.report_date = report_date or date.today()
 

@@ -22,7 +22,11 @@ Arguments = argparse.Namespace
 _JOB_OF_TABLE = {table: job for job, tables in refresh.JOB_TABLES.items() for table in tables}
 
 _OPTIONS = {
-    "--inputs": {"required": True, "help": "folder with the input tables, or catalog:<database>"},
+    "--inputs": {
+        "required": True,
+        "action": "append",
+        "help": "folder with the input tables, or catalog:<database>; if repeated, the first that has a table wins",
+    },
     "--output": {"required": True, "help": "folder for the tables that the job stores"},
     "--exports": {"required": True, "help": "folder with sheet=<table>/export_id=<number>/<file>.csv"},
     "--report-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; today by default"},
@@ -35,14 +39,14 @@ class UsageError(ValueError):
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish all eighteen tables, or those of one job. A stopped run of all jobs resumes where it was."""
-    output = f"{args.output}/{args.job}"
+    sources, output = Sources(spark, args.inputs), f"{args.output}/{args.job}"
     if args.job == "stock":
-        return refresh.refresh_stock(spark, args.inputs, output, args.report_date)
+        return refresh.refresh_stock(sources, output, args.report_date)
     if args.job == "supply":
-        return refresh.refresh_supply(spark, args.inputs, output)
+        return refresh.refresh_supply(sources, output)
     if args.job == "demand":
-        return refresh.refresh_demand(spark, args.inputs, f"{args.output}/stock", output)
-    return refresh.refresh_all(spark, args.inputs, args.output, args.report_date)
+        return refresh.refresh_demand(sources, f"{args.output}/stock", output)
+    return refresh.refresh_all(sources, args.output, args.report_date)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -50,11 +50,12 @@ def _habits(movements: DataFrame) -> DataFrame:
     usual = F.struct(
         F.log("median").alias("centre"), (F.log(F.col("high") / F.col("low")) / QUARTILE_RANGE).alias("spread")
     )
+    per_trait = [F.max(F.when(F.col("trait") == name, usual)).alias(name) for name in MIN_SPREAD]
     return (
         quartiles(observations, [SKU, "weighed", "trait"], "value", tolerance=0.05)
         .where(F.col("observed") >= MIN_OBSERVED)
         .groupBy(SKU, "weighed")
-        .agg(F.struct(*[F.max(F.when(F.col("trait") == name, usual)).alias(name) for name in MIN_SPREAD]).alias("usual"))
+        .agg(F.struct(*per_trait).alias("usual"))
     )
 
 
@@ -72,7 +73,8 @@ def score_movements(log: DataFrame, moves: DataFrame) -> DataFrame:
     """
     movements = _with_traits(log, moves)
     habits = materialize(_habits(movements))
-    of_kind = habits.where(F.isnull(SKU)).selectExpr("weighed", "usual AS usual_for_kind")
+    # There are two kinds of goods, and so at most two of these rows.
+    of_kind = F.broadcast(habits.where(F.isnull(SKU)).selectExpr("weighed", "usual AS usual_for_kind"))
     outbound, inbound = F.least(*DELTAS) < 0, F.greatest(*DELTAS) > 0
     findings = [
         (F.lit(0.0), F.lit("usual")),
@@ -82,10 +84,8 @@ def score_movements(log: DataFrame, moves: DataFrame) -> DataFrame:
         (F.when(outbound & inbound, SIGN_CONFLICT_SCORE), F.lit("sign_conflict")),
     ]
     worst = F.greatest(*[F.struct(score.alias("score"), reason.alias("reason")) for score, reason in findings])
-    return (
-        lookup(lookup(movements, habits, SKU, "weighed"), of_kind, "weighed")
-        .select("inventory_id", "time", SKU, *DELTAS, F.inline(F.array(worst)))
-    )
+    compared = lookup(lookup(movements, habits, SKU, "weighed"), of_kind, "weighed")
+    return compared.select("inventory_id", "time", SKU, *DELTAS, F.inline(F.array(worst)))
 
 
 def movement_anomaly_scores(log: DataFrame, moves: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:

@@ -73,7 +73,8 @@ def depletion_risk(log: DataFrame, moves: DataFrame, cutoff: date) -> DataFrame:
     examples = outlooks.where(F.col("period") > 0)
     outcomes = examples.agg(F.count_if("ran_out"), F.count_if(~F.col("ran_out"))).first()
     if min(outcomes) >= MIN_EXAMPLES:
-        features = [pressure, _share_used(F.col("used_ever")), *map(F.log1p, ("units_at_cutoff", "idle_days", "age_days"))]
+        magnitudes = map(F.log1p, ("units_at_cutoff", "idle_days", "age_days"))
+        features = [pressure, _share_used(F.col("used_ever")), *magnitudes]
         log_odds = fit_linear(LogisticRegression(regParam=0.001), examples, features, F.col("ran_out"))
         risk = 1 / (1 + F.exp(-log_odds))
     return outlooks.where(F.col("period") == 0).select(

@@ -40,8 +40,8 @@ def quartiles(rows: DataFrame, keys: Sequence[str], value: str, tolerance: float
 
 def fit_linear(estimator: Estimator, examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Fit a linear model with Spark ML, and return its weighted sum of the features as an expression."""
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    model = estimator.fit(training)
+    training = examples.select(array_to_vector(F.array(*features)), label.cast("double"))
+    model = estimator.fit(training.toDF("features", "label"))
     score = F.lit(round(model.intercept, COEFFICIENT_DECIMALS))
     for feature, weight in zip(features, model.coefficients.toArray().tolist()):
         score = score + feature * round(weight, COEFFICIENT_DECIMALS)

@@ -64,7 +64,8 @@ def _features() -> list[Column]:
     line_size = F.log1p(F.col("all_units") / F.col("all_lines"))
     lifetime_frequency = F.log1p(F.col("all_lines") * QUARTER / F.greatest("months_sold", F.lit(QUARTER)))
     spans = ("previous_units", "year_units", "quarter_lines", "half_year_lines", "same_season_lines")
-    return [*map(F.log1p, spans), lifetime_frequency, frequency, line_size, frequency * frequency, frequency * line_size]
+    curved = [frequency * frequency, frequency * line_size]
+    return [*map(F.log1p, spans), lifetime_frequency, frequency, line_size, *curved]
 
 
 def demand_forecast(shipments: DataFrame, catalogue: DataFrame, cutoff: date) -> DataFrame:

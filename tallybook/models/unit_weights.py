@@ -42,7 +42,7 @@ def estimate_net_deltas(log: DataFrame, moves: DataFrame, holdout: date) -> Data
     moved = moves.where(F.col("time") < midnight(holdout)).select(
         item_of(), grams_per_unit(NET_DELTA, UNIT_DELTA).alias("weight")
     )
-    overall = quartiles(counted, [], "weight", TOLERANCE).first()["median"] or 0.0
+    overall = counted.where("weight > 0").agg(F.percentile_approx("weight", 0.5)).first()[0] or 0.0
     latest = latest_counts(log, "calculation_method", SKU).where(is_discrete)
     items = latest.select(item_of(), SKU, F.col("time").alias("count_time"))
     items = lookup(items, _median_weight(counted.drop(SKU).union(moved), ITEM, "of_item"), ITEM)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import day_of, month_of
-from tallybook.functions.quantities import grams, inflow, outflow, units
+from tallybook.functions.quantities import from_hundredths, grams, inflow, outflow, to_hundredths, units
 from tallybook.functions.text import fold, folded
 from tallybook.operators.ledger import GROSS_DELTA, STOCK, UNIT_DELTA, Ledger
 from tallybook.scale.joins import lookup
@@ -46,11 +46,12 @@ def approx_active_items(moves: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
 
     Only months are sketched from the movements; the longer periods merge their sketches.
     """
+    # The sketch would skip an empty id, but not its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64(fold(ledger.move_id)), SKETCH_BITS)
     monthly = (
         moves.where(F.isnotnull(ledger.move_id) & F.isnotnull("time"))
         .groupBy(F.year("time").alias("year"), F.month("time").alias("month"))
-        # The sketch would skip an empty id, but not its hash.
-        .agg(F.count("*").alias("moves"), F.hll_sketch_agg(F.xxhash64(fold(ledger.move_id)), SKETCH_BITS).alias("items"))
+        .agg(F.count("*").alias("moves"), sketch.alias("items"))
     )
     periods = F.array(F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all"))
     return (
@@ -62,18 +63,14 @@ def approx_active_items(moves: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
 
 def approx_withdrawal_quantiles(moves: DataFrame) -> DataFrame:
     """Typical and unusually large withdrawals per month, by gross weight. Each is a size that occurred."""
-    size = F.abs(GROSS_DELTA)
     # The sketch holds doubles, in which whole hundredths of a gram are exact.
-    hundredths = F.percentile_approx((size * 100).cast("bigint"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    hundredths = F.percentile_approx(-to_hundredths(GROSS_DELTA), list(QUANTILES.values()), QUANTILE_ACCURACY)
     kind = moves.schema[GROSS_DELTA].dataType
+    estimates = [from_hundredths(hundredths[place]).cast(kind).alias(name) for place, name in enumerate(QUANTILES)]
     return (
         moves.where(F.isnotnull("time") & (F.col(GROSS_DELTA) < 0))
         .groupBy(month_of("time").alias("month_start"))
-        .agg(
-            F.count("*").alias("withdrawals"),
-            *[(hundredths[place].cast("decimal(20,0)") / 100).cast(kind).alias(name) for place, name in enumerate(QUANTILES)],
-            F.max(size).alias("largest"),
-        )
+        .agg(F.count("*").alias("withdrawals"), *estimates, F.max(F.abs(GROSS_DELTA)).alias("largest"))
     )
 
 

@@ -179,11 +179,17 @@ def low_stock_alerts(report: DataFrame, product_map: DataFrame, forecast: DataFr
         .groupBy(fold("product_gtin").alias("gtin"))
         .agg(units(F.sum("qty")).alias("threshold_qty_unit"))
     )
-    per_sku = report.where(F.col("product_status") == IN_VAULT).groupBy(SKU).agg(F.sum("quantity_unit").alias("held"))
-    per_product = lookup(product_skus(product_map, [LABELLED]), per_sku, SKU).groupBy("gtin").agg(F.sum("held").alias("held"))
+    on_hand = report.where(F.col("product_status") == IN_VAULT)
+    per_sku = on_hand.groupBy(SKU).agg(F.sum("quantity_unit").alias("held"))
+    per_product = (
+        lookup(product_skus(product_map, [LABELLED]), per_sku, SKU)
+        .groupBy("gtin")
+        .agg(F.sum("held").alias("labelled_units"))
+    )
     return (
         thresholds.join(per_product, "gtin", "left")
-        .select(F.col("gtin").alias("productgtin"), "threshold_qty_unit", units(or_zero("held")).alias("labelled_units"))
+        .withColumnRenamed("gtin", "productgtin")
+        .withColumn("labelled_units", units(or_zero("labelled_units")))
         .withColumn("deficit_units", units(F.col("threshold_qty_unit") - F.col("labelled_units")))
         .where(F.col("deficit_units") > 0)
     )

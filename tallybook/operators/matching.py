@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.text import fold, folded
 from tallybook.operators.quality import unmapped_lines
+from tallybook.scale.joins import lookup
 from tallybook.scale.similarity import within_two_edits
 from tallybook.session import materialize
 
@@ -31,8 +32,7 @@ def suggest_order_products(orders: DataFrame, catalogue: DataFrame, forecast: Da
     )
     misspelled = names.where(F.isnull("exact_gtin")).select("product_name")
     nearest = (
-        within_two_edits(misspelled, planned.select("planned_name"))
-        .join(planned, "planned_name")
+        lookup(within_two_edits(misspelled, planned.select("planned_name")), planned, "planned_name")
         .groupBy("product_name")
         .agg(F.min(F.struct("distance", "gtin")).alias("nearest"))
     )

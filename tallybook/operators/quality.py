@@ -181,7 +181,8 @@ def unit_only_weight_drift(live: DataFrame) -> DataFrame:
     implied = rounded_ratio(F.col("unit_rt") * F.col("quantity_gram"), F.col("number_of_unit"), decimals=2)
     return (
         live.where(fold("calculation_method") == DISCRETE)
-        .select("inventory_id", "status_rt", "unit_rt", "net_weight_rt", computed_once(grams(implied)).alias("implied_net"))
+        .withColumn("implied_net", computed_once(grams(implied)))
+        .select("inventory_id", "status_rt", "unit_rt", "net_weight_rt", "implied_net")
         .withColumn("drift", grams(F.col("net_weight_rt") - F.col("implied_net")))
         .where(F.col("drift") != 0)
     )

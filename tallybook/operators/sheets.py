@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from tallybook.functions.cells import is_malformed, read_cell, split_record
 from tallybook.functions.columns import computed_once
 from tallybook.functions.text import fold
-from tallybook.operators.ledger import ITEM, STOCK, Ledger, item_of, with_item
+from tallybook.operators.ledger import ITEM, STOCK, Ledger, with_item
 from tallybook.scale.joins import lookup
 from tallybook.schemas import INPUTS, RECORD_ID, SHEET_ROWS, SHEETS, TEXT, TIME, schema_of
+from tallybook.session import materialize
 
 SKIPPED, LOADED, REJECTED = OUTCOMES = ("skipped", "loaded", "rejected")
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -92,29 +93,34 @@ def rejected_records(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("outcome") == REJECTED).select(*QUARANTINE.names)
 
 
-def _apply_winners(stored: DataFrame, winners: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Replace all stored rows of each winner's key by that winner, and label every row with its action."""
-    kept = lookup(stored, winners.select(*keys), *keys, how="anti").select(*columns, F.lit(KEPT).alias("action"))
+def _last_delivered(delivered: DataFrame, keys: list[str], columns: list[str], *precedence: str) -> DataFrame:
+    """Per key, the ``record`` that is last by ``precedence`` and then by place of delivery."""
+    last = F.max_by(F.struct(*columns), F.struct(*precedence, *RECORD_ID.names))
+    return materialize(delivered.dropna(subset=[*keys, *precedence]).groupBy(*keys).agg(last.alias("record")))
+
+
+def _merged(kept: DataFrame, winners: DataFrame, columns: list[str]) -> DataFrame:
     action = F.when(F.col("is_stored"), UPDATED).otherwise(INSERTED).alias("action")
-    return kept.unionByName(winners.select("record.*", action))
+    return kept.select(*columns, F.lit(KEPT).alias("action")).unionByName(winners.select("record.*", action))
 
 
 def merge_counts(log: DataFrame, delivered: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
     """Merge delivered counts into a log, adding the ``action`` taken for each row.
 
     An item's latest delivered count replaces all of its stored rows, unless one of those is later still.
-    Counts without an id or a time are dropped. Merging the same counts again changes no row.
+    Counts without an id or a time are dropped. Merging the same counts again changes no row. The log is
+    only ever joined to the delivered keys, so a small delivery does not shuffle it.
     """
-    columns = INPUTS[ledger.log].names
-    latest = (
-        delivered.where(F.isnotnull(ledger.log_id) & F.isnotnull("time"))
-        .groupBy(item_of(ledger.log_id))
-        .agg(F.max_by(F.struct(*columns), F.struct("time", *RECORD_ID.names)).alias("record"))
+    columns, stored = INPUTS[ledger.log].names, with_item(log, ledger.log_id)
+    latest = _last_delivered(with_item(delivered, ledger.log_id), [ITEM], columns, "time")
+    known = (
+        lookup(stored, latest.select(ITEM), ITEM, how="semi")
+        .groupBy(ITEM)
+        .agg(F.max("time").alias("stored_time"), F.lit(True).alias("is_stored"))
     )
-    known = log.groupBy(item_of(ledger.log_id)).agg(F.max("time").alias("stored_time"), F.lit(True).alias("is_stored"))
     outdated = F.col("stored_time") > F.col("record.time")
     winners = latest.join(known, ITEM, "left").where(~outdated.eqNullSafe(True))
-    return _apply_winners(with_item(log, ledger.log_id), winners, [ITEM], columns)
+    return _merged(lookup(stored, winners.select(ITEM), ITEM, how="anti"), winners, columns)
 
 
 def merge_order_lines(shipments: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -123,15 +129,9 @@ def merge_order_lines(shipments: DataFrame, delivered: DataFrame) -> DataFrame:
     The last delivered line of an order and customer SKU replaces all stored lines of that pair. Lines that
     lack either are dropped. Merging the same lines again changes no row.
     """
-    columns = INPUTS["shipments"].names
     pair = {"order_key": fold("po_number"), "sku_key": fold("customersku")}
-    keys = list(pair)
-    latest = (
-        delivered.withColumns(pair)
-        .dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*columns), F.struct(*RECORD_ID.names)).alias("record"))
-    )
-    stored = shipments.withColumns(pair)
-    known = stored.select(*keys, F.lit(True).alias("is_stored")).distinct()
-    return _apply_winners(stored, latest.join(known, keys, "left"), keys, columns)
+    columns, keys, stored = INPUTS["shipments"].names, list(pair), shipments.withColumns(pair)
+    latest = _last_delivered(delivered.withColumns(pair), keys, columns)
+    replaced, kept = (lookup(stored, latest.select(*keys), *keys, how=how) for how in ("semi", "anti"))
+    known = replaced.select(*keys, F.lit(True).alias("is_stored")).distinct()
+    return _merged(kept, latest.join(known, keys, "left"), columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.quantities import grams, or_zero, total
-from tallybook.functions.text import fold, label
+from tallybook.functions.text import fold, folded, label
 from tallybook.operators.position import OUTSIDE_AVAILABLE, STOCK_ERRORS, in_vault
 from tallybook.operators.tiers import TIERS
 from tallybook.scale.graphs import connected_components, trace_roots
@@ -56,7 +56,7 @@ def item_genealogy(log: DataFrame) -> DataFrame:
     Sources that are not logged are ignored, and of several the least id is the parent. Root and depth are
     null where the notes run in a circle.
     """
-    noted = log.where(F.isnotnull("inventory_id")).select(fold("inventory_id").alias("node"), fold("note").alias("note"))
+    noted = log.where(F.isnotnull("inventory_id")).select(fold("inventory_id").alias("node"), folded("note"))
     source = F.substring_index(F.substr("note", F.lit(len(SOURCE_PREFIX) + 1)), ";", 1)
     claims = noted.select("node", F.when(F.col("note").startswith(SOURCE_PREFIX), source).alias("source"))
     items = noted.selectExpr("node AS source", "node AS parent").distinct()

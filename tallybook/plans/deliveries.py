@@ -62,7 +62,9 @@ def clean_ship_dates(sources: Sources, copies: str) -> DataFrame:
     return table.read().drop("action")
 
 
-def refresh_from_sheets(sources: Sources, records: DataFrame, output: str, report_date: date | None = None) -> DataFrame:
+def refresh_from_sheets(
+    sources: Sources, records: DataFrame, output: str, report_date: date | None = None
+) -> DataFrame:
     """Go from delivered records to refreshed reports, and return the refresh's control totals.
 
     Under ``output``, the records are loaded into ``deliveries`` and the updated inputs kept in ``inputs``,
@@ -79,4 +81,4 @@ def refresh_from_sheets(sources: Sources, records: DataFrame, output: str, repor
         updates.append(partial(append_movements, sources, delivered[ledger.moves], copies, ledger))
         updates.append(partial(upsert_counts, sources, delivered[ledger.log], copies, ledger))
     concurrently(spark, updates)
-    return refresh_all(spark, sources.relocated(SHEETS, copies), output, report_date)
+    return refresh_all(Sources(spark, [copies, *sources.locations]), output, report_date)

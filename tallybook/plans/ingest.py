@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.quantities import total, units
 from tallybook.operators import sheets
 from tallybook.operators.sheets import LOADED, OUTCOMES, REJECTED, SKIPPED
+from tallybook.scale.joins import lookup
 from tallybook.schemas import INPUTS, RECORD_ID, SHEET_ROWS, SHEETS, without
 from tallybook.session import concurrently, materialized
 from tallybook.sources.exports import read_exports
@@ -43,7 +44,8 @@ def append_new_records(table: StoredTable, records: DataFrame) -> None:
     if not table.exists():
         table.append(records)
         return
-    held = table.read().select(*RECORD_ID.names).dropna()
+    stored = table.read().select(*RECORD_ID.names).where(F.isnotnull("export_id"))
+    held = lookup(stored, records.select("export_id").distinct(), "export_id", how="semi")
     with materialized(records.join(held, RECORD_ID.names, "anti")) as new:
         if not new.isEmpty():
             table.append(new)

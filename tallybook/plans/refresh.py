@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.quantities import grams, total
 from tallybook.operators import demand, orders, position, supplies, tiers
 from tallybook.operators.ledger import SUPPLY, move_totals
-from tallybook.schemas import PUBLISHED
+from tallybook.schemas import INPUTS, PUBLISHED
 from tallybook.session import concurrently
 from tallybook.sources.folders import Folder
 from tallybook.sources.inputs import Sources
@@ -140,48 +140,37 @@ def control_totals(spark: SparkSession, locations: Mapping[str, str]) -> DataFra
     )
 
 
-def _checked(spark: SparkSession, inputs: str | Sources, jobs: Sequence[str]) -> Sources:
-    sources = inputs if isinstance(inputs, Sources) else Sources(spark, inputs)
-    sources.check(_input_names(jobs))
-    return sources
-
-
-def _input_names(jobs: Sequence[str]) -> list[str]:
-    return sorted({name for job in jobs for name in JOB_INPUTS[job]})
-
-
-def refresh_stock(spark: SparkSession, inputs: str | Sources, output: str, report_date: date) -> DataFrame:
+def refresh_stock(sources: Sources, output: str, report_date: date) -> DataFrame:
     """Replace the ten stock tables at ``output``."""
-    _publish_stock(_checked(spark, inputs, ["stock"]), _Publisher(spark, output), report_date)
-    return control_totals(spark, {"stock": output}).drop("job", "stock_unit_total")
+    sources.check(JOB_INPUTS["stock"])
+    _publish_stock(sources, _Publisher(sources.spark, output), report_date)
+    return control_totals(sources.spark, {"stock": output}).drop("job", "stock_unit_total")
 
 
-def refresh_tier_summaries(spark: SparkSession, inputs: str | Sources, output: str, report_date: date) -> None:
+def refresh_tier_summaries(sources: Sources, output: str, report_date: date) -> None:
     """Replace just those stock tables that lead to the three tier summaries, which the demand job reads."""
     summaries = [f"{tier}_summary" for tier in tiers.TIERS]
-    _publish_stock(_checked(spark, inputs, ["stock"]), _Publisher(spark, output), report_date, summaries)
+    sources.check(JOB_INPUTS["stock"])
+    _publish_stock(sources, _Publisher(sources.spark, output), report_date, summaries)
 
 
-def refresh_supply(spark: SparkSession, inputs: str | Sources, output: str) -> DataFrame:
+def refresh_supply(sources: Sources, output: str) -> DataFrame:
     """Replace the four supply tables at ``output``."""
-    _publish_supply(_checked(spark, inputs, ["supply"]), _Publisher(spark, output))
-    return control_totals(spark, {"supply": output}).drop("job", "stock_unit_total")
+    sources.check(JOB_INPUTS["supply"])
+    _publish_supply(sources, _Publisher(sources.spark, output))
+    return control_totals(sources.spark, {"supply": output}).drop("job", "stock_unit_total")
 
 
-def refresh_demand(spark: SparkSession, inputs: str | Sources, stock: str, output: str) -> DataFrame:
+def refresh_demand(sources: Sources, stock: str, output: str) -> DataFrame:
     """Replace the four demand tables at ``output``, using the tier summaries published at ``stock``."""
-    sources, publisher = _checked(spark, inputs, ["demand"]), _Publisher(spark, output)
-    stock_totals = _published_stock(spark, stock)
+    sources.check(JOB_INPUTS["demand"])
+    stock_totals, publisher = _published_stock(sources.spark, stock), _Publisher(sources.spark, output)
     _publish_plan(sources, publisher, _publish_orders(sources, publisher), stock_totals)
-    return control_totals(spark, {"demand": output}).drop("job", "net_total")
+    return control_totals(sources.spark, {"demand": output}).drop("job", "net_total")
 
 
 def refresh_all(
-    spark: SparkSession,
-    inputs: str | Sources,
-    output: str,
-    report_date: date | None = None,
-    stock_only: bool = False,
+    sources: Sources, output: str, report_date: date | None = None, stock_only: bool = False
 ) -> DataFrame:
     """Replace all eighteen tables, in the folders ``stock``, ``supply`` and ``demand`` of ``output``.
 
@@ -189,10 +178,10 @@ def refresh_all(
     date and unchanged inputs writes just the tables that are missing. With anything changed, or after a
     finished run, everything is rebuilt, so the tables of a finished run never mix two states of the inputs.
     """
-    report_date = report_date or date.today()
-    sources = _checked(spark, inputs, JOBS)
+    spark, report_date = sources.spark, report_date or date.today()
+    sources.check(INPUTS)
     finished = Folder(spark, f"{output}/{FINISHED_RUNS}")
-    run = f"run{len(finished.names()) + 1}-{report_date}-{sources.fingerprint(_input_names(JOBS))}"
+    run = f"run{finished.size() + 1}-{report_date}-{sources.fingerprint(INPUTS)}"
     stock, supply, plan = (_Publisher(spark, f"{output}/{job}", run) for job in JOBS)
 
     if stock_only:

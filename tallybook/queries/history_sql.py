@@ -115,10 +115,11 @@ def _declared(measure: str, kind: str) -> str:
         return f"coalesce(sum({name}_{measure}), 0)"
 
     opening = f"lag({summed('now')}, 1, 0) OVER (PARTITION BY inventory_class ORDER BY period)"
+    explained = f"{summed('produced')} + {summed('received')} - {summed('withdrawn')}"
     figures = {
         "opening": opening,
         **{name: summed(name) for name in ("produced", "received", "withdrawn")},
-        "adjusted": f"{summed('now')} - {opening} - {summed('produced')} - {summed('received')} + {summed('withdrawn')}",
+        "adjusted": f"{summed('now')} - {opening} - ({explained})",
         "closing": summed("now"),
     }
     return ", ".join(f"({value})::{kind} AS {name}_{measure}" for name, value in figures.items())

@@ -25,12 +25,12 @@ def stock_refresh(
     spark: SparkSession, location: str, report_date: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
     """Publish the ten stock tables."""
-    return refresh.refresh_stock(spark, location, output or scratch_location(spark), report_date)
+    return refresh.refresh_stock(Sources(spark, location), output or scratch_location(spark), report_date)
 
 
 def supply_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Publish the four supply tables."""
-    return refresh.refresh_supply(spark, location, output or scratch_location(spark))
+    return refresh.refresh_supply(Sources(spark, location), output or scratch_location(spark))
 
 
 def demand_refresh(
@@ -39,8 +39,8 @@ def demand_refresh(
     """Publish the three tier summaries, and then the four demand tables that build on them."""
     sources, output = Sources(spark, location), output or scratch_location(spark)
     sources.check(refresh.JOB_INPUTS["demand"])
-    refresh.refresh_tier_summaries(spark, sources, f"{output}/stock", report_date)
-    return refresh.refresh_demand(spark, sources, f"{output}/stock", f"{output}/demand")
+    refresh.refresh_tier_summaries(sources, f"{output}/stock", report_date)
+    return refresh.refresh_demand(sources, f"{output}/stock", f"{output}/demand")
 
 
 def refresh_all(
@@ -48,8 +48,8 @@ def refresh_all(
 ) -> DataFrame:
     """Publish all eighteen tables in a run that stops after the stock tables and is then started again."""
     sources, output = Sources(spark, location), output or scratch_location(spark)
-    refresh.refresh_all(spark, sources, output, report_date, stock_only=True)
-    return refresh.refresh_all(spark, sources, output, report_date)
+    refresh.refresh_all(sources, output, report_date, stock_only=True)
+    return refresh.refresh_all(sources, output, report_date)
 
 
 def refresh_from_sheets(

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.books import Books
-from tallybook.operators import matching, quality
+from tallybook.operators import catalogue, matching, quality
 from tallybook.operators.ledger import both_ledgers
 from tallybook.queries.defaults import REPORT_DATE
 from tallybook.schemas import INPUTS
@@ -88,3 +88,14 @@ def order_case_mismatches(spark: SparkSession, location: str) -> DataFrame:
     """Open lines whose units, cases and case size do not agree."""
     books = Books(spark, location)
     return quality.order_case_mismatches(books.open_orders, books["customer_skus"])
+
+
+def barcode_problems(spark: SparkSession, location: str) -> DataFrame:
+    """Barcodes that a spreadsheet has damaged or that the product map lacks, with a repair where one is clear."""
+    return catalogue.barcode_problems(*Books(spark, location).open("customer_skus", "forecast", "product_map"))
+
+
+def catalogue_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Customer SKUs that the catalogue lists more than once, and how far that inflates open demand."""
+    books = Books(spark, location)
+    return catalogue.catalogue_conflicts(books.open_orders, books["customer_skus"])

@@ -125,3 +125,33 @@ FROM ({OPEN_ORDERS}) LEFT JOIN (
     FROM customer_skus WHERE case_size IS NOT NULL GROUP BY 1
 ) ON lower(customersku) = sku
 WHERE missing_figure OR wrong_total OR wrong_case_size"""
+
+BARCODE_PROBLEMS = r"""
+WITH used AS (
+    SELECT table_name, column_name, barcode, count(*) AS row_count FROM (
+        SELECT 'customer_skus' AS table_name, 'productgtin' AS column_name, productgtin AS barcode FROM customer_skus
+        UNION ALL SELECT 'customer_skus', 'casegtin', casegtin FROM customer_skus
+        UNION ALL SELECT 'forecast', 'product_gtin', product_gtin FROM forecast
+        UNION ALL SELECT 'product_map', 'gtin', gtin FROM product_map
+    ) GROUP BY ALL
+), checked AS (
+    SELECT used.*, if(lower(min(gtin)) <> lower(barcode), min(gtin), NULL) AS suggested_barcode,
+           bool_or(lower(gtin) = lower(barcode)) IS TRUE AS is_mapped, lpad(barcode, 14, '0') AS padded
+    FROM used LEFT JOIN product_map ON ltrim(lower(barcode), '0') = ltrim(lower(gtin), '0') GROUP BY 1, 2, 3, 4
+)
+SELECT table_name, column_name, barcode, row_count, CASE
+    WHEN coalesce(trim(barcode, ' '), '') = '' THEN 'missing'
+    WHEN regexp_full_match(lower(barcode), '[\d.]+e\+?\d+') THEN 'scientific_notation'
+    WHEN suggested_barcode IS NOT NULL THEN 'leading_zeros'
+    WHEN NOT regexp_full_match(barcode, '\d{8}|\d{12,14}')
+      OR list_sum([try_cast(padded[n] AS INTEGER) * if(n % 2 = 1, 3, 1) FOR n IN range(1, 15)]) % 10 <> 0
+    THEN 'not_a_gtin'
+    WHEN NOT is_mapped AND column_name <> 'casegtin' THEN 'not_in_product_map' END AS problem, suggested_barcode
+FROM checked WHERE problem IS NOT NULL"""
+
+CATALOGUE_CONFLICTS = f"""
+SELECT sku AS customersku, catalogue_rows, product_count, coalesce(sum(quantity_unit), 0)::DECIMAL(18,1) AS open_units,
+       (open_units * (catalogue_rows - 1))::DECIMAL(18,1) AS overcounted_units
+FROM (SELECT lower(customersku) AS sku, count(*) AS catalogue_rows, count(DISTINCT lower(productgtin)) AS product_count
+      FROM customer_skus WHERE customersku IS NOT NULL GROUP BY 1 HAVING catalogue_rows > 1)
+LEFT JOIN ({OPEN_ORDERS}) o ON lower(o.customersku) = sku GROUP BY 1, 2, 3"""

@@ -23,11 +23,13 @@ from tallybook.functions.columns import as_column
 TASK_ROWS_SETTING = "spark.tallybook.taskRows"
 TASK_ROWS = 500_000
 
-# Slices land in partitions by hash, and several small ones per partition even out better than one large one.
-SLICES_PER_TASK = 8
+# A key is hot if it would fill this part of a task.
+HOT_SHARE = 1 / 8
+# Slices land in tasks by hash, and many small ones even out better than a few large ones.
+SLICES_PER_TASK = 32
 # Bounds everything that is collected or broadcast here, whatever the size of the data.
 MAX_CUTS = 65_536
-SAMPLES_PER_SLICE = 50
+SAMPLES_PER_SLICE = 20
 
 # Working column: the number of a row's slice within its key.
 SLICE = "_slice"
@@ -106,7 +108,8 @@ class Slicing:
         if size <= task_rows:
             return
         task_rows = max(task_rows, size / int(spark.conf.get("spark.sql.shuffle.partitions")))
-        cuts = self._sample_cuts(parts, slice_rows=max(task_rows / SLICES_PER_TASK, 2 * size / MAX_CUTS))
+        slice_rows = max(task_rows / SLICES_PER_TASK, 2 * size / MAX_CUTS)
+        cuts = self._sample_cuts(parts, slice_rows).where(F.size("_cuts") >= HOT_SHARE * task_rows / slice_rows)
         found = cuts.toArrow()
         if found.num_rows:
             self.hot_keys = found["_hot_key"].to_pylist()
@@ -146,7 +149,8 @@ class Slicing:
         if not self.hot_keys or SLICE in rows.columns:
             return rows
         rows = rows.join(F.broadcast(self._cuts), F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
-        rows = rows.withColumns({"_position": F.when(F.isnotnull("_cuts"), self._position(spread_ties)), SLICE: F.lit(0)})
+        position = F.when(F.isnotnull("_cuts"), self._position(spread_ties))
+        rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
         for bit in reversed(range(self._most_cuts.bit_length())):
             further = F.col(SLICE) + (1 << bit)
             reached = F.try_element_at("_cuts", further) <= F.col("_position")

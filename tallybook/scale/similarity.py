@@ -45,8 +45,11 @@ def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -
         piece(border(first + 1) + first_growth, border(second) + first_growth),
         piece(border(second + 1) + growth, length + growth),
     )
+    # A few texts make many signatures, so they are spread over all partitions however small they are.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.select(column, F.length(text).alias("length"))
+        texts.repartition(partitions, column)
+        .select(column, F.length(text).alias("length"))
         .select("*", _literal_rows(growths, "first_growth", "second_growth"))
         .where(length >= 0)
         .select("*", _literal_rows(list(combinations(range(SEGMENTS), 2)), "first", "second"))
@@ -64,7 +67,8 @@ def within_two_edits(typed: DataFrame, known: DataFrame) -> DataFrame:
     (typed_text,), (known_text,) = typed.columns, known.columns
     changes = range(-MAX_EDITS, MAX_EDITS + 1)
     growths = [(a, b) for a in changes for b in changes if abs(a) + abs(b) <= MAX_EDITS]
-    probes = _signatures(typed, typed_text, growths)
+    # Spark estimates signatures to be as small as their texts, and must not broadcast them on that ground.
+    probes = _signatures(typed, typed_text, growths).hint("merge")
     return (
         lookup(_signatures(known, known_text, [(0, 0)]), probes, "signature", how="inner")
         .select(typed_text, known_text)

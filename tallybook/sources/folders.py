@@ -24,9 +24,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries, in ascending order; none if the folder does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def size(self) -> int:
+        """The number of the folder's entries, which is far quicker to get than their names."""
+        return len(self._entries())
 
     def mark(self, name: str) -> None:
         """Create an empty file. It is either there or not, on object stores too."""
@@ -53,5 +55,8 @@ class Folder:
         self._files.mkdirs(self._child(name))
         return name
 
+    def _entries(self):
+        return self._files.listStatus(self._root) if self._files.exists(self._root) else []
+
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")

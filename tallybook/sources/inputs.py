@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.errors import PySparkException
@@ -28,22 +28,26 @@ from tallybook.sources.tables import COMMITS, MissingTableError, StoredTable
 
 CATALOG_PREFIX = "catalog:"
 
+Locations = str | Sequence[str]
+
 
 class SchemaError(ValueError):
     """An input lacks a required column, or a column cannot take its declared type."""
 
 
-def _open(spark: SparkSession, location: str, name: str) -> DataFrame:
+def _holds(spark: SparkSession, location: str, name: str) -> bool:
+    if location.startswith(CATALOG_PREFIX):
+        return spark.catalog.tableExists(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
+    return any(map(Folder(spark, location).has, (f"{name}.parquet", name)))
+
+
+def _read(spark: SparkSession, location: str, name: str) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
     folder = Folder(spark, location)
-    if folder.has(f"{name}.parquet"):
-        return spark.read.parquet(f"{folder.path}/{name}.parquet")
     if folder.has(f"{name}/{COMMITS}"):
         return StoredTable(spark, f"{folder.path}/{name}").read()
-    if folder.has(name):
-        return spark.read.parquet(f"{folder.path}/{name}")
-    raise MissingTableError(f"there is no table {name} at {location}")
+    return spark.read.parquet(f"{folder.path}/{name}" if folder.has(name) else f"{folder.path}/{name}.parquet")
 
 
 def _fits(found: DataType, declared: DataType) -> bool:
@@ -104,40 +108,44 @@ def normalize_types(rows: DataFrame, name: str, keep_extra: bool = False) -> Dat
     return rows.select(*declared, *extra)
 
 
-def load_source(spark: SparkSession, location: str, name: str, keep_extra: bool = False) -> DataFrame:
-    """Open one input in its declared types; ``keep_extra`` keeps columns that are not declared.
+class Sources:
+    """The input tables, each opened on first use and brought to its declared types.
 
-    ``location`` is a folder that holds ``<name>.parquet`` or ``<name>/`` (plain Parquet or a stored table),
-    or ``catalog:<database>``.
+    A location is a folder that holds ``<name>.parquet`` or ``<name>/`` (plain Parquet or a stored table), or
+    ``catalog:<database>``. Of several locations, each table is read from the first that holds it.
     """
-    return normalize_types(_open(spark, str(location), name), name, keep_extra)
-
-
-class Sources:
-    """The inputs at one location, each opened on first use. ``elsewhere`` relocates single tables."""
 
-    def __init__(self, spark: SparkSession, location: str, elsewhere: Mapping[str, str] | None = None):
-        self.spark, self.location = spark, str(location)
-        self._locations = {name: str((elsewhere or {}).get(name, location)) for name in SOURCES}
+    def __init__(self, spark: SparkSession, location: Locations):
+        self.spark = spark
+        self.locations = list(map(str, location if isinstance(location, (list, tuple)) else [location]))
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return normalize_types(self._stored(name), name)
+        return normalize_types(self.as_stored(name), name)
+
+    def locate(self, name: str) -> str:
+        """The location from which an input is read."""
+        for location in self.locations:
+            if _holds(self.spark, location, name):
+                return location
+        raise MissingTableError(f"there is no table {name} at {' or '.join(self.locations)}")
+
+    def as_stored(self, name: str) -> DataFrame:
+        """An input with the columns and types that it is stored in."""
+        if name not in self._opened:
+            self._opened[name] = _read(self.spark, self.locate(name), name)
+        return self._opened[name]
 
     def open(self, *names: str) -> list[DataFrame]:
         """Several inputs at once. Listing their files and reading their schemas takes place side by side."""
         return concurrently(self.spark, [partial(self.__getitem__, name) for name in names])
 
-    def relocated(self, names: Iterable[str], location: str) -> Sources:
-        """The same inputs, except that the named ones are read from ``location``."""
-        return Sources(self.spark, self.location, {**self._locations, **dict.fromkeys(names, location)})
-
     def check(self, names: Iterable[str]) -> None:
         """Fail now if an input is missing or cannot take its types. Only retyped columns are scanned."""
         concurrently(self.spark, [partial(self._check, name) for name in names])
 
     def _check(self, name: str) -> None:
-        stored = self._stored(name)
+        stored = self.as_stored(name)
         converted = _conversions(name, stored.schema, SOURCES[name])
         try:
             if converted:
@@ -149,12 +157,12 @@ class Sources:
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A short text that changes when any file of the named inputs is added, removed or rewritten."""
-        files = [path for name in names for path in self._stored(name).inputFiles()]
+        files = [path for name in names for path in self.as_stored(name).inputFiles()]
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(files)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return listing.agg(F.lower(F.hex(digest))).first()[0] or "empty"
 
-    def _stored(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = _open(self.spark, self._locations[name], name)
-        return self._opened[name]
+
+def load_source(spark: SparkSession, location: Locations, name: str, keep_extra: bool = False) -> DataFrame:
+    """Open one input in its declared types; ``keep_extra`` keeps the columns that are not declared."""
+    return normalize_types(Sources(spark, location).as_stored(name), name, keep_extra)

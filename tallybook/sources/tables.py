@@ -58,10 +58,14 @@ class StoredTable:
         self.spark, self.path, self.schema = spark, str(path).rstrip("/"), schema
         self.partition_by = list(partition_by)
         self._log = Folder(spark, f"{self.path}/{COMMITS}")
+        self._markers: list[str] = []
 
     def commits(self) -> list[Commit]:
         """All completed writes, oldest first."""
-        parts = (name.split(".") for name in self._log.names() if name[0].isdigit())
+        # Markers are only ever added, so those already known are all there are unless their number has grown.
+        if self._log.size() != len(self._markers):
+            self._markers = self._log.names()
+        parts = (name.split(".") for name in self._markers if name[0].isdigit())
         return [Commit(int(number), *rest) for number, *rest in parts]
 
     def live_commits(self) -> list[Commit]:
@@ -103,6 +107,10 @@ class StoredTable:
         """Add ``rows`` to the contents."""
         self._write(rows, ADDED, tag)
 
+    def compact(self) -> None:
+        """Rewrite the current contents as one write, which is quicker to read than many small ones."""
+        self.replace(self.read(), self.last_tag())
+
     def _require_commits(self) -> list[Commit]:
         commits = self.live_commits()
         if not commits:
@@ -116,6 +124,7 @@ class StoredTable:
         commit = Commit(number, kind, tag, uuid.uuid4().hex[:8])
         self._save(rows, commit)
         self._log.mark(commit.name)
+        self._markers.append(commit.name)
 
     def _save(self, rows: DataFrame, commit: Commit) -> None:
         typed = rows if self.schema is None else conform(rows, self.schema)
@@ -158,9 +167,8 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, tag: str = UNTAGGED, touched: DataFrame | None = None) -> None:
         """Replace the stored rows of the keys in ``rows``, and remove those of other ``touched`` keys."""
-        commits = self.live_commits()
-        if len(commits) > self.MAX_CHANGES:
-            self.replace(self.read(), commits[-1].tag)
+        if len(self.live_commits()) > self.MAX_CHANGES:
+            self.compact()
         if touched is not None:
             removals = touched.select(*self.keys, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)

@@ -22,11 +22,13 @@ from tallybook.scale.joins import lookup
 from tallybook.schemas import DATE, GRAMS, NUMBER, PUBLISHED, TEXT, UNITS, schema_of
 from tallybook.session import materialized
 from tallybook.sources.tables import KeyedTable
-from tallybook.streaming.runner import start
+from tallybook.streaming.runner import start, state_partitions
 
 DAILY_FLOW = schema_of(
     ledger=TEXT, move_date=DATE, move_count=NUMBER, units_in=UNITS, units_out=UNITS, gross_in=GRAMS, gross_out=GRAMS
 )
+# Movements are added up per day before they are shuffled, so this does not grow with the ledgers.
+DAILY_FLOW_PARTITIONS = 4
 ALERTS = schema_of(productgtin=TEXT, threshold_qty_unit=UNITS, labelled_units=UNITS, deficit_units=UNITS)
 
 
@@ -70,7 +72,8 @@ def stream_daily_flow(
     table = daily_flow_table(stock_moves.sparkSession, location)
     deltas = activity.ledger_deltas(stock_moves, STOCK).union(activity.ledger_deltas(supply_moves, SUPPLY))
     # A batch holds the new totals of the days that changed, so writing it twice does no harm.
-    return start(activity.daily_flow(deltas), table.upsert, location, every, output_mode="update")
+    with state_partitions(table.spark, DAILY_FLOW_PARTITIONS):
+        return start(activity.daily_flow(deltas), table.upsert, location, every, output_mode="update")
 
 
 class _LiveReport:

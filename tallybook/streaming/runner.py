@@ -5,22 +5,37 @@ No job uses a watermark. Staff enter movements days or weeks late, and a late mo
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.schemas import SOURCES
+from tallybook.sources.inputs import Locations, Sources
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
 
-def arriving(spark: SparkSession, location: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving(spark: SparkSession, location: Locations, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files of the input ``name`` at ``location`` as they arrive, read with its declared schema."""
     reader = spark.readStream.schema(SOURCES[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that was last changed a week before the newest one that it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(f"{location}/{name}{{,.parquet}}")
+    reader = reader.option("maxFileAge", "36500d")
+    return reader.parquet(f"{Sources(spark, location).locate(name)}/{name}{{,.parquet}}")
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Give the streams started in the block this many state stores, and not one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def start(

@@ -57,6 +57,12 @@ def empty_inputs(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=[("spark", "sample_inputs"), ("strained_spark", "messy_inputs")], ids=["sample", "messy"])
+def setting(request):
+    """A session and an input folder: once the ordinary case, once the hardest."""
+    return [request.getfixturevalue(name) for name in request.param]
+
+
 @pytest.fixture
 def stop_once(monkeypatch):
     """Make the job stop once at a commit to the named table: just before it takes effect, or just after."""

@@ -24,7 +24,8 @@ EDGE_TIMES = [
     "2025-03-01 00:00:00",
     "2026-02-01 09:00:00",
 ]
-PACK_DATES = ["2024-1-5", "2024/12/31", "2025/1/1", "2025-03-01", "2025/3/2", "2024-02-30", "2024/1-5", "NA", "", "24/1/5"]
+PACK_DATES = ["2024-1-5", "2024/12/31", "2025/1/1", "2025-03-01", "2025/3/2"]
+BAD_PACK_DATES = ["2024-02-30", "2024/1-5", "NA", "", "24/1/5"]
 SHIP_DATES = ["2024-10-05", "2025-02-28", "2025-03-01", "2025-03-02", "2025-03-03", "2025-13-45", "2025-3-1", "TBD", ""]
 LABELS = ["Vault A", "vault a", "Vault A ", "Séchée", "SÉCHÉE", 'box 12"', "a,b", "two\nlines", "NA", " ", ""]
 NAMES = ["Tea", "tea", "Tea ", "Tea1", "Thé vert", "The vert", "Mint leaves 30g", "Mint laeves 30g", ""]
@@ -57,7 +58,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             "gross_weight": units * 4,
             "status": pick(["Active"] * 6 + ["ACTIVE", "OutsideLP", "outsidelp", "Closed", "closed "]),
             "calculation_method": pick(["net"] * 4 + ["Net", "gross", "GROSS", "each"]),
-            "pack_on_date": pick(PACK_DATES),
+            "pack_on_date": pick(PACK_DATES + BAD_PACK_DATES),
             "lot_number": pick([key("l", 90), key("l", 90), "NA", ""]),
             **{name: pick(LABELS) for name in ("stage", "location", "product_description", "unit")},
         }
@@ -108,26 +109,25 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             **{name: pick(LABELS[:5]) for name in ("sales_stream", "distributor_stream", "excisedfor", "shipto")},
         }
 
+    def catalogue_entry() -> dict:
+        barcodes = {"productgtin": key("0g", 12), "casegtin": pick(["1", "11", "x2", "X2", ""])}
+        return {"customersku": key("c", 20), **barcodes, "case_size": pick([6, 12, 24])}
+
+    def threshold() -> dict:
+        return {"product_gtin": key("0g", 14), "product_name": pick(NAMES[3:]), "qty": pick([-5, 40, 900])}
+
+    def product() -> dict:
+        return {"gtin": key("0g", 12), "cansku_labelled": sku(), "cansku_packaged": sku() + 9, "cansku_bulk": sku() - 4}
+
     makers = {
         "stock_log": (220, stock_count),
         "stock_moves": (500, lambda: movement() | {"inventory_id": key("b-", 130)}),
         "supply_log": (100, supply_count),
         "supply_moves": (400, lambda: movement() | {"ncinventory_id": key("nc-", 66), "stage_change": pick(LABELS)}),
         "shipments": (300, order_line),
-        "customer_skus": (
-            36,
-            lambda: {
-                "customersku": key("c", 20),
-                "productgtin": key("0g", 12),
-                "casegtin": pick(["1", "11", "x2", "X2", ""]),
-                "case_size": pick([6, 12, 24]),
-            },
-        ),
-        "forecast": (20, lambda: {"product_gtin": key("0g", 14), "product_name": pick(NAMES[3:]), "qty": pick([-5, 40, 900])}),
-        "product_map": (
-            22,
-            lambda: {"gtin": key("0g", 12), "cansku_labelled": sku(), "cansku_packaged": sku() + 9, "cansku_bulk": sku() - 4},
-        ),
+        "customer_skus": (36, catalogue_entry),
+        "forecast": (20, threshold),
+        "product_map": (22, product),
     }
 
     def row_of(name: str) -> dict:

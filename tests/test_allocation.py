@@ -35,7 +35,8 @@ def test_the_oldest_items_go_to_the_earliest_orders(spark):
     coverage = allocation.order_coverage(*arguments).select("po_number", "covered_units", "short_units")
     assert bag(coverage) == bag([("first", 4, 0), ("second", 12, 0), ("undated", 4, 5)])
     picks = allocation.fifo_pick_list(*arguments).select("po_number", "inventory_id", "picked_units")
-    assert bag(picks) == bag([("first", "b-old", 4), ("second", "b-old", 6), ("second", "a-new", 6), ("undated", "a-new", 4)])
+    expected = [("first", "b-old", 4), ("second", "b-old", 6), ("second", "a-new", 6), ("undated", "a-new", 4)]
+    assert bag(picks) == bag(expected)
 
 
 def test_each_order_is_told_why_it_is_held(spark):
@@ -62,7 +63,8 @@ def test_each_order_is_told_why_it_is_held(spark):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_the_selection_comes_close_to_the_best_possible(spark, seed):
     chance = random.Random(seed)
-    needs = [Counter({sku: chance.randint(1, 6) for sku in chance.sample(range(6), chance.randint(1, 3))}) for _ in range(15)]
+    baskets = (chance.sample(range(6), chance.randint(1, 3)) for _ in range(15))
+    needs = [Counter({sku: chance.randint(1, 6) for sku in basket}) for basket in baskets]
     supply = Counter(dict.fromkeys(range(6), 10))
     best = max(size for size in range(16) if any(sum(some, Counter()) <= supply for some in combinations(needs, size)))
 
@@ -72,9 +74,8 @@ def test_the_selection_comes_close_to_the_best_possible(spark, seed):
     assert best - 1 <= released <= best
 
 
-@pytest.mark.parametrize("setting", [("spark", "sample_inputs"), ("strained_spark", "messy_inputs")], ids=["sample", "messy"])
-def test_released_orders_fit_and_no_held_order_would(request, setting):
-    session, inputs = map(request.getfixturevalue, setting)
+def test_released_orders_fit_and_no_held_order_would(setting):
+    session, inputs = setting
     supply = Counter({sku: units for sku, units in run_sql(planning_sql.SUPPLY, inputs)[1] if sku is not None})
     needs = defaultdict(Counter)
     for sku, _, po_number, units in run_sql(planning_sql.DEMAND_LINES, inputs)[1]:

@@ -12,7 +12,8 @@ def test_from_exports_to_a_published_report(spark, tmp_path, capsys):
     export.mkdir(parents=True)
     (export / "moves.csv").write_text("id,time,units,net,gross\n12-3,2025/2/3 7:05,-4,-14,-14\n")
 
-    assert main(["refresh-from-sheets", "--exports", f"{tmp_path}/exports", "--inputs", inputs, "--output", output]) == 0
+    locations = ["--exports", f"{tmp_path}/exports", "--inputs", inputs, "--output", output]
+    assert main(["refresh-from-sheets", *locations]) == 0
     assert "demand_vs_stock" in capsys.readouterr().out
     assert main(["show", "stock_report", "--output", output, "--save", f"{tmp_path}/saved"]) == 0
     assert spark.read.parquet(f"{tmp_path}/saved").first().quantity_unit == 6

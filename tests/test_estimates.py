@@ -90,7 +90,8 @@ def test_the_forecast_beats_repeating_the_last_quarter_without_seeing_the_future
         return math.dist(*[[math.log1p(row[column]) for row in found] for column in (name, "actual_units")])
 
     assert error("predicted_units") < 0.9 * error("previous_units")
-    blind = forecasting.demand_forecast(lines.where(F.col("po_shipdate") < str(FORECAST_START)), catalogue, FORECAST_START)
+    past = lines.where(F.col("po_shipdate") < str(FORECAST_START))
+    blind = forecasting.demand_forecast(past, catalogue, FORECAST_START)
     assert bag(blind.select("productgtin", "predicted_units")) == bag((row[0], row[3]) for row in found)
 
 
@@ -109,8 +110,9 @@ def test_estimated_weights_match_held_out_ones_without_seeing_them(books):
     assert hits.first()[0] > 0.95
 
     net = F.col("quantity_change_net_weight")
-    blind = moves.withColumn("quantity_change_net_weight", F.when(F.year("time") < YEAR_START.year, net))
-    assert bag(unit_weights.estimate_net_deltas(log, blind, YEAR_START).drop("recorded_net")) == bag(found.drop("recorded_net"))
+    hidden = moves.withColumn("quantity_change_net_weight", F.when(F.year("time") < YEAR_START.year, net))
+    blind = unit_weights.estimate_net_deltas(log, hidden, YEAR_START)
+    assert bag(blind.drop("recorded_net")) == bag(found.drop("recorded_net"))
 
 
 def test_an_unweighed_item_borrows_from_its_sku_or_from_all_goods(spark):

@@ -37,11 +37,11 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_is_replaced(spark, messy_i
     tables = published_tables(spark, tmp_path)
     stop_once("bulk_summary")
     with pytest.raises(RuntimeError, match="stopped"):
-        refresh.refresh_all(spark, messy_inputs, tmp_path, TODAY)
+        refresh.refresh_all(Sources(spark, messy_inputs), tmp_path, TODAY)
     assert tables["stock", "stock_position"].exists()
     assert not tables["stock", "bulk_summary"].exists()
 
-    totals = bag(refresh.refresh_all(spark, messy_inputs, tmp_path, TODAY))
+    totals = bag(refresh.refresh_all(Sources(spark, messy_inputs), tmp_path, TODAY))
     assert totals == expected(jobs_sql.REFRESH_ALL, messy_inputs)
     for (job, name), stored in tables.items():
         assert len(stored.commits()) == 1
@@ -49,15 +49,15 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_is_replaced(spark, messy_i
         assert written.schema == PUBLISHED[name]
         assert bag(written) == expected(getattr(JOB_SQL[job], name.upper()), messy_inputs)
 
-    assert bag(refresh.refresh_all(spark, messy_inputs, tmp_path, TODAY)) == totals
+    assert bag(refresh.refresh_all(Sources(spark, messy_inputs), tmp_path, TODAY)) == totals
     assert {len(stored.commits()) for stored in tables.values()} == {2}
 
 
 def test_a_stopped_refresh_starts_over_if_an_input_has_changed(spark, tmp_path):
     inputs = write_inputs(tmp_path / "inputs", stock_log=[count("a")])
-    refresh.refresh_all(spark, inputs, tmp_path / "output", TODAY, stock_only=True)
+    refresh.refresh_all(Sources(spark, inputs), tmp_path / "output", TODAY, stock_only=True)
     write_inputs(tmp_path / "inputs", stock_log=[count("a"), count("b")])
-    totals = refresh.refresh_all(spark, inputs, tmp_path / "output", TODAY)
+    totals = refresh.refresh_all(Sources(spark, inputs), tmp_path / "output", TODAY)
     assert totals.where("table_name = 'stock_report'").first().row_count == 2
 
 
@@ -65,13 +65,13 @@ def test_nothing_is_written_if_any_input_is_malformed(spark, tmp_path):
     inputs = write_inputs(tmp_path / "inputs")
     pq.write_table(arrow_table("forecast", []).drop_columns("qty"), f"{inputs}/forecast.parquet")
     with pytest.raises(SchemaError, match=r"forecast\.qty"):
-        refresh.refresh_all(spark, inputs, tmp_path / "output", TODAY)
+        refresh.refresh_all(Sources(spark, inputs), tmp_path / "output", TODAY)
     assert not (tmp_path / "output").exists()
 
 
 def test_the_demand_job_needs_published_stock_summaries(spark, empty_inputs, tmp_path):
     with pytest.raises(MissingTableError, match="labelled_summary"):
-        refresh.refresh_demand(spark, empty_inputs, f"{tmp_path}/stock", f"{tmp_path}/demand")
+        refresh.refresh_demand(Sources(spark, empty_inputs), f"{tmp_path}/stock", f"{tmp_path}/demand")
     assert not (tmp_path / "demand").exists()
 
 
@@ -110,7 +110,8 @@ def test_a_rerun_appends_no_movement(spark, messy_inputs, tmp_path):
     first, second = (bag(jobs.load_movement_sheets(spark, messy_inputs, output=tmp_path)) for _ in range(2))
     assert first == second
     added = sum(copies for row, copies in first.items() if row[2] == "stock_moves")
-    assert Sources(spark, tmp_path)["stock_moves"].count() == Sources(spark, messy_inputs)["stock_moves"].count() + added
+    before, after = (Sources(spark, location)["stock_moves"].count() for location in (messy_inputs, tmp_path))
+    assert after == before + added
 
 
 @pytest.mark.parametrize("job", [jobs.upsert_stock_counts, jobs.upsert_order_lines, jobs.clean_ship_dates])
@@ -143,11 +144,14 @@ def test_incremental_totals_survive_stops_and_repeats(spark, messy_inputs, tmp_p
 
 def test_incremental_totals_write_only_the_touched_items(spark, tmp_path):
     items = ("untouched", "moved", "recounted")
-    inputs = write_inputs(tmp_path / "inputs", stock_log=map(count, items), stock_moves=[move(item, -1) for item in items])
-    delivered = records("stock_moves", "MOVED,2025-01-05,-2,,") + records("stock_log", "recounted,2025-02-20" + "," * 16, export_id=2)
+    moves = [move(item, -1) for item in items]
+    inputs = write_inputs(tmp_path / "inputs", stock_log=map(count, items), stock_moves=moves)
+    delivered = records("stock_moves", "MOVED,2025-01-05,-2,,")
+    delivered += records("stock_log", "recounted,2025-02-20" + "," * 16, export_id=2)
     totals = incremental.update_stock_totals(Sources(spark, inputs), table(spark, "sheet_rows", *delivered), tmp_path)
     assert {row.inventory_id: row.unit_change for row in totals.collect()} == {"untouched": -1, "moved": -3}
-    assert [row.inventory_id for row in incremental.totals_table(spark, tmp_path).read_last_change().collect()] == ["moved"]
+    written = incremental.totals_table(spark, tmp_path).read_last_change()
+    assert [row.inventory_id for row in written.collect()] == ["moved"]
 
 
 def test_closing_periods_keeps_the_position_and_every_movement(spark, messy_inputs, tmp_path, stop_once):

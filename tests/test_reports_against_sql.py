@@ -94,3 +94,8 @@ def test_report(name, outcomes, capsys):
         columns, expected = run_sql(sql_of(name), inputs)
         assert result.columns == columns
         assert bag(rows) == bag(expected)
+
+
+@pytest.mark.parametrize("name", ["stock_move_totals", "stock_card", "overdraft_episodes"])
+def test_a_hot_item_with_few_ties(name, strained_spark, sample_inputs):
+    assert bag(REPORTS[name](strained_spark, sample_inputs)) == bag(run_sql(sql_of(name), sample_inputs)[1])

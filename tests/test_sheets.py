@@ -83,7 +83,7 @@ def test_each_record_gets_one_outcome_and_the_leftmost_bad_cell_is_named(spark):
 def test_the_latest_count_replaces_all_stored_rows_unless_one_is_later(spark):
     log = table(spark, "stock_log", count("a"), count("A"), count("b", "2025-02-01"), count(None))
     new = [count("a", "2025-01-05", note="late"), count("a", "2025-01-03"), count("b"), count("c"), count("d", None)]
-    delivered = table(spark, "stock_log", *new).withColumns({"export_id": F.lit(1), "row_no": F.dayofmonth("time") * -1})
+    delivered = table(spark, "stock_log", *new).selectExpr("*", "1 AS export_id", "9 - day(time) AS row_no")
     merged = sheets.merge_counts(log, delivered)
     expected = [("a", "late", "updated"), ("b", None, "kept"), ("c", None, "inserted"), (None, None, "kept")]
     assert bag(merged.select("inventory_id", "note", "action")) == bag(expected)

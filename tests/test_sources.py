@@ -40,7 +40,8 @@ def test_imported_text_and_numbers_take_their_declared_types(spark):
 
 @pytest.mark.parametrize("qty", ["'12g' AS qty", "1e9 AS qty", "array(1) AS qty", "1 AS quantity"])
 def test_a_bad_column_is_named(spark, tmp_path, qty):
-    spark.range(1).selectExpr("'01' AS product_gtin", "'tea' AS product_name", qty).write.parquet(f"{tmp_path}/forecast")
+    forecast = spark.range(1).selectExpr("'01' AS product_gtin", "'tea' AS product_name", qty)
+    forecast.write.parquet(f"{tmp_path}/forecast")
     with pytest.raises(SchemaError, match=r"forecast\.qty"):
         Sources(spark, tmp_path).check(["forecast"])
 
@@ -55,7 +56,9 @@ def test_inputs_can_come_from_a_catalog_or_a_stored_table(spark, tmp_path, empty
     forecast.write.saveAsTable("default.forecast")
     StoredTable(spark, f"{tmp_path}/forecast").replace(forecast)
     for location in ("catalog:default", tmp_path):
-        assert bag(Sources(spark, empty_inputs, elsewhere={"forecast": location})["forecast"]) == bag(forecast)
+        sources = Sources(spark, [location, empty_inputs])
+        assert bag(sources["forecast"]) == bag(forecast)
+        assert sources.locate("shipments") == empty_inputs
 
 
 def test_publishing_casts_to_the_declared_types_and_fills_missing_columns(spark, tmp_path):

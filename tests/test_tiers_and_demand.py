@@ -52,7 +52,8 @@ def test_the_highest_stocked_sku_is_shown_and_bulk_weight_is_rounded(spark):
 
 def test_shortfall_passes_from_tier_to_tier(spark):
     counts = [count(tier, internal_cansku=sku) for sku, tier in enumerate(tiers.TIERS)]
-    product_map = table(spark, "product_map", {"gtin": "01", "cansku_labelled": 0, "cansku_packaged": 1, "cansku_bulk": 2})
+    skus = {f"cansku_{tier}": sku for sku, tier in enumerate(tiers.TIERS)}
+    product_map = table(spark, "product_map", {"gtin": "01", **skus})
     plan = plan_of(spark, report_of(spark, *counts), product_map, "01")
     (row,) = demand.production_shortfall(plan, table(spark, "stock_log", *counts), product_map).collect()
     assert row[2:] == (100, 90, 80, 3.5, 80 * 3.5 - 35)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallybook.operators import traceability
@@ -12,8 +11,6 @@ from tallybook.scale.graphs import connected_components
 from tallybook.sources.inputs import load_source
 from tests.helpers import bag, count, table
 
-SETTINGS = [("spark", "sample_inputs"), ("strained_spark", "messy_inputs")]
-
 
 def flood_fill(links_of: dict[str, set], is_counted) -> list[tuple]:
     """Each member with its group's least member, number of members and number of counted links."""
@@ -37,9 +34,8 @@ def flood_fill(links_of: dict[str, set], is_counted) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("setting", SETTINGS, ids=["sample", "messy"])
-def test_recall_groups(request, setting):
-    log = load_source(*map(request.getfixturevalue, setting), "stock_log")
+def test_recall_groups(setting):
+    log = load_source(*setting, "stock_log")
     links_of = defaultdict(set)
     for row in log.where("inventory_id IS NOT NULL").collect():
         values = {kind: (row[kind] or "").lower() for kind in ("lot_number", "tote_number")}
@@ -47,9 +43,8 @@ def test_recall_groups(request, setting):
     assert bag(traceability.recall_groups(log)) == bag(flood_fill(links_of, lambda link: link[0] == "lot_number"))
 
 
-@pytest.mark.parametrize("setting", SETTINGS, ids=["sample", "messy"])
-def test_product_families(request, setting):
-    product_map = load_source(*map(request.getfixturevalue, setting), "product_map")
+def test_product_families(setting):
+    product_map = load_source(*setting, "product_map")
     links_of = defaultdict(set)
     for gtin, *skus in product_map.where("gtin IS NOT NULL").collect():
         links_of[gtin.lower()] |= set(skus) - {None}
