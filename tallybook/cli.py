@@ -15,12 +15,10 @@ from tallybook.queries import reports
 from tallybook.session import build_session
 from tallybook.sources.exports import read_exports
 from tallybook.sources.inputs import SchemaError, Sources
-from tallybook.sources.tables import MissingTableError, published_table
+from tallybook.sources.tables import MissingTableError
 
 Arguments = argparse.Namespace
 
-_JOB_OF_TABLE = {table: job for job, tables in refresh.JOB_TABLES.items() for table in tables}
-
 _OPTIONS = {
     "--inputs": {
         "required": True,
@@ -70,9 +68,10 @@ def _close_period(spark: SparkSession, args: Arguments) -> DataFrame:
     return period_close.close_stock_period(Sources(spark, args.inputs), args.output, args.new_period)
 
 
-def _show(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show a table that a refresh has published."""
-    return published_table(spark, f"{args.output}/{_JOB_OF_TABLE[args.table]}", args.table).read()
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a Spark SQL query over the tables that a refresh has published."""
+    refresh.create_views(spark, args.output)
+    return spark.sql(args.query)
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -107,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, *job)
     close = command("close-period", _close_period, "--inputs", "--output")
     close.add_argument("new_period", type=date.fromisoformat, help="the first day that stays open")
-    command("show", _show, "--output").add_argument("table", choices=_JOB_OF_TABLE, metavar="table")
+    command("sql", _sql, "--output").add_argument("query")
     report = command("report", _report, "--inputs", "--report-date")
     report.add_argument("name", choices=reports(), metavar="name")
     report.add_argument("--day", type=date.fromisoformat, help="the day to look back to or predict from")

@@ -22,19 +22,22 @@ MIN_SPREAD = {"size": 0.4, "net_per_unit": 0.15, "gross_per_unit": 0.15}
 MIN_OBSERVED = 12
 # The interquartile range of a normal distribution, in standard deviations.
 QUARTILE_RANGE = 1.349
-SIGN_CONFLICT_SCORE = 10.0
 SUSPICIOUS_SCORE = 3.5
+# Fixed scores for the two mistakes that need no comparison with other movements.
+SIGN_CONFLICT_SCORE = 10.0
+UNKNOWN_ITEM_SCORE = 4.0
 
 
 def _with_traits(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Each movement with its item's latest SKU and kind, its size, and the weight of its units."""
-    latest = F.max(F.struct("time", SKU, (fold("calculation_method") == WEIGHED).alias("weighed")))
+    is_weighed = fold("calculation_method").eqNullSafe(WEIGHED).alias("weighed")
+    latest = F.max(F.struct("time", SKU, is_weighed))
     items = log.groupBy(item_of()).agg(latest[SKU].alias(SKU), latest["weighed"].alias("weighed"))
-    weighed = F.col("weighed").eqNullSafe(True)
-    size = F.when(weighed, F.col(GROSS_DELTA)).otherwise(F.col(UNIT_DELTA))
+    # Null for an unknown item, which leaves it without any trait.
+    weighed = F.col("weighed")
+    size = F.when(weighed, F.col(GROSS_DELTA)).when(~weighed, F.col(UNIT_DELTA))
     return lookup(with_item(moves), items, ITEM).withColumns(
         {
-            "weighed": weighed,
             "size": F.abs(size).cast("double"),
             "net_per_unit": F.when(~weighed, F.abs(grams_per_unit(NET_DELTA, UNIT_DELTA))),
             "gross_per_unit": F.when(~weighed, F.abs(grams_per_unit(GROSS_DELTA, UNIT_DELTA))),
@@ -82,6 +85,7 @@ def score_movements(log: DataFrame, moves: DataFrame) -> DataFrame:
         (F.abs(_deviation("net_per_unit")), F.lit("net_weight_misfit")),
         (F.abs(_deviation("gross_per_unit")), F.lit("gross_weight_misfit")),
         (F.when(outbound & inbound, SIGN_CONFLICT_SCORE), F.lit("sign_conflict")),
+        (F.when(F.isnull("weighed"), UNKNOWN_ITEM_SCORE), F.lit("unknown_item")),
     ]
     worst = F.greatest(*[F.struct(score.alias("score"), reason.alias("reason")) for score, reason in findings])
     compared = lookup(lookup(movements, habits, SKU, "weighed"), of_kind, "weighed")

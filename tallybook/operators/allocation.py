@@ -118,15 +118,15 @@ def _orders_where_all(needs: DataFrame, condition: Column) -> DataFrame:
 
 
 def _release_greedily(waiting: DataFrame) -> DataFrame:
-    """The orders released by taking them in order of ``cost`` and skipping those that no longer fit.
+    """The orders released by taking them in order of ``priority`` and skipping those that no longer fit.
 
     ``waiting`` has a row per order and SKU, with the units ``needed`` and the SKU's ``supply``. The outcome
     is that of going through the orders one by one, but each pass settles many: it releases every order that
-    fits even if all cheaper waiting orders are released too, then drops those that the rest cannot fill.
+    fits even if all waiting orders before it are released too, then drops those that the rest cannot fill.
     """
     released = []
     while True:
-        claimed = running(waiting, LABELLED_SKU, ["cost", "po_number"], {"claimed": Sum("needed")})
+        claimed = running(waiting, LABELLED_SKU, ["priority"], {"claimed": Sum("needed")})
         safe = materialize(_orders_where_all(claimed, F.col("claimed") <= F.col("supply")))
         released.append(safe)
         taken = lookup(waiting, safe, "po_number", how="semi").groupBy(LABELLED_SKU).agg(F.sum("needed").alias("taken"))
@@ -141,6 +141,28 @@ def _release_greedily(waiting: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, released)
 
 
+def _contested_needs(needs: DataFrame) -> DataFrame:
+    """The needs for SKUs that cannot serve all orders, which alone limit the choice, with each order's priority.
+
+    An order's cost is its share of each such SKU's supply, weighted by the part of that SKU's demand that must
+    go unserved. Costs count in steps of 5%, and a hash decides within a step. That keeps orders which each
+    block the next from being settled one per pass.
+    """
+    scarce = (
+        needs.groupBy(LABELLED_SKU, "supply")
+        .agg(F.sum("needed").alias("demand"))
+        .where(F.col("demand") > F.col("supply"))
+        .select(LABELLED_SKU, (1 - F.col("supply").cast("double") / F.col("demand")).alias("unserved"))
+    )
+    contested = materialize(lookup(needs, scarce, LABELLED_SKU, how="inner"))
+    share = F.col("unserved") * F.col("needed") / F.col("supply")
+    # Decimals add up the same in any order, which keeps the ranking repeatable.
+    step = F.round(F.log(1.05, F.sum(share.cast("decimal(28,24)"))))
+    priority = F.struct(step.alias("step"), F.xxhash64("po_number").alias("lot"), "po_number")
+    priorities = contested.groupBy("po_number").agg(priority.alias("priority"))
+    return materialize(lookup(contested, priorities, "po_number").drop("unserved"))
+
+
 def complete_order_selection(
     orders: DataFrame, catalogue: DataFrame, product_map: DataFrame, position: DataFrame
 ) -> DataFrame:
@@ -150,19 +172,16 @@ def complete_order_selection(
     dimension per SKU, so this takes the orders that use the least scarce stock first. No SKU is promised
     beyond its supply, and no order that is held back would fit into what remains.
     """
-    needs = materialize(
-        lookup(
-            _demand_lines(orders, catalogue, product_map)
-            .groupBy("po_number", LABELLED_SKU)
-            .agg(
-                units(F.sum("quantity_unit")).alias("needed"),
-                F.count("*").alias("lines"),
-                F.min("po_shipdate").alias("due"),
-            ),
-            _supply(position),
-            LABELLED_SKU,
-        ).withColumn("supply", or_zero("supply"))
+    per_sku = (
+        _demand_lines(orders, catalogue, product_map)
+        .groupBy("po_number", LABELLED_SKU)
+        .agg(
+            units(F.sum("quantity_unit")).alias("needed"),
+            F.count("*").alias("lines"),
+            F.min("po_shipdate").alias("due"),
+        )
     )
+    needs = materialize(lookup(per_sku, _supply(position), LABELLED_SKU).withColumn("supply", or_zero("supply")))
     obstacle = (
         F.when(F.isnull("po_number"), UNNUMBERED)
         .when(F.bool_or(F.isnull(LABELLED_SKU)), UNMAPPED)
@@ -174,24 +193,13 @@ def complete_order_selection(
         units(F.sum("needed")).alias("ordered_units"),
         obstacle.alias("obstacle"),
     )
-    possible = lookup(needs, summary.where(F.isnull("obstacle")).select("po_number"), "po_number", how="semi")
-
-    # Only SKUs that cannot serve all possible orders limit the choice. An order's cost is its share of each
-    # such SKU's supply, weighted by the part of that SKU's demand that must go unserved.
-    unserved = 1 - F.max("supply").cast("double") / F.sum("needed").cast("double")
-    scarce = possible.groupBy(LABELLED_SKU).agg(
-        unserved.alias("scarcity"), (F.sum("needed") > F.max("supply")).alias("is_scarce")
-    )
-    contested = materialize(lookup(possible, scarce.where("is_scarce"), LABELLED_SKU, how="inner"))
-    share = F.col("scarcity") * F.col("needed").cast("double") / F.col("supply").cast("double")
-    # Decimals add up the same in any order, which keeps the ranking repeatable.
-    costs = contested.groupBy("po_number").agg(total(share.cast("decimal(18,12)")).alias("cost"))
-    waiting = lookup(contested.select("po_number", LABELLED_SKU, "needed", "supply"), costs, "po_number")
-    losers = costs.join(_release_greedily(materialize(waiting)), "po_number", "anti")
+    possible = summary.where(F.isnull("obstacle")).select("po_number")
+    waiting = _contested_needs(lookup(needs.drop("lines", "due"), possible, "po_number", how="semi"))
+    outranked = waiting.select("po_number").subtract(_release_greedily(waiting)).withColumn("lost", F.lit(OUTRANKED))
 
-    decision = F.coalesce("obstacle", F.when(F.isnotnull("cost"), OUTRANKED), F.lit(RELEASE))
+    decision = F.coalesce("obstacle", "lost", F.lit(RELEASE))
     return (
-        summary.join(losers, "po_number", "left")
+        summary.join(outranked, "po_number", "left")
         .withColumns({"released": decision == RELEASE, "decision": decision})
-        .drop("obstacle", "cost")
+        .drop("obstacle", "lost")
     )

@@ -63,11 +63,12 @@ class StockCard:
         counts = log.select(item_of(), "time", ranked_count(*self._carried).alias("count"))
         deltas = [to_hundredths(delta).alias(name) for name, delta in _DELTAS.items()]
         changes = moves.select(item_of(), "time", *deltas, F.lit(1).alias("moves"))
-        self.slicing = Slicing(ITEM, ["time"], changes, counts)
-        self._page = Window.partitionBy(*self.slicing.groups).orderBy("time")
-
         in_range = F.isnotnull("time") if before is None else F.col("time") < midnight(before)
-        events = changes.unionByName(counts, allowMissingColumns=True).where(F.isnotnull(ITEM) & in_range)
+        wanted = F.isnotnull(ITEM) & in_range
+
+        self.slicing = Slicing(ITEM, ["time"], changes, counts, where=wanted)
+        self._page = Window.partitionBy(*self.slicing.groups).orderBy("time")
+        events = changes.unionByName(counts, allowMissingColumns=True).where(wanted)
         self._lines = self._balanced(self._paged(events))
 
     def _paged(self, events: DataFrame) -> DataFrame:

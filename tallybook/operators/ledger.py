@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,16 +72,19 @@ def _summed_deltas(times: Column | int = 1) -> list[Column]:
     return [grams(from_hundredths(F.sum(to_hundredths(delta) * times))).alias(name) for name, delta in SUMS.items()]
 
 
-def move_totals(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
-    """Total each item's movements since its opening count: one row per lower-cased id.
+def move_totals(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK, per: Sequence[Column] = ()) -> DataFrame:
+    """Total each item's movements since its opening count: one row per lower-cased id, and any keys in ``per``.
 
     A movement counts once for every earlier log row of its id, closed rows included, so a recount or a row
     pasted twice inflates the totals. ``quality.duplicate_log_ids`` measures by how much, and
-    ``position.stock_position_latest_count`` is free of it.
+    ``snapshots.stock_position_latest_count`` is free of it.
+
+    The movements are shuffled once. They cannot usefully be added up any earlier, since their exact times
+    decide how often they count.
     """
     return (
         moves_after_opening(moves, log, ledger)
-        .groupBy(F.col(ITEM).alias(ledger.move_id))
+        .groupBy(F.col(ITEM).alias(ledger.move_id), *per)
         .agg(
             *_summed_deltas(times=F.col("earlier_counts")),
             F.min("start_time").alias("start_time"),

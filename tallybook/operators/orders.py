@@ -11,6 +11,7 @@ from tallybook.functions.dates import days_until, has_ship_date_shape, ship_date
 from tallybook.functions.quantities import total, units
 from tallybook.functions.text import fold, folded, greatest_text
 from tallybook.scale.joins import lookup
+from tallybook.scale.sorting import sort_evenly
 from tallybook.schemas import PUBLISHED
 
 # The status of an order line that is still open, in comparison form.
@@ -45,7 +46,7 @@ def open_orders(shipments: DataFrame) -> DataFrame:
 def order_details(orders: DataFrame) -> DataFrame:
     """Open lines for the packing floor, descending by product name and excise region written together."""
     listing = fold(F.concat("product_name", "cra")).desc_nulls_last()
-    return orders.orderBy(listing, "po_shipdate", "po_number").select(*PUBLISHED["order_details"].names)
+    return sort_evenly(orders, listing, "po_shipdate", "po_number").select(*PUBLISHED["order_details"].names)
 
 
 def resolve_customer_skus(orders: DataFrame, catalogue: DataFrame) -> DataFrame:

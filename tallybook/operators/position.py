@@ -6,27 +6,16 @@ In all rules the first match wins, and a comparison with null does not match.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import computed_once
-from tallybook.functions.dates import day_of, days_until, midnight, pack_date
+from tallybook.functions.dates import day_of, days_until, pack_date
 from tallybook.functions.quantities import grams, or_zero, units
-from tallybook.functions.text import fold, folded
-from tallybook.operators.ledger import (
-    ITEM,
-    STOCK,
-    SUMS,
-    SUPPLY,
-    Ledger,
-    latest_counts,
-    move_totals,
-    timed_totals,
-    totals_since_latest_count,
-    with_item,
-)
+from tallybook.functions.text import fold
+from tallybook.operators.ledger import ITEM, STOCK, SUMS, SUPPLY, Ledger, move_totals, timed_totals, with_item
 from tallybook.scale.joins import lookup
 from tallybook.schemas import PUBLISHED, SUPERSEDED
 
@@ -61,7 +50,6 @@ _REPORTED_AS = {
     "net_weight": "net_weight_rt",
     "check_time": "real_time",
 }
-_BALANCES = ("unit_rt", "gross_weight_rt", "net_weight_rt", "real_time", "status_rt")
 
 
 def is_open() -> Column:
@@ -193,7 +181,7 @@ def stock_position(log: DataFrame, moves: DataFrame, report_date: date) -> DataF
     """Live units, weights and status: one row per open log row, less those that are empty and idle.
 
     The report date ages items and checks pack dates. It does not cut off movements; for that, see
-    ``stock_position_as_of``.
+    ``snapshots.stock_position_as_of``.
     """
     return position_columns(live_stock(log, move_totals(moves, log), report_date))
 
@@ -224,64 +212,3 @@ def stock_errors(position: DataFrame) -> DataFrame:
     Overdrawn stock held at another site is not listed; ``quality.stock_error_causes`` includes it.
     """
     return _report(position.where(F.col("status_rt").isin(BALANCE_ERROR, PACK_DATE_ERROR)), "stock_errors")
-
-
-def stock_position_latest_count(log: DataFrame, moves: DataFrame, report_date: date) -> DataFrame:
-    """The position from each item's latest count alone, so that recounts never multiply movements."""
-    live = live_stock(latest_counts(log), totals_since_latest_count(moves, log), report_date)
-    return live.selectExpr("inventory_id", "time AS count_time", "internal_cansku", *_BALANCES)
-
-
-def closing_counts(log: DataFrame, moves: DataFrame, new_period: date) -> DataFrame:
-    """A new stock log: each item's latest count, with the movements before ``new_period`` folded into it.
-
-    The new count is timed at the last movement folded, so none of them can count again. Together with the
-    remaining movements it gives the same ``stock_position_latest_count`` as before. ``folded_moves`` says
-    how many there were.
-    """
-    totals = totals_since_latest_count(moves.where(F.col("time") < midnight(new_period)), log)
-    weighed = fold("calculation_method") == WEIGHED
-    net_change = F.when(weighed, F.col("gross_weight_change")).otherwise(F.col("net_weight_sum"))
-    closing = {
-        "time": F.coalesce("real_time", "time"),
-        "number_of_unit": units(F.col("number_of_unit") + or_zero("unit_change")),
-        "quantity_gram": grams(F.col("quantity_gram") + or_zero(net_change)),
-        "gross_weight": grams(F.col("gross_weight") + or_zero("gross_weight_change")),
-        "folded_moves": or_zero("moves"),
-    }
-    counts = latest_counts(log)
-    return counts.join(totals, "inventory_id", "left").withColumns(closing).select(*counts.columns, "folded_moves")
-
-
-def stock_position_as_of(log: DataFrame, moves: DataFrame, day: date) -> DataFrame:
-    """The position as it stood at the end of ``day``. Later and undated counts and movements are ignored."""
-    known = F.col("time") < midnight(day + timedelta(days=1))
-    position = stock_position(log.where(known), moves.where(known), day)
-    return position.select("inventory_id", "internal_cansku", "location", *_BALANCES)
-
-
-def position_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ids that were added, removed or changed in units, net weight or status between two positions."""
-
-    def entries(position: DataFrame, side: str) -> DataFrame:
-        return (
-            position.where(F.isnotnull("inventory_id"))
-            .groupBy(folded("inventory_id"))
-            .agg(
-                F.struct(
-                    F.max("status_rt").alias("status"),
-                    units(F.sum("unit_rt")).alias("units"),
-                    grams(F.sum("net_weight_rt")).alias("net"),
-                ).alias(side)
-            )
-        )
-
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    compared = [f"{side}.{part} AS {side}_{part}" for part in ("status", "units", "net") for side in ("old", "new")]
-    return (
-        entries(old, "old")
-        .join(entries(new, "new"), "inventory_id", "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .withColumn("change_type", change)
-        .selectExpr("inventory_id", "change_type", *compared)
-    )

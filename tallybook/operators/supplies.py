@@ -14,6 +14,7 @@ from tallybook.operators.ledger import ITEM, SUPPLY, UNIT_DELTA, item_of, with_i
 from tallybook.operators.position import in_vault
 from tallybook.scale.joins import lookup
 from tallybook.scale.running import Nearest, Slicing, Sum, as_of
+from tallybook.scale.sorting import sort_evenly
 from tallybook.schemas import PUBLISHED
 from tallybook.sources.tables import conform
 
@@ -23,7 +24,7 @@ USAGE_DAYS = 31
 
 def sort_by_category(summary: DataFrame) -> DataFrame:
     """Sort SKUs by ascending category, ignoring case, with uncategorized ones first."""
-    return summary.orderBy(fold("category").asc_nulls_first(), "ncsku")
+    return sort_evenly(summary, fold("category").asc_nulls_first(), "ncsku")
 
 
 def supply_totals(position: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tallybook.functions.quantities import grams, units
 from tallybook.functions.text import greatest_text
 from tallybook.operators.position import IN_VAULT
 from tallybook.scale.joins import lookup
+from tallybook.scale.sorting import sort_evenly
 from tallybook.schemas import PUBLISHED
 from tallybook.sources.tables import conform
 
@@ -33,8 +34,8 @@ def tier_skus(product_map: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame
 
 
 def sort_by_sku(rows: DataFrame) -> DataFrame:
-    """Sort item rows by ascending SKU. Further keys let a large SKU spread over several sort ranges."""
-    return rows.orderBy(SKU, "inventory_id", "check_time")
+    """Sort item rows by ascending SKU, and within a SKU by id."""
+    return sort_evenly(rows, SKU, "inventory_id")
 
 
 def product_age(details: DataFrame, report_date: date) -> DataFrame:

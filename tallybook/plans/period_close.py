@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import midnight, month_of
-from tallybook.operators.position import closing_counts
+from tallybook.operators.snapshots import closing_counts
 from tallybook.schemas import DATE, INPUTS, schema_of
 from tallybook.session import concurrently
 from tallybook.sources.inputs import Sources

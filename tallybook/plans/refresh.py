@@ -197,3 +197,12 @@ def refresh_all(
         finished.mark(run)
     locations = {job: f"{output}/{job}" for job in (["stock"] if stock_only else JOBS)}
     return control_totals(spark, locations).drop("net_total", "stock_unit_total")
+
+
+def create_views(spark: SparkSession, output: str) -> None:
+    """Make the tables published under ``output`` available to ``spark.sql``, as they are now."""
+    for job, names in JOB_TABLES.items():
+        for name in names:
+            table = published_table(spark, f"{output}/{job}", name)
+            if table.exists():
+                table.read().createOrReplaceTempView(name)

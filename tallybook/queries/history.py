@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.books import Books
-from tallybook.operators import history, position, regulatory
+from tallybook.operators import history, regulatory, snapshots
 from tallybook.queries.defaults import REPORT_DATE, YEAR_END
 
 
@@ -49,18 +49,16 @@ def stock_position_latest_count(
     spark: SparkSession, location: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """The stock position from each item's latest count alone."""
-    return position.stock_position_latest_count(*Books(spark, location).stock_ledger, report_date)
+    return snapshots.stock_position_latest_count(*Books(spark, location).stock_ledger, report_date)
 
 
 def stock_position_as_of(spark: SparkSession, location: str, day: date = YEAR_END) -> DataFrame:
     """The stock position as it stood at the end of a past day."""
-    return position.stock_position_as_of(*Books(spark, location).stock_ledger, day)
+    return snapshots.stock_position_as_of(*Books(spark, location).stock_ledger, day)
 
 
 def stock_position_changes(
     spark: SparkSession, location: str, day: date = YEAR_END, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """The items that appeared, disappeared or changed since the end of a past day."""
-    books = Books(spark, location, report_date)
-    old = position.stock_position_as_of(*books.stock_ledger, day)
-    return position.position_changes(old, books.stock_position)
+    return snapshots.stock_position_changes(*Books(spark, location).stock_ledger, day, report_date)

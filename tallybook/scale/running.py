@@ -10,6 +10,7 @@ without hot keys the plan is an ordinary window.
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -37,22 +38,22 @@ _IS_MARK = "_is_mark"
 
 
 @dataclass(frozen=True, eq=False)
-class Running:
+class Running(ABC):
     """A value that accumulates along a key's rows. Nulls are skipped; with no value yet it is null."""
 
     column: Column | str
 
+    @abstractmethod
     def accumulate(self, value: Column | str) -> Column:
         """The window function that accumulates values, be they those of rows or of whole slices."""
-        raise NotImplementedError
 
     def summarize(self, position: Column, reverse: bool) -> Column:
         """The aggregate that a whole slice passes on."""
         return self.accumulate(self.column)
 
+    @abstractmethod
     def combine(self, inherited: Column, own: Column) -> Column:
         """Merge what a slice inherited with what has accumulated inside it."""
-        raise NotImplementedError
 
 
 class Sum(Running):
@@ -93,13 +94,14 @@ class Slicing:
     """Where to cut the hot keys of a table, found from a sample of the tables that it is made of.
 
     The ``parts`` need only have the ``key`` and ``order`` columns and about the table's spread, so they may
-    be its rows before a filter or an aggregation. They are read twice, and should be cheap to read.
+    be its rows before a filter or an aggregation. They are counted and then sampled, and should be cheap to
+    read. A filter given as ``where`` applies to the sample alone, which leaves the count to file footers.
     """
 
-    def __init__(self, key: str, order: Sequence[str], *parts: DataFrame):
+    def __init__(self, key: str, order: Sequence[str], *parts: DataFrame, where: Column | str = "true"):
         self.key, self.order = key, list(order)
         self.hot_keys: list = []
-        # Whether rows that are equal in key and order, which no cut can part, fill a slice by themselves.
+        # Whether rows that are equal in key and order, which no cut can part, are hot by themselves.
         self.has_heavy_ties = False
 
         spark = parts[0].sparkSession
@@ -109,7 +111,12 @@ class Slicing:
             return
         task_rows = max(task_rows, size / int(spark.conf.get("spark.sql.shuffle.partitions")))
         slice_rows = max(task_rows / SLICES_PER_TASK, 2 * size / MAX_CUTS)
-        cuts = self._sample_cuts(parts, slice_rows).where(F.size("_cuts") >= HOT_SHARE * task_rows / slice_rows)
+        hot_cuts = HOT_SHARE * task_rows / slice_rows
+        cuts = (
+            self._sample_cuts(parts, where, slice_rows)
+            .where(F.size("_cuts") >= hot_cuts)
+            .withColumn("_tied", F.size("_cuts") - F.size(F.array_distinct("_cuts.order")) >= hot_cuts)
+        )
         found = cuts.toArrow()
         if found.num_rows:
             self.hot_keys = found["_hot_key"].to_pylist()
@@ -117,18 +124,17 @@ class Slicing:
             self._most_cuts = max(len(points) for points in found["_cuts"])
             self._cuts = spark.createDataFrame(found, cuts.schema).drop("_tied")
 
-    def _sample_cuts(self, parts: Sequence[DataFrame], slice_rows: float) -> DataFrame:
+    def _sample_cuts(self, parts: Sequence[DataFrame], where: Column | str, slice_rows: float) -> DataFrame:
         """Every n-th sampled row of a key is a cut point, so keys with fewer than n have none."""
         rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
         point = (F.col(self.key).alias("_hot_key"), self._position(spread_ties=True).alias("_cut"))
-        sample = reduce(DataFrame.union, [part.sample(rate, seed=0).select(*point) for part in parts])
+        sample = reduce(DataFrame.union, [part.sample(rate, seed=0).where(where).select(*point) for part in parts])
         return (
             sample.withColumn("_place", F.row_number().over(Window.partitionBy("_hot_key").orderBy("_cut")))
             .where(F.col("_place") % math.ceil(rate * slice_rows) == 0)
             .limit(MAX_CUTS)
             .groupBy("_hot_key")
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-            .withColumn("_tied", F.size(F.array_distinct("_cuts.order")) < F.size("_cuts"))
         )
 
     def _position(self, spread_ties: bool) -> Column:
@@ -160,7 +166,9 @@ class Slicing:
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys, cut into slices. The filter is one that Spark pushes down to the scan."""
         is_hot = F.col(self.key).isin([key for key in self.hot_keys if key is not None])
-        return self.cut(rows.where(is_hot | F.isnull(self.key) if None in self.hot_keys else is_hot))
+        if None in self.hot_keys:
+            is_hot |= F.isnull(self.key)
+        return self.cut(rows.where(is_hot))
 
     def per_slice(self, hot_rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row of ``aggregates`` for every slice of every hot key, null where a slice has no rows."""
@@ -241,9 +249,9 @@ def as_of(
         *[as_column(value.column).alias(name) for name, value in values.items()],
     )
     values = {name: replace(value, column=name) for name, value in values.items()}
-    slicing = Slicing(key, [time, _IS_MARK], rows, marks)
-
     placed = F.isnotnull(key) & F.isnotnull(time)
+    slicing = Slicing(key, [time, _IS_MARK], rows, marks, where=placed)
+
     marks = marks.where(placed)
     if slicing.has_heavy_ties:
         merged = [value.accumulate(name).alias(name) for name, value in values.items()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,7 +16,7 @@ from tests.helpers import TODAY, bag, count, line, run_sql, table
 
 def shop(spark, lines, counts):
     """The arguments of the allocation operators, with customer SKU ``"n"`` leading to labelled SKU n."""
-    skus = range(6)
+    skus = {row["internal_cansku"] for row in counts}
     return (
         orders.open_orders(table(spark, "shipments", *lines)),
         table(spark, "customer_skus", *[{"customersku": str(sku), "productgtin": f"g{sku}"} for sku in skus]),
@@ -87,3 +88,13 @@ def test_released_orders_fit_and_no_held_order_would(setting):
     assert promised and promised <= supply
     held = [row.po_number for row in selection if not row.released and row.po_number is not None]
     assert not any(promised + needs[po_number] <= supply for po_number in held)
+
+
+def test_a_long_chain_of_competing_orders_is_settled_in_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=allocation.running)
+    monkeypatch.setattr(allocation, "running", passes)
+    skus = range(301)
+    lines = [line(str(sku + step), 10, po_number=f"{sku:03}") for sku in skus[:-1] for step in (0, 1)]
+    counts = [count(str(sku), internal_cansku=sku) for sku in skus]
+    assert allocation.complete_order_selection(*shop(spark, lines, counts)).where("released").count() > 120
+    assert passes.call_count < 8

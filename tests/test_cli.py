@@ -15,7 +15,7 @@ def test_from_exports_to_a_published_report(spark, tmp_path, capsys):
     locations = ["--exports", f"{tmp_path}/exports", "--inputs", inputs, "--output", output]
     assert main(["refresh-from-sheets", *locations]) == 0
     assert "demand_vs_stock" in capsys.readouterr().out
-    assert main(["show", "stock_report", "--output", output, "--save", f"{tmp_path}/saved"]) == 0
+    assert main(["sql", "SELECT * FROM stock_report", "--output", output, "--save", f"{tmp_path}/saved"]) == 0
     assert spark.read.parquet(f"{tmp_path}/saved").first().quantity_unit == 6
 
 

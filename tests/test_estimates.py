@@ -161,13 +161,14 @@ def test_planted_typing_errors_rank_first(strained_spark):
     sizes = [chance.randint(4, 12) for _ in range(200)]
     usual = [move("jars", -size, -3.5 * size, -4 * size, next(times)) for size in sizes]
     usual += [move("sack", 0, None, -90 * size, next(times)) for size in sizes]
-    usual += [move("jars", -1, -3.5, -4), move("jars"), move(None, -5), move("unlogged", -6)]
+    usual += [move("jars", -1, -3.5, -4), move("jars"), move("JARS", -5, time=None)]
     planted = {
         "net_weight_misfit": move("jars", -8, -280, -32),
         "gross_weight_misfit": move("jars", -8, -28, -3.2),
         "sign_conflict": move("jars", 8, -28, -32),
         "large_withdrawal": move("sack", 0, None, -72_000),
         "large_receipt": move("jars", 800, 2800, 3200),
+        "unknown_item": move("jras", -6, -21, -24),
     }
     log = [count("jars", internal_cansku=1), count("sack", internal_cansku=2, calculation_method="gross")]
     ranked = anomalies.movement_anomaly_scores(
@@ -177,5 +178,5 @@ def test_planted_typing_errors_rank_first(strained_spark):
     assert {row.reason: float(row.quantity_change_gross_weight) for row in rows} == {
         reason: movement["quantity_change_gross_weight"] for reason, movement in planted.items()
     }
-    assert [row.anomaly_rank for row in rows] == [1, 2, 3, 4, 5]
+    assert [row.anomaly_rank for row in rows] == [1, 2, 3, 4, 5, 6]
     assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallybook.operators import position
+from tallybook.operators import snapshots
 from tallybook.plans import deliveries, export, incremental, ingest, period_close, refresh
 from tallybook.queries import demand_sql, jobs, jobs_sql, stock_sql, supplies_sql
 from tallybook.schemas import PUBLISHED, SHEETS
@@ -156,7 +156,7 @@ def test_incremental_totals_write_only_the_touched_items(spark, tmp_path):
 
 def test_closing_periods_keeps_the_position_and_every_movement(spark, messy_inputs, tmp_path, stop_once):
     def live(sources):
-        latest = position.stock_position_latest_count(sources["stock_log"], sources["stock_moves"], TODAY)
+        latest = snapshots.stock_position_latest_count(sources["stock_log"], sources["stock_moves"], TODAY)
         return bag(latest.drop("count_time"))
 
     original = Sources(spark, messy_inputs)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybook.books import Books
-from tallybook.operators import position, supplies
+from tallybook.operators import position, snapshots, supplies
 from tallybook.operators.ledger import DELTAS, SUPPLY, move_totals, timed_totals
 from tests.helpers import TODAY, bag, count, move, table
 
@@ -128,12 +128,12 @@ def test_an_earlier_closed_row_doubles_movements_unless_only_the_latest_count_is
     log = table(spark, "stock_log", count("a"), count("a", "2024-12-01", status="Closed"))
     moves = table(spark, "stock_moves", move("a", -4, -14, -14))
     assert balances(position.stock_position(log, moves, TODAY).first()) == (2, 7, 12, "in-vault")
-    assert balances(position.stock_position_latest_count(log, moves, TODAY).first()) == (6, 21, 26, "in-vault")
+    assert balances(snapshots.stock_position_latest_count(log, moves, TODAY).first()) == (6, 21, 26, "in-vault")
 
 
 def test_a_past_position_ends_with_its_day(spark):
     moves = table(spark, "stock_moves", move("a", -1, time="2025-01-15 23:59:59"), move("a", -2, time="2025-01-16"))
-    past = position.stock_position_as_of(table(spark, "stock_log", count("a")), moves, date(2025, 1, 15))
+    past = snapshots.stock_position_as_of(table(spark, "stock_log", count("a")), moves, date(2025, 1, 15))
     assert past.first().unit_rt == 9
 
 

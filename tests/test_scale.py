@@ -13,6 +13,7 @@ from tallybook.books import Books
 from tallybook.operators.ledger import move_totals
 from tallybook.scale.joins import lookup
 from tallybook.scale.running import SLICE, Least, Nearest, Slicing, Sum, as_of
+from tallybook.scale.sorting import sort_evenly
 from tests.helpers import TODAY, bag
 
 
@@ -118,3 +119,12 @@ def test_the_demand_plan_reads_the_movements_once_and_no_unused_columns(spark, s
     scans = [text for text in capsys.readouterr().out.splitlines() if text.startswith("ReadSchema")]
     assert sum("quantity_change_unit" in scan for scan in scans) == 1
     assert not any("note" in scan or "lot_number" in scan for scan in scans)
+
+
+def test_sorting_identical_rows_takes_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = sort_evenly(session.range(8000, numPartitions=8).selectExpr("id % 2 AS key"), "key")
+    placed = rows.select("key", F.spark_partition_id()).collect()
+    assert [key for key, _ in placed] == [0] * 4000 + [1] * 4000
+    assert len(set(placed)) >= 8
