@@ -62,8 +62,7 @@ class Books(Sources):
     @cached_property
     def supply_position(self) -> DataFrame:
         """The live units, quantity and status of every open supply item."""
-        live = position.live_supplies(self["supply_log"], self.supply_totals)
-        return position.position_columns(live, ledger.SUPPLY)
+        return position.supply_position(*self.supply_ledger)
 
     @cached_property
     def open_orders(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.text import fold
-from tallybook.models.fitting import quartiles
+from tallybook.models.fitting import histogram, quartiles
 from tallybook.models.unit_weights import grams_per_unit
 from tallybook.operators.ledger import DELTAS, GROSS_DELTA, ITEM, NET_DELTA, UNIT_DELTA, item_of, with_item
 from tallybook.operators.position import WEIGHED
@@ -18,6 +18,8 @@ from tallybook.session import materialize
 # Each trait of a movement, and the least spread that it is granted on a log scale. Unit weights hardly
 # vary, and without such a floor a rounding difference would outscore a slipped decimal point.
 MIN_SPREAD = {"size": 0.4, "net_per_unit": 0.15, "gross_per_unit": 0.15}
+# Traits are counted in bins of this relative width.
+TOLERANCE = 0.05
 # A SKU with fewer movements than this is compared with all goods of its kind.
 MIN_OBSERVED = 12
 # The interquartile range of a normal distribution, in standard deviations.
@@ -28,68 +30,83 @@ SIGN_CONFLICT_SCORE = 10.0
 UNKNOWN_ITEM_SCORE = 4.0
 
 
-def _with_traits(log: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each movement with its item's latest SKU and kind, its size, and the weight of its units."""
+def _items(log: DataFrame) -> DataFrame:
+    """Each item's latest SKU, and whether it is ``weighed`` or counted in units."""
     is_weighed = fold("calculation_method").eqNullSafe(WEIGHED).alias("weighed")
     latest = F.max(F.struct("time", SKU, is_weighed))
-    items = log.groupBy(item_of()).agg(latest[SKU].alias(SKU), latest["weighed"].alias("weighed"))
-    # Null for an unknown item, which leaves it without any trait.
+    return log.groupBy(item_of()).agg(latest[SKU].alias(SKU), latest["weighed"].alias("weighed"))
+
+
+def _traits() -> dict[str, Column]:
+    """A movement's size and the weights of its units. One of an unknown item has none of them."""
     weighed = F.col("weighed")
-    size = F.when(weighed, F.col(GROSS_DELTA)).when(~weighed, F.col(UNIT_DELTA))
-    return lookup(with_item(moves), items, ITEM).withColumns(
-        {
-            "size": F.abs(size).cast("double"),
-            "net_per_unit": F.when(~weighed, F.abs(grams_per_unit(NET_DELTA, UNIT_DELTA))),
-            "gross_per_unit": F.when(~weighed, F.abs(grams_per_unit(GROSS_DELTA, UNIT_DELTA))),
-        }
-    )
+    size = F.when(weighed, F.col(GROSS_DELTA).cast("double")).when(~weighed, F.col(UNIT_DELTA).cast("double"))
+    return {
+        "size": F.abs(size),
+        "net_per_unit": F.when(~weighed, F.abs(grams_per_unit(NET_DELTA, UNIT_DELTA))),
+        "gross_per_unit": F.when(~weighed, F.abs(grams_per_unit(GROSS_DELTA, UNIT_DELTA))),
+    }
 
 
-def _habits(movements: DataFrame) -> DataFrame:
-    """The usual log value and spread of each trait, per SKU and kind of goods and (SKU null) per kind."""
-    observations = movements.unpivot([SKU, "weighed"], list(MIN_SPREAD), "trait", "value").withColumn(
-        SKU, F.explode(F.array_distinct(F.array(SKU, F.lit(None))))
-    )
+def _habits(bins: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """A column ``name`` with the usual log value and spread of each trait, per group of ``keys``."""
     usual = F.struct(
         F.log("median").alias("centre"), (F.log(F.col("high") / F.col("low")) / QUARTILE_RANGE).alias("spread")
     )
-    per_trait = [F.max(F.when(F.col("trait") == name, usual)).alias(name) for name in MIN_SPREAD]
+    per_trait = [F.max(F.when(F.col("trait") == trait, usual)).alias(trait) for trait in MIN_SPREAD]
     return (
-        quartiles(observations, [SKU, "weighed", "trait"], "value", tolerance=0.05)
+        quartiles(bins, [*keys, "trait"], "value")
         .where(F.col("observed") >= MIN_OBSERVED)
-        .groupBy(SKU, "weighed")
-        .agg(F.struct(*per_trait).alias("usual"))
+        .groupBy(*keys)
+        .agg(F.struct(*per_trait).alias(name))
     )
 
 
-def _deviation(trait: str) -> Column:
-    """By how many robust standard deviations the trait lies above its usual value."""
-    usual = F.coalesce(f"usual.{trait}", f"usual_for_kind.{trait}")
-    return (F.log(trait) - usual["centre"]) / F.greatest(usual["spread"], F.lit(MIN_SPREAD[trait]))
+def _expectations(log: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per item, the centre and spread of each trait: its SKU's, or else those of all goods of its kind."""
+    items = materialize(_items(log))
+    movements = lookup(with_item(moves), items, ITEM, how="inner").withColumns(_traits())
+    observations = movements.unpivot([SKU, "weighed"], list(MIN_SPREAD), "trait", "value")
+    bins = materialize(histogram(observations, [SKU, "weighed", "trait"], "value", TOLERANCE))
+    pooled = histogram(bins, ["weighed", "trait"], "value", TOLERANCE, times=F.col("in_bin"))
+    # There are two kinds of goods, and so at most two of these rows.
+    of_kind = F.broadcast(_habits(pooled, ["weighed"], "of_kind"))
+
+    expected = []
+    for trait, least_spread in MIN_SPREAD.items():
+        usual = F.coalesce(f"of_sku.{trait}", f"of_kind.{trait}")
+        spread = F.greatest(usual["spread"], F.lit(least_spread))
+        expected += [usual["centre"].alias(f"{trait}_centre"), spread.alias(f"{trait}_spread")]
+    known = lookup(items, _habits(bins, [SKU, "weighed"], "of_sku"), SKU, "weighed").join(of_kind, "weighed", "left")
+    return known.select(*items.columns, *expected)
 
 
 def score_movements(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Give every movement a ``score`` for how unusual it is for its product, and the main ``reason``.
 
-    What is usual is learned from medians and quartiles, which the errors themselves cannot shift. Small
-    movements are never suspicious, since every item ends with a remainder.
+    A trait scores by how many robust standard deviations it lies from its usual value. That is learned from
+    medians and quartiles, which the errors themselves cannot shift. Small movements are never suspicious,
+    since every item ends with a remainder.
     """
-    movements = _with_traits(log, moves)
-    habits = materialize(_habits(movements))
-    # There are two kinds of goods, and so at most two of these rows.
-    of_kind = F.broadcast(habits.where(F.isnull(SKU)).selectExpr("weighed", "usual AS usual_for_kind"))
-    outbound, inbound = F.least(*DELTAS) < 0, F.greatest(*DELTAS) > 0
+    above = {
+        name: (F.log(trait) - F.col(f"{name}_centre")) / F.col(f"{name}_spread") for name, trait in _traits().items()
+    }
+    deltas = [F.col(delta).cast("double") for delta in DELTAS]
+    outbound, inbound = F.least(*deltas) < 0, F.greatest(*deltas) > 0
     findings = [
-        (F.lit(0.0), F.lit("usual")),
-        (_deviation("size"), F.when(outbound, "large_withdrawal").otherwise("large_receipt")),
-        (F.abs(_deviation("net_per_unit")), F.lit("net_weight_misfit")),
-        (F.abs(_deviation("gross_per_unit")), F.lit("gross_weight_misfit")),
-        (F.when(outbound & inbound, SIGN_CONFLICT_SCORE), F.lit("sign_conflict")),
-        (F.when(F.isnull("weighed"), UNKNOWN_ITEM_SCORE), F.lit("unknown_item")),
+        (F.lit(0.0), "usual"),
+        (above["size"], F.when(outbound, "large_withdrawal").otherwise("large_receipt")),
+        (F.abs(above["net_per_unit"]), "net_weight_misfit"),
+        (F.abs(above["gross_per_unit"]), "gross_weight_misfit"),
+        (F.when(outbound & inbound, SIGN_CONFLICT_SCORE), "sign_conflict"),
+        (F.when(F.isnull("weighed"), UNKNOWN_ITEM_SCORE), "unknown_item"),
     ]
-    worst = F.greatest(*[F.struct(score.alias("score"), reason.alias("reason")) for score, reason in findings])
-    compared = lookup(lookup(movements, habits, SKU, "weighed"), of_kind, "weighed")
-    return compared.select("inventory_id", "time", SKU, *DELTAS, F.inline(F.array(worst)))
+    main_reason = F.coalesce(*[F.when(score == F.col("score"), reason) for score, reason in findings])
+    return (
+        lookup(with_item(moves), _expectations(log, moves), ITEM)
+        .withColumn("score", F.greatest(*[score for score, _ in findings]))
+        .select("inventory_id", "time", SKU, *DELTAS, "score", main_reason.alias("reason"))
+    )
 
 
 def movement_anomaly_scores(log: DataFrame, moves: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:

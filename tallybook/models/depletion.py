@@ -8,11 +8,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import day_of, days_until
-from tallybook.functions.quantities import from_hundredths, outflow, total, units
+from tallybook.functions.dates import days_until, midnight
+from tallybook.functions.quantities import from_hundredths, to_hundredths, total, units
 from tallybook.models.fitting import fit_linear
-from tallybook.operators.card import StockCard
-from tallybook.operators.ledger import ITEM
+from tallybook.operators.ledger import ITEM, UNIT_DELTA, item_of
+from tallybook.scale.joins import lookup
 from tallybook.session import materialize
 
 HORIZON_DAYS = 31
@@ -20,38 +20,66 @@ HORIZON_DAYS = 31
 PAST_PERIODS = 3
 # With fewer examples of either outcome than this, the risk is the plain pressure of recent use.
 MIN_EXAMPLES = 10
+# Features run from 0 to about 1, and are learned from in steps of this size.
+FEATURE_GRID = 0.05
+LARGEST_MAGNITUDE = 8
 
 
-def _outlooks(log: DataFrame, moves: DataFrame, cutoff: date) -> DataFrame:
-    """Each stocked item's past and its fate, as seen from the cutoff (period 0) and from earlier starts."""
-    entries = StockCard(log, moves, before=cutoff + timedelta(days=HORIZON_DAYS)).entries()
-    ago, period = F.col("days_ago"), F.col("period")
-    # Entries are first reduced to the periods that they fall in, so that only those are copied per outlook.
-    spans = (
-        entries.withColumn("days_ago", days_until(cutoff, day_of("time")))
-        .groupBy(ITEM, F.least(F.ceil(ago / HORIZON_DAYS), F.lit(PAST_PERIODS + 2)).alias("span"))
-        .agg(
-            units(from_hundredths(F.max_by("unit_balance", "time"))).alias("closing"),
-            units(from_hundredths(outflow("unit_change"))).alias("used"),
-            F.min(ago).alias("last_ago"),
-            F.max(ago).alias("first_ago"),
+def _standings(log: DataFrame, moves: DataFrame, days: list[date]) -> DataFrame:
+    """Per item, an array of how it stood on the eve of each of ``days``, which come latest first.
+
+    A standing holds the stock card's unit ``balance``, the units ``used`` so far, and the ``last`` entry's time.
+    For a few given days these are plain sums, so the ledger need not be sorted.
+    """
+    time, change = F.col("time"), F.col("change")
+    before = [time < midnight(day) for day in days]
+    counts = log.where(before[0]).select(item_of(), time, to_hundredths("number_of_unit").alias("units"))
+    in_force = counts.groupBy(ITEM).agg(
+        F.min(time).alias("opened"),
+        *[F.max(F.when(known, F.struct(time, "units"))).alias(f"count_{place}") for place, known in enumerate(before)],
+    )
+    changes = moves.where(before[0]).select(item_of(), time, to_hundredths(UNIT_DELTA).alias("change"))
+    entries = changes.unionByName(counts.drop("units"), allowMissingColumns=True)
+
+    def standing(place: int, known: Column) -> Column:
+        count = F.col(f"count_{place}")
+        return F.struct(
+            (F.max(count["units"]) + total(change, known & (time > count["time"]))).alias("balance"),
+            total(-change, known & (change < 0)).alias("used"),
+            F.max(F.when(known, time)).alias("last"),
         )
+
+    return (
+        lookup(entries, in_force, ITEM, how="inner")
+        .where(time >= F.col("opened"))
+        .groupBy(ITEM, "opened")
+        .agg(F.array(*[standing(place, known) for place, known in enumerate(before)]).alias("standings"))
     )
-    span = F.col("span")
-    past, shift = span > period, period * HORIZON_DAYS
+
+
+def _outlooks(log: DataFrame, moves: DataFrame, cutoff: date) -> DataFrame:
+    """Each stocked item's past and its fate, as seen from the cutoff (period 0) and from earlier starts."""
+    days = [cutoff - timedelta(days=back * HORIZON_DAYS) for back in range(-1, PAST_PERIODS + 2)]
+    period = F.col("period")
+    at_end, at_start, earlier = (F.col("standings")[period + step] for step in range(3))
+
+    def days_since(time: Column) -> Column:
+        return days_until(cutoff, time.cast("date")) - period * HORIZON_DAYS
+
     return (
-        spans.withColumn("period", F.explode(F.lit(list(range(PAST_PERIODS + 1)))))
-        .where(span >= period)
-        .groupBy(ITEM, "period")
-        .agg(
-            F.min_by("closing", F.when(past, span)).alias("units_at_cutoff"),
-            (F.min_by("closing", span) <= 0).eqNullSafe(True).alias("ran_out"),
-            total("used", span == period + 1).cast("double").alias("used_lately"),
-            total("used", past).cast("double").alias("used_ever"),
-            F.min(F.when(past, F.col("last_ago") - shift)).alias("idle_days"),
-            F.max(F.when(past, F.col("first_ago") - shift)).alias("age_days"),
+        _standings(log, moves, days)
+        .withColumn("period", F.explode(F.lit(list(range(PAST_PERIODS + 1)))))
+        .where(at_start["balance"] > 0)
+        .select(
+            ITEM,
+            period,
+            units(from_hundredths(at_start["balance"])).alias("units_at_cutoff"),
+            (at_end["balance"] <= 0).eqNullSafe(True).alias("ran_out"),
+            ((at_start["used"] - earlier["used"]) / 100).alias("used_lately"),
+            (at_start["used"] / 100).alias("used_ever"),
+            days_since(at_start["last"]).alias("idle_days"),
+            days_since(F.col("opened")).alias("age_days"),
         )
-        .where(F.col("units_at_cutoff") > 0)
     )
 
 
@@ -73,9 +101,9 @@ def depletion_risk(log: DataFrame, moves: DataFrame, cutoff: date) -> DataFrame:
     examples = outlooks.where(F.col("period") > 0)
     outcomes = examples.agg(F.count_if("ran_out"), F.count_if(~F.col("ran_out"))).first()
     if min(outcomes) >= MIN_EXAMPLES:
-        magnitudes = map(F.log1p, ("units_at_cutoff", "idle_days", "age_days"))
+        magnitudes = [F.log1p(name) / LARGEST_MAGNITUDE for name in ("units_at_cutoff", "idle_days", "age_days")]
         features = [pressure, _share_used(F.col("used_ever")), *magnitudes]
-        log_odds = fit_linear(LogisticRegression(regParam=0.001), examples, features, F.col("ran_out"))
+        log_odds = fit_linear(LogisticRegression(regParam=0.001), examples, features, F.col("ran_out"), FEATURE_GRID)
         risk = 1 / (1 + F.exp(-log_odds))
     return outlooks.where(F.col("period") == 0).select(
         F.col(ITEM).alias("inventory_id"), "units_at_cutoff", "ran_out", risk.alias("risk")

@@ -9,27 +9,33 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.session import materialize
+
 QUARTILES = {"low": 0.25, "median": 0.5, "high": 0.75}
 # Sums of doubles differ in their last digits with the order of rows. Rounded coefficients do not.
 COEFFICIENT_DECIMALS = 4
 
 
-def quartiles(rows: DataFrame, keys: Sequence[str], value: str, tolerance: float) -> DataFrame:
-    """Per group, the number of positive values (``observed``) and their ``low``, ``median`` and ``high``.
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, tolerance: float, times: Column | int = 1) -> DataFrame:
+    """Count each group's positive values in bins of relative width ``tolerance``, each row ``times`` times.
 
-    Values are counted in bins of relative width ``tolerance``, and a quartile is the least value in its
-    bin. However large a group is, it takes a bounded number of rows, and row order has no effect.
+    A bin stands for the least value in it. However large a group is, it takes a bounded number of rows.
     """
-    bins = (
+    return (
         rows.where(F.col(value) > 0)
-        .groupBy(*keys, F.round(F.log(value) / tolerance).cast("int").alias("bin"))
-        .agg(F.count("*").alias("in_bin"), F.min(value).alias(value))
+        .groupBy(*keys, F.rint(F.log(value) / tolerance).cast("int").alias("bin"))
+        .agg(F.sum(F.lit(times)).alias("in_bin"), F.min(value).alias(value))
     )
-    group = Window.partitionBy(*keys)
-    so_far = group.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def quartiles(bins: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group of a ``histogram``, the number of values (``observed``) and their ``low``, ``median`` and ``high``."""
+    group = Window.partitionBy(*keys).orderBy("bin")
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reached = F.col("reached")
     return (
-        bins.withColumn("reached", F.sum("in_bin").over(so_far) / F.sum("in_bin").over(group))
+        bins.withColumn("reached", F.sum("in_bin").over(so_far) / F.sum("in_bin").over(whole))
         .groupBy(*keys)
         .agg(
             F.sum("in_bin").alias("observed"),
@@ -38,10 +44,21 @@ def quartiles(rows: DataFrame, keys: Sequence[str], value: str, tolerance: float
     )
 
 
-def fit_linear(estimator: Estimator, examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Fit a linear model with Spark ML, and return its weighted sum of the features as an expression."""
-    training = examples.select(array_to_vector(F.array(*features)), label.cast("double"))
-    model = estimator.fit(training.toDF("features", "label"))
+def fit_linear(
+    estimator: Estimator, examples: DataFrame, features: Sequence[Column], label: Column, grid: float | None = None
+) -> Column:
+    """Fit a linear model with Spark ML, and return its weighted sum of the features as an expression.
+
+    With a ``grid``, features are rounded to multiples of it for the fit, and equal examples become one with
+    a weight. An estimator that takes many passes then reads a table of bounded size in each of them.
+    """
+    names = [f"feature_{place}" for place in range(len(features))]
+    values = features if grid is None else [F.rint(feature / grid) * grid for feature in features]
+    training = examples.select(*values, label.cast("double")).toDF(*names, "label")
+    if grid is not None:
+        training = materialize(training.groupBy(*training.columns).count())
+        estimator = estimator.copy().setWeightCol("count")
+    model = estimator.fit(training.withColumn("features", array_to_vector(F.array(*names))))
     score = F.lit(round(model.intercept, COEFFICIENT_DECIMALS))
     for feature, weight in zip(features, model.coefficients.toArray().tolist()):
         score = score + feature * round(weight, COEFFICIENT_DECIMALS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.dates import midnight
 from tallybook.functions.text import fold
-from tallybook.models.fitting import quartiles
+from tallybook.models.fitting import histogram, quartiles
 from tallybook.operators.ledger import ITEM, NET_DELTA, UNIT_DELTA, item_of, latest_counts, with_item
 from tallybook.operators.position import DISCRETE
 from tallybook.operators.tiers import SKU
@@ -24,7 +24,8 @@ def grams_per_unit(weight: str, count: str) -> Column:
 
 
 def _median_weight(observed: DataFrame, key: str, name: str) -> DataFrame:
-    return quartiles(observed, [key], "weight", TOLERANCE).select(key, F.col("median").alias(name))
+    bins = histogram(observed, [key], "weight", TOLERANCE)
+    return quartiles(bins, [key], "weight").select(key, F.col("median").alias(name))
 
 
 def estimate_net_deltas(log: DataFrame, moves: DataFrame, holdout: date) -> DataFrame:

@@ -11,7 +11,7 @@ from tallybook.functions.dates import day_of, month_of
 from tallybook.functions.quantities import from_hundredths, grams, inflow, or_zero, outflow, units
 from tallybook.functions.text import folded
 from tallybook.operators.card import StockCard
-from tallybook.operators.ledger import ITEM
+from tallybook.operators.ledger import ITEM, of_recounted_items
 from tallybook.operators.tiers import SKU
 from tallybook.scale.running import Nearest
 
@@ -84,7 +84,7 @@ def overdraft_episodes(log: DataFrame, moves: DataFrame) -> DataFrame:
 
 def recount_variance(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Each recount against the previous count plus the movements up to it. Losses are negative."""
-    recounts = StockCard(log, moves).recounts()
+    recounts = StockCard(*of_recounted_items(log, moves)).recounts()
     return recounts.select(
         F.col(ITEM).alias("inventory_id"),
         "time",

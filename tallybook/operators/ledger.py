@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.quantities import from_hundredths, grams, to_hundredths
 from tallybook.functions.text import fold, greatest_text
-from tallybook.scale.joins import lookup
+from tallybook.scale.joins import CrowdedKeys, lookup
 from tallybook.scale.running import Least, Sum, as_of
 from tallybook.schemas import INPUTS
+from tallybook.session import concurrently, materialize
 
 # Working column: an item's id in comparison form.
 ITEM = "item"
@@ -25,6 +27,9 @@ DELTAS = (UNIT_DELTA, NET_DELTA, GROSS_DELTA)
 # The column of the movement totals that sums each delta.
 SUMS = {"unit_change": UNIT_DELTA, "gross_weight_change": GROSS_DELTA, "net_weight_sum": NET_DELTA}
 
+# A movement is joined to at most this many counts. Items with more are totalled without a join.
+MAX_JOINED_COUNTS = 8
+
 
 class Ledger(NamedTuple):
     """A log of counts and a table of movements, and how each of them spells the item id."""
@@ -42,9 +47,10 @@ SUPPLY = Ledger("supply", "supply_log", "supply_moves", "nc_inventory_id", "ncin
 LEDGERS = (STOCK, SUPPLY)
 
 
-def both_ledgers(report: Callable[[Ledger], DataFrame]) -> DataFrame:
+def both_ledgers(spark: SparkSession, report: Callable[[Ledger], DataFrame]) -> DataFrame:
     """The same report for stock and for supplies, in one table."""
-    return report(STOCK).unionByName(report(SUPPLY))
+    stock, supply = concurrently(spark, [partial(report, ledger) for ledger in LEDGERS])
+    return stock.unionByName(supply, allowMissingColumns=True)
 
 
 def item_of(id_column: str = STOCK.log_id) -> Column:
@@ -57,41 +63,86 @@ def with_item(rows: DataFrame, id_column: str = STOCK.log_id) -> DataFrame:
     return rows.withColumn(ITEM, fold(id_column))
 
 
+def of_items(rows: DataFrame, items: DataFrame, id_column: str = STOCK.log_id) -> DataFrame:
+    """The rows that belong to the given distinct items."""
+    return lookup(with_item(rows, id_column), items.select(ITEM), ITEM, how="semi").drop(ITEM)
+
+
+def of_recounted_items(log: DataFrame, moves: DataFrame, ledger: Ledger = STOCK) -> tuple[DataFrame, DataFrame]:
+    """The log rows and movements of the items with several dated log rows, which are usually a small part."""
+    counted = log.groupBy(item_of(ledger.log_id)).agg(F.count("time").alias("counts"))
+    items = materialize(counted.where("counts > 1"))
+    return of_items(log, items, ledger.log_id), materialize(of_items(moves, items, ledger.move_id))
+
+
+def _sorted_among(moves: DataFrame, counts: DataFrame) -> DataFrame:
+    values = {"earlier_counts": Sum(F.lit(1)), "start_time": Least("time")}
+    return as_of(moves, counts, ITEM, "time", values).where(F.isnotnull("earlier_counts"))
+
+
 def moves_after_opening(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
     """Keep the movements that are strictly later than a count of their item, of whatever status.
 
     Adds ``item``, ``earlier_counts`` (how many log rows precede the movement) and ``start_time`` (the first
     of them). Movements without a time or a known id are left out; future-dated ones stay.
     """
-    values = {"earlier_counts": Sum(F.lit(1)), "start_time": Least("time")}
-    placed = as_of(with_item(moves, ledger.move_id), with_item(log, ledger.log_id), ITEM, "time", values)
-    return placed.where(F.isnotnull("earlier_counts"))
+    return _sorted_among(with_item(moves, ledger.move_id), with_item(log, ledger.log_id))
 
 
 def _summed_deltas(times: Column | int = 1) -> list[Column]:
     return [grams(from_hundredths(F.sum(to_hundredths(delta) * times))).alias(name) for name, delta in SUMS.items()]
 
 
-def move_totals(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK, per: Sequence[Column] = ()) -> DataFrame:
-    """Total each item's movements since its opening count: one row per lower-cased id, and any keys in ``per``.
+class Openings:
+    """When the items of a log were counted. Any number of batches of movements can be totalled against it.
+
+    Nearly every item has just a few counts, so its movements are joined to them and added up on the spot.
+    For an item with many, that would multiply rows without bound. Its movements are sorted in among its
+    counts instead, where each learns how many precede it.
+    """
+
+    def __init__(self, log: DataFrame, ledger: Ledger = STOCK):
+        self.ledger = ledger
+        self._counts = log.select(item_of(ledger.log_id), "time").where(F.isnotnull("time"))
+        self._often_counted = CrowdedKeys(self._counts, ITEM, MAX_JOINED_COUNTS)
+
+    def _counted(self, moves: DataFrame) -> DataFrame:
+        """Rows of the movements in which ``earlier_counts`` adds up to the number of counts before each."""
+        few_counts, many_counts = self._often_counted.split(self._counts)
+        to_join, to_sort = self._often_counted.split(with_item(moves, self.ledger.move_id))
+        partners = few_counts.selectExpr(ITEM, "1L AS earlier_counts", "time AS start_time")
+        joined = lookup(to_join, partners, ITEM, how="inner").where("time > start_time")
+        return joined if to_sort is None else joined.unionByName(_sorted_among(to_sort, many_counts))
+
+    def totals(self, moves: DataFrame, per: Sequence[Column | str] = ()) -> DataFrame:
+        """The summed deltas and the span of time that they cover, per lower-cased id and any keys in ``per``."""
+        return (
+            self._counted(moves)
+            .groupBy(F.col(ITEM).alias(self.ledger.move_id), *per)
+            .agg(
+                *_summed_deltas(times=F.col("earlier_counts")),
+                F.min("start_time").alias("start_time"),
+                F.max("time").alias("real_time"),
+            )
+        )
+
+    def labelled_totals(self, moves: DataFrame) -> DataFrame:
+        """The ``totals``, with the greatest value of each label that the ledger's movements carry.
+
+        Spark sorts rows to find the greatest text, so the movements are first added up per label.
+        """
+        labels = self.ledger.move_labels
+        return combine_totals(self.totals(moves, labels), self.ledger) if labels else self.totals(moves)
+
+
+def move_totals(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
+    """Total each item's movements since its opening count: one row per lower-cased id.
 
     A movement counts once for every earlier log row of its id, closed rows included, so a recount or a row
     pasted twice inflates the totals. ``quality.duplicate_log_ids`` measures by how much, and
     ``snapshots.stock_position_latest_count`` is free of it.
-
-    The movements are shuffled once. They cannot usefully be added up any earlier, since their exact times
-    decide how often they count.
     """
-    return (
-        moves_after_opening(moves, log, ledger)
-        .groupBy(F.col(ITEM).alias(ledger.move_id), *per)
-        .agg(
-            *_summed_deltas(times=F.col("earlier_counts")),
-            F.min("start_time").alias("start_time"),
-            F.max("time").alias("real_time"),
-            *map(greatest_text, ledger.move_labels),
-        )
-    )
+    return Openings(log, ledger).labelled_totals(moves)
 
 
 def combine_totals(parts: DataFrame, ledger: Ledger = STOCK) -> DataFrame:

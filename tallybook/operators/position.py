@@ -15,7 +15,7 @@ from tallybook.functions.columns import computed_once
 from tallybook.functions.dates import day_of, days_until, pack_date
 from tallybook.functions.quantities import grams, or_zero, units
 from tallybook.functions.text import fold
-from tallybook.operators.ledger import ITEM, STOCK, SUMS, SUPPLY, Ledger, move_totals, timed_totals, with_item
+from tallybook.operators.ledger import ITEM, STOCK, SUMS, SUPPLY, Ledger, Openings, timed_totals, with_item
 from tallybook.scale.joins import lookup
 from tallybook.schemas import PUBLISHED, SUPERSEDED
 
@@ -183,12 +183,12 @@ def stock_position(log: DataFrame, moves: DataFrame, report_date: date) -> DataF
     The report date ages items and checks pack dates. It does not cut off movements; for that, see
     ``snapshots.stock_position_as_of``.
     """
-    return position_columns(live_stock(log, move_totals(moves, log), report_date))
+    return position_columns(live_stock(log, Openings(log).totals(moves), report_date))
 
 
 def supply_position(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Live units, quantity and status: one row per open supply log row, idle or not."""
-    return position_columns(live_supplies(log, move_totals(moves, log, SUPPLY)), SUPPLY)
+    return position_columns(live_supplies(log, Openings(log, SUPPLY).totals(moves)), SUPPLY)
 
 
 def _report(position: DataFrame, name: str) -> DataFrame:

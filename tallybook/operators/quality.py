@@ -17,6 +17,7 @@ from tallybook.operators.ledger import (
     Ledger,
     item_of,
     moves_after_opening,
+    of_recounted_items,
     with_item,
 )
 from tallybook.operators.orders import CUSTOMER_SKU, with_customer_sku
@@ -127,9 +128,10 @@ def duplicate_log_ids(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK)
         )
         .where(F.col("log_rows") > 1)
     )
+    recounts, their_moves = of_recounted_items(log, moves, ledger)
     extra = F.col("earlier_counts") - 1
     overcounted = (
-        moves_after_opening(moves, log, ledger)
+        moves_after_opening(their_moves, recounts, ledger)
         .where(extra > 0)
         .groupBy(ITEM)
         .agg(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallybook.functions.cells import is_malformed, read_cell, split_record
 from tallybook.functions.columns import computed_once
@@ -26,25 +28,19 @@ def loaded_schema(sheet: str) -> StructType:
     return schema_of(RECORD_ID, INPUTS[sheet])
 
 
-def _layout() -> Column:
-    """The name and type of each column of a record's sheet; null for an unknown sheet."""
-
-    def columns(sheet: str) -> str:
-        return ", ".join(
-            f"struct('{field.name}' AS name, '{field.dataType.simpleString()}' AS kind)"
-            for field in INPUTS[sheet]
-        )
-
-    branches = " ".join(f"WHEN '{sheet}' THEN array({columns(sheet)})" for sheet in SHEETS)
+def _layout(describe: Callable[[StructField], str]) -> Column:
+    """A description of each column of a record's sheet; null for an unknown sheet."""
+    arrays = {sheet: ", ".join(f"'{describe(field)}'" for field in INPUTS[sheet]) for sheet in SHEETS}
+    branches = " ".join(f"WHEN '{sheet}' THEN array({array})" for sheet, array in arrays.items())
     return F.expr(f"CASE sheet {branches} END")
 
 
-def _is_bad_cell(cell: Column, column: Column) -> Column:
+def _is_bad_cell(cell: Column, kind_name: Column) -> Column:
     kinds = {field.dataType for sheet in SHEETS for field in INPUTS[sheet]} - {TEXT}
-    verdict = F.when(column["kind"] == TEXT.simpleString(), False)
+    is_bad = F.when(kind_name == TEXT.simpleString(), False)
     for kind in sorted(kinds, key=str):
-        verdict = verdict.when(column["kind"] == kind.simpleString(), is_malformed(cell, kind))
-    return verdict
+        is_bad = is_bad.when(kind_name == kind.simpleString(), is_malformed(cell, kind))
+    return is_bad
 
 
 def screen_records(records: DataFrame) -> DataFrame:
@@ -54,27 +50,26 @@ def screen_records(records: DataFrame) -> DataFrame:
     ``column_name`` of its leftmost bad cell, if its sheet is unknown, its shape is wrong or a number or
     time cannot be read: loading such a cell as null would silently change a balance.
     """
-    layout = F.col("_layout")
-    bad_column = F.get(layout, (F.col("_first_bad") - 1).cast("int"))
-    fits = F.array_size("cells") == F.array_size(layout)
+    names, kinds = _layout(lambda field: field.name), _layout(lambda field: field.dataType.simpleString())
+    bad_place = (F.col("_first_bad") - 1).cast("int")
+    fits = F.array_size("cells") == F.array_size(kinds)
     skipped = (F.col("row_no") == HEADER_ROW) | F.isnull("csv_text") | F.col("csv_text").rlike(r"\A[, ]*+\z")
     reason = (
         F.when(skipped, None)
-        .when(layout.isNull(), "unknown_sheet")
+        .when(kinds.isNull(), "unknown_sheet")
         .when(F.isnull("_first_bad"), "bad_shape")
-        .when(bad_column["kind"] == TIME.simpleString(), "bad_time")
-        .when(bad_column.isNotNull(), "bad_number")
+        .when(F.get(kinds, bad_place) == TIME.simpleString(), "bad_time")
+        .when(bad_place >= 0, "bad_number")
     )
     outcome = F.when(skipped, SKIPPED).when(F.col("_first_bad") == 0, LOADED).otherwise(REJECTED)
-    first_bad = F.when(fits, F.array_position(F.zip_with("cells", layout, _is_bad_cell), True))
+    first_bad = F.when(fits, F.array_position(F.zip_with("cells", kinds, _is_bad_cell), True))
     return (
         records.select(*SHEET_ROWS.names)
         .distinct()
         .withColumn("cells", computed_once(split_record(F.col("csv_text"))))
-        .withColumn("_layout", _layout())
         .withColumn("_first_bad", computed_once(first_bad))
-        .withColumns({"outcome": outcome, "reason": reason, "column_name": bad_column["name"]})
-        .drop("_layout", "_first_bad")
+        .withColumns({"outcome": outcome, "reason": reason, "column_name": F.get(names, bad_place)})
+        .drop("_first_bad")
     )
 
 

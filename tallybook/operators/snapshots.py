@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import midnight
 from tallybook.functions.quantities import grams, or_zero, units
 from tallybook.functions.text import fold, folded
-from tallybook.operators.ledger import combine_totals, latest_counts, move_totals, totals_since_latest_count
+from tallybook.operators.ledger import Openings, combine_totals, latest_counts, totals_since_latest_count
 from tallybook.operators.position import WEIGHED, live_stock, stock_position
 from tallybook.session import materialize
 
@@ -19,7 +19,9 @@ _BALANCES = ("unit_rt", "gross_weight_rt", "net_weight_rt", "real_time", "status
 
 def stock_position_latest_count(log: DataFrame, moves: DataFrame, report_date: date) -> DataFrame:
     """The position from each item's latest count alone, so that recounts never multiply movements."""
-    live = live_stock(latest_counts(log), totals_since_latest_count(moves, log), report_date)
+    figures = ("number_of_unit", "quantity_gram", "gross_weight", "tare_weight")
+    counts = latest_counts(log, *figures, "status", "calculation_method", "internal_cansku", "stage", "pack_on_date")
+    live = live_stock(counts, totals_since_latest_count(moves, log), report_date)
     return live.selectExpr("inventory_id", "time AS count_time", "internal_cansku", *_BALANCES)
 
 
@@ -68,7 +70,7 @@ def stock_position_changes(log: DataFrame, moves: DataFrame, day: date, report_d
 
     One pass over the movements serves both positions, as later counts cannot affect an earlier movement.
     """
-    totals = materialize(move_totals(moves, log, per=[_known_by(day).alias("was_known")]))
+    totals = materialize(Openings(log).totals(moves, per=[_known_by(day).alias("was_known")]))
     old = live_stock(log.where(_known_by(day)), totals.where("was_known"), day)
     new = live_stock(log, combine_totals(totals), report_date)
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")

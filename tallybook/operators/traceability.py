@@ -78,17 +78,15 @@ def _linked_groups(rows: DataFrame, member: Column, links: list[tuple[str, Colum
         return F.concat(F.lit(f"{kind}:"), value.cast("string"))
 
     own = node("member", member)
-    linked = F.array_compact(F.array(*[node(kind, value) for kind, value in links]))
-    edges = (
-        rows.where(member.isNotNull())
-        .select(own.alias("a"), F.explode_outer(linked).alias("b"))
-        .withColumn("b", F.coalesce("b", "a"))
-    )
-    kind_and_value = F.split("node", ":", 2)
+    first, *further = [node(kind, value) for kind, value in links]
+    # An edge to itself keeps a member without links in the graph.
+    ends = F.explode(F.array(F.coalesce(first, own), *further))
+    edges = rows.where(member.isNotNull()).select(own.alias("a"), ends.alias("b")).where(F.isnotnull("b"))
+    name = F.col("node")
     nodes = connected_components(edges).select(
         "component",
-        F.when(kind_and_value[0] == "member", kind_and_value[1]).alias("member"),
-        (kind_and_value[0] == counted).alias("is_counted"),
+        F.when(name.startswith("member:"), F.substr(name, F.lit(len("member:") + 1))).alias("member"),
+        name.startswith(f"{counted}:").alias("is_counted"),
     )
     groups = nodes.groupBy("component").agg(
         F.min("member").alias("least"), F.count("member").alias("members"), F.count_if("is_counted").alias("links")

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import sheets
-from tallybook.operators.ledger import ITEM, STOCK, Ledger, combine_totals, item_of, move_totals, with_item
+from tallybook.operators.ledger import ITEM, STOCK, Ledger, Openings, combine_totals, item_of, move_totals, of_items
 from tallybook.plans.ingest import append_new_records, loaded_table
-from tallybook.scale.joins import lookup
 from tallybook.schemas import PUBLISHED, RECORD_ID
 from tallybook.session import concurrently, materialized
 from tallybook.sources.inputs import Sources
@@ -23,14 +22,9 @@ def totals_table(spark: SparkSession, location: str, ledger: Ledger = STOCK) ->
     return KeyedTable(spark, f"{location}/{name}", PUBLISHED[name], [ledger.move_id])
 
 
-def of_items(rows: DataFrame, items: DataFrame, id_column: str = STOCK.log_id) -> DataFrame:
-    """The rows that belong to the given distinct items."""
-    return lookup(with_item(rows, id_column), items.select(ITEM), ITEM, how="semi").drop(ITEM)
-
-
-def add_movements(totals: KeyedTable, moves: DataFrame, log: DataFrame, ledger: Ledger, tag: str) -> None:
+def add_movements(totals: KeyedTable, openings: Openings, moves: DataFrame, tag: str) -> None:
     """Add movements to the stored totals, unless the write called ``tag`` has just done so."""
-    totals.accumulate(move_totals(moves, log, ledger), partial(combine_totals, ledger=ledger), tag)
+    totals.accumulate(openings.labelled_totals(moves), partial(combine_totals, ledger=openings.ledger), tag)
 
 
 def _appended_after(table: StoredTable, applied: int) -> DataFrame:
@@ -88,7 +82,7 @@ def _apply_pending(
         to_total = of_items(whole_ledger, recounted).unionByName(
             of_items(new_moves.drop(*RECORD_ID.names), only_moved)
         )
-        with materialized(merged_log.select("inventory_id", "time")) as merged_log, materialized(to_total) as to_total:
+        with materialized(merged_log.select("inventory_id", "time")) as merged_log:
             carried = totals.read_keys(only_moved.withColumnRenamed(ITEM, "inventory_id"))
             updated = combine_totals(carried.unionByName(move_totals(to_total, merged_log)))
             totals.upsert(updated, tag, touched=recounted.withColumnRenamed(ITEM, "inventory_id"))

@@ -16,7 +16,7 @@ from tallybook.queries.defaults import DEPLETION_START, FORECAST_START, YEAR_STA
 def approx_active_items(spark: SparkSession, location: str) -> DataFrame:
     """About how many different items moved per month, per year and overall, on both ledgers."""
     books = Books(spark, location)
-    return both_ledgers(lambda each: activity.approx_active_items(books[each.moves], each))
+    return both_ledgers(spark, lambda each: activity.approx_active_items(books[each.moves], each))
 
 
 def approx_withdrawal_quantiles(spark: SparkSession, location: str) -> DataFrame:

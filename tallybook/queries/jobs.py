@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import sheets
-from tallybook.operators.ledger import LEDGERS, Ledger
+from tallybook.operators.ledger import Ledger, both_ledgers
 from tallybook.plans import deliveries, export, incremental, ingest, period_close, refresh
 from tallybook.queries.defaults import REPORT_DATE, YEAR_START
 from tallybook.schemas import INPUTS, RECORD_ID
-from tallybook.session import concurrently, scratch_location
+from tallybook.session import scratch_location
 from tallybook.sources.inputs import Sources
 
 
@@ -81,8 +80,7 @@ def load_movement_sheets(spark: SparkSession, location: str, output: str | None
         labelled = added.select(*RECORD_ID.names, F.lit(ledger.moves).alias("sheet"), *INPUTS[ledger.moves].names)
         return labelled.withColumnRenamed(ledger.move_id, "inventory_id")
 
-    stock, supply = concurrently(spark, [partial(load, ledger) for ledger in LEDGERS])
-    return stock.unionByName(supply, allowMissingColumns=True)
+    return both_ledgers(spark, load)
 
 
 def upsert_stock_counts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

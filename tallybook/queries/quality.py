@@ -24,13 +24,13 @@ def validate_sources(spark: SparkSession, location: str) -> DataFrame:
 def ignored_movements(spark: SparkSession, location: str) -> DataFrame:
     """The movements in both ledgers that never reach a balance, and why."""
     books = Books(spark, location)
-    return both_ledgers(lambda each: quality.ignored_movements(books[each.moves], books[each.log], each))
+    return both_ledgers(spark, lambda each: quality.ignored_movements(books[each.moves], books[each.log], each))
 
 
 def repeated_movements(spark: SparkSession, location: str) -> DataFrame:
     """Movements in both ledgers that were probably entered more than once."""
     books = Books(spark, location)
-    return both_ledgers(lambda each: quality.repeated_movements(books[each.moves], each))
+    return both_ledgers(spark, lambda each: quality.repeated_movements(books[each.moves], each))
 
 
 def incomplete_movements(spark: SparkSession, location: str) -> DataFrame:
@@ -42,7 +42,7 @@ def incomplete_movements(spark: SparkSession, location: str) -> DataFrame:
 def duplicate_log_ids(spark: SparkSession, location: str) -> DataFrame:
     """Ids on several rows of either log, and how much they multiply movements."""
     books = Books(spark, location)
-    return both_ledgers(lambda each: quality.duplicate_log_ids(books[each.moves], books[each.log], each))
+    return both_ledgers(spark, lambda each: quality.duplicate_log_ids(books[each.moves], books[each.log], each))
 
 
 def opening_weight_mismatches(spark: SparkSession, location: str) -> DataFrame:

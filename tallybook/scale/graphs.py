@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.scale.joins import lookup
@@ -69,22 +69,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so even a long chain shrinks by a steady factor. Rebalancing splits the edges of a hub over many tasks.
     Which node names a component is arbitrary.
     """
-    cluster = _clusterer(int(edges.sparkSession.conf.get(EDGES_AT_ONCE_SETTING, str(EDGES_AT_ONCE))))
+    edges_at_once = int(edges.sparkSession.conf.get(EDGES_AT_ONCE_SETTING, str(EDGES_AT_ONCE)))
+    cluster = _clusterer(edges_at_once)
+    shares = edges.hint("rebalance", "b")
     levels: list[DataFrame] = []
     while True:
         ranks = [F.xxhash64(end, F.lit(len(levels))).alias(f"{end}_rank") for end in "ab"]
-        shares = edges.hint("rebalance", "b").select("a", "b", *ranks)
-        clusters = materialize(shares.mapInArrow(cluster, "node string, leader string"))
-        chosen = clusters.groupBy("node").agg(F.min("leader").alias("component"))
-        edges = materialize(
-            lookup(clusters, chosen, "node", how="inner")
-            .where(F.col("leader") != F.col("component"))
+        clusters = materialize(shares.select("a", "b", *ranks).mapInArrow(cluster, "node string, leader string"))
+        chosen = materialize(
+            clusters.groupBy("node").agg(F.min("leader").alias("component"), F.count("*").alias("clusters"))
+        )
+        (overlaps,) = chosen.agg(F.sum(F.col("clusters") - 1)).first()
+        levels.append(chosen.drop("clusters"))
+        if not overlaps:
+            return reduce(_rename_components, reversed(levels))
+        edges = (
+            lookup(clusters, chosen.where("clusters > 1"), "node", how="inner")
+            .where("leader != component")
             .selectExpr("leader AS a", "component AS b")
             .distinct()
         )
-        levels.append(chosen)
-        if edges.isEmpty():
-            return reduce(_rename_components, reversed(levels))
+        # A remainder that is a small load for one task is finished in one pass.
+        shares = edges.repartition(1) if overlaps <= edges_at_once // 4 else edges.hint("rebalance", "b")
 
 
 def _rename_components(coarse: DataFrame, fine: DataFrame) -> DataFrame:
@@ -114,13 +120,13 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         known = reduce(DataFrame.union, settled, state).selectExpr(
             "node AS ancestor", "struct(ancestor, steps, traced) AS next"
         )
-        jumped = lookup(state.where(~F.col("traced")), known, "ancestor").selectExpr(
+        jumped = lookup(state.where(~F.col("traced")), known, "ancestor", how="inner").selectExpr(
             "node", "parent", "next.ancestor", "steps + next.steps AS steps", "next.traced"
         )
-        progress = Observation()
         settled.append(state.where("traced"))
-        state = materialize(jumped.observe(progress, F.count_if("traced").alias("traced"), F.count("*").alias("all")))
-        if progress.get["traced"] in (0, progress.get["all"]):
+        state = materialize(jumped)
+        arrived, travelling = state.agg(F.count_if("traced"), F.count("*")).first()
+        if arrived in (0, travelling):
             break
     return reduce(DataFrame.union, settled, state).select(
         "node",

@@ -1,32 +1,61 @@
-"""Joining many rows to one row per key without leaving a hot key to a single task."""
+"""Joins in which no hot key is left to a single task, and none multiplies rows without bound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that ``CrowdedKeys`` collects and broadcasts, whatever the size of the data.
+MAX_LISTED_KEYS = 100_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
-    """Join ``rows``, in which any key may be hot, to a ``table`` that has been reduced per key.
+    """Join ``rows``, in which any key may be hot, to a ``table`` that has few rows per key.
 
     Nothing is broadcast by hand, since every table here grows with the business. Spark broadcasts the
     table while its size is under the session's threshold; beyond that it shuffles both sides, and adaptive
     execution splits the partitions that hot keys overfill.
 
     It only splits a join that reads both sides straight from a shuffle and whose partitioning nothing
-    reuses, which rules out a table just aggregated on the join key. Joining on the key's hash as well as
-    the key gives the join shuffles of its own, and a cheap first sort key.
+    reuses, which rules out a table just aggregated on the join key. So the join key is a hash of the keys,
+    which gives the join shuffles of its own and a single number to sort by. The keys themselves are compared
+    afterwards, with two inequalities, as Spark would add an equality to the join key.
     """
     others = [f"_table_{key}" for key in keys]
-    equals = "<=>" if nulls_match else "="
-    same_key = [F.expr(f"{key} {equals} {other}") for key, other in zip(keys, others)]
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*others)
+    conditions = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(others)})"]
+    for key, other in zip(keys, others):
+        both_null = f" OR {key} IS NULL AND {other} IS NULL" if nulls_match else ""
+        conditions.append(f"({key} <= {other} AND {key} >= {other}{both_null})")
     # Equal values hash alike only if they have the same type.
     kinds = dict(rows.dtypes)
     renamed = table.selectExpr(
         *[f"CAST({key} AS {kinds[key]}) AS {other}" for key, other in zip(keys, others)],
         *[f"`{name}`" for name in table.columns if name not in keys],
     )
-    return rows.join(renamed, [same_hash, *same_key], how).drop(*others)
+    return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*others)
+
+
+class CrowdedKeys:
+    """The keys that stand on more than ``limit`` rows of a table, and that a join to it would multiply as often.
+
+    One pass over the table finds them, so that their rows can be taken another way. If there are more than
+    ``MAX_LISTED_KEYS``, crowding is the rule and every key counts as crowded.
+    """
+
+    def __init__(self, table: DataFrame, key: str, limit: int):
+        self.key = key
+        crowded = table.groupBy(key).count().where(f"count > {limit} AND {key} IS NOT NULL").select(key)
+        found = crowded.limit(MAX_LISTED_KEYS + 1).toArrow()
+        self._number = found.num_rows
+        if 0 < self._number <= MAX_LISTED_KEYS:
+            self._listed = F.broadcast(table.sparkSession.createDataFrame(found, crowded.schema))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the ordinary keys, and those of the crowded ones; None for the latter if there are none."""
+        if self._number == 0:
+            return rows, None
+        if self._number > MAX_LISTED_KEYS:
+            return rows.limit(0), rows
+        return rows.join(self._listed, self.key, "anti"), rows.join(self._listed, self.key, "semi")

@@ -48,7 +48,7 @@ def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -
     # A few texts make many signatures, so they are spread over all partitions however small they are.
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.repartition(partitions, column)
+        texts.repartition(partitions, F.xxhash64(column))
         .select(column, F.length(text).alias("length"))
         .select("*", _literal_rows(growths, "first_growth", "second_growth"))
         .where(length >= 0)

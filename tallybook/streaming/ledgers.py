@@ -8,6 +8,7 @@ new counts, start afresh at a new location.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.text import fold
 from tallybook.operators import activity, demand, position
-from tallybook.operators.ledger import ITEM, STOCK, SUPPLY, Ledger, item_of, with_item
+from tallybook.operators.ledger import ITEM, STOCK, SUPPLY, Ledger, Openings, of_items, with_item
 from tallybook.operators.tiers import LABELLED, SKU
-from tallybook.plans.incremental import add_movements, of_items, totals_table
+from tallybook.plans.incremental import add_movements, totals_table
 from tallybook.scale.joins import lookup
 from tallybook.schemas import DATE, GRAMS, NUMBER, PUBLISHED, TEXT, UNITS, schema_of
 from tallybook.session import materialized
@@ -38,7 +39,7 @@ def daily_flow_table(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def report_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The stock report that ``stream_stock_report`` and ``stream_low_stock_alerts`` keep, keyed by item."""
+    """The stock report that ``stream_stock_report`` keeps, keyed by item."""
     return KeyedTable(spark, f"{location}/stock_report", schema_of(PUBLISHED["stock_report"], item=TEXT), [ITEM])
 
 
@@ -47,22 +48,12 @@ def alerts_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/low_stock_alerts", ALERTS, ["productgtin"])
 
 
-def _touched_log(log: DataFrame, moves: DataFrame, ledger: Ledger) -> DataFrame:
-    """The log rows of the items in a batch. Working on these alone spares a shuffle of the whole log."""
-    return of_items(log, moves.select(item_of(ledger.move_id)).distinct(), ledger.log_id)
-
-
 def stream_move_totals(
     moves: DataFrame, log: DataFrame, location: str, ledger: Ledger = STOCK, every: str | None = None
 ) -> StreamingQuery:
     """Keep a ledger's movement totals current, in ``incremental.totals_table``."""
     totals = totals_table(log.sparkSession, location, ledger)
-
-    def apply_batch(batch: DataFrame, tag: str) -> None:
-        with materialized(_touched_log(log.select(ledger.log_id, "time"), batch, ledger)) as counts:
-            add_movements(totals, batch, counts, ledger, tag)
-
-    return start(moves, apply_batch, location, every)
+    return start(moves, partial(add_movements, totals, Openings(log, ledger)), location, every)
 
 
 def stream_daily_flow(
@@ -76,36 +67,37 @@ def stream_daily_flow(
         return start(activity.daily_flow(deltas), table.upsert, location, every, output_mode="update")
 
 
-class _LiveReport:
-    """The stored stock report and the totals behind it. It starts out showing the bare counts."""
+def _report_rows(log: DataFrame, totals: DataFrame, report_date: date) -> DataFrame:
+    return with_item(position.stock_report(position.live_stock(log, totals, report_date)))
 
-    def __init__(self, log: DataFrame, location: str, report_date: date):
-        spark, self.report_date = log.sparkSession, report_date
-        self.totals, self.table = totals_table(spark, location), report_table(spark, location)
-        if not self.table.exists():
-            self.table.replace(self._rows(log, self.totals.read()))
 
-    def _rows(self, log: DataFrame, totals: DataFrame) -> DataFrame:
-        return with_item(position.stock_report(position.live_stock(log, totals, self.report_date)))
-
-    def apply(self, moves: DataFrame, counts: DataFrame, tag: str) -> None:
-        """Add a batch to the totals, and rewrite the rows of the items whose totals it changed."""
-        add_movements(self.totals, moves, counts, STOCK, tag)
-        if self.table.last_tag() != tag:
-            changed = self.totals.read_last_change()
-            items = changed.select(F.col("inventory_id").alias(ITEM))
-            self.table.upsert(self._rows(of_items(counts, items), changed), tag, touched=items)
+def _items_of(totals: DataFrame) -> DataFrame:
+    return totals.select(F.col("inventory_id").alias(ITEM))
 
 
 def stream_stock_report(
     moves: DataFrame, log: DataFrame, location: str, report_date: date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the stock report current. An item retired as empty and idle returns if it moves again."""
-    report = _LiveReport(log, location, report_date)
+    """Keep the stock report current. An item retired as empty and idle returns if it moves again.
+
+    The report starts out showing the bare counts. The first batch holds the backlog, which touches nearly
+    every item, and rewrites it whole. Later batches rewrite just the items whose totals they change.
+    """
+    spark, openings = log.sparkSession, Openings(log)
+    totals, report = totals_table(spark, location), report_table(spark, location)
+    if not report.exists():
+        report.replace(_report_rows(log, totals.read(), report_date))
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
-        with materialized(_touched_log(log, batch, STOCK)) as counts:
-            report.apply(batch, counts, tag)
+        add_movements(totals, openings, batch, tag)
+        if report.last_tag() == tag:
+            return
+        changed = totals.read_last_change()
+        if len(totals.commits()) == 1:
+            report.replace(_report_rows(log, changed, report_date), tag)
+        else:
+            items = _items_of(changed)
+            report.upsert(_report_rows(of_items(log, items), changed, report_date), tag, touched=items)
 
     return start(moves, apply_batch, location, every)
 
@@ -119,25 +111,26 @@ def stream_low_stock_alerts(
     report_date: date,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Open, update and clear an alert for each product as its labelled stock crosses its threshold."""
-    report = _LiveReport(log, location, report_date)
-    alerts = alerts_table(log.sparkSession, location)
-    if not alerts.exists():
-        alerts.replace(demand.low_stock_alerts(report.table.read(), product_map, forecast))
+    """Open, update and clear an alert for each product as its labelled stock crosses its threshold.
+
+    A batch leads to a review of just the products whose items it has moved.
+    """
+    spark, openings = log.sparkSession, Openings(log)
+    totals, alerts = totals_table(spark, location), alerts_table(spark, location)
     listed = demand.product_skus(product_map, [LABELLED])
 
-    def review_products_of(counts: DataFrame, tag: str) -> None:
-        affected = lookup(listed, counts.select(SKU).distinct(), SKU, how="semi").select("gtin").distinct()
-        with materialized(affected) as products:
+    def open_alerts(counts: DataFrame, thresholds: DataFrame) -> DataFrame:
+        return demand.low_stock_alerts(_report_rows(counts, totals.read(), report_date), product_map, thresholds)
+
+    def apply_batch(batch: DataFrame, tag: str) -> None:
+        add_movements(totals, openings, batch, tag)
+        moved = of_items(log, _items_of(totals.read_last_change())).select(SKU).distinct()
+        with materialized(lookup(listed, moved, SKU, how="semi").select("gtin").distinct()) as products:
             skus = lookup(listed, products, "gtin", how="semi").select(SKU).distinct()
-            stock = lookup(report.table.read(), skus, SKU, how="semi")
             thresholds = lookup(forecast.withColumn("gtin", fold("product_gtin")), products, "gtin", how="semi")
-            still_low = demand.low_stock_alerts(stock, product_map, thresholds)
+            still_low = open_alerts(lookup(log, skus, SKU, how="semi"), thresholds)
             alerts.upsert(still_low, tag, touched=products.toDF("productgtin"))
 
-    def apply_batch(batch: DataFrame, tag: str) -> None:
-        with materialized(_touched_log(log, batch, STOCK)) as counts:
-            report.apply(batch, counts, tag)
-            review_products_of(counts, tag)
-
+    if not alerts.exists():
+        alerts.replace(open_alerts(log, forecast))
     return start(moves, apply_batch, location, every)

@@ -67,7 +67,7 @@ def outcomes(request):
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
-        if item.module is request.module and item.callspec.params["outcomes"] == request.param
+        if "outcomes" in item.fixturenames and item.callspec.params["outcomes"] == request.param
     ]
 
     def run(name: str):

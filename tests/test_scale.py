@@ -10,11 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallybook.books import Books
-from tallybook.operators.ledger import move_totals
-from tallybook.scale.joins import lookup
+from tallybook.operators.ledger import MAX_JOINED_COUNTS, move_totals
+from tallybook.scale import joins
+from tallybook.scale.joins import CrowdedKeys, lookup
 from tallybook.scale.running import SLICE, Least, Nearest, Slicing, Sum, as_of
 from tallybook.scale.sorting import sort_evenly
-from tests.helpers import TODAY, bag
+from tests.helpers import TODAY, bag, count, move, table
 
 
 def skewed(session, size: int):
@@ -99,6 +100,35 @@ def test_totals_of_an_item_that_dominates_both_tables_form_no_pairs(strained_spa
     assert move_totals(events, events).first().unit_change == size * (size - 1) // 2
 
 
+@pytest.mark.parametrize("listed_keys", [1, 2], ids=["too many to list", "listed"])
+def test_totals_are_the_same_whether_an_item_is_joined_or_sorted(spark, monkeypatch, listed_keys):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed_keys)
+    sizes = {"once": 1, "most": MAX_JOINED_COUNTS, "more": MAX_JOINED_COUNTS + 1, "many": 25, None: 25}
+    counts = [count(item, f"2025-01-{day + 1:02}") for item, size in sizes.items() for day in range(size)]
+    moves = [move(item, day, time=f"2025-01-{day:02}") for item in sizes for day in (1, 5, 30)]
+    totals = move_totals(table(spark, "stock_moves", *moves), table(spark, "stock_log", *counts))
+    expected = [(item, 5 * min(size, 4) + 30 * size) for item, size in sizes.items() if item]
+    assert bag(totals.select("inventory_id", "unit_change")) == bag(expected)
+
+
+def test_only_keys_over_the_limit_are_crowded(spark):
+    rows = skewed(spark, 3000)
+    ordinary, crowded = CrowdedKeys(rows, "key", limit=5).split(rows)
+    assert bag(crowded.select("key")) == {("hot",): 1000}
+    assert ordinary.count() == 2000
+    assert CrowdedKeys(rows, "key", limit=1000).split(rows) == (rows, None)
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_a_lookup_tells_apart_keys_that_hash_alike(request, session):
+    keys = [(1, None), (None, 1), (1, 1)]
+    rows = request.getfixturevalue(session).createDataFrame(keys, "a int, b int")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 2
+    found = rows.withColumn("found", F.col("a"))
+    assert bag(lookup(rows, found, "a", "b", how="inner", nulls_match=True)) == bag((a, b, a) for a, b in keys)
+    assert bag(lookup(rows, found, "a", "b", how="inner")) == {(1, 1, 1): 1}
+
+
 def test_a_lookup_in_an_aggregate_has_its_hot_partition_split(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -27,12 +27,14 @@ def deliver(inputs: Path, name: str, rows: list[dict]) -> None:
     [
         (streams.stream_sheet_ingest, ["sheet_rows"], "quarantine", streams_sql.SHEET_ACCOUNTS),
         (streams.stream_stock_position, ["stock_moves"], "stock_move_totals", streams_sql.STOCK_BALANCES),
+        (streams.stream_stock_position, ["stock_moves"], "stock_report", streams_sql.STOCK_BALANCES),
         (streams.stream_supply_totals, ["supply_moves"], "supply_move_totals", supplies_sql.SUPPLY_MOVE_TOTALS),
         (streams.stream_daily_flow, ["stock_moves", "supply_moves"], "daily_flow", streams_sql.DAILY_FLOW),
-        (streams.stream_low_stock_alerts, ["stock_moves"], "stock_report", streams_sql.LOW_STOCK_ALERTS),
+        (streams.stream_low_stock_alerts, ["stock_moves"], "stock_move_totals", streams_sql.LOW_STOCK_ALERTS),
+        (streams.stream_low_stock_alerts, ["stock_moves"], "low_stock_alerts", streams_sql.LOW_STOCK_ALERTS),
         (streams.stream_order_summary, ["shipments"], "order_groups", demand_sql.ORDER_SUMMARY),
     ],
-    ids=["sheets", "position", "totals", "flow", "alerts", "orders"],
+    ids=["sheets", "position half done", "position", "totals", "flow", "alerts half done", "alerts", "orders"],
 )
 def test_a_batch_that_is_repeated_after_a_stop_counts_once(
     spark, messy_inputs, tmp_path, stop_once, job, streamed, stopped_table, sql
