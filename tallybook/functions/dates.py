@@ -61,3 +61,8 @@ def midnight(day: date) -> Column:
 def days_until(day: date, earlier: Column) -> Column:
     """The calendar days from ``earlier`` to ``day``; negative if it is in fact later."""
     return F.datediff(F.lit(day), earlier)
+
+
+def months_until(day: date, earlier: Column | str) -> Column:
+    """The calendar months from that of ``earlier`` to that of ``day``; negative if it is in fact later."""
+    return (day.year - F.year(earlier)) * 12 + day.month - F.month(earlier)

@@ -25,6 +25,11 @@ def label(text: Column | str) -> Column:
     return F.when(~value.isin(*NO_VALUE), value)
 
 
+def full_barcode(text: Column | str) -> Column:
+    """A barcode in its 14-digit form, whatever leading zeros it has lost; null for text that is no barcode."""
+    return F.when(F.rlike(F.trim(text), F.lit(r"\A[0-9]{1,14}\z")), F.lpad(F.trim(text), 14, "0"))
+
+
 def greatest_text(name: str) -> Column:
     """Aggregate: the greatest value ignoring case. Spelling breaks ties, so row order never matters."""
     return F.max(F.struct(fold(name), name))[name].alias(name)

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import ship_date
+from tallybook.functions.dates import months_until, ship_date
 from tallybook.functions.quantities import total, units
 from tallybook.functions.text import fold
 from tallybook.models.fitting import fit_linear
@@ -26,11 +26,10 @@ MIN_EXAMPLES = 30
 def _monthly_orders(shipments: DataFrame, catalogue: DataFrame, cutoff: date) -> DataFrame:
     """Units and lines per customer SKU and month, with the product. The month before the cutoff is 1 ago."""
     products = with_customer_sku(catalogue).groupBy(CUSTOMER_SKU).agg(F.max(fold("productgtin")).alias("productgtin"))
-    months_ago = (cutoff.year - F.year("day")) * 12 + cutoff.month - F.month("day")
     monthly = (
         with_customer_sku(shipments.where(F.col("quantity_unit") > 0))
         .withColumn("day", ship_date(F.col("po_shipdate")))
-        .groupBy(CUSTOMER_SKU, months_ago.alias("months_ago"))
+        .groupBy(CUSTOMER_SKU, months_until(cutoff, "day").alias("months_ago"))
         .agg(units(F.sum("quantity_unit")).alias("units"), F.count("*").alias("lines"))
     )
     return lookup(monthly, products.dropna(), CUSTOMER_SKU, how="inner")

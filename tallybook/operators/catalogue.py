@@ -1,7 +1,8 @@
-"""Checks on the master data that links orders and forecasts to stock."""
+"""Checks on the master data: the barcodes, customer SKUs and labels that link and group all other records."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,18 @@ from pyspark.sql import functions as F
 from tallybook.functions.quantities import or_zero, units
 from tallybook.functions.text import fold, folded
 from tallybook.scale.joins import lookup
+from tallybook.session import materialize
 
 # The numbers of digits that a GTIN can have.
 GTIN_LENGTHS = (8, 12, 13, 14)
 
+# The hand-typed columns by which reports filter or group.
+LABEL_COLUMNS = {
+    "stock_log": ("status", "calculation_method", "stage", "location", "unit"),
+    "supply_log": ("status", "calculation_method", "ncsku", "category", "location"),
+    "shipments": ("status", "distributor_stream", "product_name", "excisedfor", "shipto"),
+}
+
 
 def _is_valid_gtin(text: Column) -> Column:
     """The GS1 check: weighted 1, 3, 1, ... from the right, the digits add up to a multiple of ten."""
@@ -76,3 +85,29 @@ def catalogue_conflicts(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
         open_units.alias("open_units"),
         units(open_units * (F.col("catalogue_rows") - 1)).alias("overcounted_units"),
     )
+
+
+def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The labels that differ only in case or spaces from a more common spelling in the same column.
+
+    Reports ignore case but not spaces. ``splits_reports`` marks the variants that they so take for another
+    value: an item with the status ``Active`` and a trailing space is reported as an error.
+    """
+    cells = [
+        rows.unpivot([], list(LABEL_COLUMNS[name]), "column_name", "label").withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
+    ]
+    group = ("table_name", "column_name", "plain")
+    spellings = (
+        reduce(DataFrame.union, cells)
+        .where(F.isnotnull("label"))
+        .groupBy("table_name", "column_name", "label")
+        .agg(F.count("*").alias("row_count"))
+    )
+    compared = materialize(spellings.withColumn("plain", F.regexp_replace(F.trim(fold("label")), " +", " ")))
+    most_common = F.min(F.struct(-F.col("row_count"), "label"))["label"]
+    return (
+        lookup(compared, compared.groupBy(*group).agg(most_common.alias("usual_label")), *group, how="inner")
+        .where("label != usual_label")
+        .select(*spellings.columns, "usual_label", (fold("label") != fold("usual_label")).alias("splits_reports"))
+    )

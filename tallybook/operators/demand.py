@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.quantities import at_least_zero, grams, or_zero, rounded_ratio, total, units
-from tallybook.functions.text import fold, folded, greatest_text
+from tallybook.functions.text import fold, folded, full_barcode, greatest_text
 from tallybook.operators.orders import CUSTOMER_SKU, order_summary, with_customer_sku
 from tallybook.operators.position import IN_VAULT, in_vault
-from tallybook.operators.tiers import BULK, LABELLED, SKU, TIERS, tier_skus
+from tallybook.operators.tiers import BULK, LABELLED, PACKAGED, SKU, TIERS, most_finished_tier, tier_skus
 from tallybook.scale.joins import lookup
 from tallybook.schemas import PUBLISHED
 from tallybook.sources.tables import conform
@@ -92,17 +92,24 @@ def demand_vs_stock(
     return conform(plan_stock(plan, product_map, totals), PUBLISHED["demand_vs_stock"])
 
 
+def _demand_per_barcode(
+    orders: DataFrame, catalogue: DataFrame, forecast: DataFrame, spelling: Callable[[str], Column]
+) -> DataFrame:
+    """Rows of ordered or forecast units. A line counts once for each ``spelling`` of a barcode that it leads to."""
+    per_sku = with_customer_sku(orders).groupBy(CUSTOMER_SKU).agg(F.sum("quantity_unit").alias("po_qty_unit"))
+    products = with_customer_sku(catalogue).select(CUSTOMER_SKU, spelling("productgtin").alias("productgtin"))
+    ordered = lookup(products.distinct(), per_sku, CUSTOMER_SKU, how="inner")
+    thresholds = forecast.select(spelling("product_gtin"), "qty").toDF("productgtin", "threshold_qty_unit")
+    return ordered.unionByName(thresholds, allowMissingColumns=True)
+
+
 def demand_by_gtin(orders: DataFrame, catalogue: DataFrame, forecast: DataFrame) -> DataFrame:
     """Demand per barcode, beside the ordered units that the name-based plan shows for that barcode."""
-    per_sku = with_customer_sku(orders).groupBy(CUSTOMER_SKU).agg(F.sum("quantity_unit").alias("po_qty_unit"))
-    products = with_customer_sku(catalogue).select(CUSTOMER_SKU, folded("productgtin")).distinct()
-    ordered = lookup(products, per_sku, CUSTOMER_SKU, how="inner")
-    thresholds = forecast.selectExpr("product_gtin AS productgtin", "qty AS threshold_qty_unit")
     plan = consolidate_demand(stack_demand(order_summary(orders, catalogue), forecast))
     planned = plan.selectExpr("productgtin", "po_qty_unit AS planned_po_qty_unit")
     measures = ("po_qty_unit", "threshold_qty_unit", "planned_po_qty_unit")
     return (
-        ordered.unionByName(thresholds, allowMissingColumns=True)
+        _demand_per_barcode(orders, catalogue, forecast, fold)
         .unionByName(planned, allowMissingColumns=True)
         .where(F.isnotnull("productgtin"))
         .groupBy(folded("productgtin"))
@@ -111,6 +118,40 @@ def demand_by_gtin(orders: DataFrame, catalogue: DataFrame, forecast: DataFrame)
     )
 
 
+def corrected_demand_plan(
+    orders: DataFrame, catalogue: DataFrame, forecast: DataFrame, product_map: DataFrame, position: DataFrame
+) -> DataFrame:
+    """Demand beside stock, without the conventions of ``demand_vs_stock`` that misplace or multiply units.
+
+    A product is its barcode, with lost leading zeros restored. It shows the in-vault stock of all its SKUs,
+    each counted once and in the most finished tier that lists it for the product. ``short_units`` is the
+    demand that labelled and packaged stock leave open. Products that share a SKU still each show all of it.
+    """
+
+    def spelling(name: str) -> Column:
+        return F.coalesce(full_barcode(name), fold(name))
+
+    wanted = (
+        _demand_per_barcode(orders, catalogue, forecast, spelling)
+        .where(F.col("productgtin") != "")
+        .groupBy("productgtin")
+        .agg(*[units(total(name)).alias(name) for name in ("po_qty_unit", "threshold_qty_unit")])
+    )
+    skus = tier_skus(product_map).groupBy(spelling("gtin").alias("productgtin"), SKU).agg(most_finished_tier())
+    held = position.where(in_vault()).groupBy(SKU).sum("unit_rt", "net_weight_rt").toDF(SKU, "units", "net")
+    stock = (
+        lookup(skus, held, SKU, how="inner")
+        .groupBy("productgtin")
+        .agg(
+            units(total("units", F.col("tier") == LABELLED)).alias("labelled_units"),
+            units(total("units", F.col("tier") == PACKAGED)).alias("packaged_units"),
+            grams(total("net", F.col("tier") == BULK)).alias("bulk_net"),
+        )
+    )
+    short = at_least_zero(F.expr("po_qty_unit + threshold_qty_unit - labelled_units - packaged_units"))
+    return wanted.join(stock, "productgtin", "left").fillna(0).withColumn("short_units", units(short))
+
+
 def unit_weights(log: DataFrame, product_map: DataFrame) -> DataFrame:
     """The net grams in one finished unit of each product, from all counts of its labelled SKUs."""
     per_sku = (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import day_of, month_of
-from tallybook.functions.quantities import from_hundredths, grams, inflow, or_zero, outflow, units
+from tallybook.functions.quantities import from_hundredths, grams, inflow, or_zero, outflow, total, units
 from tallybook.functions.text import folded
 from tallybook.operators.card import StockCard
 from tallybook.operators.ledger import ITEM, of_recounted_items
@@ -129,6 +129,33 @@ def monthly_stock_rollforward(log: DataFrame, moves: DataFrame, before: date) ->
     )
 
 
+def monthly_flows(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
+    """What was produced, received, withdrawn and adjusted per SKU and month, in units and in net grams.
+
+    The ``closing`` columns and ``overdrawn_items`` hold the month's changes, which ``carry_forward`` adds up.
+    """
+    postings = StockCard(log, moves, (SKU,), before).postings(
+        SKU,
+        closing_units=or_zero("unit_balance"),
+        closing_net=or_zero("net_balance"),
+        closing_items=F.when(F.col("net_balance") > 0, 1).otherwise(0),
+        overdrawn_items=F.when(F.least("unit_balance", "gross_balance") < 0, 1).otherwise(0),
+    )
+    is_new, is_count = F.col("is_new"), F.col("is_count")
+    figures = [F.sum(name).alias(name) for name in ("closing_items", "overdrawn_items")]
+    for measure, typed in (("units", _as_units), ("net", _as_grams)):
+        change = F.col(f"closing_{measure}")
+        sums = {
+            "produced": total(change, is_new),
+            "received": total(change, ~is_count & (change > 0)),
+            "withdrawn": total(-change, ~is_count & (change < 0)),
+            "adjusted": total(change, is_count & ~is_new),
+            "closing": total(change),
+        }
+        figures += [typed(f"{name}_{measure}", value) for name, value in sums.items()]
+    return postings.groupBy(SKU, month_of("time").alias("month_start")).agg(*figures)
+
+
 def daily_location_balance(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
     """What each location held at the end of every day, up to the day ``before``."""
     holdings = {

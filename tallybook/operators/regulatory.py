@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_of, ship_date
-from tallybook.functions.quantities import from_hundredths, grams, or_zero, total, units
+from tallybook.functions.quantities import grams, total, units
 from tallybook.functions.text import fold
-from tallybook.operators.card import StockCard
-from tallybook.operators.history import carry_forward
-from tallybook.operators.tiers import LABELLED, SKU, TIERS, tier_skus
-from tallybook.scale.joins import lookup
+from tallybook.operators.history import carry_forward, monthly_flows
+from tallybook.operators.tiers import LABELLED, SKU, with_inventory_class
 
-UNCLASSIFIED = "unclassified"
 SHIPPED = "shipped"
 
 _FLOWS = ("produced", "received", "withdrawn", "adjusted")
@@ -23,36 +20,6 @@ _MEASURES = {"units": units, "net": grams}
 _ITEM_COUNTS = ("closing_items", "overdrawn_items")
 
 
-def _sku_classes(product_map: DataFrame) -> DataFrame:
-    """One class per SKU, so that nothing is declared twice: the most finished tier that lists it."""
-    finish = F.array_position(F.lit(list(TIERS)), F.col("tier"))
-    return tier_skus(product_map).groupBy(SKU).agg(F.min_by("tier", finish).alias("inventory_class"))
-
-
-def _ledger_changes(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
-    """The flows and the changes in holdings per SKU and month."""
-    postings = StockCard(log, moves, (SKU,), before).postings(
-        SKU,
-        closing_units=or_zero("unit_balance"),
-        closing_net=or_zero("net_balance"),
-        closing_items=F.when(F.col("net_balance") > 0, 1).otherwise(0),
-        overdrawn_items=F.when(F.least("unit_balance", "gross_balance") < 0, 1).otherwise(0),
-    )
-    is_new, is_count = F.col("is_new"), F.col("is_count")
-    figures = [F.sum(name).alias(name) for name in _ITEM_COUNTS]
-    for measure, typed in _MEASURES.items():
-        change = F.col(f"closing_{measure}")
-        sums = {
-            "produced": total(change, is_new),
-            "received": total(change, ~is_count & (change > 0)),
-            "withdrawn": total(-change, ~is_count & (change < 0)),
-            "adjusted": total(change, is_count & ~is_new),
-            "closing": total(change),
-        }
-        figures += [typed(from_hundredths(value)).alias(f"{name}_{measure}") for name, value in sums.items()]
-    return postings.groupBy(SKU, month_of("time").alias("month_start")).agg(*figures)
-
-
 def _shipped(shipments: DataFrame, before: date) -> DataFrame:
     """The shipped order lines, all of which leave from labelled stock."""
     return (
@@ -81,9 +48,8 @@ def regulatory_stock_return(
     counts the items that close the month with a negative balance.
     """
     figures = (
-        lookup(_ledger_changes(log, moves, before), _sku_classes(product_map), SKU)
+        with_inventory_class(monthly_flows(log, moves, before), product_map)
         .drop(SKU)
-        .fillna({"inventory_class": UNCLASSIFIED})
         .unionByName(_shipped(shipments, before), allowMissingColumns=True)
     )
     keys = ("month_start", "inventory_class")

@@ -23,6 +23,7 @@ from tallybook.schemas import PUBLISHED
 from tallybook.sources.tables import conform
 
 LABELLED, PACKAGED, BULK = TIERS = ("labelled", "packaged", "bulk")
+UNCLASSIFIED = "unclassified"
 SKU = "internal_cansku"
 
 
@@ -33,6 +34,22 @@ def tier_skus(product_map: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame
     return rows.where(F.isnotnull(SKU))
 
 
+def of_tier(rows: DataFrame, product_map: DataFrame, tier: str) -> DataFrame:
+    """The rows whose SKU the product map lists in the given tier."""
+    return lookup(rows, tier_skus(product_map, [tier]).select(SKU).distinct(), SKU, how="semi")
+
+
+def most_finished_tier() -> Column:
+    """Aggregate over ``tier_skus``: the ``tier`` that is nearest to shipment."""
+    return F.min_by("tier", F.array_position(F.lit(list(TIERS)), F.col("tier"))).alias("tier")
+
+
+def with_inventory_class(rows: DataFrame, product_map: DataFrame) -> DataFrame:
+    """Add one ``inventory_class`` per SKU, so that nothing is shown twice: the most finished tier that lists it."""
+    classes = tier_skus(product_map).groupBy(SKU).agg(most_finished_tier().alias("inventory_class"))
+    return lookup(rows, classes, SKU).fillna({"inventory_class": UNCLASSIFIED})
+
+
 def sort_by_sku(rows: DataFrame) -> DataFrame:
     """Sort item rows by ascending SKU, and within a SKU by id."""
     return sort_evenly(rows, SKU, "inventory_id")

@@ -1,26 +1,36 @@
-"""Where stock came from and what it has touched: lots, genealogy, recall scope and product families."""
+"""What stock has touched: lots, recall scope and product families."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.quantities import grams, or_zero, total
-from tallybook.functions.text import fold, folded, label
+from tallybook.functions.quantities import grams, total
+from tallybook.functions.text import fold, label
 from tallybook.operators.position import OUTSIDE_AVAILABLE, STOCK_ERRORS, in_vault
 from tallybook.operators.tiers import TIERS
-from tallybook.scale.graphs import connected_components, trace_roots
+from tallybook.scale.graphs import connected_components
 from tallybook.scale.joins import lookup
 
-# A note that starts with this names the item's source, up to any semicolon.
-SOURCE_PREFIX = "from "
+
+def holdings(position: DataFrame, group: Column) -> DataFrame:
+    """Per ``group``: the net weight in the vault and at other sites, and the number of rows in error."""
+    return position.groupBy(group).agg(
+        grams(total("net_weight_rt", in_vault())).alias("vault_net"),
+        grams(total("net_weight_rt", F.col("status_rt") == OUTSIDE_AVAILABLE)).alias("outside_net"),
+        F.count_if(F.col("status_rt").isin(*STOCK_ERRORS)).alias("error_rows"),
+    )
+
+
+def with_holdings(groups: DataFrame, held: DataFrame, key: str) -> DataFrame:
+    """Set each group's ``holdings`` beside it; 0 for a group that has no rows in the position."""
+    return lookup(groups, held, key, nulls_match=True).fillna(0, held.columns[1:])
 
 
 def lot_trace(log: DataFrame, position: DataFrame) -> DataFrame:
     """Per lot: its items, where it has been kept, and how much is still in the vault or at other sites."""
     lot = label("lot_number").alias("lot_number")
-    has_lot = label("lot_number").isNotNull()
-    logged = log.where(has_lot)
+    logged = log.where(label("lot_number").isNotNull())
     items = logged.groupBy(lot).agg(F.count_distinct(fold("inventory_id")).alias("item_count"))
     places = (
         logged.groupBy(lot, fold("location").alias("location"))
@@ -28,42 +38,7 @@ def lot_trace(log: DataFrame, position: DataFrame) -> DataFrame:
         .groupBy("lot_number")
         .agg(F.min("time").alias("first_time"), F.sort_array(F.collect_list("location")).alias("locations"))
     )
-    held = (
-        position.where(has_lot)
-        .groupBy(lot)
-        .agg(
-            total("net_weight_rt", in_vault()).alias("vault_net"),
-            total("net_weight_rt", F.col("status_rt") == OUTSIDE_AVAILABLE).alias("outside_net"),
-            F.count_if(F.col("status_rt").isin(*STOCK_ERRORS)).alias("error_rows"),
-        )
-    )
-    return (
-        items.join(places, "lot_number")
-        .join(held, "lot_number", "left")
-        .withColumns(
-            {
-                "vault_net": grams(or_zero("vault_net")),
-                "outside_net": grams(or_zero("outside_net")),
-                "error_rows": or_zero("error_rows"),
-            }
-        )
-    )
-
-
-def item_genealogy(log: DataFrame) -> DataFrame:
-    """Each item's parent, its original material and the steps between them, read from the log's notes.
-
-    Sources that are not logged are ignored, and of several the least id is the parent. Root and depth are
-    null where the notes run in a circle.
-    """
-    noted = log.where(F.isnotnull("inventory_id")).select(fold("inventory_id").alias("node"), folded("note"))
-    source = F.substring_index(F.substr("note", F.lit(len(SOURCE_PREFIX) + 1)), ";", 1)
-    claims = noted.select("node", F.when(F.col("note").startswith(SOURCE_PREFIX), source).alias("source"))
-    items = noted.selectExpr("node AS source", "node AS parent").distinct()
-    parents = lookup(claims, items, "source").groupBy("node").agg(F.min("parent").alias("parent"))
-    return trace_roots(parents).selectExpr(
-        "node AS inventory_id", "parent AS parent_id", "root AS root_id", "CAST(depth AS int) AS depth"
-    )
+    return with_holdings(items.join(places, "lot_number"), holdings(position, lot), "lot_number")
 
 
 def _linked_groups(rows: DataFrame, member: Column, links: list[tuple[str, Column]], counted: str) -> DataFrame:

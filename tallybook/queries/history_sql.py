@@ -60,10 +60,10 @@ FROM ({_COUNTS}) c ASOF JOIN ({_COUNTS}) p ON c.inventory_id = p.inventory_id AN
 LEFT JOIN stock_moves m ON lower(m.inventory_id) = c.inventory_id AND m.time > p.time AND m.time <= c.time
 GROUP BY 1, 2, 3, p.number_of_unit, p.gross_weight, c.number_of_unit, c.gross_weight"""
 
-_PAST_ENTRIES = f"FROM ({_ENTRIES}) WHERE time < DATE '{REPORT_DATE}'"
+PAST_ENTRIES = f"FROM ({_ENTRIES}) WHERE time < DATE '{REPORT_DATE}'"
 
 
-def _periods(key: str, unit: str) -> str:
+def periods(key: str, unit: str) -> str:
     """``periods``: each key's calendar. ``closing``: each entry once per period at whose end it stands."""
     last = f"DATE '{REPORT_DATE}'"
     return f"""
@@ -78,7 +78,7 @@ def _periods(key: str, unit: str) -> str:
 
 
 MONTHLY_STOCK_ROLLFORWARD = f"""
-WITH card AS ({_PAST_ENTRIES} AND internal_cansku IS NOT NULL), {_periods("internal_cansku", "month")},
+WITH card AS ({PAST_ENTRIES} AND internal_cansku IS NOT NULL), {periods("internal_cansku", "month")},
 held AS (SELECT internal_cansku, period, sum(unit_balance) AS units, sum(net_balance) AS net FROM closing GROUP BY ALL),
 moved AS (
     SELECT internal_cansku, date_trunc('month', time)::DATE AS period,
@@ -94,7 +94,7 @@ FROM periods LEFT JOIN held USING (internal_cansku, period) LEFT JOIN moved USIN
 WINDOW months AS (PARTITION BY internal_cansku ORDER BY period)"""
 
 DAILY_LOCATION_BALANCE = f"""
-WITH card AS ({_PAST_ENTRIES}), {_periods("location", "day")}
+WITH card AS ({PAST_ENTRIES}), {periods("location", "day")}
 SELECT p.location, p.period AS balance_date, count(*) FILTER (net_balance > 0) AS item_count,
        coalesce(sum(unit_balance), 0)::DECIMAL(18,1) AS quantity_unit,
        coalesce(sum(net_balance), 0)::DECIMAL(18,2) AS net_weight
@@ -125,20 +125,21 @@ def _declared(measure: str, kind: str) -> str:
     return ", ".join(f"({value})::{kind} AS {name}_{measure}" for name, value in figures.items())
 
 
+SKU_CLASSES = f"""
+SELECT internal_cansku, arg_min(tier, list_position(['labelled', 'packaged', 'bulk'], tier)) AS tier
+FROM ({TIER_SKUS}) GROUP BY 1"""
+
 REGULATORY_STOCK_RETURN = f"""
-WITH classes AS (
-    SELECT internal_cansku, arg_min(tier, list_position(['labelled', 'packaged', 'bulk'], tier)) AS tier
-    FROM ({TIER_SKUS}) GROUP BY 1
-), card AS (
+WITH classes AS ({SKU_CLASSES}), card AS (
     SELECT e.*, coalesce(tier, 'unclassified') AS inventory_class,
            coalesce(unit_balance, 0) AS now_units, lag(now_units) OVER earlier AS before_units,
            coalesce(net_balance, 0) AS now_net, lag(now_net) OVER earlier AS before_net
-    FROM ({_PAST_ENTRIES}) e LEFT JOIN classes USING (internal_cansku)
+    FROM ({PAST_ENTRIES}) e LEFT JOIN classes USING (internal_cansku)
     WINDOW earlier AS (PARTITION BY inventory_id ORDER BY time)
     UNION ALL BY NAME
     SELECT 'labelled' AS inventory_class, ({SHIP_DATE})::TIMESTAMP AS time, quantity_unit AS shipped
     FROM shipments WHERE lower(status) = 'shipped' AND {SHIP_DATE} < DATE '{REPORT_DATE}'
-), {_periods("inventory_class", "month")},
+), {periods("inventory_class", "month")},
 figures AS (
     SELECT inventory_class, date_trunc('month', time)::DATE AS period, shipped, {_flows("units")}, {_flows("net")}
     FROM card

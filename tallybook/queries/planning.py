@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.books import Books
-from tallybook.operators import allocation, demand, position, tiers
+from tallybook.operators import allocation, demand, position, snapshots, tiers
 from tallybook.queries.defaults import REPORT_DATE
 from tallybook.session import materialize
 
@@ -16,6 +16,14 @@ def _orders_and_stock(books: Books) -> tuple[DataFrame, DataFrame, DataFrame, Da
     return books.open_orders, books["customer_skus"], books["product_map"], books.stock_position
 
 
+def corrected_demand_plan(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Demand per barcode beside the stock that is really in the vault, with nothing counted twice."""
+    books = Books(spark, location)
+    stock = snapshots.stock_position_latest_count(*books.stock_ledger, report_date)
+    master_data = books.open("customer_skus", "forecast", "product_map")
+    return demand.corrected_demand_plan(books.open_orders, *master_data, stock)
+
+
 def production_shortfall(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """What each product still needs after its labelled, packaged and bulk stock."""
     books = Books(spark, location, report_date)

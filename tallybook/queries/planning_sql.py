@@ -1,10 +1,38 @@
 """The planning reports in plain DuckDB SQL."""
 
 from tallybook.queries.demand_sql import DEMAND_VS_STOCK, OPEN_ORDERS
+from tallybook.queries.history_sql import STOCK_POSITION_LATEST_COUNT
 from tallybook.queries.stock_sql import IN_VAULT, pack_date
 
 LABELLED_SKUS = "SELECT DISTINCT lower(gtin) AS gtin, cansku_labelled AS internal_cansku FROM product_map"
 
+
+def _product(column: str) -> str:
+    return f"if(regexp_full_match(trim({column}), '[0-9]{{1,14}}'), lpad(trim({column}), 14, '0'), lower({column}))"
+
+
+CORRECTED_DEMAND_PLAN = f"""
+WITH ordered AS (
+    SELECT product, sum(quantity_unit) AS ordered FROM ({OPEN_ORDERS})
+    JOIN (SELECT DISTINCT lower(customersku) AS sku, {_product("productgtin")} AS product FROM customer_skus)
+    ON lower(customersku) = sku GROUP BY 1
+), wanted AS (SELECT {_product("product_gtin")} AS product, sum(qty) AS wanted FROM forecast GROUP BY 1),
+skus AS (
+    SELECT product, internal_cansku, min(steps_left) AS steps_left
+    FROM (SELECT {_product("gtin")} AS product, unnest([0, 1, 2]) AS steps_left,
+                 unnest([cansku_labelled, cansku_packaged, cansku_bulk]) AS internal_cansku FROM product_map)
+    GROUP BY ALL
+), held AS (
+    SELECT product, sum(unit_rt) FILTER (steps_left = 0) AS labelled, sum(unit_rt) FILTER (steps_left = 1) AS packaged,
+           sum(net_weight_rt) FILTER (steps_left = 2) AS bulk
+    FROM skus JOIN ({STOCK_POSITION_LATEST_COUNT}) USING (internal_cansku) WHERE status_rt = 'in-vault' GROUP BY 1
+)
+SELECT product AS productgtin, coalesce(ordered, 0)::DECIMAL(18,1) AS po_qty_unit,
+       coalesce(wanted, 0)::DECIMAL(18,1) AS threshold_qty_unit, coalesce(labelled, 0)::DECIMAL(18,1) AS labelled_units,
+       coalesce(packaged, 0)::DECIMAL(18,1) AS packaged_units, coalesce(bulk, 0)::DECIMAL(18,2) AS bulk_net,
+       greatest(po_qty_unit + threshold_qty_unit - labelled_units - packaged_units, 0)::DECIMAL(18,1) AS short_units
+FROM ordered FULL JOIN wanted USING (product) LEFT JOIN held USING (product) WHERE product != ''"""
+
 PRODUCTION_SHORTFALL = f"""
 WITH weights AS (
     SELECT gtin, (sum(quantity_gram) / sum(number_of_unit))::DECIMAL(28,9)::DECIMAL(18,1) AS weight

@@ -99,3 +99,9 @@ def catalogue_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Customer SKUs that the catalogue lists more than once, and how far that inflates open demand."""
     books = Books(spark, location)
     return catalogue.catalogue_conflicts(books.open_orders, books["customer_skus"])
+
+
+def label_variants(spark: SparkSession, location: str) -> DataFrame:
+    """Statuses, locations and other labels that are typed in more than one way, with the usual spelling."""
+    books = Books(spark, location)
+    return catalogue.label_variants({name: books[name] for name in catalogue.LABEL_COLUMNS})

@@ -1,5 +1,6 @@
 """The data-quality reports in plain DuckDB SQL."""
 
+from tallybook.operators.catalogue import LABEL_COLUMNS
 from tallybook.queries.demand_sql import OPEN_ORDERS
 from tallybook.queries.stock_sql import LIVE_STOCK, TIER_SKUS, greatest_text
 from tallybook.schemas import INPUTS
@@ -155,3 +156,18 @@ SELECT sku AS customersku, catalogue_rows, product_count, coalesce(sum(quantity_
 FROM (SELECT lower(customersku) AS sku, count(*) AS catalogue_rows, count(DISTINCT lower(productgtin)) AS product_count
       FROM customer_skus WHERE customersku IS NOT NULL GROUP BY 1 HAVING catalogue_rows > 1)
 LEFT JOIN ({OPEN_ORDERS}) o ON lower(o.customersku) = sku GROUP BY 1, 2, 3"""
+
+_SPELLINGS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS label, count(*) AS row_count"
+    f" FROM {table} GROUP BY ALL"
+    for table, columns in LABEL_COLUMNS.items()
+    for column in columns
+)
+
+LABEL_VARIANTS = f"""
+SELECT *, lower(label) != lower(usual_label) AS splits_reports FROM (
+    SELECT *, first(label) OVER (
+        PARTITION BY table_name, column_name, regexp_replace(trim(lower(label), ' '), ' +', ' ', 'g')
+        ORDER BY row_count DESC, label) AS usual_label
+    FROM ({_SPELLINGS}))
+WHERE label != usual_label"""

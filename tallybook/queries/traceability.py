@@ -1,4 +1,4 @@
-"""Lots, genealogy, recall scope and product families."""
+"""Lots, genealogy, yields, recall scope and product families."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.books import Books
-from tallybook.operators import traceability
+from tallybook.operators import production, traceability
 from tallybook.queries.defaults import REPORT_DATE
 
 
@@ -19,7 +19,18 @@ def lot_trace(spark: SparkSession, location: str, report_date: date = REPORT_DAT
 
 def item_genealogy(spark: SparkSession, location: str) -> DataFrame:
     """Every item traced back to the material that it was first made from."""
-    return traceability.item_genealogy(Books(spark, location)["stock_log"])
+    return production.item_genealogy(Books(spark, location)["stock_log"])
+
+
+def material_trace(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Every original material, with how much of it and of all that was made from it is still held."""
+    books = Books(spark, location, report_date)
+    return production.material_trace(books["stock_log"], books.stock_position)
+
+
+def production_yield(spark: SparkSession, location: str) -> DataFrame:
+    """What was taken from each source item, against the weight of the items made from it."""
+    return production.production_yield(*Books(spark, location).stock_ledger)
 
 
 def recall_groups(spark: SparkSession, location: str) -> DataFrame:

@@ -92,3 +92,11 @@ def test_damaged_barcodes_are_told_apart(spark):
     product_map = table(spark, "product_map", {"gtin": "02000000000015"})
     found = catalogue.barcode_problems(table(spark, "customer_skus"), forecast, product_map).collect()
     assert {row.barcode: row[-2:] for row in found} == {code: problem for code, problem in findings.items() if problem}
+
+
+def test_only_variants_in_spacing_split_reports(spark):
+    places = ["Vault A", "Vault A", "vault a", "Vault  A ", "Vault B", None]
+    log = table(spark, "stock_log", *[count("a", location=place) for place in places])
+    assert bag(catalogue.label_variants({"stock_log": log}).drop("table_name")) == bag(
+        [("location", "vault a", 1, "Vault A", False), ("location", "Vault  A ", 1, "Vault A", True)]
+    )

@@ -1,4 +1,4 @@
-"""Groups and genealogies against brute force."""
+"""Groups and genealogies against brute force, and hand-worked production steps."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tallybook.operators import traceability
+from tallybook.operators import position, production, traceability
 from tallybook.scale.graphs import connected_components
 from tallybook.sources.inputs import load_source
-from tests.helpers import bag, count, table
+from tests.helpers import TODAY, bag, count, move, table
 
 
 def flood_fill(links_of: dict[str, set], is_counted) -> list[tuple]:
@@ -62,6 +62,32 @@ def test_genealogy_follows_long_chains_and_gives_up_on_loops(spark):
     chain = [count(f"c{step}", note=f"From C{step - 1}; sifted") for step in range(70)]
     notes = {"self": "from self", "x": "from y", "y": "from z", "z": "from x", "tail": "from x", "lone": "not from c1"}
     log = table(spark, "stock_log", *chain, *[count(item, note=note) for item, note in notes.items()])
-    traced = {row.inventory_id: (row.root_id, row.depth) for row in traceability.item_genealogy(log).collect()}
+    traced = {row.inventory_id: (row.root_id, row.depth) for row in production.item_genealogy(log).collect()}
     expected = {f"c{step}": ("c0", step) for step in range(70)} | dict.fromkeys(notes, (None, None))
     assert traced == expected | {"lone": ("lone", 0)}
+
+
+def milled_and_packed(spark):
+    """A harvest of 1,000 g is milled into 380 g, part of which goes into two runs of ten packs."""
+    log = [
+        count("harvest", calculation_method="gross", quantity_gram=1000),
+        count("milled", note="From HARVEST; sifted", number_of_unit=4, quantity_gram=380),
+        count("packs-1", note="from milled"),
+        count("packs-2", note="from milled", status="OutsideLP"),
+        count("packs-2", "2025-02-20", status="Closed", quantity_gram=0),
+        count("loop", note="from loop", status=None),
+    ]
+    moves = [move("harvest", 0, -1, -400), move("harvest", 0, None, 50), move("milled", -0.5), move("milled", 0, -2.5)]
+    return table(spark, "stock_log", *log), table(spark, "stock_moves", *moves)
+
+
+def test_yields_show_waste_and_material_from_nowhere(spark):
+    assert bag(production.production_yield(*milled_and_packed(spark))) == bag(
+        [("harvest", 1, 400, 380, 20, 0.95), ("milled", 2, 50, 70, -20, 1.4)]
+    )
+
+
+def test_a_material_is_traced_to_all_that_is_left_of_it(spark):
+    log, moves = milled_and_packed(spark)
+    traced = production.material_trace(log, position.stock_position(log, moves, TODAY))
+    assert bag(traced) == bag([("harvest", 3, 2, 650 + 377.5 + 35, 35, 0), (None, 1, None, 0, 0, 1)])
