@@ -53,6 +53,21 @@ class Books(Sources):
         """The stock position under its published column names."""
         return position.stock_report(self.stock_position)
 
+    def tier_position(self, tier: str) -> DataFrame:
+        """The part of the stock position whose SKUs belong to one tier. The rest of the log is dropped first."""
+        log, _, product_map = self.open("stock_log", "stock_moves", "product_map")
+        live = position.live_stock(tiers.of_tier(log, product_map, tier), self.stock_totals, self.report_date)
+        return position.position_columns(live)
+
+    def tier_details(self, tier: str) -> DataFrame:
+        """One tier's items with their product barcodes."""
+        report = position.stock_report(self.tier_position(tier))
+        return tiers.tier_details(report, self["product_map"], tier, self.report_date)
+
+    def tier_summary(self, tier: str) -> DataFrame:
+        """One tier's stock per SKU."""
+        return tiers.tier_summary(position.stock_report(self.tier_position(tier)), self["product_map"], tier)
+
     @cached_property
     def supply_totals(self) -> DataFrame:
         """Each supply item's summed movements since its opening count."""

@@ -39,12 +39,16 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish all eighteen tables, or those of one job. A stopped run of all jobs resumes where it was."""
     sources, output = Sources(spark, args.inputs), f"{args.output}/{args.job}"
     if args.job == "stock":
-        return refresh.refresh_stock(sources, output, args.report_date)
-    if args.job == "supply":
-        return refresh.refresh_supply(sources, output)
-    if args.job == "demand":
-        return refresh.refresh_demand(sources, f"{args.output}/stock", output)
-    return refresh.refresh_all(sources, args.output, args.report_date)
+        totals = refresh.refresh_stock(sources, output, args.report_date)
+    elif args.job == "supply":
+        totals = refresh.refresh_supply(sources, output)
+    elif args.job == "demand":
+        totals = refresh.refresh_demand(sources, f"{args.output}/stock", output)
+    else:
+        totals = refresh.refresh_all(sources, args.output, args.report_date)
+    if args.database:
+        refresh.create_views(spark, args.output, args.database)
+    return totals
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -100,7 +104,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     job = ("--inputs", "--output", "--report-date")
-    command("refresh", _refresh, *job).add_argument("--job", choices=refresh.JOBS, help="run only this job")
+    publish = command("refresh", _refresh, *job)
+    publish.add_argument("--job", choices=refresh.JOBS, help="run only this job")
+    publish.add_argument("--database", help="existing catalog database in which to keep a view of each table")
     command("ingest", _ingest, "--exports", "--output")
     command("refresh-from-sheets", _refresh_from_sheets, "--exports", *job)
     command("export", _export, *job)

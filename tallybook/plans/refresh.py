@@ -199,10 +199,19 @@ def refresh_all(
     return control_totals(spark, locations).drop("net_total", "stock_unit_total")
 
 
-def create_views(spark: SparkSession, output: str) -> None:
-    """Make the tables published under ``output`` available to ``spark.sql``, as they are now."""
+def create_views(spark: SparkSession, output: str, database: str | None = None) -> None:
+    """Make the tables published under ``output`` available to SQL by name, as they are now.
+
+    The views last for the session, or with a ``database`` stay in the catalog for other tools to read. Each
+    switches to its new contents at once when this is called after a refresh.
+    """
+
+    def quoted(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
     for job, names in JOB_TABLES.items():
         for name in names:
-            table = published_table(spark, f"{output}/{job}", name)
-            if table.exists():
-                table.read().createOrReplaceTempView(name)
+            view = f"VIEW {quoted(database)}.{name}" if database else f"TEMPORARY VIEW {name}"
+            # A published table is always replaced whole, and so has one folder, or none before its first run.
+            for folder in published_table(spark, f"{output}/{job}", name).folders():
+                spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM parquet.{quoted(Folder(spark, folder).uri())}")

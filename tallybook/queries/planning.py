@@ -13,7 +13,8 @@ from tallybook.session import materialize
 
 
 def _orders_and_stock(books: Books) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    return books.open_orders, books["customer_skus"], books["product_map"], books.stock_position
+    catalogue, product_map, *_ = books.open("customer_skus", "product_map", "shipments", "stock_log", "stock_moves")
+    return books.open_orders, catalogue, product_map, books.tier_position(tiers.LABELLED)
 
 
 def corrected_demand_plan(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:

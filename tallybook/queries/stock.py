@@ -33,35 +33,29 @@ def stock_errors(spark: SparkSession, location: str, report_date: date = REPORT_
 
 def labelled_details(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Shipment-ready items with their product barcode and age."""
-    books = Books(spark, location, report_date)
-    return tiers.tier_details(books.stock_report, books["product_map"], tiers.LABELLED, report_date)
+    return Books(spark, location, report_date).tier_details(tiers.LABELLED)
 
 
 def packaged_details(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """In-process items with their product barcode."""
-    books = Books(spark, location, report_date)
-    return tiers.tier_details(books.stock_report, books["product_map"], tiers.PACKAGED, report_date)
+    return Books(spark, location, report_date).tier_details(tiers.PACKAGED)
 
 
 def bulk_details(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Raw-material items with each product that they can become."""
-    books = Books(spark, location, report_date)
-    return tiers.tier_details(books.stock_report, books["product_map"], tiers.BULK, report_date)
+    return Books(spark, location, report_date).tier_details(tiers.BULK)
 
 
 def labelled_summary(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """In-vault, shipment-ready stock per SKU."""
-    books = Books(spark, location, report_date)
-    return tiers.tier_summary(books.stock_report, books["product_map"], tiers.LABELLED)
+    return Books(spark, location, report_date).tier_summary(tiers.LABELLED)
 
 
 def packaged_summary(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """In-vault, in-process stock per SKU."""
-    books = Books(spark, location, report_date)
-    return tiers.tier_summary(books.stock_report, books["product_map"], tiers.PACKAGED)
+    return Books(spark, location, report_date).tier_summary(tiers.PACKAGED)
 
 
 def bulk_summary(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Raw material per SKU, over all statuses."""
-    books = Books(spark, location, report_date)
-    return tiers.tier_summary(books.stock_report, books["product_map"], tiers.BULK)
+    return Books(spark, location, report_date).tier_summary(tiers.BULK)

@@ -18,6 +18,10 @@ class Folder:
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same in every session."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,19 +36,32 @@ class SchemaError(ValueError):
     """An input lacks a required column, or a column cannot take its declared type."""
 
 
-def _holds(spark: SparkSession, location: str, name: str) -> bool:
+def _address(spark: SparkSession, location: str, name: str) -> str | None:
+    """The path or catalog name under which ``location`` holds a table, if it does."""
     if location.startswith(CATALOG_PREFIX):
-        return spark.catalog.tableExists(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
-    return any(map(Folder(spark, location).has, (f"{name}.parquet", name)))
+        address = f"{location}.{name}"
+        return address if spark.catalog.tableExists(address.removeprefix(CATALOG_PREFIX)) else None
+    folder = Folder(spark, location)
+    entry = next(filter(folder.has, (name, f"{name}.parquet", f"{name}.csv")), None)
+    return entry and f"{folder.path}/{entry}"
 
 
-def _read(spark: SparkSession, location: str, name: str) -> DataFrame:
-    if location.startswith(CATALOG_PREFIX):
-        return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}")
-    folder = Folder(spark, location)
-    if folder.has(f"{name}/{COMMITS}"):
-        return StoredTable(spark, f"{folder.path}/{name}").read()
-    return spark.read.parquet(f"{folder.path}/{name}" if folder.has(name) else f"{folder.path}/{name}.parquet")
+class _Opened(NamedTuple):
+    """An input as it is stored, and the folders or files that hold it; for a catalog table, only it knows those."""
+
+    rows: DataFrame
+    paths: list[str] | None
+
+
+def _open(spark: SparkSession, address: str) -> _Opened:
+    if address.startswith(CATALOG_PREFIX):
+        return _Opened(spark.table(address.removeprefix(CATALOG_PREFIX)), None)
+    if address.endswith(".csv"):
+        return _Opened(spark.read.csv(address, header=True, multiLine=True, escape='"', mode="FAILFAST"), [address])
+    if not address.endswith(".parquet") and Folder(spark, address).has(COMMITS):
+        table = StoredTable(spark, address)
+        return _Opened(table.read(), table.folders())
+    return _Opened(spark.read.parquet(address), [address])
 
 
 def _fits(found: DataType, declared: DataType) -> bool:
@@ -111,29 +125,32 @@ def normalize_types(rows: DataFrame, name: str, keep_extra: bool = False) -> Dat
 class Sources:
     """The input tables, each opened on first use and brought to its declared types.
 
-    A location is a folder that holds ``<name>.parquet`` or ``<name>/`` (plain Parquet or a stored table), or
-    ``catalog:<database>``. Of several locations, each table is read from the first that holds it.
+    A location is ``catalog:<database>``, or a folder that holds ``<name>/`` (plain Parquet or a stored table),
+    ``<name>.parquet`` or ``<name>.csv``. Of several locations, each table is read from the first that holds it.
     """
 
     def __init__(self, spark: SparkSession, location: Locations):
         self.spark = spark
         self.locations = list(map(str, location if isinstance(location, (list, tuple)) else [location]))
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, _Opened] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return normalize_types(self.as_stored(name), name)
 
-    def locate(self, name: str) -> str:
-        """The location from which an input is read."""
+    def address(self, name: str) -> str:
+        """The path or catalog name from which an input is read."""
         for location in self.locations:
-            if _holds(self.spark, location, name):
-                return location
+            if address := _address(self.spark, location, name):
+                return address
         raise MissingTableError(f"there is no table {name} at {' or '.join(self.locations)}")
 
     def as_stored(self, name: str) -> DataFrame:
         """An input with the columns and types that it is stored in."""
+        return self._input(name).rows
+
+    def _input(self, name: str) -> _Opened:
         if name not in self._opened:
-            self._opened[name] = _read(self.spark, self.locate(name), name)
+            self._opened[name] = _open(self.spark, self.address(name))
         return self._opened[name]
 
     def open(self, *names: str) -> list[DataFrame]:
@@ -157,8 +174,8 @@ class Sources:
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A short text that changes when any file of the named inputs is added, removed or rewritten."""
-        files = [path for name in names for path in self.as_stored(name).inputFiles()]
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(files)
+        paths = [path for rows, paths in map(self._input, names) for path in paths or rows.inputFiles()]
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return listing.agg(F.lower(F.hex(digest))).first()[0] or "empty"
 

@@ -23,7 +23,9 @@ def arriving(spark: SparkSession, location: Locations, name: str, files_per_batc
     reader = spark.readStream.schema(SOURCES[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that was last changed a week before the newest one that it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    return reader.parquet(f"{Sources(spark, location).locate(name)}/{name}{{,.parquet}}")
+    # Written as a pattern, the path may name a single file as well as a folder.
+    folder, _, entry = Sources(spark, location).address(name).rpartition("/")
+    return reader.parquet(f"{folder}/{{{entry}}}")
 
 
 @contextmanager

@@ -19,6 +19,15 @@ def test_from_exports_to_a_published_report(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/saved").first().quantity_unit == 6
 
 
+def test_catalog_views_follow_each_refresh(spark, tmp_path):
+    spark.sql("CREATE DATABASE published")
+    for day, items in (("2025-02-11", 1), ("2025-04-01", 0)):
+        inputs = write_inputs(tmp_path / day, stock_log=[count("a")], stock_moves=[move("a", -10, -35)])
+        options = ["--inputs", inputs, "--output", f"{tmp_path}/out put", "--database", "published"]
+        assert main(["refresh", "--job", "stock", "--report-date", day, *options]) == 0
+        assert spark.newSession().table("published.stock_report").count() == items
+
+
 def test_a_report_takes_its_day(spark, tmp_path):
     inputs = write_inputs(tmp_path / "inputs", stock_log=[count("a")], stock_moves=[move("a", -4)])
     for day, units in (("2025-02-09", 10), ("2025-02-10", 6)):

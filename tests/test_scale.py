@@ -151,6 +151,13 @@ def test_the_demand_plan_reads_the_movements_once_and_no_unused_columns(spark, s
     assert not any("note" in scan or "lot_number" in scan for scan in scans)
 
 
+def test_ordinary_items_are_totalled_without_sorting_their_movements(spark, sample_inputs, capsys):
+    Books(spark, sample_inputs, TODAY).stock_totals.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_sorting_identical_rows_takes_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

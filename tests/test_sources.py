@@ -58,7 +58,15 @@ def test_inputs_can_come_from_a_catalog_or_a_stored_table(spark, tmp_path, empty
     for location in ("catalog:default", tmp_path):
         sources = Sources(spark, [location, empty_inputs])
         assert bag(sources["forecast"]) == bag(forecast)
-        assert sources.locate("shipments") == empty_inputs
+        assert sources.address("shipments") == f"{empty_inputs}/shipments.parquet"
+        assert sources.fingerprint(["forecast"]) != sources.fingerprint(["forecast", "shipments"])
+
+
+def test_an_input_can_be_a_spreadsheet_saved_as_csv(spark, tmp_path):
+    text = 'Product_GTIN,QTY,product_name\r\n0042, 7.25 ,"Tea, ""green""\nloose"\r\n,,\r\n'
+    (tmp_path / "forecast.csv").write_bytes(text.encode("utf-8-sig"))
+    forecast = load_source(spark, tmp_path, "forecast")
+    assert bag(forecast) == bag([("0042", 'Tea, "green"\nloose', Decimal("7.3")), (None, None, None)])
 
 
 def test_publishing_casts_to_the_declared_types_and_fills_missing_columns(spark, tmp_path):
