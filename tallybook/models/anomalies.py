@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.text import fold
 from tallybook.models.fitting import histogram, quartiles
 from tallybook.models.unit_weights import grams_per_unit
 from tallybook.operators.ledger import DELTAS, GROSS_DELTA, ITEM, NET_DELTA, UNIT_DELTA, item_of, with_item
-from tallybook.operators.position import WEIGHED
+from tallybook.operators.position import is_weighed
 from tallybook.operators.tiers import SKU
 from tallybook.scale.joins import lookup
 from tallybook.scale.running import Sum, running
@@ -25,15 +24,14 @@ MIN_OBSERVED = 12
 # The interquartile range of a normal distribution, in standard deviations.
 QUARTILE_RANGE = 1.349
 SUSPICIOUS_SCORE = 3.5
-# Fixed scores for the two mistakes that need no comparison with other movements.
+# Fixed scores for the two mistakes that need no comparison with other movements. Unknown ids come last.
 SIGN_CONFLICT_SCORE = 10.0
-UNKNOWN_ITEM_SCORE = 4.0
+UNKNOWN_ITEM_SCORE = SUSPICIOUS_SCORE
 
 
 def _items(log: DataFrame) -> DataFrame:
     """Each item's latest SKU, and whether it is ``weighed`` or counted in units."""
-    is_weighed = fold("calculation_method").eqNullSafe(WEIGHED).alias("weighed")
-    latest = F.max(F.struct("time", SKU, is_weighed))
+    latest = F.max(F.struct("time", SKU, is_weighed().eqNullSafe(True).alias("weighed")))
     return log.groupBy(item_of()).agg(latest[SKU].alias(SKU), latest["weighed"].alias("weighed"))
 
 
@@ -86,26 +84,36 @@ def score_movements(log: DataFrame, moves: DataFrame) -> DataFrame:
 
     A trait scores by how many robust standard deviations it lies from its usual value. That is learned from
     medians and quartiles, which the errors themselves cannot shift. Small movements are never suspicious,
-    since every item ends with a remainder.
+    since every item ends with a remainder. For whoever checks the entry, ``usual_size`` is the product's
+    typical movement, and ``expected_net`` and ``expected_gross`` are what the recorded units should weigh.
     """
     above = {
         name: (F.log(trait) - F.col(f"{name}_centre")) / F.col(f"{name}_spread") for name, trait in _traits().items()
     }
     deltas = [F.col(delta).cast("double") for delta in DELTAS]
     outbound, inbound = F.least(*deltas) < 0, F.greatest(*deltas) > 0
+    # Two weights that are off in the same direction agree with each other, and point to the unit count.
+    weights = above["net_per_unit"], above["gross_per_unit"]
+    both_off = (weights[0] * weights[1] > 0) & (F.least(*map(F.abs, weights)) >= SUSPICIOUS_SCORE)
+    blame_units = F.when(both_off, "unit_count_misfit")
     findings = [
         (F.lit(0.0), "usual"),
         (above["size"], F.when(outbound, "large_withdrawal").otherwise("large_receipt")),
-        (F.abs(above["net_per_unit"]), "net_weight_misfit"),
-        (F.abs(above["gross_per_unit"]), "gross_weight_misfit"),
+        (F.abs(above["net_per_unit"]), blame_units.otherwise("net_weight_misfit")),
+        (F.abs(above["gross_per_unit"]), blame_units.otherwise("gross_weight_misfit")),
         (F.when(outbound & inbound, SIGN_CONFLICT_SCORE), "sign_conflict"),
         (F.when(F.isnull("weighed"), UNKNOWN_ITEM_SCORE), "unknown_item"),
     ]
     main_reason = F.coalesce(*[F.when(score == F.col("score"), reason) for score, reason in findings])
+    for_comparison = [
+        F.round(F.exp("size_centre"), 2).alias("usual_size"),
+        F.round(F.col(UNIT_DELTA) * F.exp("net_per_unit_centre"), 2).alias("expected_net"),
+        F.round(F.col(UNIT_DELTA) * F.exp("gross_per_unit_centre"), 2).alias("expected_gross"),
+    ]
     return (
         lookup(with_item(moves), _expectations(log, moves), ITEM)
         .withColumn("score", F.greatest(*[score for score, _ in findings]))
-        .select("inventory_id", "time", SKU, *DELTAS, "score", main_reason.alias("reason"))
+        .select("inventory_id", "time", SKU, *DELTAS, "score", main_reason.alias("reason"), *for_comparison)
     )
 
 

@@ -10,7 +10,9 @@ by a task of its own. All quantities are whole hundredths; see ``quantities.from
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +20,31 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import midnight
 from tallybook.functions.quantities import or_zero, to_hundredths
 from tallybook.operators.ledger import GROSS_DELTA, ITEM, NET_DELTA, UNIT_DELTA, item_of, ranked_count
-from tallybook.operators.position import net_weight_after
+from tallybook.operators.position import is_weighed, net_weight_after
 from tallybook.scale.running import SLICE, Slicing
 
-_COUNTED = ("number_of_unit", "quantity_gram", "gross_weight", "tare_weight")
 _DELTAS = {"units": UNIT_DELTA, "net": NET_DELTA, "gross": GROSS_DELTA}
 _MOVED = (*_DELTAS, "moves")
 
 
+class Balance(NamedTuple):
+    """What an item holds, in hundredths. A figure is null if the item's count leaves it unknown."""
+
+    units: Column
+    gross: Column
+    net: Column
+
+    @property
+    def is_overdrawn(self) -> Column:
+        """Whether the units or the gross weight are known to be negative."""
+        return (F.least(self.units, self.gross) < 0).eqNullSafe(True)
+
+    @property
+    def is_stocked(self) -> Column:
+        """Whether any net weight is known to be left."""
+        return (self.net > 0).eqNullSafe(True)
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _MOVED]
 
@@ -51,25 +70,46 @@ def _brought_forward(events: DataFrame, slicing: Slicing) -> DataFrame:
     )
 
 
+def _baseline(labels: tuple[str, ...]) -> Column:
+    """A count less what had moved on its page by then. Adding what has moved by a later time gives the balance."""
+    moved = {name: F.when(F.isnotnull("time"), F.col(f"{name}_by_now")).otherwise(0) for name in _DELTAS}
+    weighed = is_weighed("count.calculation_method")
+    return F.struct(
+        (to_hundredths("count.number_of_unit") - moved["units"]).alias("units"),
+        (to_hundredths("count.gross_weight") - moved["gross"]).alias("gross"),
+        (to_hundredths("count.quantity_gram") - F.when(weighed, moved["gross"]).otherwise(moved["net"])).alias("net"),
+        to_hundredths("count.tare_weight").alias("tare"),
+        weighed.alias("weighed"),
+        *[f"count.{name}" for name in labels],
+    )
+
+
+def _balance(baseline: Column, moved_by: str) -> Balance:
+    units, net, gross = (F.col(f"{name}_{moved_by}") for name in _DELTAS)
+    net_weight = net_weight_after(baseline["weighed"], baseline["net"], baseline["tare"], net, gross)
+    return Balance(baseline["units"] + units, baseline["gross"] + gross, net_weight)
+
+
 class StockCard:
-    """One entry per item and distinct time at which it was counted or moved, from its first count on.
+    """The ``entries``: one per item and distinct time at which it was counted or moved, from its first count on.
 
-    ``labels`` are the columns of the count in force that entries should carry. With ``before``, the card
-    ends on the eve of that day.
+    An entry has the columns ``item``, ``time``, ``is_count``, ``is_new`` (the item's first), ``unit_change``
+    and the ``labels`` of the count in force. ``balance`` and ``previous`` are what the item holds after the
+    entry and before it. With ``before``, the card ends on the eve of that day.
     """
 
     def __init__(self, log: DataFrame, moves: DataFrame, labels: tuple[str, ...] = (), before: date | None = None):
-        self._carried = ("calculation_method", *labels)
-        counts = log.select(item_of(), "time", ranked_count(*self._carried).alias("count"))
+        counts = log.select(item_of(), "time", ranked_count("calculation_method", *labels).alias("count"))
         deltas = [to_hundredths(delta).alias(name) for name, delta in _DELTAS.items()]
         changes = moves.select(item_of(), "time", *deltas, F.lit(1).alias("moves"))
         in_range = F.isnotnull("time") if before is None else F.col("time") < midnight(before)
         wanted = F.isnotnull(ITEM) & in_range
 
         self.slicing = Slicing(ITEM, ["time"], changes, counts, where=wanted)
-        self._page = Window.partitionBy(*self.slicing.groups).orderBy("time")
         events = changes.unionByName(counts, allowMissingColumns=True).where(wanted)
-        self._lines = self._balanced(self._paged(events))
+        self.entries = self._entries(self._paged(events), labels)
+        self.balance = _balance(F.col("baseline"), "by_now")
+        self.previous = _balance(F.col("previous_baseline"), "by_previous")
 
     def _paged(self, events: DataFrame) -> DataFrame:
         if not self.slicing.hot_keys:
@@ -79,89 +119,66 @@ class StockCard:
             events = events.groupBy(ITEM, "time").agg(F.max("count").alias("count"), *_sums())
         return self.slicing.cut(events).unionByName(openings, allowMissingColumns=True)
 
-    def _balanced(self, events: DataFrame) -> DataFrame:
-        """What moved since the count in force is what has moved by now, less what had moved by that count."""
+    def _entries(self, events: DataFrame, labels: tuple[str, ...]) -> DataFrame:
+        """Two passes over each sorted page: one adds up what has moved, and one looks back to the last count."""
+        page = Window.partitionBy(*self.slicing.groups).orderBy("time")
         # Of the events at one time only the last is kept, which is the prevailing count if there is any.
-        in_order = self._page.orderBy("time", "count")
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        counts_last = page.orderBy("time", "count")
+        so_far = counts_last.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         by_now = {f"{name}_by_now": F.sum(or_zero(name)).over(so_far) for name in _MOVED}
-        moved = events.withColumns({**by_now, "next_time": F.lead("time").over(in_order)})
-        distinct = moved.where(~F.col("time").eqNullSafe(F.col("next_time")))
+        moved = events.withColumns({**by_now, "next_time": F.lead("time").over(counts_last)})
 
         is_count, is_timed = F.isnotnull("count"), F.isnotnull("time")
-        anchor = F.struct(
-            F.col("count.time").alias("count_time"),
-            *[to_hundredths(f"count.{name}").alias(name) for name in _COUNTED],
-            *[f"count.{name}" for name in self._carried],
-            *[F.when(is_timed, F.col(f"{name}_by_now")).otherwise(0).alias(f"{name}_by_then") for name in _MOVED],
-        )
-        so_far = self._page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        anchored = distinct.withColumns(
-            {
-                "in_force": F.last(F.when(is_count, anchor), ignorenulls=True).over(so_far),
-                "units_before": F.lag("units_by_now").over(self._page),
-            }
-        )
-
-        since = {name: F.col(f"{name}_by_now") - F.col(f"{name}_by_then") for name in _DELTAS}
+        at_counts = {
+            "previous_baseline": _baseline(labels),
+            "previous_count_time": F.col("count.time"),
+            "moves_by_previous_count": F.when(is_timed, F.col("moves_by_now")).otherwise(0),
+        }
+        earlier = page.rowsBetween(Window.unboundedPreceding, -1)
+        looking_back = {
+            **{name: F.last(F.when(is_count, value), True).over(earlier) for name, value in at_counts.items()},
+            **{f"{name}_by_previous": F.last(f"{name}_by_now").over(earlier) for name in _DELTAS},
+        }
         return (
-            anchored.where(F.isnotnull("in_force"))
-            .select("*", "in_force.*")
+            moved.where(~F.col("time").eqNullSafe(F.col("next_time")))
+            .withColumns(looking_back)
+            .where(is_timed & (is_count | F.isnotnull("previous_baseline")))
+            .withColumn("baseline", F.when(is_count, _baseline(labels)).otherwise(F.col("previous_baseline")))
             .withColumns(
                 {
                     "is_count": is_count,
-                    "unit_change": F.when(is_count, 0).otherwise(F.col("units_by_now") - F.col("units_before")),
-                    "unit_balance": F.col("number_of_unit") + since["units"],
-                    "gross_balance": F.col("gross_weight") + since["gross"],
-                    "net_balance": net_weight_after(since["net"], since["gross"]),
+                    "is_new": F.isnull("previous_baseline"),
+                    "unit_change": F.when(is_count, 0).otherwise(F.expr("units_by_now - units_by_previous")),
+                    **{name: F.col(f"baseline.{name}") for name in labels},
                 }
             )
         )
 
-    def entries(self, **previous: Column) -> DataFrame:
-        """The entries, each also with the ``previous`` values as they were on its item's entry before.
-
-        The main columns are ``item``, ``time``, ``is_count``, ``unit_change``, ``unit_balance``,
-        ``gross_balance``, ``net_balance`` and the labels. ``in_force`` holds the count's figures.
-        """
-        lagged = {name: F.lag(value).over(self._page) for name, value in previous.items()}
-        return self._lines.withColumns(lagged).where(F.isnotnull("time"))
-
     def recounts(self) -> DataFrame:
         """The counts that follow another, with the book values that this one and the movements since give."""
-
-        def since(name: str) -> Column:
-            return F.col(f"{name}_by_now") - F.col(f"previous.{name}_by_then")
-
-        return (
-            self.entries(previous=F.col("in_force"))
-            .where(F.col("is_count") & F.isnotnull("previous"))
-            .withColumns(
-                {
-                    "previous_time": F.col("previous.count_time"),
-                    "move_count": since("moves"),
-                    "book_units": F.col("previous.number_of_unit") + since("units"),
-                    "book_gross": F.col("previous.gross_weight") + since("gross"),
-                }
-            )
+        return self.entries.where("is_count AND NOT is_new").selectExpr(
+            "*",
+            "moves_by_now - moves_by_previous_count AS move_count",
+            "previous_baseline.units + units_by_now AS book_units",
+            "previous_baseline.gross + gross_by_now AS book_gross",
         )
 
-    def postings(self, label: str, **holdings: Column) -> DataFrame:
-        """The entries as changes to the ``holdings`` of each value of ``label``.
+    def postings(self, label: str, holdings: Callable[[Balance], dict[str, Column]]) -> DataFrame:
+        """The entries as changes to the ``holdings`` of each value of ``label``; unknown holdings count as 0.
 
         An entry adds what the item holds now and takes back what it held before, so the changes up to any
         time add up to the holdings at that time, without finding each item's last entry per period. When a
         recount changes the label, a second row takes the old holdings out of the old label.
         """
-        now = F.struct(label, *[value.alias(name) for name, value in holdings.items()])
-        relabelled = F.isnotnull("before") & ~F.col(f"before.{label}").eqNullSafe(F.col(label))
-        held = {name: or_zero(f"before.{name}") for name in holdings}
-        change = [(holdings[name] - F.when(relabelled, 0).otherwise(held[name])).alias(name) for name in held]
-        release = [(-held[name]).alias(name) for name in held]
-        rows = F.array(F.struct(label, *change), F.when(relabelled, F.struct(f"before.{label}", *release)))
+        now, held = holdings(self.balance), holdings(self.previous)
+        old_label = F.col(f"previous_baseline.{label}")
+        relabelled = ~F.col("is_new") & ~old_label.eqNullSafe(F.col(label))
+        change = [(or_zero(now[name]) - or_zero(F.when(~F.col("relabelled"), held[name]))).alias(name) for name in now]
+        release = [(-or_zero(held[name])).alias(name) for name in now]
+        rows = F.array(F.struct(label, *change), F.when(F.col("relabelled"), F.struct(old_label, *release)))
         return (
-            self.entries(before=now)
+            self.entries.withColumn("relabelled", relabelled)
             .withColumn("posting", F.explode(rows))
             .where(F.isnotnull("posting"))
-            .select("time", "is_count", F.isnull("before").alias("is_new"), "unit_change", "posting.*")
+            .select("time", "is_count", "is_new", "unit_change", "posting.*")
         )

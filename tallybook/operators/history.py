@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import day_of, month_of
-from tallybook.functions.quantities import from_hundredths, grams, inflow, or_zero, outflow, total, units
+from tallybook.functions.quantities import from_hundredths, grams, inflow, outflow, total, units
 from tallybook.functions.text import folded
-from tallybook.operators.card import StockCard
+from tallybook.operators.card import Balance, StockCard
 from tallybook.operators.ledger import ITEM, of_recounted_items
 from tallybook.operators.tiers import SKU
 from tallybook.scale.running import Nearest
@@ -49,25 +49,24 @@ def carry_forward(changes: DataFrame, key: str, period: str, step: str, last: da
 
 def stock_card(log: DataFrame, moves: DataFrame) -> DataFrame:
     """The audit trail: one row per item and time, with the balances after it."""
-    entries = StockCard(log, moves, (SKU,)).entries()
-    return entries.select(
+    card = StockCard(log, moves, (SKU,))
+    return card.entries.select(
         F.col(ITEM).alias("inventory_id"),
         "time",
         SKU,
         "is_count",
         _as_units("unit_change"),
-        _as_units("unit_balance"),
-        _as_grams("gross_balance"),
-        _as_grams("net_balance"),
+        _as_units("unit_balance", card.balance.units),
+        _as_grams("gross_balance", card.balance.gross),
+        _as_grams("net_balance", card.balance.net),
     )
 
 
 def overdraft_episodes(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Each unbroken run of entries with negative units or gross weight, and the entry that ended it."""
     card = StockCard(log, moves)
-    overdrawn = (F.least("unit_balance", "gross_balance") < 0).eqNullSafe(True)
-    continues = F.col("was_overdrawn").eqNullSafe(True)
-    involved = card.entries(was_overdrawn=overdrawn).where(overdrawn | continues)
+    overdrawn, continues = card.balance.is_overdrawn, card.previous.is_overdrawn
+    involved = card.entries.where(overdrawn | continues)
     by_count = F.max(F.when(~overdrawn, F.col("is_count")))
     return (
         card.slicing.scan(involved, {"start_time": Nearest(F.when(~continues, F.col("time")))})
@@ -75,8 +74,8 @@ def overdraft_episodes(log: DataFrame, moves: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(~overdrawn, F.col("time"))).alias("end_time"),
             F.count_if(overdrawn).alias("entries"),
-            _as_units("lowest_units", F.min(F.when(overdrawn, F.col("unit_balance")))),
-            _as_grams("lowest_gross", F.min(F.when(overdrawn, F.col("gross_balance")))),
+            _as_units("lowest_units", F.min(F.when(overdrawn, card.balance.units))),
+            _as_grams("lowest_gross", F.min(F.when(overdrawn, card.balance.gross))),
             F.when(by_count, "count").when(~by_count, "movement").alias("ended_by"),
         )
     )
@@ -84,16 +83,16 @@ def overdraft_episodes(log: DataFrame, moves: DataFrame) -> DataFrame:
 
 def recount_variance(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Each recount against the previous count plus the movements up to it. Losses are negative."""
-    recounts = StockCard(*of_recounted_items(log, moves)).recounts()
-    return recounts.select(
+    card = StockCard(*of_recounted_items(log, moves))
+    return card.recounts().select(
         F.col(ITEM).alias("inventory_id"),
         "time",
-        "previous_time",
+        F.col("previous_count_time").alias("previous_time"),
         "move_count",
         _as_units("book_units"),
         _as_grams("book_gross"),
-        _as_units("unit_variance", F.col("unit_balance") - F.col("book_units")),
-        _as_grams("gross_variance", F.col("gross_balance") - F.col("book_gross")),
+        _as_units("unit_variance", card.balance.units - F.col("book_units")),
+        _as_grams("gross_variance", card.balance.gross - F.col("book_gross")),
     )
 
 
@@ -104,7 +103,7 @@ def monthly_stock_rollforward(log: DataFrame, moves: DataFrame, before: date) ->
     """
     changes = (
         StockCard(log, moves, (SKU,), before)
-        .postings(SKU, unit_growth=or_zero("unit_balance"), net_growth=or_zero("net_balance"))
+        .postings(SKU, lambda held: {"unit_growth": held.units, "net_growth": held.net})
         .where(F.isnotnull(SKU))
         .groupBy(SKU, month_of("time").alias("month_start"))
         .agg(
@@ -134,13 +133,12 @@ def monthly_flows(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
 
     The ``closing`` columns and ``overdrawn_items`` hold the month's changes, which ``carry_forward`` adds up.
     """
-    postings = StockCard(log, moves, (SKU,), before).postings(
-        SKU,
-        closing_units=or_zero("unit_balance"),
-        closing_net=or_zero("net_balance"),
-        closing_items=F.when(F.col("net_balance") > 0, 1).otherwise(0),
-        overdrawn_items=F.when(F.least("unit_balance", "gross_balance") < 0, 1).otherwise(0),
-    )
+
+    def holdings(held: Balance) -> dict[str, Column]:
+        items = {"closing_items": held.is_stocked.cast("int"), "overdrawn_items": held.is_overdrawn.cast("int")}
+        return {"closing_units": held.units, "closing_net": held.net, **items}
+
+    postings = StockCard(log, moves, (SKU,), before).postings(SKU, holdings)
     is_new, is_count = F.col("is_new"), F.col("is_count")
     figures = [F.sum(name).alias(name) for name in ("closing_items", "overdrawn_items")]
     for measure, typed in (("units", _as_units), ("net", _as_grams)):
@@ -158,18 +156,14 @@ def monthly_flows(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
 
 def daily_location_balance(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
     """What each location held at the end of every day, up to the day ``before``."""
-    holdings = {
-        "item_count": F.when(F.col("net_balance") > 0, 1).otherwise(0),
-        "quantity_unit": or_zero("unit_balance"),
-        "net_weight": or_zero("net_balance"),
-    }
+    figures = ["item_count", "quantity_unit", "net_weight"]
     changes = (
         StockCard(log, moves, ("location",), before)
-        .postings("location", **holdings)
+        .postings("location", lambda held: dict(zip(figures, (held.is_stocked.cast("int"), held.units, held.net))))
         .groupBy(folded("location"), day_of("time").alias("balance_date"))
-        .agg(*[F.sum(name).alias(name) for name in holdings])
+        .agg(*[F.sum(name).alias(name) for name in figures])
     )
     last = before - timedelta(days=1)
-    return carry_forward(changes, "location", "balance_date", "day", last, list(holdings)).select(
+    return carry_forward(changes, "location", "balance_date", "day", last, figures).select(
         "location", "balance_date", "item_count", _as_units("quantity_unit"), _as_grams("net_weight")
     )

@@ -83,16 +83,19 @@ def unit_gross_balance(items: DataFrame) -> DataFrame:
     )
 
 
-def net_weight_after(net_change: Column, gross_change: Column) -> Column:
+def is_weighed(method: str = "calculation_method") -> Column:
+    """True for weighed goods, false for discrete ones, and null for any other method."""
+    return F.when(fold(method).isin(DISCRETE, WEIGHED), fold(method) == WEIGHED)
+
+
+def net_weight_after(weighed: Column, counted: Column, tare: Column, net_change: Column, gross_change: Column) -> Column:
     """The net weight of a stock count after the given changes.
 
     Discrete goods follow their net deltas. Weighed goods follow their gross deltas: they are empty when the
     container has left along with its contents, and unknown when overdrawn by any other amount.
     """
-    method, counted = fold("calculation_method"), F.col("quantity_gram")
     left = counted + gross_change
-    weighed = F.when(left == -F.col("tare_weight"), 0).when(left >= 0, left)
-    return F.when(method == DISCRETE, counted + net_change).when(method == WEIGHED, weighed)
+    return F.when(~weighed, counted + net_change).when(weighed, F.when(left == -tare, 0).when(left >= 0, left))
 
 
 def stock_net_weight(items: DataFrame) -> DataFrame:
@@ -101,7 +104,8 @@ def stock_net_weight(items: DataFrame) -> DataFrame:
     A movement recorded in units only leaves the net weight as it was; ``quality.unit_only_weight_drift``
     finds the items that this affects.
     """
-    net = net_weight_after(or_zero("net_weight_sum"), or_zero("gross_weight_change"))
+    count = is_weighed(), F.col("quantity_gram"), F.col("tare_weight")
+    net = net_weight_after(*count, or_zero("net_weight_sum"), or_zero("gross_weight_change"))
     return items.withColumn("net_weight_rt", grams(net))
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import computed_once
+from tallybook.functions.dates import day_of, month_of
 from tallybook.functions.quantities import grams, or_zero, rounded_ratio, total, units
 from tallybook.functions.text import fold, folded, greatest_text
 from tallybook.operators.ledger import (
@@ -33,6 +34,9 @@ from tallybook.operators.position import (
 from tallybook.operators.tiers import SKU, tier_skus, tier_totals
 from tallybook.scale.joins import lookup
 
+# Movements lie apart from their item's history if it has no other entry within this many days.
+QUIET_DAYS = 180
+
 
 def profile_table(rows: DataFrame, name: str) -> DataFrame:
     """Per column of a table: how many values are null, blank, or padded with spaces. Takes one scan."""
@@ -91,6 +95,42 @@ def repeated_movements(moves: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
     )
 
 
+def misdated_movements(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
+    """Movements that were probably entered with the wrong year, per item and month.
+
+    They lie apart from all other counts and movements of their item, but would fall into its lifetime if
+    they were moved by ``year_shift`` years.
+    """
+    months = (
+        moves.select(item_of(ledger.move_id), "time", F.lit(False).alias("is_count"))
+        .union(log.select(item_of(ledger.log_id), "time", F.lit(True)))
+        .dropna()
+        .groupBy(ITEM, month_of("time").alias("month"))
+        .agg(
+            F.min(day_of("time")).alias("first_day"),
+            F.max(day_of("time")).alias("last_day"),
+            F.count("*").alias("move_count"),
+            F.bool_or("is_count").alias("has_count"),
+        )
+    )
+    # An item has at most one row per month here, so the calendar bounds its window.
+    in_order = Window.partitionBy(ITEM).orderBy("month")
+    lifetime = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, last = F.col("first_day"), F.col("last_day")
+    previous, following = F.lag(last).over(in_order), F.lead(first).over(in_order)
+    apart = F.least(F.datediff(first, previous), F.datediff(following, last)) > QUIET_DAYS
+    fits_earlier = F.add_months(first, -12).between(F.min(first).over(lifetime), previous + QUIET_DAYS)
+    fits_later = F.add_months(first, 12).between(following, F.max(last).over(lifetime) + QUIET_DAYS)
+    return months.select(
+        F.lit(ledger.name).alias("ledger"),
+        F.col(ITEM).alias("inventory_id"),
+        first,
+        last,
+        "move_count",
+        F.when(apart & ~F.col("has_count"), F.when(fits_earlier, -1).when(fits_later, 1)).alias("year_shift"),
+    ).where(F.isnotnull("year_shift"))
+
+
 def incomplete_movements(moves: DataFrame, log: DataFrame) -> DataFrame:
     """Stock movements without a figure that an earlier count's method requires.
 

@@ -74,7 +74,7 @@ def stockout_periods(log: DataFrame, moves: DataFrame, product_map: DataFrame, b
     """
     changes = (
         StockCard(log, moves, (SKU,), before)
-        .postings(SKU, growth=at_least_zero("unit_balance"))
+        .postings(SKU, lambda held: {"growth": at_least_zero(held.units)})
         .groupBy(SKU, day_of("time").alias("day"))
         .agg(F.sum("growth").alias("growth"))
     )

@@ -44,7 +44,9 @@ def append_new_records(table: StoredTable, records: DataFrame) -> None:
     if not table.exists():
         table.append(records)
         return
-    stored = table.read().select(*RECORD_ID.names).where(F.isnotnull("export_id"))
+    # Parquet statistics let this filter skip the files of all other exports, however long the history is.
+    first, last = records.agg(F.min("export_id"), F.max("export_id")).first()
+    stored = table.read().select(*RECORD_ID.names).where(F.col("export_id").between(first, last))
     held = lookup(stored, records.select("export_id").distinct(), "export_id", how="semi")
     with materialized(records.join(held, RECORD_ID.names, "anti")) as new:
         if not new.isEmpty():

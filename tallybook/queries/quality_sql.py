@@ -46,6 +46,26 @@ SELECT ledger, lower(inventory_id) AS inventory_id, time, {_DELTAS}, count(*) AS
 FROM ({ALL_MOVES}) WHERE inventory_id IS NOT NULL AND time IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5, 6 HAVING copies > 1"""
 
+MISDATED_MOVEMENTS = f"""
+WITH months AS (
+    SELECT ledger, lower(inventory_id) AS inventory_id, min(time)::DATE AS first_day, max(time)::DATE AS last_day,
+           count(*) AS move_count, count(is_count) AS counts
+    FROM (FROM ({ALL_MOVES})
+          UNION ALL BY NAME SELECT 'stock' AS ledger, inventory_id, time, true AS is_count FROM stock_log
+          UNION ALL BY NAME SELECT 'supply' AS ledger, nc_inventory_id AS inventory_id, time, true AS is_count
+          FROM supply_log)
+    WHERE time IS NOT NULL GROUP BY 1, 2, date_trunc('month', time)
+)
+SELECT ledger, inventory_id, m.first_day, m.last_day, m.move_count,
+       CASE WHEN m.first_day - INTERVAL 1 year
+                 BETWEEN min(o.first_day) AND max(o.last_day) FILTER (o.last_day < m.first_day) + 180 THEN -1
+            WHEN m.first_day + INTERVAL 1 year
+                 BETWEEN min(o.first_day) FILTER (o.first_day > m.last_day) AND max(o.last_day) + 180 THEN 1
+       END AS year_shift
+FROM months m JOIN months o USING (ledger, inventory_id) WHERE m.counts = 0 AND o.first_day != m.first_day
+GROUP BY 1, 2, 3, 4, 5
+HAVING bool_and(o.last_day < m.first_day - 180 OR o.first_day > m.last_day + 180) AND year_shift IS NOT NULL"""
+
 INCOMPLETE_MOVEMENTS = f"""{_BOTH_LEDGERS}
 SELECT inventory_id, time, {_DELTAS}, quantity_change_unit IS NULL AS missing_unit,
        quantity_change_gross_weight IS NULL AND bool_or(method = 'gross') AS missing_gross

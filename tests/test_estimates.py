@@ -165,6 +165,7 @@ def test_planted_typing_errors_rank_first(strained_spark):
     planted = {
         "net_weight_misfit": move("jars", -8, -280, -32),
         "gross_weight_misfit": move("jars", -8, -28, -3.2),
+        "unit_count_misfit": move("jars", -0.8, -28, -32),
         "sign_conflict": move("jars", 8, -28, -32),
         "large_withdrawal": move("sack", 0, None, -72_000),
         "large_receipt": move("jars", 800, 2800, 3200),
@@ -178,5 +179,6 @@ def test_planted_typing_errors_rank_first(strained_spark):
     assert {row.reason: float(row.quantity_change_gross_weight) for row in rows} == {
         reason: movement["quantity_change_gross_weight"] for reason, movement in planted.items()
     }
-    assert [row.anomaly_rank for row in rows] == [1, 2, 3, 4, 5, 6]
+    assert [row.anomaly_rank for row in rows] == [1, 2, 3, 4, 5, 6, 7]
+    assert [(row.expected_net, row.expected_gross) for row in rows if "weight" in row.reason] == [(-28, -32)] * 2
     assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)

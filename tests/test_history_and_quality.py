@@ -100,3 +100,16 @@ def test_only_variants_in_spacing_split_reports(spark):
     assert bag(catalogue.label_variants({"stock_log": log}).drop("table_name")) == bag(
         [("location", "vault a", 1, "Vault A", False), ("location", "Vault  A ", 1, "Vault A", True)]
     )
+
+
+def test_a_stray_year_is_told_from_a_long_pause(spark):
+    log = table(spark, "stock_log", *[count(item, "2023-12-20") for item in ("ahead", "behind", "paused", "revived")])
+    days = {
+        "ahead": ["2024-01-04", "2025-01-09"],
+        "behind": ["2023-01-02", "2024-01-05"],
+        "paused": ["2024-10-01"],
+        "revived": ["2025-01-09", "2025-02-01"],
+    }
+    moves = table(spark, "stock_moves", *[move(item, -1, time=day) for item in days for day in days[item]])
+    found = quality.misdated_movements(moves, log).select("inventory_id", "first_day", "year_shift")
+    assert bag(found) == bag([("ahead", date(2025, 1, 9), -1), ("behind", date(2023, 1, 2), 1)])
