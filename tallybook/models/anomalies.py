@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.models.fitting import histogram, quartiles
 from tallybook.models.unit_weights import grams_per_unit
-from tallybook.operators.ledger import DELTAS, GROSS_DELTA, ITEM, NET_DELTA, UNIT_DELTA, item_of, with_item
+from tallybook.operators.ledger import DELTAS, GROSS_DELTA, NET_DELTA, UNIT_DELTA, item_of, lookup_items, with_item
 from tallybook.operators.position import is_weighed
 from tallybook.operators.tiers import SKU
 from tallybook.scale.joins import lookup
@@ -63,7 +63,7 @@ def _habits(bins: DataFrame, keys: list[str], name: str) -> DataFrame:
 def _expectations(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Per item, the centre and spread of each trait: its SKU's, or else those of all goods of its kind."""
     items = materialize(_items(log))
-    movements = lookup(with_item(moves), items, ITEM, how="inner").withColumns(_traits())
+    movements = lookup_items(with_item(moves), items, how="inner").withColumns(_traits())
     observations = movements.unpivot([SKU, "weighed"], list(MIN_SPREAD), "trait", "value")
     bins = materialize(histogram(observations, [SKU, "weighed", "trait"], "value", TOLERANCE))
     pooled = histogram(bins, ["weighed", "trait"], "value", TOLERANCE, times=F.col("in_bin"))
@@ -111,7 +111,7 @@ def score_movements(log: DataFrame, moves: DataFrame) -> DataFrame:
         F.round(F.col(UNIT_DELTA) * F.exp("gross_per_unit_centre"), 2).alias("expected_gross"),
     ]
     return (
-        lookup(with_item(moves), _expectations(log, moves), ITEM)
+        lookup_items(with_item(moves), _expectations(log, moves))
         .withColumn("score", F.greatest(*[score for score, _ in findings]))
         .select("inventory_id", "time", SKU, *DELTAS, "score", main_reason.alias("reason"), *for_comparison)
     )

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import days_until, midnight
 from tallybook.functions.quantities import from_hundredths, to_hundredths, total, units
 from tallybook.models.fitting import fit_linear
-from tallybook.operators.ledger import ITEM, UNIT_DELTA, item_of
-from tallybook.scale.joins import lookup
+from tallybook.operators.ledger import ITEM, UNIT_DELTA, item_of, lookup_items
 from tallybook.session import materialize
 
 HORIZON_DAYS = 31
@@ -50,7 +49,7 @@ def _standings(log: DataFrame, moves: DataFrame, days: list[date]) -> DataFrame:
         )
 
     return (
-        lookup(entries, in_force, ITEM, how="inner")
+        lookup_items(entries, in_force, how="inner")
         .where(time >= F.col("opened"))
         .groupBy(ITEM, "opened")
         .agg(F.array(*[standing(place, known) for place, known in enumerate(before)]).alias("standings"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import midnight
 from tallybook.functions.text import fold
 from tallybook.models.fitting import histogram, quartiles
-from tallybook.operators.ledger import ITEM, NET_DELTA, UNIT_DELTA, item_of, latest_counts, with_item
+from tallybook.operators.ledger import ITEM, NET_DELTA, UNIT_DELTA, item_of, latest_counts, lookup_items, with_item
 from tallybook.operators.position import DISCRETE
 from tallybook.operators.tiers import SKU
 from tallybook.scale.joins import lookup
@@ -52,7 +52,7 @@ def estimate_net_deltas(log: DataFrame, moves: DataFrame, holdout: date) -> Data
 
     wanted = (F.col(UNIT_DELTA) != 0) & (F.isnull(NET_DELTA) | (F.col("time") >= midnight(holdout)))
     return (
-        lookup(with_item(moves.where(wanted)), weights, ITEM, how="inner")
+        lookup_items(with_item(moves.where(wanted)), weights, how="inner")
         .where(F.col("time") > F.col("count_time"))
         .select(
             "inventory_id",

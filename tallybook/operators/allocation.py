@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import pack_date
-from tallybook.functions.quantities import at_least_zero, or_zero, total, units
+from tallybook.functions.quantities import at_least_zero, or_zero, units
 from tallybook.functions.text import fold, folded
 from tallybook.operators.orders import CUSTOMER_SKU, with_customer_sku
 from tallybook.operators.position import in_vault

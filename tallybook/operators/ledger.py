@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.quantities import from_hundredths, grams, to_hundredths
 from tallybook.functions.text import fold, greatest_text
-from tallybook.scale.joins import CrowdedKeys, lookup
+from tallybook.scale.joins import CrowdedKeys, HotKeys, lookup
 from tallybook.scale.running import Least, Sum, as_of
 from tallybook.schemas import INPUTS
 from tallybook.session import concurrently, materialize
@@ -63,6 +63,16 @@ def with_item(rows: DataFrame, id_column: str = STOCK.log_id) -> DataFrame:
     return rows.withColumn(ITEM, fold(id_column))
 
 
+def busy_items(moves: DataFrame) -> HotKeys:
+    """The items that have a large share of the ``moves``, which must have the column ``item``."""
+    return HotKeys(moves, ITEM, spread_by="time")
+
+
+def lookup_items(moves: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:
+    """Join movements to a table with one row per ``item``, spreading those of a busy item over many tasks."""
+    return busy_items(moves).lookup(moves, items, how)
+
+
 def of_items(rows: DataFrame, items: DataFrame, id_column: str = STOCK.log_id) -> DataFrame:
     """The rows that belong to the given distinct items."""
     return lookup(with_item(rows, id_column), items.select(ITEM), ITEM, how="semi").drop(ITEM)
@@ -104,14 +114,19 @@ class Openings:
     def __init__(self, log: DataFrame, ledger: Ledger = STOCK):
         self.ledger = ledger
         self._counts = log.select(item_of(ledger.log_id), "time").where(F.isnotnull("time"))
-        self._often_counted = CrowdedKeys(self._counts, ITEM, MAX_JOINED_COUNTS)
+
+    @cached_property
+    def _often_counted(self) -> CrowdedKeys:
+        return CrowdedKeys(self._counts, ITEM, MAX_JOINED_COUNTS)
 
     def _counted(self, moves: DataFrame) -> DataFrame:
         """Rows of the movements in which ``earlier_counts`` adds up to the number of counts before each."""
-        few_counts, many_counts = self._often_counted.split(self._counts)
-        to_join, to_sort = self._often_counted.split(with_item(moves, self.ledger.move_id))
+        moves = with_item(moves, self.ledger.move_id)
+        busy, often_counted = concurrently(moves.sparkSession, [lambda: busy_items(moves), lambda: self._often_counted])
+        few_counts, many_counts = often_counted.split(self._counts)
+        to_join, to_sort = often_counted.split(moves)
         partners = few_counts.selectExpr(ITEM, "1L AS earlier_counts", "time AS start_time")
-        joined = lookup(to_join, partners, ITEM, how="inner").where("time > start_time")
+        joined = busy.lookup(to_join, partners, how="inner").where("time > start_time")
         return joined if to_sort is None else joined.unionByName(_sorted_among(to_sort, many_counts))
 
     def totals(self, moves: DataFrame, per: Sequence[Column | str] = ()) -> DataFrame:
@@ -185,7 +200,7 @@ def totals_since_latest_count(moves: DataFrame, log: DataFrame) -> DataFrame:
     """Stock movement totals in which only what follows an item's latest count is added, and only once."""
     counted = log.groupBy(item_of()).agg(F.max("time").alias("start_time"))
     return (
-        lookup(with_item(moves), counted, ITEM, how="inner")
+        lookup_items(with_item(moves), counted, how="inner")
         .where(F.col("time") > F.col("start_time"))
         .groupBy(F.col(ITEM).alias("inventory_id"), "start_time")
         .agg(

@@ -88,7 +88,9 @@ def is_weighed(method: str = "calculation_method") -> Column:
     return F.when(fold(method).isin(DISCRETE, WEIGHED), fold(method) == WEIGHED)
 
 
-def net_weight_after(weighed: Column, counted: Column, tare: Column, net_change: Column, gross_change: Column) -> Column:
+def net_weight_after(
+    weighed: Column, counted: Column, tare: Column, net_change: Column, gross_change: Column
+) -> Column:
     """The net weight of a stock count after the given changes.
 
     Discrete goods follow their net deltas. Weighed goods follow their gross deltas: they are empty when the

@@ -17,6 +17,7 @@ from tallybook.operators.ledger import (
     UNIT_DELTA,
     Ledger,
     item_of,
+    lookup_items,
     moves_after_opening,
     of_recounted_items,
     with_item,
@@ -66,7 +67,7 @@ def ignored_movements(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK)
         .otherwise("before_count")
     )
     return (
-        lookup(with_item(moves, ledger.move_id), opened, ITEM)
+        lookup_items(with_item(moves, ledger.move_id), opened)
         .where(~(F.col("time") > F.col("opened")).eqNullSafe(True))
         .select(
             F.lit(ledger.name).alias("ledger"),
@@ -148,7 +149,7 @@ def incomplete_movements(moves: DataFrame, log: DataFrame) -> DataFrame:
     }
     gappy = with_item(moves.where(F.isnull(UNIT_DELTA) | F.isnull(GROSS_DELTA)))
     return (
-        lookup(gappy, needed, ITEM, how="inner")
+        lookup_items(gappy, needed, how="inner")
         .withColumns(flags)
         .where(F.col("missing_unit") | F.col("missing_gross"))
         .select("inventory_id", "time", *DELTAS, *flags)

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.scale.sizing import HOT_SHARE, SLICES_PER_TASK, rows_per_task, shuffle_partitions
+
+# The most keys that ``HotKeys`` salts. Any further ones are left to adaptive execution.
+MAX_SALTED_KEYS = 1_000
+SAMPLES_PER_TASK = 400
 # The most keys that ``CrowdedKeys`` collects and broadcasts, whatever the size of the data.
 MAX_LISTED_KEYS = 100_000
 
@@ -37,6 +44,34 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*others)
 
 
+class HotKeys:
+    """The keys of a large table that would overfill a task, found from a sample, and joins that salt them.
+
+    Adaptive execution goes by the compressed size of a partition, and so notices a hot key late. For the
+    largest tables it pays to read the key column once more. The sample decides only where rows are processed.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+        self.key, self.spread_by = key, spread_by
+        task_rows = rows_per_task(rows.sparkSession)
+        rate = min(1.0, SAMPLES_PER_TASK / task_rows)
+        sizes = rows.sample(rate, seed=0).groupBy(F.xxhash64(key)).agg((F.count("*") / rate).alias("size"))
+        hottest = sizes.where(f"size > {HOT_SHARE * task_rows}").orderBy(F.desc("size")).take(MAX_SALTED_KEYS)
+        most = 4 * shuffle_partitions(rows.sparkSession)
+        self.salts = {hashed: min(math.ceil(size * SLICES_PER_TASK / task_rows), most) for hashed, size in hottest}
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """As ``lookup``, with each hot key's rows dealt out among several copies of its rows in ``table``."""
+        if not self.salts:
+            return lookup(rows, table, self.key, how=how)
+        hashed, listed = f"xxhash64({self.key})", ", ".join(f"{hot}L" for hot in self.salts)
+        entries = ", ".join(f"{hot}L, {salts}" for hot, salts in self.salts.items())
+        salts = f"if({hashed} IN ({listed}), map({entries})[{hashed}], 1)"
+        dealt = rows.selectExpr("*", f"pmod(hash({self.spread_by}, spark_partition_id()), {salts}) AS _salt")
+        copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+        return lookup(dealt, copied, self.key, "_salt", how=how).drop("_salt")
+
+
 class CrowdedKeys:
     """The keys that stand on more than ``limit`` rows of a table, and that a join to it would multiply as often.
 

@@ -19,15 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import as_column
+from tallybook.scale.sizing import HOT_SHARE, SLICES_PER_TASK, rows_per_task, shuffle_partitions
 
-# Session setting: the number of rows that one task handles with ease. A smaller table is not even sampled.
-TASK_ROWS_SETTING = "spark.tallybook.taskRows"
-TASK_ROWS = 500_000
-
-# A key is hot if it would fill this part of a task.
-HOT_SHARE = 1 / 8
-# Slices land in tasks by hash, and many small ones even out better than a few large ones.
-SLICES_PER_TASK = 32
 # Bounds everything that is collected or broadcast here, whatever the size of the data.
 MAX_CUTS = 65_536
 SAMPLES_PER_SLICE = 20
@@ -105,11 +98,11 @@ class Slicing:
         self.has_heavy_ties = False
 
         spark = parts[0].sparkSession
-        task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+        task_rows = rows_per_task(spark)
         size = reduce(DataFrame.union, [part.select() for part in parts]).count()
         if size <= task_rows:
             return
-        task_rows = max(task_rows, size / int(spark.conf.get("spark.sql.shuffle.partitions")))
+        task_rows = max(task_rows, size / shuffle_partitions(spark))
         slice_rows = max(task_rows / SLICES_PER_TASK, 2 * size / MAX_CUTS)
         hot_cuts = HOT_SHARE * task_rows / slice_rows
         cuts = (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.scale.joins import lookup
+from tallybook.scale.sizing import shuffle_partitions
 
 MAX_EDITS = 2
 # More segments mean more signatures per text, and fewer unrelated texts that share one.
@@ -46,9 +47,8 @@ def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -
         piece(border(second + 1) + growth, length + growth),
     )
     # A few texts make many signatures, so they are spread over all partitions however small they are.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.repartition(partitions, F.xxhash64(column))
+        texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64(column))
         .select(column, F.length(text).alias("length"))
         .select("*", _literal_rows(growths, "first_growth", "second_growth"))
         .where(length >= 0)

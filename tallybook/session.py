@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key's rows compress well, so its partition is a heavy load long before the default 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Beyond 2,000 partitions Spark otherwise records only average block sizes, in which no skew shows.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spares a join its sorts once every partition of the smaller side has been measured at under this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One refresh or stream batch generates more classes than Spark's default cache of 100 holds.

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tallybook.scale.graphs import EDGES_AT_ONCE_SETTING
-from tallybook.scale.running import TASK_ROWS_SETTING
+from tallybook.scale.sizing import TASK_ROWS_SETTING
 from tallybook.session import build_session
 from tallybook.sources.folders import Folder
 from tallybook.sources.tables import COMMITS

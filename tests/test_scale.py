@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallybook.books import Books
 from tallybook.operators.ledger import MAX_JOINED_COUNTS, move_totals
 from tallybook.scale import joins
-from tallybook.scale.joins import CrowdedKeys, lookup
+from tallybook.scale.joins import CrowdedKeys, HotKeys, lookup
 from tallybook.scale.running import SLICE, Least, Nearest, Slicing, Sum, as_of
+from tallybook.scale.sizing import TASK_ROWS_SETTING
 from tallybook.scale.sorting import sort_evenly
 from tests.helpers import TODAY, bag, count, move, table
 
@@ -111,6 +112,23 @@ def test_totals_are_the_same_whether_an_item_is_joined_or_sorted(spark, monkeypa
     assert bag(totals.select("inventory_id", "unit_change")) == bag(expected)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_lookup_is_exact_and_even_without_adaptive_execution(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set(TASK_ROWS_SETTING, "2000")
+    rows = skewed(session, 9000)
+    sizes = rows.groupBy("key").count()
+    hot = HotKeys(rows, "key", spread_by="time")
+    joined = hot.lookup(rows, sizes, how)
+    assert len(hot.salts) == 2
+    assert bag(joined) == bag(rows.join(sizes, "key", how))
+    loads = Counter(row[0] for row in joined.select(F.spark_partition_id(), "count").collect())
+    assert max(loads.values()) < 9000 / 10
+
+
 def test_only_keys_over_the_limit_are_crowded(spark):
     rows = skewed(spark, 3000)
     ordinary, crowded = CrowdedKeys(rows, "key", limit=5).split(rows)

@@ -110,7 +110,7 @@ def test_the_corrected_plan_restores_barcodes_and_counts_everything_once(spark):
     lines = orders.open_orders(table(spark, "shipments", line("c1", 30), line("C1", 12), line("unlisted", 99)))
     catalogue = table(spark, "customer_skus", *[{"customersku": "c1", "productgtin": gtin} for gtin in ("0042", "42")])
     forecast = table(spark, "forecast", {"product_gtin": "42 ", "qty": 8}, {"product_gtin": "1.2E+13", "qty": 5})
-    skus = [{"cansku_labelled": 1, "cansku_packaged": 2, "cansku_bulk": 4}, {"cansku_labelled": 2, "cansku_packaged": 3}]
+    skus = [{"cansku_labelled": sku, "cansku_packaged": sku + 1, "cansku_bulk": 4} for sku in (1, 2)]
     product_map = table(spark, "product_map", *[{"gtin": "00000042", **row} for row in skus * 2])
     counts = [count(str(sku), internal_cansku=sku) for sku in (1, 2, 3, 4)]
     log = table(spark, "stock_log", *counts, count("away", internal_cansku=4, status="OutsideLP"))
