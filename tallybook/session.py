@@ -21,6 +21,7 @@ CONCURRENT_ACTIONS = 8
 SETTINGS = {
     # A quantity that outgrows its column must stop the job, not turn into a null that reads as zero.
     "spark.sql.ansi.enabled": "true",
+    # Most joins rely on adaptive execution to split the partitions that a hot key overfills.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
