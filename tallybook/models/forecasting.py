@@ -8,8 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.columns import computed_once
 from tallybook.functions.dates import months_until, ship_date
-from tallybook.functions.quantities import total, units
+from tallybook.functions.quantities import from_hundredths, to_hundredths, total, units
 from tallybook.functions.text import fold
 from tallybook.models.fitting import fit_linear
 from tallybook.operators.orders import CUSTOMER_SKU, with_customer_sku
@@ -17,41 +18,55 @@ from tallybook.scale.joins import lookup
 from tallybook.session import materialize
 
 QUARTER = 3
-# The model learns from forecasts that could have been made this many months before the real one.
-REHEARSALS = (3, 6, 9)
+QUARTERS_PER_YEAR = 4
+# The model learns from forecasts that could have been made this many quarters before the real one.
+REHEARSALS = (1, 2, 3)
 # With fewer examples than this, the last quarter is simply repeated.
 MIN_EXAMPLES = 30
 
 
-def _monthly_orders(shipments: DataFrame, catalogue: DataFrame, cutoff: date) -> DataFrame:
-    """Units and lines per customer SKU and month, with the product. The month before the cutoff is 1 ago."""
+def _quarterly_orders(shipments: DataFrame, catalogue: DataFrame, cutoff: date) -> DataFrame:
+    """Hundredths of units and lines per customer SKU and quarter, with the product.
+
+    The quarter before the cutoff is 1 ago. Those more than a year before the earliest rehearsal count as one.
+    """
     products = with_customer_sku(catalogue).groupBy(CUSTOMER_SKU).agg(F.max(fold("productgtin")).alias("productgtin"))
-    monthly = (
+    quarters_ago = F.least(F.ceil(F.col("months_ago") / QUARTER), F.lit(max(REHEARSALS) + QUARTERS_PER_YEAR + 1))
+    quarterly = (
         with_customer_sku(shipments.where(F.col("quantity_unit") > 0))
-        .withColumn("day", ship_date(F.col("po_shipdate")))
-        .groupBy(CUSTOMER_SKU, months_until(cutoff, "day").alias("months_ago"))
-        .agg(units(F.sum("quantity_unit")).alias("units"), F.count("*").alias("lines"))
+        .withColumn("day", computed_once(ship_date(F.col("po_shipdate"))))
+        .withColumn("months_ago", months_until(cutoff, "day"))
+        .where(F.col("months_ago") > -QUARTER)
+        .groupBy(CUSTOMER_SKU, quarters_ago.alias("quarters_ago"))
+        .agg(
+            F.sum(to_hundredths("quantity_unit")).alias("hundredths"),
+            F.count("*").alias("lines"),
+            F.max("months_ago").alias("months_ago"),
+        )
     )
-    return lookup(monthly, products.dropna(), CUSTOMER_SKU, how="inner")
+    return lookup(quarterly, products.dropna(), CUSTOMER_SKU, how="inner")
 
 
-def _histories(monthly: DataFrame) -> DataFrame:
+def _histories(quarterly: DataFrame) -> DataFrame:
     """Each product's past, and the quarter that followed, as seen from the cutoff and each rehearsal."""
-    ago = F.col("months_ago") - F.col("origin")
+    ago = F.col("quarters_ago") - F.col("origin")
+    in_year = ago.between(1, QUARTERS_PER_YEAR)
+    unit_spans = {"actual": ago == 0, "previous": ago == 1, "year": in_year, "all": ago >= 1}
+    hundredths = {name: total("hundredths", due) for name, due in unit_spans.items()}
+    line_spans = {
+        "quarter": ago == 1,
+        "half_year": ago.between(1, 2),
+        "year": in_year,
+        "same_season": ago == QUARTERS_PER_YEAR,
+        "all": ago >= 1,
+    }
     return (
-        monthly.withColumn("origin", F.explode(F.lit([0, *REHEARSALS])))
+        quarterly.withColumn("origin", F.explode(F.lit([0, *REHEARSALS])))
         .groupBy("productgtin", "origin")
         .agg(
-            units(total("units", ago.between(1 - QUARTER, 0))).alias("actual_units"),
-            units(total("units", ago.between(1, QUARTER))).alias("previous_units"),
-            total("units", ago.between(1, 12)).alias("year_units"),
-            total("units", ago >= 1).alias("all_units"),
-            total("lines", ago.between(1, QUARTER)).alias("quarter_lines"),
-            total("lines", ago.between(1, 6)).alias("half_year_lines"),
-            total("lines", ago.between(1, 12)).alias("year_lines"),
-            total("lines", ago.between(13 - QUARTER, 12)).alias("same_season_lines"),
-            total("lines", ago >= 1).alias("all_lines"),
-            F.max(ago).alias("months_sold"),
+            *[units(from_hundredths(ordered)).alias(f"{name}_units") for name, ordered in hundredths.items()],
+            *[total("lines", due).alias(f"{name}_lines") for name, due in line_spans.items()],
+            F.max(F.col("months_ago") - F.col("origin") * QUARTER).alias("months_sold"),
         )
         .where(F.col("months_sold") >= 1)
     )
@@ -59,7 +74,7 @@ def _histories(monthly: DataFrame) -> DataFrame:
 
 def _features() -> list[Column]:
     """How often a product is ordered over several spans, and how large its orders are, on a log scale."""
-    frequency = F.log1p(F.col("year_lines") / 4)
+    frequency = F.log1p(F.col("year_lines") / QUARTERS_PER_YEAR)
     line_size = F.log1p(F.col("all_units") / F.col("all_lines"))
     lifetime_frequency = F.log1p(F.col("all_lines") * QUARTER / F.greatest("months_sold", F.lit(QUARTER)))
     spans = ("previous_units", "year_units", "quarter_lines", "half_year_lines", "same_season_lines")
@@ -76,7 +91,7 @@ def demand_forecast(shipments: DataFrame, catalogue: DataFrame, cutoff: date) ->
     """
     if cutoff.day != 1:
         raise ValueError(f"a forecast starts on the first of a month, not on {cutoff}")
-    histories = materialize(_histories(_monthly_orders(shipments, catalogue, cutoff)))
+    histories = materialize(_histories(_quarterly_orders(shipments, catalogue, cutoff)))
     examples = histories.where(F.col("origin") > 0)
     predicted = F.col("previous_units").cast("double")
     if examples.count() >= MIN_EXAMPLES:

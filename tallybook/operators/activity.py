@@ -32,12 +32,13 @@ def ledger_deltas(moves: DataFrame, ledger: Ledger) -> DataFrame:
 
 def daily_flow(deltas: DataFrame) -> DataFrame:
     """Inbound and outbound units and gross weight per ledger and day. Takes a table or a stream."""
+    unit_change, gross_change = to_hundredths(UNIT_DELTA), to_hundredths(GROSS_DELTA)
     return deltas.groupBy("ledger", day_of("time").alias("move_date")).agg(
         F.count("*").alias("move_count"),
-        units(inflow(UNIT_DELTA)).alias("units_in"),
-        units(outflow(UNIT_DELTA)).alias("units_out"),
-        grams(inflow(GROSS_DELTA)).alias("gross_in"),
-        grams(outflow(GROSS_DELTA)).alias("gross_out"),
+        units(from_hundredths(inflow(unit_change))).alias("units_in"),
+        units(from_hundredths(outflow(unit_change))).alias("units_out"),
+        grams(from_hundredths(inflow(gross_change))).alias("gross_in"),
+        grams(from_hundredths(outflow(gross_change))).alias("gross_out"),
     )
 
 

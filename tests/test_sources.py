@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallybook.schemas import INPUTS, NUMBER, TEXT, UNITS, schema_of
-from tallybook.session import materialize, materialized, shared_folder
+from tallybook.session import SHARED_FOLDER_SETTING, materialize, materialized, shared_folder
 from tallybook.sources.folders import Folder
 from tallybook.sources.inputs import SchemaError, Sources, load_source, normalize_types
 from tallybook.sources.tables import CsvTable, KeyedTable, MissingTableError, StoredTable, publish_table
@@ -114,3 +114,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
         assert shared in folder
         assert rows.agg(F.sum("id")).first()[0] == 3
     assert Folder(spark, folder).names() == []
+
+
+def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(session.sparkContext, "master", "yarn")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        materialize(session.range(3))
+    # A cluster passes the setting when the session starts. This lets the test set it later.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
