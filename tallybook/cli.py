@@ -14,7 +14,7 @@ from tallybook.plans import deliveries, export, ingest, period_close, refresh
 from tallybook.queries import reports
 from tallybook.session import build_session
 from tallybook.sources.exports import read_exports
-from tallybook.sources.inputs import SchemaError, Sources
+from tallybook.sources.inputs import ChangedInputError, SchemaError, Sources
 from tallybook.sources.tables import MissingTableError
 
 Arguments = argparse.Namespace
@@ -82,9 +82,11 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the reports that the command `list` names."""
     report = reports()[args.name]
     accepted = inspect.signature(report).parameters
-    options = {name: value for name, value in (("day", args.day), ("output", args.output)) if value}
+    options = {name: value for name in ("day", "output", "every") if (value := getattr(args, name))}
     for name in options.keys() - accepted.keys():
         raise UsageError(f"{args.name} takes no --{name}")
+    if args.every and not args.output:
+        raise UsageError("--every needs an --output, where the results can be read while the stream runs")
     if "report_date" in accepted:
         options["report_date"] = args.report_date
     return report(spark, args.inputs, **options)
@@ -117,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports(), metavar="name")
     report.add_argument("--day", type=date.fromisoformat, help="the day to look back to or predict from")
     report.add_argument("--output", help="folder for any tables that the report stores")
+    report.add_argument("--every", help="keep a stream running, and poll at this interval, such as '1 minute'")
     commands.add_parser("list", help="Name and describe the reports.")
     return parser
 
@@ -130,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (MissingTableError, SchemaError, UsageError) as error:
+    except (ChangedInputError, MissingTableError, SchemaError, UsageError) as error:
         print(f"tallybook: {error}", file=sys.stderr)
         return 1
     if args.save:

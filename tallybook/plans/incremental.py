@@ -39,13 +39,15 @@ def _progress_tag(count_loads: int, move_loads: int) -> str:
 def update_stock_totals(sources: Sources, records: DataFrame, location: str) -> DataFrame:
     """Apply delivered counts and movements to the stock totals stored at ``location``, and return them.
 
-    The first call stores the totals of the inputs themselves. An item that only moved has its new movements
-    added; a recounted item is totalled afresh, and loses its row if nothing follows the recount.
+    The first call stores the totals of the inputs themselves, which must not change after that. An item that
+    only moved has its new movements added; a recounted item is totalled afresh, and loses its row if nothing
+    follows the recount.
 
     Delivered records are first loaded into tables beside the totals. The write that updates the totals also
     notes how many of those loads it covers, so whenever a run stops, nothing is lost or counted twice.
     """
-    spark, log, moves = sources.spark, sources["stock_log"], sources["stock_moves"]
+    spark, (log, moves) = sources.spark, sources.open(STOCK.log, STOCK.moves)
+    sources.pin([STOCK.log, STOCK.moves], location)
     totals = totals_table(spark, location)
     counts, movements = (loaded_table(spark, f"{location}/deliveries", sheet) for sheet in (STOCK.log, STOCK.moves))
     screened = sheets.screen_records(records)

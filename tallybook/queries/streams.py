@@ -1,6 +1,7 @@
 """The streaming jobs as reports: each works off the files that have arrived and returns its stored table.
 
-Called again with the same ``output``, a job carries on where it ended and reads only the new files.
+Called again with the same ``output``, a job carries on where it ended and reads only the new files; it
+refuses to if one of its other inputs has changed. Given an interval as ``every``, it keeps polling instead.
 """
 
 from __future__ import annotations
@@ -19,55 +20,78 @@ from tallybook.streaming import ledgers, orders, sheets
 from tallybook.streaming.runner import arriving
 
 
-def stream_sheet_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def _standing(spark: SparkSession, location: str, output: str | None, *names: str) -> tuple[list[DataFrame], str]:
+    """The inputs that must stand still, and where the job keeps its tables."""
+    sources = Sources(spark, location)
+    if output:
+        sources.pin(names, output)
+    return sources.open(*names), output or scratch_location(spark)
+
+
+def stream_sheet_ingest(
+    spark: SparkSession, location: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Load arriving spreadsheet records exactly once, and account for them per sheet."""
     output = output or scratch_location(spark)
-    sheets.stream_sheet_ingest(arriving(spark, location, "sheet_rows"), output).awaitTermination()
+    sheets.stream_sheet_ingest(arriving(spark, location, "sheet_rows"), output, every).awaitTermination()
     return sheet_accounts(spark, output)
 
 
 def stream_stock_position(
-    spark: SparkSession, location: str, report_date: date = REPORT_DATE, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    report_date: date = REPORT_DATE,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the stock report current while movements arrive, and return its balances."""
-    sources, output = Sources(spark, location), output or scratch_location(spark)
+    (log,), output = _standing(spark, location, output, "stock_log")
     moves = arriving(spark, location, "stock_moves")
-    ledgers.stream_stock_report(moves, sources["stock_log"], output, report_date).awaitTermination()
+    ledgers.stream_stock_report(moves, log, output, report_date, every).awaitTermination()
     labels = ("inventory_id", "product_status", "location", "internal_cansku")
     balances = ("quantity_unit", "gross_weight", "net_weight", "check_time")
     return ledgers.report_table(spark, output).read().select(*labels, *balances)
 
 
-def stream_supply_totals(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def stream_supply_totals(
+    spark: SparkSession, location: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each supply item's movement totals current while movements arrive."""
-    sources, output = Sources(spark, location), output or scratch_location(spark)
+    (log,), output = _standing(spark, location, output, "supply_log")
     moves = arriving(spark, location, "supply_moves")
-    ledgers.stream_move_totals(moves, sources["supply_log"], output, SUPPLY).awaitTermination()
+    ledgers.stream_move_totals(moves, log, output, SUPPLY, every).awaitTermination()
     return totals_table(spark, output, SUPPLY).read()
 
 
-def stream_daily_flow(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def stream_daily_flow(
+    spark: SparkSession, location: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Track daily inbound and outbound quantities on both ledgers while movements arrive."""
     output = output or scratch_location(spark)
     stock, supply = (arriving(spark, location, name) for name in ("stock_moves", "supply_moves"))
-    ledgers.stream_daily_flow(stock, supply, output).awaitTermination()
+    ledgers.stream_daily_flow(stock, supply, output, every).awaitTermination()
     return ledgers.daily_flow_table(spark, output).read()
 
 
 def stream_low_stock_alerts(
-    spark: SparkSession, location: str, report_date: date = REPORT_DATE, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    report_date: date = REPORT_DATE,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Raise and clear low-stock alerts while movements arrive, and return those that are open."""
-    sources, output = Sources(spark, location), output or scratch_location(spark)
+    standing, output = _standing(spark, location, output, "stock_log", "product_map", "forecast")
     moves = arriving(spark, location, "stock_moves")
-    standing = [sources[name] for name in ("stock_log", "product_map", "forecast")]
-    ledgers.stream_low_stock_alerts(moves, *standing, output, report_date).awaitTermination()
+    ledgers.stream_low_stock_alerts(moves, *standing, output, report_date, every).awaitTermination()
     return ledgers.alerts_table(spark, output).read()
 
 
-def stream_order_summary(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def stream_order_summary(
+    spark: SparkSession, location: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the open-order summary current while order lines arrive."""
-    sources, output = Sources(spark, location), output or scratch_location(spark)
+    (catalogue,), output = _standing(spark, location, output, "customer_skus")
     lines = arriving(spark, location, "shipments")
-    orders.stream_order_summary(lines, sources["customer_skus"], output).awaitTermination()
+    orders.stream_order_summary(lines, catalogue, output, every).awaitTermination()
     return orders.stored_order_summary(spark, output)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from tallybook.scale.sizing import HOT_SHARE, SLICES_PER_TASK, rows_per_task, sh
 
 # The most keys that ``HotKeys`` salts. Any further ones are left to adaptive execution.
 MAX_SALTED_KEYS = 1_000
+SALTS_PER_PARTITION = 4
 SAMPLES_PER_TASK = 400
 # The most keys that ``CrowdedKeys`` collects and broadcasts, whatever the size of the data.
 MAX_LISTED_KEYS = 100_000
@@ -55,10 +54,17 @@ class HotKeys:
         self.key, self.spread_by = key, spread_by
         task_rows = rows_per_task(rows.sparkSession)
         rate = min(1.0, SAMPLES_PER_TASK / task_rows)
-        sizes = rows.sample(rate, seed=0).groupBy(F.xxhash64(key)).agg((F.count("*") / rate).alias("size"))
-        hottest = sizes.where(f"size > {HOT_SHARE * task_rows}").orderBy(F.desc("size")).take(MAX_SALTED_KEYS)
-        most = 4 * shuffle_partitions(rows.sparkSession)
-        self.salts = {hashed: min(math.ceil(size * SLICES_PER_TASK / task_rows), most) for hashed, size in hottest}
+        most_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        hottest = (
+            rows.sample(rate, seed=0)
+            .groupBy(F.xxhash64(key).alias("hashed"))
+            .agg(F.expr(f"count(*) / {rate * task_rows} AS tasks"))
+            .where(f"tasks > {HOT_SHARE}")
+            .orderBy(F.desc("tasks"))
+            .limit(MAX_SALTED_KEYS)
+            .selectExpr("hashed", f"least(ceil(tasks * {SLICES_PER_TASK}), {most_salts}) AS salts")
+        )
+        self.salts = {hot["hashed"]: int(hot["salts"]) for hot in hottest.toArrow().to_pylist()}
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """As ``lookup``, with each hot key's rows dealt out among several copies of its rows in ``table``."""

@@ -28,6 +28,7 @@ from tallybook.sources.folders import Folder
 from tallybook.sources.tables import COMMITS, MissingTableError, StoredTable
 
 CATALOG_PREFIX = "catalog:"
+PINNED_INPUTS = "_pinned_inputs"
 
 Locations = str | Sequence[str]
 
@@ -36,6 +37,10 @@ class SchemaError(ValueError):
     """An input lacks a required column, or a column cannot take its declared type."""
 
 
+class ChangedInputError(ValueError):
+    """Stored results cannot be carried on, because an input that they build on has changed."""
+
+
 def _address(spark: SparkSession, location: str, name: str) -> str | None:
     """The path or catalog name under which ``location`` holds a table, if it does."""
     if location.startswith(CATALOG_PREFIX):
@@ -179,6 +184,14 @@ class Sources:
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return listing.agg(F.lower(F.hex(digest))).first()[0] or "empty"
 
+    def pin(self, names: Sequence[str], location: str) -> None:
+        """Note the state of the inputs that the tables at ``location`` build on, or fail if it is not as noted."""
+        pinned, state = Folder(self.spark, f"{location}/{PINNED_INPUTS}"), self.fingerprint(names)
+        if pinned.size() == 0:
+            pinned.mark(state)
+        elif not pinned.has(state):
+            raise ChangedInputError(f"{' or '.join(names)} changed since {location} was begun; use a new location")
+
 
 def load_source(spark: SparkSession, location: Locations, name: str, keep_extra: bool = False) -> DataFrame:
     """Open one input in its declared types; ``keep_extra`` keeps the columns that are not declared."""

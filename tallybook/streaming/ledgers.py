@@ -2,11 +2,12 @@
 
 Each job owns the ``location`` that it is given. Per-item state lives in the stored tables and not in
 executor memory, and a batch writes only the keys that it touches. The other inputs must stand still; after
-new counts, start afresh at a new location.
+new counts, start afresh at a new location. The report date may change from one start to the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -75,6 +76,13 @@ def _items_of(totals: DataFrame) -> DataFrame:
     return totals.select(F.col("inventory_id").alias(ITEM))
 
 
+def _bring_to_date(table: KeyedTable, report_date: date, rows: Callable[[], DataFrame]) -> None:
+    """Write the whole table unless it was last so written for this date, on which even unmoved items depend."""
+    dates = [commit.tag for commit in table.commits() if commit.tag.startswith("as-of-")]
+    if dates[-1:] != [f"as-of-{report_date}"]:
+        table.replace(rows(), f"as-of-{report_date}")
+
+
 def stream_stock_report(
     moves: DataFrame, log: DataFrame, location: str, report_date: date, every: str | None = None
 ) -> StreamingQuery:
@@ -85,8 +93,7 @@ def stream_stock_report(
     """
     spark, openings = log.sparkSession, Openings(log)
     totals, report = totals_table(spark, location), report_table(spark, location)
-    if not report.exists():
-        report.replace(_report_rows(log, totals.read(), report_date))
+    _bring_to_date(report, report_date, lambda: _report_rows(log, totals.read(), report_date))
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
         add_movements(totals, openings, batch, tag)
@@ -131,6 +138,5 @@ def stream_low_stock_alerts(
             still_low = open_alerts(lookup(log, skus, SKU, how="semi"), thresholds)
             alerts.upsert(still_low, tag, touched=products.toDF("productgtin"))
 
-    if not alerts.exists():
-        alerts.replace(open_alerts(log, forecast))
+    _bring_to_date(alerts, report_date, lambda: open_alerts(log, forecast))
     return start(moves, apply_batch, location, every)

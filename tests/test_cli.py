@@ -41,6 +41,8 @@ def test_mistakes_are_reported_in_one_line(spark, tmp_path, capsys):
     assert "there is no table supply_log" in capsys.readouterr().err
     assert main(["report", "open_orders", "--inputs", str(tmp_path), "--day", "2025-01-01"]) == 1
     assert "open_orders takes no --day" in capsys.readouterr().err
+    assert main(["report", "stream_daily_flow", "--inputs", str(tmp_path), "--every", "1 minute"]) == 1
+    assert "--every needs an --output" in capsys.readouterr().err
 
 
 def test_reports_are_listed_with_their_purpose(capsys):

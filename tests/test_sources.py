@@ -118,11 +118,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one(spark, tmp_path, monkeypatch):
     session = spark.newSession()
+    # A cluster passes the setting when Spark starts. This lets the test change it for its own session.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.unset(SHARED_FOLDER_SETTING)
     monkeypatch.setattr(session.sparkContext, "master", "yarn")
     monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         materialize(session.range(3))
-    # A cluster passes the setting when the session starts. This lets the test set it later.
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
     assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())

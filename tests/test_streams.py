@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallybook.queries import demand_sql, streams, streams_sql, supplies_sql
-from tallybook.sources.inputs import load_source
+from tallybook.sources.inputs import ChangedInputError, load_source
 from tallybook.streaming import ledgers
 from tallybook.streaming.runner import arriving
 from tests.helpers import TODAY, arrow_table, bag, count, move, run_sql
@@ -67,6 +68,27 @@ def test_an_item_is_retired_and_returns(spark, tmp_path):
     assert units_after(move("A", 2, 7, 8, "2025-01-03")) == {"unmoved": 10, "a": 2}
 
 
+def test_a_stream_resumed_on_a_later_day_ages_its_unmoved_items(spark, tmp_path):
+    deliver(tmp_path, "stock_log", [count("emptied"), count("early", pack_on_date="2025-03-05")])
+    deliver(tmp_path, "stock_moves", [move("emptied", -10, -35, -40)])
+
+    def statuses_on(day: date) -> dict:
+        report = streams.stream_stock_position(spark, str(tmp_path), day, output=f"{tmp_path}/output")
+        return {row.inventory_id: row.product_status for row in report.collect()}
+
+    assert statuses_on(TODAY) == {"emptied": "outside-vault", "early": "error_POD"}
+    assert statuses_on(date(2025, 4, 1)) == {"early": "in-vault"}
+
+
+def test_a_stream_does_not_resume_against_a_changed_log(spark, tmp_path):
+    deliver(tmp_path, "stock_log", [count("a")])
+    deliver(tmp_path, "stock_moves", [move("a", -1)])
+    streams.stream_stock_position(spark, str(tmp_path), output=f"{tmp_path}/output")
+    deliver(tmp_path, "stock_log", [count("a", "2025-02-20")])
+    with pytest.raises(ChangedInputError, match="stock_log changed"):
+        streams.stream_stock_position(spark, str(tmp_path), output=f"{tmp_path}/output")
+
+
 def test_alerts_open_change_and_clear_while_the_stream_runs(spark, tmp_path):
     deliver(tmp_path, "stock_log", [count("a", internal_cansku=1)])
     deliver(tmp_path, "product_map", [{"gtin": "01", "cansku_labelled": 1}] * 2)
