@@ -51,8 +51,12 @@ def _address(spark: SparkSession, location: str, name: str) -> str | None:
     return entry and f"{folder.path}/{entry}"
 
 
+def _is_stored_table(spark: SparkSession, address: str) -> bool:
+    return not address.endswith(".parquet") and Folder(spark, address).has(COMMITS)
+
+
 class _Opened(NamedTuple):
-    """An input as it is stored, and the folders or files that hold it; for a catalog table, only it knows those."""
+    """An input as it is stored, and the folders or files that hold it, unless a catalog knows those."""
 
     rows: DataFrame
     paths: list[str] | None
@@ -63,7 +67,7 @@ def _open(spark: SparkSession, address: str) -> _Opened:
         return _Opened(spark.table(address.removeprefix(CATALOG_PREFIX)), None)
     if address.endswith(".csv"):
         return _Opened(spark.read.csv(address, header=True, multiLine=True, escape='"', mode="FAILFAST"), [address])
-    if not address.endswith(".parquet") and Folder(spark, address).has(COMMITS):
+    if _is_stored_table(spark, address):
         table = StoredTable(spark, address)
         return _Opened(table.read(), table.folders())
     return _Opened(spark.read.parquet(address), [address])
@@ -149,6 +153,13 @@ class Sources:
                 return address
         raise MissingTableError(f"there is no table {name} at {' or '.join(self.locations)}")
 
+    def arrival_path(self, name: str) -> str:
+        """The path at which an input's files arrive. Only in plain Parquet does a new file mean new rows."""
+        address = self.address(name)
+        if address.startswith(CATALOG_PREFIX) or address.endswith(".csv") or _is_stored_table(self.spark, address):
+            raise MissingTableError(f"a stream needs {name} as plain Parquet files, which {address} is not")
+        return address
+
     def as_stored(self, name: str) -> DataFrame:
         """An input with the columns and types that it is stored in."""
         return self._input(name).rows

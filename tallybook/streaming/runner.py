@@ -24,7 +24,7 @@ def arriving(spark: SparkSession, location: Locations, name: str, files_per_batc
     # By default Spark skips a file that was last changed a week before the newest one that it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # Written as a pattern, the path may name a single file as well as a folder.
-    folder, _, entry = Sources(spark, location).address(name).rpartition("/")
+    folder, _, entry = Sources(spark, location).arrival_path(name).rpartition("/")
     return reader.parquet(f"{folder}/{{{entry}}}")
 
 

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tallybook.queries import demand_sql, streams, streams_sql, supplies_sql
 from tallybook.sources.inputs import ChangedInputError, load_source
+from tallybook.sources.tables import MissingTableError, StoredTable
 from tallybook.streaming import ledgers
 from tallybook.streaming.runner import arriving
-from tests.helpers import TODAY, arrow_table, bag, count, move, run_sql
+from tests.helpers import TODAY, arrow_table, bag, count, move, run_sql, table
 from tests.messy import messy_tables
 
 
@@ -89,6 +90,12 @@ def test_a_stream_does_not_resume_against_a_changed_log(spark, tmp_path):
         streams.stream_stock_position(spark, str(tmp_path), output=f"{tmp_path}/output")
 
 
+def test_a_stored_table_is_not_taken_for_a_folder_in_which_nothing_has_arrived(spark, tmp_path):
+    StoredTable(spark, f"{tmp_path}/stock_moves").replace(table(spark, "stock_moves", move("a", -1)))
+    with pytest.raises(MissingTableError, match="plain Parquet"):
+        arriving(spark, tmp_path, "stock_moves")
+
+
 def test_alerts_open_change_and_clear_while_the_stream_runs(spark, tmp_path):
     deliver(tmp_path, "stock_log", [count("a", internal_cansku=1)])
     deliver(tmp_path, "product_map", [{"gtin": "01", "cansku_labelled": 1}] * 2)
