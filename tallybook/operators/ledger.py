@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.quantities import from_hundredths, grams, to_hundredths
 from tallybook.functions.text import fold, greatest_text
-from tallybook.scale.joins import CrowdedKeys, HotKeys, lookup
+from tallybook.scale.joins import HotKeys, crowded_keys, lookup
 from tallybook.scale.running import Least, Sum, as_of
 from tallybook.schemas import INPUTS
 from tallybook.session import concurrently, materialize
@@ -85,9 +85,9 @@ def of_recounted_items(log: DataFrame, moves: DataFrame, ledger: Ledger = STOCK)
     return of_items(log, items, ledger.log_id), materialize(of_items(moves, items, ledger.move_id))
 
 
-def _sorted_among(moves: DataFrame, counts: DataFrame) -> DataFrame:
+def _sorted_among(moves: DataFrame, counts: DataFrame, items: Column | bool = True) -> DataFrame:
     values = {"earlier_counts": Sum(F.lit(1)), "start_time": Least("time")}
-    return as_of(moves, counts, ITEM, "time", values).where(F.isnotnull("earlier_counts"))
+    return as_of(moves, counts, ITEM, "time", values, of_keys=items).where(F.isnotnull("earlier_counts"))
 
 
 def moves_after_opening(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
@@ -116,18 +116,21 @@ class Openings:
         self._counts = log.select(item_of(ledger.log_id), "time").where(F.isnotnull("time"))
 
     @cached_property
-    def _often_counted(self) -> CrowdedKeys:
-        return CrowdedKeys(self._counts, ITEM, MAX_JOINED_COUNTS)
+    def _often_counted(self) -> Column | None:
+        return crowded_keys(self._counts, ITEM, MAX_JOINED_COUNTS)
 
     def _counted(self, moves: DataFrame) -> DataFrame:
         """Rows of the movements in which ``earlier_counts`` adds up to the number of counts before each."""
         moves = with_item(moves, self.ledger.move_id)
         busy, often_counted = concurrently(moves.sparkSession, [lambda: busy_items(moves), lambda: self._often_counted])
-        few_counts, many_counts = often_counted.split(self._counts)
-        to_join, to_sort = often_counted.split(moves)
-        partners = few_counts.selectExpr(ITEM, "1L AS earlier_counts", "time AS start_time")
-        joined = busy.lookup(to_join, partners, how="inner").where("time > start_time")
-        return joined if to_sort is None else joined.unionByName(_sorted_among(to_sort, many_counts))
+        partners = self._counts.selectExpr(ITEM, "1L AS earlier_counts", "time AS start_time")
+
+        def joined(items: Column) -> DataFrame:
+            return busy.lookup(moves.where(items), partners.where(items), how="inner").where("time > start_time")
+
+        if often_counted is None:
+            return joined(F.lit(True))
+        return joined(~often_counted).unionByName(_sorted_among(moves, self._counts, often_counted))
 
     def totals(self, moves: DataFrame, per: Sequence[Column | str] = ()) -> DataFrame:
         """The summed deltas and the span of time that they cover, per lower-cased id and any keys in ``per``."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.scale.sizing import HOT_SHARE, SLICES_PER_TASK, rows_per_task, shuffle_partitions
@@ -11,8 +13,8 @@ from tallybook.scale.sizing import HOT_SHARE, SLICES_PER_TASK, rows_per_task, sh
 MAX_SALTED_KEYS = 1_000
 SALTS_PER_PARTITION = 4
 SAMPLES_PER_TASK = 400
-# The most keys that ``CrowdedKeys`` collects and broadcasts, whatever the size of the data.
-MAX_LISTED_KEYS = 100_000
+# The most keys that ``crowded_keys`` lists in a filter, whatever the size of the data.
+MAX_LISTED_KEYS = 10_000
 
 
 def lookup(
@@ -43,6 +45,11 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*others)
 
 
+def _hashes_to(key: str, hashes: Iterable[int]) -> str:
+    """A condition that lists keys by their hashes, which serves for null and for any type."""
+    return f"xxhash64({key}) IN ({', '.join(f'{hashed}L' for hashed in hashes)})"
+
+
 class HotKeys:
     """The keys of a large table that would overfill a task, found from a sample, and joins that salt them.
 
@@ -70,33 +77,21 @@ class HotKeys:
         """As ``lookup``, with each hot key's rows dealt out among several copies of its rows in ``table``."""
         if not self.salts:
             return lookup(rows, table, self.key, how=how)
-        hashed, listed = f"xxhash64({self.key})", ", ".join(f"{hot}L" for hot in self.salts)
         entries = ", ".join(f"{hot}L, {salts}" for hot, salts in self.salts.items())
-        salts = f"if({hashed} IN ({listed}), map({entries})[{hashed}], 1)"
+        salts = f"if({_hashes_to(self.key, self.salts)}, map({entries})[xxhash64({self.key})], 1)"
         dealt = rows.selectExpr("*", f"pmod(hash({self.spread_by}, spark_partition_id()), {salts}) AS _salt")
         copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return lookup(dealt, copied, self.key, "_salt", how=how).drop("_salt")
 
 
-class CrowdedKeys:
-    """The keys that stand on more than ``limit`` rows of a table, and that a join to it would multiply as often.
+def crowded_keys(table: DataFrame, key: str, limit: int) -> Column | None:
+    """A filter for the keys on more than ``limit`` rows of a table, which a join to it would multiply as often.
 
-    One pass over the table finds them, so that their rows can be taken another way. If there are more than
-    ``MAX_LISTED_KEYS``, crowding is the rule and every key counts as crowded.
+    It is None if there are no such keys. If there are more than ``MAX_LISTED_KEYS``, crowding is the rule, and
+    the filter passes every key.
     """
-
-    def __init__(self, table: DataFrame, key: str, limit: int):
-        self.key = key
-        crowded = table.groupBy(key).count().where(f"count > {limit} AND {key} IS NOT NULL").select(key)
-        found = crowded.limit(MAX_LISTED_KEYS + 1).toArrow()
-        self._number = found.num_rows
-        if 0 < self._number <= MAX_LISTED_KEYS:
-            self._listed = F.broadcast(table.sparkSession.createDataFrame(found, crowded.schema))
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the ordinary keys, and those of the crowded ones; None for the latter if there are none."""
-        if self._number == 0:
-            return rows, None
-        if self._number > MAX_LISTED_KEYS:
-            return rows.limit(0), rows
-        return rows.join(self._listed, self.key, "anti"), rows.join(self._listed, self.key, "semi")
+    crowded = table.where(F.isnotnull(key)).groupBy(F.xxhash64(key)).count().where(f"count > {limit}")
+    hashes = crowded.limit(MAX_LISTED_KEYS + 1).toArrow().column(0).to_pylist()
+    if not hashes:
+        return None
+    return F.expr(_hashes_to(key, hashes) if len(hashes) <= MAX_LISTED_KEYS else "true")

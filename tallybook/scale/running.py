@@ -225,12 +225,19 @@ def running(rows: DataFrame, key: str, order: Sequence[str], values: dict[str, R
 
 
 def as_of(
-    rows: DataFrame, marks: DataFrame, key: str, time: str, values: dict[str, Running], later: bool = False
+    rows: DataFrame,
+    marks: DataFrame,
+    key: str,
+    time: str,
+    values: dict[str, Running],
+    later: bool = False,
+    of_keys: Column | bool = True,
 ) -> DataFrame:
     """Give each row the ``values`` accumulated over its key's strictly earlier (or ``later``) marks.
 
     This answers what an inequality join would, in one sorted pass and without forming pairs. Rows and marks
-    without a key or a time are left out. Both tables should be cheap to read more than once.
+    without a key or a time are left out, as are those whose key fails the filter ``of_keys``. Both tables
+    should be cheap to read more than once.
     """
     columns = [*rows.columns, *values]
     # At equal times the scan has to meet the rows before the marks.
@@ -242,7 +249,7 @@ def as_of(
         *[as_column(value.column).alias(name) for name, value in values.items()],
     )
     values = {name: replace(value, column=name) for name, value in values.items()}
-    placed = F.isnotnull(key) & F.isnotnull(time)
+    placed = F.isnotnull(key) & F.isnotnull(time) & of_keys
     slicing = Slicing(key, [time, _IS_MARK], rows, marks, where=placed)
 
     marks = marks.where(placed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybook.books import Books
 from tallybook.operators.ledger import MAX_JOINED_COUNTS, move_totals
 from tallybook.scale import joins
-from tallybook.scale.joins import CrowdedKeys, HotKeys, lookup
+from tallybook.scale.joins import HotKeys, crowded_keys, lookup
 from tallybook.scale.running import SLICE, Least, Nearest, Slicing, Sum, as_of
 from tallybook.scale.sizing import TASK_ROWS_SETTING
 from tallybook.scale.sorting import sort_evenly
@@ -131,10 +131,10 @@ def test_a_salted_lookup_is_exact_and_even_without_adaptive_execution(spark, how
 
 def test_only_keys_over_the_limit_are_crowded(spark):
     rows = skewed(spark, 3000)
-    ordinary, crowded = CrowdedKeys(rows, "key", limit=5).split(rows)
-    assert bag(crowded.select("key")) == {("hot",): 1000}
-    assert ordinary.count() == 2000
-    assert CrowdedKeys(rows, "key", limit=1000).split(rows) == (rows, None)
+    crowded = crowded_keys(rows, "key", limit=5)
+    assert bag(rows.where(crowded).select("key")) == {("hot",): 1000}
+    assert rows.where(~crowded).count() == 2000
+    assert crowded_keys(rows, "key", limit=1000) is None
 
 
 @pytest.mark.parametrize("session", ["spark", "strained_spark"])
