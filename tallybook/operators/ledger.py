@@ -78,11 +78,16 @@ def of_items(rows: DataFrame, items: DataFrame, id_column: str = STOCK.log_id) -
     return lookup(with_item(rows, id_column), items.select(ITEM), ITEM, how="semi").drop(ITEM)
 
 
+def moves_of_items(moves: DataFrame, items: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
+    """As ``of_items``, for a whole table of movements."""
+    return lookup_items(with_item(moves, ledger.move_id), items.select(ITEM), how="semi").drop(ITEM)
+
+
 def of_recounted_items(log: DataFrame, moves: DataFrame, ledger: Ledger = STOCK) -> tuple[DataFrame, DataFrame]:
     """The log rows and movements of the items with several dated log rows, which are usually a small part."""
     counted = log.groupBy(item_of(ledger.log_id)).agg(F.count("time").alias("counts"))
     items = materialize(counted.where("counts > 1"))
-    return of_items(log, items, ledger.log_id), materialize(of_items(moves, items, ledger.move_id))
+    return of_items(log, items, ledger.log_id), materialize(moves_of_items(moves, items, ledger))
 
 
 def _sorted_among(moves: DataFrame, counts: DataFrame, items: Column | bool = True) -> DataFrame:

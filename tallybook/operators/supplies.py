@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import midnight
 from tallybook.functions.quantities import grams, rounded_ratio, total, units
 from tallybook.functions.text import fold, folded, greatest_text
-from tallybook.operators.ledger import ITEM, SUPPLY, UNIT_DELTA, item_of, with_item
+from tallybook.operators.ledger import ITEM, SUPPLY, UNIT_DELTA, item_of, lookup_items, with_item
 from tallybook.operators.position import in_vault
-from tallybook.scale.joins import lookup
 from tallybook.scale.running import Nearest, Slicing, Sum, as_of
 from tallybook.scale.sorting import sort_evenly
 from tallybook.schemas import PUBLISHED
@@ -85,7 +84,7 @@ def supply_stage_history(log: DataFrame, moves: DataFrame) -> DataFrame:
     )
     opened = counted.groupBy(ITEM).agg(F.min("time").alias("opened"))
     events = (
-        lookup(changed, opened, ITEM, how="inner")
+        lookup_items(changed, opened, how="inner")
         .where(F.col("time") > F.col("opened"))
         .drop("opened")
         .unionByName(counted.where(F.col("stage") != "").dropna())

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import sheets
-from tallybook.operators.ledger import ITEM, STOCK, Ledger, Openings, combine_totals, item_of, move_totals, of_items
+from tallybook.operators.ledger import (
+    ITEM,
+    STOCK,
+    Ledger,
+    Openings,
+    combine_totals,
+    item_of,
+    move_totals,
+    moves_of_items,
+    of_items,
+)
 from tallybook.plans.ingest import append_new_records, loaded_table
 from tallybook.schemas import PUBLISHED, RECORD_ID
 from tallybook.session import concurrently, materialized
@@ -81,7 +91,7 @@ def _apply_pending(
         recounted, only_moved = touched.where("recounted"), touched.where("NOT recounted")
         merged_log = sheets.merge_counts(of_items(log, touched), of_items(counts.read(), touched))
         whole_ledger = moves.unionByName(movements.read().drop(*RECORD_ID.names))
-        to_total = of_items(whole_ledger, recounted).unionByName(
+        to_total = moves_of_items(whole_ledger, recounted).unionByName(
             of_items(new_moves.drop(*RECORD_ID.names), only_moved)
         )
         with materialized(merged_log.select("inventory_id", "time")) as merged_log, materialized(to_total) as to_total:

@@ -1,4 +1,4 @@
-"""Joins in which no hot key is left to a single task, and none multiplies rows without bound."""
+"""Joining without leaving a hot key to a single task, and finding the keys that should not be joined at all."""
 
 from __future__ import annotations
 
