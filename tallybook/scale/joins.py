@@ -55,23 +55,26 @@ class HotKeys:
 
     Adaptive execution goes by the compressed size of a partition, and so notices a hot key late. For the
     largest tables it pays to read the key column once more. The sample decides only where rows are processed.
+    If the keys have been counted already, pass that table as ``rows``, and its column of counts as ``counted_in``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, spread_by: str):
+    def __init__(self, rows: DataFrame, key: str, spread_by: str, counted_in: str | None = None):
         self.key, self.spread_by = key, spread_by
         task_rows = rows_per_task(rows.sparkSession)
-        rate = min(1.0, SAMPLES_PER_TASK / task_rows)
+        hashed = F.xxhash64(key).alias("hashed")
+        if counted_in:
+            loads = rows.select(hashed, (F.col(counted_in) / task_rows).alias("tasks"))
+        else:
+            rate = min(1.0, SAMPLES_PER_TASK / task_rows)
+            loads = rows.sample(rate, seed=0).groupBy(hashed).agg(F.expr(f"count(*) / {rate * task_rows} AS tasks"))
         most_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         hottest = (
-            rows.sample(rate, seed=0)
-            .groupBy(F.xxhash64(key).alias("hashed"))
-            .agg(F.expr(f"count(*) / {rate * task_rows} AS tasks"))
-            .where(f"tasks > {HOT_SHARE}")
+            loads.where(f"tasks > {HOT_SHARE}")
             .orderBy(F.desc("tasks"))
             .limit(MAX_SALTED_KEYS)
             .selectExpr("hashed", f"least(ceil(tasks * {SLICES_PER_TASK}), {most_salts}) AS salts")
         )
-        self.salts = {hot["hashed"]: int(hot["salts"]) for hot in hottest.toArrow().to_pylist()}
+        self.salts = {hot.hashed: int(hot.salts) for hot in hottest.collect()}
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """As ``lookup``, with each hot key's rows dealt out among several copies of its rows in ``table``."""
