@@ -80,4 +80,5 @@ def chunked(text: Column) -> Column:
 def cut(chunks: Column, start: Column, end: Column) -> Column:
     """The code points of a ``chunked`` text from ``start`` up to but not including ``end``."""
     first, last = (F.floor(place / CHUNK_CHARS).cast("int") for place in (start, end))
-    return F.substring(F.concat_ws("", F.slice(chunks, first + 1, last - first + 1)), start % CHUNK_CHARS + 1, end - start)
+    covering = F.concat_ws("", F.slice(chunks, first + 1, last - first + 1))
+    return F.substring(covering, start % CHUNK_CHARS + 1, end - start)

@@ -42,7 +42,12 @@ def _contents(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return _strings(ids.astype(PACKED_ID), PACKED_ID.itemsize * bounds, pa.binary())
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -102,8 +107,7 @@ class _Encoder:
 
         token_bounds = self._token_bounds(ids)
         bounds = np.searchsorted(token_bounds, text_bounds)
-        columns = [_strings(ids.astype(PACKED_ID), PACKED_ID.itemsize * bounds, pa.binary()) if packed else _lists(ids, bounds)]
-        columns.append(pa.array(np.diff(bounds)))
+        columns = [(_packed if packed else _lists)(ids, bounds), pa.array(np.diff(bounds))]
         if offsets:
             characters_begun = offsets_of(data & 0xC0 != 0x80)
             before_text = np.repeat(characters_begun[text_bounds[:-1]], np.diff(bounds))
@@ -155,7 +159,9 @@ class ByteBpe:
             return lambda texts: encoder.encode(texts, offsets, packed)
 
         results = f"ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-        return with_computed(docs, valid_text("text"), start, results + ", starts array<int>, ends array<int>" * offsets)
+        if offsets:
+            results += ", starts array<int>, ends array<int>"
+        return with_computed(docs, valid_text("text"), start, results)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the bytes that each row's ``ids``, packed or not, stand for as ``decoded``, and as ``decoded_text``.

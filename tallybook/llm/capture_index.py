@@ -110,7 +110,8 @@ def _sorted_runs(entries: DataFrame, run_rows: int) -> DataFrame:
         if size:
             yield sort_and_cut(held)
 
-    return entries.mapInArrow(runs, StructType.fromDDL("shard bigint, size bigint").add("run", ArrayType(entries.schema)))
+    columns = StructType.fromDDL("shard bigint, size bigint").add("run", ArrayType(entries.schema))
+    return entries.mapInArrow(runs, columns)
 
 
 def capture_index(records: DataFrame, shard_rows: int = 200_000) -> DataFrame:

@@ -31,9 +31,12 @@ BLOCKS = HEADINGS | PROSE | frozenset(
     "header hgroup hr html legend li main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open elements that an element ends by starting.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # The tags, and the words in roles, classes and ids, by which pages commonly mark their furniture and their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -169,7 +172,8 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     parser.end_block()
     _settle_regions(parser.elements)
 
-    sizes = np.array([(0, 0), *((len(words), min(1, linked / len(words))) for words, linked, _ in parser.blocks), (0, 0)])
+    measured = [(len(words), min(1, linked / len(words))) for words, linked, _ in parser.blocks]
+    sizes = np.array([(0, 0), *measured, (0, 0)])
     marks = [(e.tag in HEADINGS, e.tag in PROSE, e.furniture, e.article) for _, _, e in parser.blocks]
     marks_article = any(article and not furniture for *_, furniture, article in marks)
     columns = sizes[1:-1], sizes[:-2], sizes[2:], np.reshape(marks, (-1, 4)), np.full((len(marks), 1), marks_article)

@@ -57,7 +57,8 @@ def _page(style: str, chance: random.Random) -> str:
         return chance.choices(list(options), options.values())[0]
 
     story = f"<h1>{text(KEPT, 1, 12)}</h1>" + "".join(passage() for _ in range(chance.randint(1, 9)))
-    remarks = "".join(f"<div>{link(DROPPED, 2)}</div><p>{text(DROPPED, 3, 40)}</p>" for _ in range(chance.randint(1, 3)))
+    readers = range(chance.randint(1, 3))
+    remarks = "".join(f"<div>{link(DROPPED, 2)}</div><p>{text(DROPPED, 3, 40)}</p>" for _ in readers)
     return "".join(
         [
             part("notice", f"{text(DROPPED, 6, 25)} {link(DROPPED, 3)}", 0.5),

@@ -160,7 +160,8 @@ def _classified(docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
     )
     sets = stored(rare_first_sets(texts, n_words, min_shared=threshold))
     nodes = texts.select("node", "digest", "n_rows", seniority("digest").alias("own"))
-    linked = _linked_groups(sets, Fraction(threshold).limit_denominator(10**6)).join(nodes.select("node", "own"), "node")
+    groups = _linked_groups(sets, Fraction(threshold).limit_denominator(10**6))
+    linked = groups.join(nodes.select("node", "own"), "node")
     leaders = stored(linked.groupBy("group").agg(F.min("own").alias("leader"), F.count("*").alias("n_rows")))
     led = join_counted(linked, leaders, "group", spread_by="node").select("node", "leader")
     classes = (

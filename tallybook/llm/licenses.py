@@ -151,7 +151,8 @@ def _undisputed(found: Column) -> Column:
     """Related licenses have much the same notice, so of overlapping matches only the best explanations count."""
 
     def is_outdone(own: Column) -> Column:
-        return F.exists(found, lambda o: (o["fit"] > own["fit"]) & (o["start"] < own["end"]) & (own["start"] < o["end"]))
+        rivals = F.filter(found, lambda other: (other["start"] < own["end"]) & (own["start"] < other["end"]))
+        return F.array_max(rivals["fit"]) > own["fit"]
 
     return F.transform(F.filter(found, lambda own: ~is_outdone(own)), lambda own: own.dropFields("fit"))
 
@@ -171,9 +172,8 @@ def scan_licenses(
     catalogue = stored(_catalogue(templates, min_containment))
     needed = share_of(F.size("wanted"), min_containment)
     shared, lacking = F.col("best.shared"), F.col("best.lacking")
-    match = F.struct(
-        "best.start", "best.end", "license", (shared / (shared + lacking)).alias("containment"), (shared - lacking).alias("fit")
-    )
+    containment, fit = shared / (shared + lacking), shared - lacking
+    match = F.struct("best.start", "best.end", "license", containment.alias("containment"), fit.alias("fit"))
     verified = (
         join_small(_passages(docs, catalogue, banding), catalogue.drop("text"), "template")
         .where(F.size(F.array_intersect("shingles", "wanted")) >= needed)

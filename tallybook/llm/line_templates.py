@@ -53,7 +53,7 @@ def _wording(line: Column) -> Column:
     """A line with its variable fields masked. One that has nothing else, like a row of figures, stays as it is."""
 
     def choose(tokens: Column) -> Column:
-        return let(_masked(tokens), lambda masked: F.when(F.exists(masked, lambda t: t != WILDCARD), masked).otherwise(tokens))
+        return F.when(F.forall(tokens, lambda token: token.rlike(VARIABLE_FIELD)), tokens).otherwise(_masked(tokens))
 
     return F.array_join(let(matches(line, r"\S+"), choose), " ")
 
@@ -97,7 +97,7 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     cells = (
         variants.withColumn("tokens", F.split("wording", " "))
         .withColumn("n_tokens", F.size("tokens"))
-        .select("leaf", "variant", "documents", "n_lines", "n_tokens", F.posexplode("tokens").alias("position", "token"))
+        .selectExpr("leaf", "variant", "documents", "n_lines", "n_tokens", "posexplode(tokens) AS (position, token)")
         .withColumn("cell", F.xxhash64("leaf", "position", "token"))
     )
     support = cells.groupBy("cell").agg(F.sum("documents").alias("support"), F.count("*").alias("n_rows"))

@@ -32,7 +32,7 @@ def decide(tree: Split | bool, features: list[float]) -> bool:
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 8, min_leaf: int = 3) -> Split | bool:
-    """Fit a tree greedily by Gini impurity. Ties go to the earlier feature, and a tied or empty leaf keeps its blocks."""
+    """Fit a tree by Gini impurity. Ties go to the earlier feature, and a tied or empty leaf keeps its blocks."""
     size, kept = len(labels), labels.sum()
     verdict = bool(2 * kept >= size)
     if depth == 0 or kept in (0, size):
@@ -62,7 +62,8 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 
     declared = f"blocks array<struct<text string, {', '.join(f'{name} double' for name in FEATURES)}>>"
     flat = with_computed(pages.select("page_id", "html"), valid_text("html"), lambda: flatten, declared)
-    return flat.select("page_id", F.posexplode("blocks").alias("block_no", "block")).select("page_id", "block_no", "block.*")
+    numbered = flat.select("page_id", F.posexplode("blocks").alias("block_no", "block"))
+    return numbered.select("page_id", "block_no", "block.*")
 
 
 def train_tree(labelled: DataFrame, max_examples: int = 100_000) -> Split | bool:

@@ -85,7 +85,8 @@ class Ftrl:
 
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far; zero where the pull is under ``l1``."""
-        return -np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+        stiffness = (self.beta + np.sqrt(squares)) / self.alpha + self.l2
+        return -np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0) / stiffness
 
     def fit(self, examples: list[tuple[np.ndarray, np.ndarray, float]], size: int) -> np.ndarray:
         """The weights after passing over the (places, values, label) examples, in a fixed random order."""
@@ -163,7 +164,8 @@ def train_quality_model(
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
     )
-    vectors = with_computed(examples, valid_text("text"), lambda: features.vectors, "places array<int>, values array<float>")
+    sparse = "places array<int>, values array<float>"
+    vectors = with_computed(examples, valid_text("text"), lambda: features.vectors, sparse)
     in_order = stored(vectors.drop("text")).coalesce(1).sortWithinPartitions("doc_id")
     fitted = in_order.mapInArrow(partial(_fit, features=features, optimizer=optimizer), "weights binary").collect()
     weights = np.frombuffer(fitted[0].weights, "<f4") if fitted else np.zeros(1 << features.bits, np.float32)

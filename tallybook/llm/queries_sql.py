@@ -12,7 +12,8 @@ shingles AS (
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (
-    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY a, b
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY a, b
 ),
 links AS (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
@@ -21,7 +22,8 @@ links AS (
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, size AS n_shingles, min(other) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, size
+SELECT doc_id, size AS n_shingles, min(other) AS component_id
+FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, size
 """
 
 _WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -31,7 +33,8 @@ WITH
 docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, words, least(len(words), 10) AS n FROM (SELECT item_id, {_WORDS} AS words FROM benchmark)),
 windows AS (
-    SELECT item_id, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS passage
+    SELECT item_id, n,
+           unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS passage
     FROM items WHERE n > 0
 ),
 stretches AS (

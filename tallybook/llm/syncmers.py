@@ -37,25 +37,29 @@ class Syncmers:
         The text is padded at both ends, so that even one token has an anchor; positions may thus be negative.
         A null text, or one without tokens, has none.
         """
-        k, s = self.k, self.s
-        padding = F.array_repeat(F.lit(0).cast("bigint"), k - 1)
+        margin = self.k - 1
+        padding = F.array_repeat(F.lit(0).cast("bigint"), margin)
         tokens = F.transform(matches(F.coalesce(text, F.lit("")), self.token), lambda token: F.xxhash64(token))
 
         def choose(padded: Column) -> Column:
-            def closed(inner: Column) -> Column:
-                starts = indexes(F.when(F.size(padded) > 2 * (k - 1), F.size(padded) - k + 1))
-                return F.filter(starts, lambda i: F.least(inner[i], inner[i + k - s]) == least_within(inner, i))
+            def anchor(start: Column) -> Column:
+                run = F.slice(padded, start + 1, self.k)
+                return F.struct(F.xxhash64(run).alias("hash"), (start - margin).alias("position"))
 
-            def least_within(inner: Column, i: Column) -> Column:
-                return F.array_min(F.slice(inner, i + 1, k - s + 1))
+            starts = indexes(F.when(F.size(padded) > 2 * margin, F.size(padded) - self.s + 1))
+            inner = F.transform(starts, lambda start: F.xxhash64(*[padded[start + i] for i in range(self.s)]))
+            return F.transform(let(inner, self._closed_starts), anchor)
 
-            def anchor(i: Column) -> Column:
-                return F.struct(F.xxhash64(F.slice(padded, i + 1, k)).alias("hash"), (i - (k - 1)).alias("position"))
+        return let(F.concat(padding, tokens, padding), choose)
 
-            runs = F.transform(indexes(F.size(padded) - s + 1), lambda i: F.xxhash64(*[padded[i + j] for j in range(s)]))
-            return F.transform(let(runs, closed), anchor)
+    def _closed_starts(self, inner: Column) -> Column:
+        """Where the closed syncmers start, given the hash of the ``inner`` run at every place."""
+        last = self.k - self.s
 
-        return let(F.concat(padding, tokens, padding), choose)
+        def is_closed(start: Column) -> Column:
+            return F.least(inner[start], inner[start + last]) == F.array_min(F.slice(inner, start + 1, last + 1))
+
+        return F.filter(indexes(F.size(inner) - last), is_closed)
 
     def shared_passages(self, anchors: Column, others: Column) -> Column:
         """The passages that two texts share: ``start`` in the one, ``other_start`` in the other, and ``n_tokens``.
@@ -95,7 +99,8 @@ class Syncmers:
 def likeness(anchors: Column, others: Column) -> Column:
     """The Jaccard similarity of two texts' distinct anchor hashes, wherever they stand; 1 if neither has any."""
     own, other = anchors["hash"], others["hash"]
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(own, other)), F.size(F.array_union(own, other))), F.lit(1.0))
+    in_both, in_either = F.size(F.array_intersect(own, other)), F.size(F.array_union(own, other))
+    return F.coalesce(F.try_divide(in_both, in_either), F.lit(1.0))
 
 
 def to_fingerprint(anchors: Column) -> Column:

@@ -101,12 +101,13 @@ def _write(batches: Batches, folder: str, archive_bytes: int) -> Batches:
                 n_records += 1
                 if n_bytes >= archive_bytes:
                     break
-        yield pa.RecordBatch.from_pydict({"archive": [archive], "n_records": [n_records], "n_bytes": [n_bytes]}, MANIFEST)
+        yield pa.record_batch([[archive], [n_records], [n_bytes]], schema=MANIFEST)
 
 
 def utc_text(time: Column, pattern: str) -> Column:
     """A timestamp as text in UTC, whatever the session's time zone."""
-    return F.date_format(F.timestamp_add("SECOND", F.unix_seconds(time), F.lit("1970-01-01").cast("timestamp_ntz")), pattern)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.date_format(F.timestamp_add("SECOND", F.unix_seconds(time), epoch), pattern)
 
 
 def write_archives(
@@ -218,6 +219,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """
     schema = RECORD if payloads else RECORD.remove(RECORD.get_field_index("payload"))
     files = archives.select("archive").dropna().distinct()
-    records = files.repartition(max(1, files.count())).mapInArrow(partial(_read, schema=schema), from_arrow_schema(schema))
+    one_per_task = files.repartition(max(1, files.count()))
+    records = one_per_task.mapInArrow(partial(_read, schema=schema), from_arrow_schema(schema))
     kinds = {"captured_at": "timestamp", "page_id": "bigint", "refers_to": "bigint", "payload_bytes": "bigint"}
     return records.withColumns({name: F.col(name).try_cast(kind) for name, kind in kinds.items()})

@@ -57,9 +57,11 @@ def test_equals_brute_force(request, name, share):
 def test_contaminated_rows_go(spark):
     item = prose("item", 15)
     rows = [(1, f"Look: {item}"), (1, "clean"), (None, item), (2, None), (2, None)]
-    assert sorted(drop_contaminated(documents(spark, rows), benchmark_of(spark, [(1, item)])).collect()) == [rows[1], *rows[3:]]
+    kept = drop_contaminated(documents(spark, rows), benchmark_of(spark, [(1, item)]))
+    assert sorted(kept.collect()) == [rows[1], *rows[3:]]
 
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
-    assert find_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, [])).collect() == [(1, "a b", 2, [], [])]
+    unchallenged = find_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, []))
+    assert unchallenged.collect() == [(1, "a b", 2, [], [])]

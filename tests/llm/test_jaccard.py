@@ -33,7 +33,9 @@ def edited(text, chance, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize(("name", "n_words", "threshold"), [("spark", 4, 0.85), ("cramped_spark", 5, 0.8), ("spark", 1, 0.9)])
+@pytest.mark.parametrize(
+    ("name", "n_words", "threshold"), [("spark", 4, 0.85), ("cramped_spark", 5, 0.8), ("spark", 1, 0.9)]
+)
 def test_equals_brute_force(request, monkeypatch, name, n_words, threshold):
     monkeypatch.setattr(jaccard, "TILE_SIDE", 8)
     chance = random.Random(n_words)
@@ -43,13 +45,19 @@ def test_equals_brute_force(request, monkeypatch, name, n_words, threshold):
     rows = with_odd_rows([*texts, texts[0].replace("a", "A").replace(" ", "\t\n"), "Ñ b", "ñ b", "", None])
     docs = with_clashing_columns(documents(request.getfixturevalue(name), rows))
     result = near_duplicate_groups(docs, n_words, threshold).collect()
-    assert Counter((r.doc_id, r.text, r.n_shingles, r.component_id) for r in result) == brute_force(rows, n_words, threshold)
+    found = Counter((row.doc_id, row.text, row.n_shingles, row.component_id) for row in result)
+    assert found == brute_force(rows, n_words, threshold)
     assert clashing_columns_survive(result)
 
 
 def test_a_large_group_needs_few_pairs_and_none_twice(spark, monkeypatch):
     tried, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: tried.extend(pairs.collect()) or verify(pairs, *rest))
+
+    def note_and_verify(pairs, *rest):
+        tried.extend(pairs.collect())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", note_and_verify)
     words = prose("base", 200).split()
     texts = [" ".join([*words[: n % 200], f"edit{n}", *words[n % 200 :]]) for n in range(1500)]
     result = near_duplicate_groups(documents(spark, enumerate(texts)))

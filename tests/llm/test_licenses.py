@@ -33,7 +33,8 @@ def test_equals_brute_force_on_reworded_notices(session):
         return " ".join(edits).title()
 
     texts = [f"{prose(n, n % 23)}. {reworded(templates[n % 6][1])}, {prose(-n, n % 5)}" for n in range(180)]
-    catalogue = session.createDataFrame([*templates, templates[0], (None, "a b c"), ("short", "a b"), ("none", None)], "license string, text string")
+    odd_templates = [templates[0], (None, "a b c"), ("short", "a b"), ("none", None)]
+    catalogue = session.createDataFrame(templates + odd_templates, "license string, text string")
     result = scan_licenses(with_clashing_columns(documents(session, with_odd_rows(texts))), catalogue).collect()
     assert len(result) == len(with_odd_rows(texts)) and clashing_columns_survive(result)
     for row in result:

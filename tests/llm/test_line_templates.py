@@ -21,7 +21,8 @@ def plain_dedup(rows, keep_first):
         return (len(tokens), *masked[:2]), tuple(masked if set(masked) - {"<*>"} else tokens)
 
     lines = {row: [parse(line) for line in (row[1] or "").split("\n")] for row in rows}
-    support = Counter((leaf, *cell) for own in lines.values() for leaf, tokens in set(own) for cell in enumerate(tokens))
+    distinct = [line for own in lines.values() for line in set(own)]
+    support = Counter((leaf, *cell) for leaf, tokens in distinct for cell in enumerate(tokens))
 
     def template(leaf, tokens):
         counts = [support[(leaf, *cell)] for cell in enumerate(tokens)]

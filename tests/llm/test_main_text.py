@@ -27,7 +27,9 @@ PAGES = {
     <h2>Title</h2><p>{ONE}</p><ul><li>first<li>second</ul></div><div class="comment">{NOISE}</div></div>""": (
         f"Title\n{ONE}\nfirst\nsecond"
     ),
-    f"<div>{LINKS}</div><div><h1>Title</h1><p>{ONE}</p><p>Yes.</p></div><div><p>{NOISE}</p></div>": f"Title\n{ONE}\nYes.",
+    f"<div>{LINKS}</div><div><h1>Title</h1><p>{ONE}</p><p>Yes.</p></div><div><p>{NOISE}</p></div>": (
+        f"Title\n{ONE}\nYes."
+    ),
     f"{LINKS}<p>{ONE}</p><p>In between.</p><p>{TWO}</p>{LINKS}<div>All of it ours</div>": f"{ONE}\nIn between.\n{TWO}",
     f"<form><nav>{LINKS}</nav><article><h1>Wrapped</h1><p>{ONE}</p></article></form>": f"Wrapped\n{ONE}",
     f"</div></html><![odd]><article><p>{ONE}</span> &#{'9' * 5000};": f"{ONE} \ufffd",
@@ -40,7 +42,8 @@ PAGES = {
 
 
 def pages_of(spark, htmls):
-    return spark.createDataFrame([(n or None, None, page) for n, page in enumerate(htmls)], "page_id bigint, url string, html string")
+    rows = [(n or None, None, page) for n, page in enumerate(htmls)]
+    return spark.createDataFrame(rows, "page_id bigint, url string, html string")
 
 
 def test_pages_by_hand(spark):

@@ -40,7 +40,8 @@ def plain_spans(text):
 
 
 def test_entities_equal_the_plain_patterns(spark):
-    parts = "a@b.c _x@y-1.z. @ 10.0.0.255 1.2.3.256 0001.2.3.4 4111-1111-1111-1111 + 000000 +1(555)010-9999 . - 7 é 😀".split()
+    parts = "a@b.c _x@y-1.z. @ 10.0.0.255 1.2.3.256 0001.2.3.4 4111-1111-1111-1111 000000 +1(555)010-9999".split()
+    parts += "+.-7é😀"
     chance = random.Random(2)
     texts = ["".join(chance.choices([*parts, " ", " ", "\n"], k=chance.randint(1, 200))) for _ in range(200)]
     texts += ["1 " * 50_000, "a@" + "b." * 50_000 + "c", " ".join(f"u{n}@h.org" for n in range(5_000))]

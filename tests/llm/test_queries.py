@@ -17,7 +17,10 @@ FOOTER = "Sent from my own phone at {}:00"
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS), (queries.benchmark_leaks, queries_sql.BENCHMARK_LEAKS)],
+    [
+        (queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS),
+        (queries.benchmark_leaks, queries_sql.BENCHMARK_LEAKS),
+    ],
     ids=["similar_documents", "benchmark_leaks"],
 )
 def test_reports_match_their_sql(spark, sample_inputs, query, sql):

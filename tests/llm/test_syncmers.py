@@ -8,7 +8,14 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tallybook.llm.syncmers import Syncmers, from_fingerprint, likeness, with_fingerprints
-from tests.llm.corpora import clashing_columns_survive, documents, prose, runs_python, with_clashing_columns, with_odd_rows
+from tests.llm.corpora import (
+    clashing_columns_survive,
+    documents,
+    prose,
+    runs_python,
+    with_clashing_columns,
+    with_odd_rows,
+)
 
 
 def spark_hash(parts):

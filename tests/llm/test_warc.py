@@ -59,8 +59,9 @@ def test_the_index_is_in_one_order_even_within_a_hot_url(session):
     chance = random.Random(6)
     urls = [None, "no url", *["https://www.hot.test/"] * 20, *(f"http://s{n % 7}.test/{n}" for n in range(40))]
     rows = [(chance.choice(urls), chance.choice([None, *range(50)]), "a", n % 1900, "d") for n in range(2000)]
-    records = session.createDataFrame(rows + rows[:5], "url string, second int, archive string, offset int, payload_digest string")
-    index = capture_index(with_clashing_columns(records.withColumn("captured_at", F.timestamp_seconds("second"))), shard_rows=40)
+    columns = "url string, second int, archive string, offset int, payload_digest string"
+    records = session.createDataFrame(rows + rows[:5], columns).withColumn("captured_at", F.timestamp_seconds("second"))
+    index = capture_index(with_clashing_columns(records), shard_rows=40)
     result = index.orderBy("position").collect()
     keys = [(row.url_key, -1 if row.second is None else row.second, row.offset) for row in result]
     assert keys == sorted(keys) and [row.position for row in result] == list(range(2005))
