@@ -54,7 +54,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of an item of the table ``benchmark``, or all of a shorter one.
+    """Drop the documents that hold ten consecutive words of a ``benchmark`` item, or all of a shorter one.
 
     Null and empty texts stay, and repeated rows share their fate.
     """
