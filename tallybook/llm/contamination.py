@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import any_of, indexes, let, matches, share_of
-from tallybook.llm.frames import join_small, stored, texts_of, unwrapped, wrapped, wrapped_text
+from tallybook.llm.frames import join_findings, join_small, stored, texts_of, unwrapped, wrapped, wrapped_text
 from tallybook.scale.joins import lookup
 
 SHINGLE_WORDS = 3
@@ -103,7 +103,7 @@ def _occurrences(texts: DataFrame, item_windows: DataFrame, min_containment: flo
         )
 
     verified = let(_words(F.col("text")), lambda words: F.filter("candidates", lambda c: is_contained(words, c)))
-    return lookup(texts, stored(candidates), "doc_key", how="inner").select("doc_key", F.inline(verified))
+    return join_findings(texts, candidates, how="inner").select("doc_key", F.inline(verified))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float) -> DataFrame:
@@ -120,7 +120,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window_words: int, min_contain
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    return stored(hit_words.join(items, "doc_key"))
+    return hit_words.join(items, "doc_key")
 
 
 def find_contamination(
@@ -138,7 +138,7 @@ def find_contamination(
     """
     counted = wrapped(docs).withColumn("n_words", F.regexp_count(wrapped_text(), F.lit(WORD)).cast("bigint"))
     return unwrapped(
-        lookup(counted, _leaks(docs, benchmark, window_words, min_containment), "doc_key"),
+        join_findings(counted, _leaks(docs, benchmark, window_words, min_containment)),
         n_words=F.col("n_words"),
         hit_words=F.coalesce("hit_words", F.array()),
         item_ids=F.coalesce("item_ids", F.array()),
@@ -150,4 +150,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` hits no word. Null and empty texts stay."""
     leaks = _leaks(docs, benchmark, window_words, min_containment).select("doc_key")
-    return unwrapped(lookup(wrapped(docs), leaks, "doc_key", how="anti"))
+    return unwrapped(join_findings(wrapped(docs), leaks, how="anti"))

@@ -63,6 +63,14 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to a table with at most one small row per ``doc_key``.
+
+    That table grows with the corpus, so it is never broadcast. Hashing its partitions spares sorting the texts.
+    """
+    return lookup(rows, stored(findings).hint("shuffle_hash"), "doc_key", how=how)
+
+
 def join_counted(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a stored ``table`` whose ``n_rows`` says how many of them have each key; hot keys are salted."""
     return HotKeys(table, key, spread_by, counted_in="n_rows").lookup(rows, table.drop("n_rows"), how)

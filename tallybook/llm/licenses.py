@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import indexes, let, matches, share_of
-from tallybook.llm.frames import join_small, stored, texts_of, unwrapped, wrapped
+from tallybook.llm.frames import join_findings, join_small, stored, texts_of, unwrapped, wrapped
 from tallybook.llm.license_texts import common_licenses
 from tallybook.scale.joins import lookup
 
@@ -122,7 +122,7 @@ def _passages(docs: DataFrame, catalogue: DataFrame, banding: Banding) -> DataFr
         return F.struct(place["template"].alias("template"), place["first"].alias("first"), shingles.alias("shingles"))
 
     passages = let(_words(F.col("text")), lambda words: F.transform("places", lambda place: passage(words, place)))
-    return lookup(texts, stored(retrieved), "doc_key", how="inner").select("doc_key", F.inline(passages))
+    return join_findings(texts, retrieved, how="inner").select("doc_key", F.inline(passages))
 
 
 def _best_span() -> Column:
@@ -187,7 +187,7 @@ def scan_licenses(
     )
     found = F.coalesce("matches", F.array().cast(MATCHES))
     return unwrapped(
-        lookup(wrapped(docs), stored(verified), "doc_key"),
+        join_findings(wrapped(docs), verified),
         licenses=F.sort_array(F.array_distinct(found["license"])),
         matches=found,
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import any_of, chunked, count_below, cut, let, located_matches, matches, running
-from tallybook.llm.frames import join_small, stored, texts_of, unwrapped, wrapped, wrapped_text
+from tallybook.llm.frames import join_findings, join_small, stored, texts_of, unwrapped, wrapped, wrapped_text
 from tallybook.scale.joins import lookup
 
 # A run of letters and digits.
@@ -228,7 +228,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         added = let(blanked, lambda rest: _term_spans(rest, F.col("revealing"), len(policy.kinds)))
         return F.when(F.isnull("revealing"), entities).otherwise(F.sort_array(F.concat(entities, added)))
 
-    marked = lookup(wrapped(docs), stored(exposed), "doc_key")
+    marked = join_findings(wrapped(docs), exposed)
     marked = marked.withColumn("spans", let(entity_spans(text, policy.kinds), with_terms))
     spans = F.col("spans")
     return unwrapped(marked, spans=spans, sanitized=_splice(text, spans, lambda span, length: span["replacement"]))
