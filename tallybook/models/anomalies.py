@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.quantities import or_zero
 from tallybook.models.fitting import histogram, quartiles
 from tallybook.models.unit_weights import grams_per_unit
 from tallybook.operators.ledger import DELTAS, GROSS_DELTA, NET_DELTA, UNIT_DELTA, item_of, lookup_items, with_item
@@ -19,8 +20,8 @@ from tallybook.session import materialize
 MIN_SPREAD = {"size": 0.4, "net_per_unit": 0.15, "gross_per_unit": 0.15}
 # Traits are counted in bins of this relative width.
 TOLERANCE = 0.05
-# A SKU with fewer movements than this is compared with all goods of its kind.
-MIN_OBSERVED = 12
+# What is usual for all goods of a SKU's kind weighs as much as this many of the SKU's own movements.
+KIND_WEIGHT = 0.25
 # The interquartile range of a normal distribution, in standard deviations.
 QUARTILE_RANGE = 1.349
 SUSPICIOUS_SCORE = 3.5
@@ -47,21 +48,27 @@ def _traits() -> dict[str, Column]:
 
 
 def _habits(bins: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """A column ``name`` with the usual log value and spread of each trait, per group of ``keys``."""
+    """A column ``name`` with the usual log value, spread and number of each trait, per group of ``keys``."""
     usual = F.struct(
-        F.log("median").alias("centre"), (F.log(F.col("high") / F.col("low")) / QUARTILE_RANGE).alias("spread")
+        F.log("median").alias("centre"),
+        (F.log(F.col("high") / F.col("low")) / QUARTILE_RANGE).alias("spread"),
+        "observed",
     )
     per_trait = [F.max(F.when(F.col("trait") == trait, usual)).alias(trait) for trait in MIN_SPREAD]
-    return (
-        quartiles(bins, [*keys, "trait"], "value")
-        .where(F.col("observed") >= MIN_OBSERVED)
-        .groupBy(*keys)
-        .agg(F.struct(*per_trait).alias(name))
-    )
+    return quartiles(bins, [*keys, "trait"], "value").groupBy(*keys).agg(F.struct(*per_trait).alias(name))
+
+
+def _blend(of_sku: Column, of_kind: Column) -> tuple[Column, Column]:
+    """The centre and spread of a mixture of two habits, in which the SKU's grows with each of its movements."""
+    observed, own = or_zero(of_sku["observed"]), F.coalesce(of_sku, of_kind)
+    weight = observed / (observed + KIND_WEIGHT)
+    gap = of_kind["centre"] - own["centre"]
+    variance = weight * own["spread"] ** 2 + (1 - weight) * (of_kind["spread"] ** 2 + weight * gap**2)
+    return own["centre"] + (1 - weight) * gap, F.sqrt(variance)
 
 
 def _expectations(log: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per item, the centre and spread of each trait: its SKU's, or else those of all goods of its kind."""
+    """Per item, the centre and spread of each trait: its SKU's, blended with those of all goods of its kind."""
     items = materialize(_items(log))
     movements = lookup_items(with_item(moves), items, how="inner").withColumns(_traits())
     observations = movements.unpivot([SKU, "weighed"], list(MIN_SPREAD), "trait", "value")
@@ -72,9 +79,8 @@ def _expectations(log: DataFrame, moves: DataFrame) -> DataFrame:
 
     expected = []
     for trait, least_spread in MIN_SPREAD.items():
-        usual = F.coalesce(f"of_sku.{trait}", f"of_kind.{trait}")
-        spread = F.greatest(usual["spread"], F.lit(least_spread))
-        expected += [usual["centre"].alias(f"{trait}_centre"), spread.alias(f"{trait}_spread")]
+        centre, spread = _blend(F.col(f"of_sku.{trait}"), F.col(f"of_kind.{trait}"))
+        expected += [centre.alias(f"{trait}_centre"), F.greatest(spread, F.lit(least_spread)).alias(f"{trait}_spread")]
     known = lookup(items, _habits(bins, [SKU, "weighed"], "of_sku"), SKU, "weighed").join(of_kind, "weighed", "left")
     return known.select(*items.columns, *expected)
 

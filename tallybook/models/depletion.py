@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import days_until, midnight
 from tallybook.functions.quantities import from_hundredths, to_hundredths, total, units
-from tallybook.models.fitting import fit_linear
+from tallybook.models.fitting import fit_log_odds
 from tallybook.operators.ledger import ITEM, UNIT_DELTA, item_of, lookup_items
 from tallybook.session import materialize
 
 HORIZON_DAYS = 31
-# The model learns from this many periods before the cutoff, whose outcomes were known by then.
-PAST_PERIODS = 3
-# With fewer examples of either outcome than this, the risk is the plain pressure of recent use.
-MIN_EXAMPLES = 10
+# Before any example, the risk is taken to equal the pressure of recent use, at these values of it.
+PRIOR_PRESSURES = (0.1, 0.5, 0.9)
 # Features run from 0 to about 1, and are learned from in steps of this size.
 FEATURE_GRID = 0.05
 LARGEST_MAGNITUDE = 8
@@ -56,9 +53,9 @@ def _standings(log: DataFrame, moves: DataFrame, days: list[date]) -> DataFrame:
     )
 
 
-def _outlooks(log: DataFrame, moves: DataFrame, cutoff: date) -> DataFrame:
+def _outlooks(log: DataFrame, moves: DataFrame, cutoff: date, past_periods: int) -> DataFrame:
     """Each stocked item's past and its fate, as seen from the cutoff (period 0) and from earlier starts."""
-    days = [cutoff - timedelta(days=back * HORIZON_DAYS) for back in range(-1, PAST_PERIODS + 2)]
+    days = [cutoff - timedelta(days=back * HORIZON_DAYS) for back in range(-1, past_periods + 2)]
     period = F.col("period")
     at_end, at_start, earlier = (F.col("standings")[period + step] for step in range(3))
 
@@ -67,7 +64,7 @@ def _outlooks(log: DataFrame, moves: DataFrame, cutoff: date) -> DataFrame:
 
     return (
         _standings(log, moves, days)
-        .withColumn("period", F.explode(F.lit(list(range(PAST_PERIODS + 1)))))
+        .withColumn("period", F.explode(F.lit(list(range(past_periods + 1)))))
         .where(at_start["balance"] > 0)
         .select(
             ITEM,
@@ -86,24 +83,22 @@ def _share_used(used: Column) -> Column:
     return used / (used + F.col("units_at_cutoff"))
 
 
-def depletion_risk(log: DataFrame, moves: DataFrame, cutoff: date) -> DataFrame:
+def depletion_risk(log: DataFrame, moves: DataFrame, cutoff: date, past_periods: int = 3) -> DataFrame:
     """The probability that each item in stock before the day ``cutoff`` has no units left 31 days later.
 
     A logistic regression learns it from how items fared in earlier periods, given their balance, their use
     and how long they had lain still. Records from the cutoff on decide ``ran_out``, and nothing else.
+    ``past_periods`` bounds the labelled examples: each item gives one for each of that many periods of 31 days.
     """
-    outlooks = materialize(_outlooks(log, moves, cutoff))
+    outlooks = materialize(_outlooks(log, moves, cutoff, past_periods))
     # An item younger than a period has had less time to be used.
     days_observed = F.least(F.col("age_days") + 2, F.lit(HORIZON_DAYS))
-    risk = pressure = _share_used(F.col("used_lately") * HORIZON_DAYS / days_observed)
-
-    examples = outlooks.where(F.col("period") > 0)
-    outcomes = examples.agg(F.count_if("ran_out"), F.count_if(~F.col("ran_out"))).first()
-    if min(outcomes) >= MIN_EXAMPLES:
-        magnitudes = [F.log1p(name) / LARGEST_MAGNITUDE for name in ("units_at_cutoff", "idle_days", "age_days")]
-        features = [pressure, _share_used(F.col("used_ever")), *magnitudes]
-        log_odds = fit_linear(LogisticRegression(regParam=0.001), examples, features, F.col("ran_out"), FEATURE_GRID)
-        risk = 1 / (1 + F.exp(-log_odds))
+    pressure = _share_used(F.col("used_lately") * HORIZON_DAYS / days_observed)
+    magnitudes = [F.log1p(name) / LARGEST_MAGNITUDE for name in ("units_at_cutoff", "idle_days", "age_days")]
+    features = [pressure, _share_used(F.col("used_ever")), *magnitudes]
+    prior = {(chance, *[0.5] * (len(features) - 1)): chance for chance in PRIOR_PRESSURES}
+    log_odds = fit_log_odds(outlooks.where(F.col("period") > 0), features, F.col("ran_out"), FEATURE_GRID, prior)
+    risk = 1 / (1 + F.exp(-log_odds))
     return outlooks.where(F.col("period") == 0).select(
         F.col(ITEM).alias("inventory_id"), "units_at_cutoff", "ran_out", risk.alias("risk")
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,22 +45,39 @@ def quartiles(bins: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def fit_linear(
-    estimator: Estimator, examples: DataFrame, features: Sequence[Column], label: Column, grid: float | None = None
+def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence[Column]) -> Column:
+    terms = (feature * round(weight, COEFFICIENT_DECIMALS) for feature, weight in zip(features, weights))
+    return sum(terms, F.lit(round(intercept, COEFFICIENT_DECIMALS)))
+
+
+def fit_ridge(examples: DataFrame, features: Sequence[Column], label: Column, penalty: float) -> Column:
+    """A least-squares fit in one pass, as an expression.
+
+    The ``penalty`` on the squared coefficients does not grow with the examples. So the fit is zero without any,
+    and follows them ever more closely as they become many.
+    """
+    terms = examples.select(F.array(F.lit(1.0), *features, label).alias("x"))
+    size = len(features) + 1
+    sums = terms.selectExpr(*[f"nvl(sum(x[{i}] * x[{j}]), 0)" for i in range(size) for j in range(size + 1)]).first()
+    moments = np.reshape(tuple(sums), (size, size + 1))
+    intercept, *weights = np.linalg.solve(moments[:, :-1] + penalty * np.eye(size), moments[:, -1]).tolist()
+    return _weighted_sum(intercept, weights, features)
+
+
+def fit_log_odds(
+    examples: DataFrame, features: Sequence[Column], label: Column, grid: float, prior: Mapping[tuple, float]
 ) -> Column:
-    """Fit a linear model with Spark ML, and return its weighted sum of the features as an expression.
+    """A logistic regression's log odds, as an expression.
 
-    With a ``grid``, features are rounded to multiples of it for the fit, and equal examples become one with
-    a weight. An estimator that takes many passes then reads a table of bounded size in each of them.
+    Features are rounded to multiples of ``grid`` for the fit, and equal examples become one with a weight, so each
+    pass reads a table of bounded size. ``prior`` gives the probability to expect for some values of the features.
+    Each of its entries weighs as much as one example, which makes the fit defined for any number of them.
     """
     names = [f"feature_{place}" for place in range(len(features))]
-    values = features if grid is None else [F.rint(feature / grid) * grid for feature in features]
-    training = examples.select(*values, label.cast("double")).toDF(*names, "label")
-    if grid is not None:
-        training = materialize(training.groupBy(*training.columns).count())
-        estimator = estimator.copy().setWeightCol("count")
+    rounded = examples.select(*[F.rint(feature / grid) * grid for feature in features], label.cast("double"))
+    beliefs = [(*values, *outcome) for values, chance in prior.items() for outcome in ((1, chance), (0, 1 - chance))]
+    believed = examples.sparkSession.sql("VALUES " + ", ".join(map(str, beliefs)))
+    training = materialize(rounded.toDF(*names, "label").groupBy(*names, "label").count().union(believed))
+    estimator = LogisticRegression(regParam=0.001, weightCol="count")
     model = estimator.fit(training.withColumn("features", array_to_vector(F.array(*names))))
-    score = F.lit(round(model.intercept, COEFFICIENT_DECIMALS))
-    for feature, weight in zip(features, model.coefficients.toArray().tolist()):
-        score = score + feature * round(weight, COEFFICIENT_DECIMALS)
-    return score
+    return _weighted_sum(model.intercept, model.coefficients.toArray().tolist(), features)

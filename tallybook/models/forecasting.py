@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +11,24 @@ from tallybook.functions.columns import computed_once
 from tallybook.functions.dates import months_until, ship_date
 from tallybook.functions.quantities import from_hundredths, to_hundredths, total, units
 from tallybook.functions.text import fold
-from tallybook.models.fitting import fit_linear
+from tallybook.models.fitting import fit_ridge
 from tallybook.operators.orders import CUSTOMER_SKU, with_customer_sku
 from tallybook.scale.joins import lookup
 from tallybook.session import materialize
 
 QUARTER = 3
 QUARTERS_PER_YEAR = 4
-# The model learns from forecasts that could have been made this many quarters before the real one.
-REHEARSALS = (1, 2, 3)
-# With fewer examples than this, the last quarter is simply repeated.
-MIN_EXAMPLES = 30
+# How firmly the forecast holds to a repeat of the last quarter until examples teach it better.
+PENALTY = 3.0
 
 
 def _quarterly_orders(shipments: DataFrame, catalogue: DataFrame, cutoff: date) -> DataFrame:
     """Hundredths of units and lines per customer SKU and quarter, with the product.
 
-    The quarter before the cutoff is 1 ago. Those more than a year before the earliest rehearsal count as one.
+    The quarter before the cutoff is 1 ago.
     """
     products = with_customer_sku(catalogue).groupBy(CUSTOMER_SKU).agg(F.max(fold("productgtin")).alias("productgtin"))
-    quarters_ago = F.least(F.ceil(F.col("months_ago") / QUARTER), F.lit(max(REHEARSALS) + QUARTERS_PER_YEAR + 1))
+    quarters_ago = F.ceil(F.col("months_ago") / QUARTER)
     quarterly = (
         with_customer_sku(shipments.where(F.col("quantity_unit") > 0))
         .withColumn("day", computed_once(ship_date(F.col("po_shipdate"))))
@@ -48,7 +45,7 @@ def _quarterly_orders(shipments: DataFrame, catalogue: DataFrame, cutoff: date)
 
 
 def _histories(quarterly: DataFrame) -> DataFrame:
-    """Each product's past, and the quarter that followed, as seen from the cutoff and each rehearsal."""
+    """Each product's past, and the quarter that followed, as seen from the cutoff and from every earlier quarter."""
     ago = F.col("quarters_ago") - F.col("origin")
     in_year = ago.between(1, QUARTERS_PER_YEAR)
     unit_spans = {"actual": ago == 0, "previous": ago == 1, "year": in_year, "all": ago >= 1}
@@ -61,7 +58,7 @@ def _histories(quarterly: DataFrame) -> DataFrame:
         "all": ago >= 1,
     }
     return (
-        quarterly.withColumn("origin", F.explode(F.lit([0, *REHEARSALS])))
+        quarterly.withColumn("origin", F.explode(F.sequence(F.lit(0), "quarters_ago")))
         .groupBy("productgtin", "origin")
         .agg(
             *[units(from_hundredths(ordered)).alias(f"{name}_units") for name, ordered in hundredths.items()],
@@ -85,21 +82,19 @@ def _features() -> list[Column]:
 def demand_forecast(shipments: DataFrame, catalogue: DataFrame, cutoff: date) -> DataFrame:
     """Predict each product's units for the three months from ``cutoff``, which is the first of a month.
 
-    Most products are ordered too rarely for a model of their own, so one regression on log units is learned
-    across all of them. Lines dated from the cutoff on appear in ``actual_units``, for comparison, and
-    nowhere else.
+    Most products are ordered too rarely for a model of their own, so one regression is learned across all of
+    them and all past quarters. It corrects the last quarter's log units, which so stand where there is nothing to
+    learn from. Lines dated from the cutoff on appear in ``actual_units``, for comparison, and nowhere else.
     """
     if cutoff.day != 1:
         raise ValueError(f"a forecast starts on the first of a month, not on {cutoff}")
     histories = materialize(_histories(_quarterly_orders(shipments, catalogue, cutoff)))
     examples = histories.where(F.col("origin") > 0)
-    predicted = F.col("previous_units").cast("double")
-    if examples.count() >= MIN_EXAMPLES:
-        regression = LinearRegression(solver="normal", regParam=0.001)
-        log_units = fit_linear(regression, examples, _features(), F.log1p("actual_units"))
-        # The curved terms must not run away for a product far larger than any that they were learned from.
-        ceiling = F.log1p(F.col("all_units") * QUARTER)
-        predicted = F.expm1(F.least(F.greatest(log_units, F.lit(0.0)), ceiling))
+    previous = F.log1p("previous_units")
+    log_units = previous + fit_ridge(examples, _features(), F.log1p("actual_units") - previous, PENALTY)
+    # The curved terms must not run away for a product far larger than any that they were learned from.
+    ceiling = F.log1p(F.col("all_units") * QUARTER)
+    predicted = F.expm1(F.least(F.greatest(log_units, F.lit(0.0)), ceiling))
     return histories.where(F.col("origin") == 0).select(
         "productgtin", "previous_units", "actual_units", predicted.alias("predicted_units")
     )

@@ -182,3 +182,20 @@ def test_planted_typing_errors_rank_first(strained_spark):
     assert [row.anomaly_rank for row in rows] == [1, 2, 3, 4, 5, 6, 7]
     assert [(row.expected_net, row.expected_gross) for row in rows if "weight" in row.reason] == [(-28, -32)] * 2
     assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
+
+
+@pytest.mark.parametrize("movements", [5, 11])
+def test_a_slipped_weight_is_found_among_few_movements(spark, movements):
+    # The error is made up for the test. The other product weighs quite differently.
+    moves = [move("jars", -2, -7, -8)] * (movements - 1) + [move("jars", -2, -7000, -8)]
+    moves += [move("tubs", -2, -60, -64)] * 40
+    log = table(spark, "stock_log", count("jars", internal_cansku=1), count("tubs", internal_cansku=2))
+    (found,) = anomalies.movement_anomaly_scores(log, table(spark, "stock_moves", *moves)).collect()
+    assert (found.quantity_change_net_weight, found.reason) == (-7000, "net_weight_misfit")
+
+
+def test_without_history_the_risk_follows_recent_use(spark):
+    log = table(spark, "stock_log", count("idle"), count("busy"))
+    moves = table(spark, "stock_moves", move("busy", -9, time="2025-01-20"))
+    risk = {row.inventory_id: row.risk for row in depletion.depletion_risk(log, moves, DEPLETION_START).collect()}
+    assert 0 < risk["idle"] < 0.2 and 0.8 < risk["busy"] < 1
