@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tallybook.scale.joins import lookup
 from tallybook.scale.sizing import shuffle_partitions
+from tallybook.session import materialize
 
 MAX_EDITS = 2
 # More segments mean more signatures per text, and fewer unrelated texts that share one.
 SEGMENTS = 16
+# A signature of more known texts than this is split again. The limit changes the work, never the result.
+CROWD = 64
 
 
 def _literal_rows(rows: list[tuple[int, int]], first: str, second: str) -> Column:
@@ -21,12 +26,12 @@ def _literal_rows(rows: list[tuple[int, int]], first: str, second: str) -> Colum
 
 
 def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hash what remains of each text without two of its segments, for every pair of segments.
+    """For every pair of segments of a text's ``part``: the rest hashed into its ``signature``, and them as the part.
 
     Each of ``growths`` supposes that edits made the two left-out segments that much longer than they were,
     and cuts the text where the segment borders of the unedited text would then lie.
     """
-    text = F.col(column)
+    text = F.col("part")
     first_growth = F.col("first_growth")
     growth = first_growth + F.col("second_growth")
     length = F.col("length") - growth
@@ -38,41 +43,55 @@ def _signatures(texts: DataFrame, column: str, growths: list[tuple[int, int]]) -
         return F.substring(text, start + 1, end - start)
 
     first, second = F.col("first"), F.col("second")
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        piece(F.lit(0), border(first)),
-        piece(border(first + 1) + first_growth, border(second) + first_growth),
-        piece(border(second + 1) + growth, length + growth),
-    )
+    cuts = [F.lit(0), border(first), border(first + 1) + first_growth]
+    cuts += [border(second) + first_growth, border(second + 1) + growth, length + growth]
+    pieces = [piece(start, end) for start, end in zip(cuts, cuts[1:])]
+    signature = F.xxhash64("signature", length, first, second, *pieces[::2])
     # A few texts make many signatures, so they are spread over all partitions however small they are.
     return (
         texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64(column))
-        .select(column, F.length(text).alias("length"))
+        .withColumn("length", F.length(text))
         .select("*", _literal_rows(growths, "first_growth", "second_growth"))
         .where(length >= 0)
         .select("*", _literal_rows(list(combinations(range(SEGMENTS), 2)), "first", "second"))
-        .select(column, signature.alias("signature"))
+        .where((cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
+        .select(column, signature.alias("signature"), F.concat(*pieces[1::2]).alias("part"))
     )
 
 
-def within_two_edits(typed: DataFrame, known: DataFrame) -> DataFrame:
-    """All pairs from two one-column tables of distinct texts whose ``distance`` is at most two edits.
+def _meetings(typed: DataFrame, known: DataFrame) -> Iterator[DataFrame]:
+    """The pairs that share a signature, level by level. Each level leaves out an eighth of the part before."""
+    (typed_text,), (known_text,) = typed.columns, known.columns
+    changes = range(-MAX_EDITS, MAX_EDITS + 1)
+    growths = [(a, b) for a in changes for b in changes if abs(a) + abs(b) <= MAX_EDITS]
+    typed, known = (texts.selectExpr("*", "0L AS signature", f"{texts.columns[0]} AS part") for texts in (typed, known))
+    while True:
+        listed = _signatures(known, known_text, [(0, 0)])
+        probes = _signatures(typed, typed_text, growths)
+        crowded = materialize(
+            listed.where(F.length("part") > MAX_EDITS).groupBy("signature").count().where(F.col("count") > CROWD)
+        )
+        sparse = lookup(listed.drop("part"), crowded, "signature", how="anti")
+        # Spark estimates signatures to be as small as their texts, and must not broadcast them on that ground.
+        yield lookup(sparse, probes.drop("part").hint("merge"), "signature", how="inner").select(typed_text, known_text)
+        if crowded.isEmpty():
+            return
+        typed = materialize(lookup(probes, crowded, "signature", how="semi").distinct())
+        known = materialize(lookup(listed, typed.select("signature").distinct(), "signature", how="semi"))
+
+
+def candidate_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of texts, some of them repeated, among which are all that are at most two edits apart.
 
     Two edits touch at most two segments of the known text and leave the rest as it was, so a close pair
     always shares a signature. A signature covers seven eighths of a text, which keeps texts that merely
-    share common words apart, and a text has the same number of signatures however long it is.
+    share common words apart, and a text has the same number of signatures however long it is. Where many texts
+    differ only in the part left out, such as a code at their end, the search is repeated on that part.
     """
-    (typed_text,), (known_text,) = typed.columns, known.columns
-    changes = range(-MAX_EDITS, MAX_EDITS + 1)
-    growths = [(a, b) for a in changes for b in changes if abs(a) + abs(b) <= MAX_EDITS]
-    # Spark estimates signatures to be as small as their texts, and must not broadcast them on that ground.
-    probes = _signatures(typed, typed_text, growths).hint("merge")
-    return (
-        lookup(_signatures(known, known_text, [(0, 0)]), probes, "signature", how="inner")
-        .select(typed_text, known_text)
-        .distinct()
-        .withColumn("distance", F.levenshtein(typed_text, known_text, MAX_EDITS))
-        .where(F.col("distance") >= 0)
-    )
+    return reduce(DataFrame.union, _meetings(typed, known))
+
+
+def within_two_edits(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """All pairs from two one-column tables of distinct texts whose ``distance`` is at most two edits."""
+    pairs = candidate_pairs(typed, known)
+    return pairs.withColumn("distance", F.levenshtein(*pairs.columns, MAX_EDITS)).where("distance >= 0").distinct()

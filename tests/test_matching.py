@@ -9,7 +9,7 @@ import pytest
 
 from tallybook.books import Books
 from tallybook.operators import matching, quality
-from tallybook.scale.similarity import within_two_edits
+from tallybook.scale.similarity import candidate_pairs, within_two_edits
 from tests.helpers import bag
 
 
@@ -53,3 +53,14 @@ def test_suggestions(request, spark, inputs):
 
     found = matching.suggest_order_products(books.open_orders, books["customer_skus"], books["forecast"])
     assert bag(found) == bag(expected)
+
+
+def test_names_that_differ_only_in_a_code_are_not_all_compared(spark):
+    chance, stem = random.Random(1), "a long and always equal description of a product, of its size and its packing, "
+    codes = ["".join(chance.choices("abcdefgh0123456789", k=8)) for _ in range(300)]
+    mistyped = [code[:place] + "x" + code[place + 2 :] for code in codes[:40] for place in [chance.randrange(8)]]
+    typed = spark.createDataFrame([(stem + code,) for code in mistyped], "typed string")
+    known = spark.createDataFrame([(stem + code,) for code in codes], "known string")
+    candidates = bag(candidate_pairs(typed, known))
+    assert {(stem + a, stem + b) for a in mistyped for b in codes if distance(a, b) <= 2} <= candidates.keys()
+    assert len(candidates) < 3 * len(mistyped)
