@@ -13,8 +13,8 @@ from tallybook.scale.sizing import HOT_SHARE, SLICES_PER_TASK, rows_per_task, sh
 MAX_SALTED_KEYS = 1_000
 SALTS_PER_PARTITION = 4
 SAMPLES_PER_TASK = 400
-# The most keys that ``crowded_keys`` lists in a filter, whatever the size of the data.
-MAX_LISTED_KEYS = 10_000
+# ``crowded_keys`` lists classes of keys, and so at most this many, whatever the size of the data.
+KEY_CLASSES = 65_536
 
 
 def lookup(
@@ -90,11 +90,10 @@ class HotKeys:
 def crowded_keys(table: DataFrame, key: str, limit: int) -> Column | None:
     """A filter for the keys on more than ``limit`` rows of a table, which a join to it would multiply as often.
 
-    It is None if there are no such keys. If there are more than ``MAX_LISTED_KEYS``, crowding is the rule, and
-    the filter passes every key.
+    It is None if there are no such keys. It goes by a hash, so each also lets one in ``KEY_CLASSES`` of the other
+    keys pass.
     """
-    crowded = table.where(F.isnotnull(key)).groupBy(F.xxhash64(key)).count().where(f"count > {limit}")
-    hashes = crowded.limit(MAX_LISTED_KEYS + 1).toArrow().column(0).to_pylist()
-    if not hashes:
-        return None
-    return F.expr(_hashes_to(key, hashes) if len(hashes) <= MAX_LISTED_KEYS else "true")
+    key_class = f"int(pmod(xxhash64({key}), {KEY_CLASSES}))"
+    crowded = table.where(F.isnotnull(key)).groupBy(F.xxhash64(key).alias("hashed")).count().where(f"count > {limit}")
+    (classes,) = crowded.agg(F.expr(f"collect_set(pmod(hashed, {KEY_CLASSES}))")).first()
+    return F.expr(f"{key_class} IN ({', '.join(map(str, classes))})") if classes else None

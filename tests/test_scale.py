@@ -101,9 +101,9 @@ def test_totals_of_an_item_that_dominates_both_tables_form_no_pairs(strained_spa
     assert move_totals(events, events).first().unit_change == size * (size - 1) // 2
 
 
-@pytest.mark.parametrize("listed_keys", [1, 2], ids=["too many to list", "listed"])
-def test_totals_are_the_same_whether_an_item_is_joined_or_sorted(spark, monkeypatch, listed_keys):
-    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed_keys)
+@pytest.mark.parametrize("key_classes", [1, joins.KEY_CLASSES], ids=["all sorted", "the crowded sorted"])
+def test_totals_are_the_same_whether_an_item_is_joined_or_sorted(spark, monkeypatch, key_classes):
+    monkeypatch.setattr(joins, "KEY_CLASSES", key_classes)
     sizes = {"once": 1, "most": MAX_JOINED_COUNTS, "more": MAX_JOINED_COUNTS + 1, "many": 25, None: 25}
     counts = [count(item, f"2025-01-{day + 1:02}") for item, size in sizes.items() for day in range(size)]
     moves = [move(item, day, time=f"2025-01-{day:02}") for item in sizes for day in (1, 5, 30)]
