@@ -12,7 +12,10 @@ from tallybook.sources.inputs import Locations, Sources
 
 
 class Books(Sources):
-    """A manufacturer's books on a report date, today by default. Each view is a lazy DataFrame.
+    """A manufacturer's books on a report date, today by default.
+
+    Each view is a DataFrame. Building one opens its inputs and samples a ledger's ids to find the busy items; all
+    other work waits for an action.
 
     >>> books = Books(spark, "hdfs:///inventory/inputs", date(2025, 3, 1))
     >>> books.stock_report.where("product_status = 'in-vault'").show()

@@ -11,6 +11,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def computed_once(value: Column) -> Column:
     """The same value, in a form that the optimizer does not copy into later filters.
 

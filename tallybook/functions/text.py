@@ -30,6 +30,11 @@ def full_barcode(text: Column | str) -> Column:
     return F.when(F.rlike(F.trim(text), F.lit(r"\A[0-9]{1,14}\z")), F.lpad(F.trim(text), 14, "0"))
 
 
+def product_barcode(text: Column | str) -> Column:
+    """What names a product: its ``full_barcode``, or else the text in comparison form; null if that is empty."""
+    return F.coalesce(full_barcode(text), F.nullif(fold(text), F.lit("")))
+
+
 def greatest_text(name: str) -> Column:
     """Aggregate: the greatest value ignoring case. Spelling breaks ties, so row order never matters."""
     return F.max(F.struct(fold(name), name))[name].alias(name)

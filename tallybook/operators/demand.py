@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.quantities import at_least_zero, grams, or_zero, rounded_ratio, total, units
-from tallybook.functions.text import fold, folded, full_barcode, greatest_text
-from tallybook.operators.orders import CUSTOMER_SKU, order_summary, with_customer_sku
+from tallybook.functions.quantities import at_least_zero, from_hundredths, grams, or_zero, rounded_ratio, total, units
+from tallybook.functions.text import fold, folded, greatest_text, product_barcode
+from tallybook.operators.orders import CUSTOMER_SKU, order_summary, sku_products, with_customer_sku
 from tallybook.operators.position import IN_VAULT, in_vault
 from tallybook.operators.tiers import BULK, LABELLED, PACKAGED, SKU, TIERS, most_finished_tier, tier_skus
 from tallybook.scale.joins import lookup
+from tallybook.scale.running import Sum, running
 from tallybook.schemas import PUBLISHED
+from tallybook.session import materialize
 from tallybook.sources.tables import conform
 
 
@@ -93,12 +95,11 @@ def demand_vs_stock(
 
 
 def _demand_per_barcode(
-    orders: DataFrame, catalogue: DataFrame, forecast: DataFrame, spelling: Callable[[str], Column]
+    orders: DataFrame, products: DataFrame, forecast: DataFrame, spelling: Callable[[str], Column]
 ) -> DataFrame:
-    """Rows of ordered or forecast units. A line counts once for each ``spelling`` of a barcode that it leads to."""
+    """Rows of ordered or forecast units. A line counts once for each of its customer SKU's ``products``."""
     per_sku = with_customer_sku(orders).groupBy(CUSTOMER_SKU).agg(F.sum("quantity_unit").alias("po_qty_unit"))
-    products = with_customer_sku(catalogue).select(CUSTOMER_SKU, spelling("productgtin").alias("productgtin"))
-    ordered = lookup(products.distinct(), per_sku, CUSTOMER_SKU, how="inner")
+    ordered = lookup(products, per_sku, CUSTOMER_SKU, how="inner")
     thresholds = forecast.select(spelling("product_gtin"), "qty").toDF("productgtin", "threshold_qty_unit")
     return ordered.unionByName(thresholds, allowMissingColumns=True)
 
@@ -108,8 +109,9 @@ def demand_by_gtin(orders: DataFrame, catalogue: DataFrame, forecast: DataFrame)
     plan = consolidate_demand(stack_demand(order_summary(orders, catalogue), forecast))
     planned = plan.selectExpr("productgtin", "po_qty_unit AS planned_po_qty_unit")
     measures = ("po_qty_unit", "threshold_qty_unit", "planned_po_qty_unit")
+    products = with_customer_sku(catalogue).select(CUSTOMER_SKU, folded("productgtin")).distinct()
     return (
-        _demand_per_barcode(orders, catalogue, forecast, fold)
+        _demand_per_barcode(orders, products, forecast, fold)
         .unionByName(planned, allowMissingColumns=True)
         .where(F.isnotnull("productgtin"))
         .groupBy(folded("productgtin"))
@@ -118,38 +120,58 @@ def demand_by_gtin(orders: DataFrame, catalogue: DataFrame, forecast: DataFrame)
     )
 
 
+def _apportioned(claims: DataFrame) -> DataFrame:
+    """Each claim's ``share`` of the ``steps`` that its SKU holds, by ``demand``; or equal, if none has any.
+
+    Shares are differences of a rounded running total, so they add up exactly.
+    """
+    claims = materialize(claims)
+    sums = claims.groupBy(SKU).agg(F.sum("demand").alias("all_demand"), F.count("*").alias("all_claims"))
+    ranked = running(claims, SKU, ["productgtin"], {"demand_so_far": Sum("demand"), "claims_so_far": Sum(F.lit(1))})
+
+    def reached(demand: str, number: str) -> Column:
+        part, whole = f"if(all_demand > 0, {demand}, {number})", "if(all_demand > 0, all_demand, all_claims)"
+        return F.expr(f"CAST(steps AS decimal(18)) * CAST({part} AS decimal(19)) DIV {whole}")
+
+    share = reached("demand_so_far", "claims_so_far") - reached("demand_so_far - demand", "claims_so_far - 1")
+    return lookup(ranked, sums, SKU).withColumn("share", share)
+
+
 def corrected_demand_plan(
     orders: DataFrame, catalogue: DataFrame, forecast: DataFrame, product_map: DataFrame, position: DataFrame
 ) -> DataFrame:
     """Demand beside stock, without the conventions of ``demand_vs_stock`` that misplace or multiply units.
 
-    A product is its barcode, with lost leading zeros restored. It shows the in-vault stock of all its SKUs,
-    each counted once and in the most finished tier that lists it for the product. ``short_units`` is the
-    demand that labelled and packaged stock leave open. Products that share a SKU still each show all of it.
+    A product is its barcode, with lost leading zeros restored, and an order line belongs to the greatest that its
+    SKU leads to. A SKU's in-vault stock counts in the most finished tier that lists it, and is shared among the
+    products that list it there in proportion to their demand. Each column so adds up to the true total of all that
+    has a barcode. ``short_units`` is the demand that labelled and packaged stock leave open.
     """
-
-    def spelling(name: str) -> Column:
-        return F.coalesce(full_barcode(name), fold(name))
-
-    wanted = (
-        _demand_per_barcode(orders, catalogue, forecast, spelling)
-        .where(F.col("productgtin") != "")
+    wanted = materialize(
+        _demand_per_barcode(orders, sku_products(catalogue), forecast, product_barcode)
+        .where(F.isnotnull("productgtin"))
         .groupBy("productgtin")
         .agg(*[units(total(name)).alias(name) for name in ("po_qty_unit", "threshold_qty_unit")])
     )
-    skus = tier_skus(product_map).groupBy(spelling("gtin").alias("productgtin"), SKU).agg(most_finished_tier())
+    listed = tier_skus(product_map).select(product_barcode("gtin").alias("productgtin"), "tier", SKU)
+    listed = listed.dropna().distinct()
     held = position.where(in_vault()).groupBy(SKU).sum("unit_rt", "net_weight_rt").toDF(SKU, "units", "net")
+    # Stock is shared in the steps in which it is recorded: tenths of units, and hundredths of grams.
+    steps = F.when(F.col("tier") == BULK, F.col("net") * 100).otherwise(F.col("units") * 10).cast("bigint")
+    stocked = listed.groupBy(SKU).agg(most_finished_tier()).join(held, SKU).select(SKU, "tier", steps.alias("steps"))
+    demand = at_least_zero(F.expr("bigint((po_qty_unit + threshold_qty_unit) * 10)"))
+    claims = lookup(lookup(listed, stocked, SKU, "tier", how="inner"), wanted, "productgtin")
     stock = (
-        lookup(skus, held, SKU, how="inner")
+        _apportioned(claims.withColumn("demand", demand))
         .groupBy("productgtin")
         .agg(
-            units(total("units", F.col("tier") == LABELLED)).alias("labelled_units"),
-            units(total("units", F.col("tier") == PACKAGED)).alias("packaged_units"),
-            grams(total("net", F.col("tier") == BULK)).alias("bulk_net"),
+            units(from_hundredths(10 * total("share", F.col("tier") == LABELLED))).alias("labelled_units"),
+            units(from_hundredths(10 * total("share", F.col("tier") == PACKAGED))).alias("packaged_units"),
+            grams(from_hundredths(total("share", F.col("tier") == BULK))).alias("bulk_net"),
         )
     )
     short = at_least_zero(F.expr("po_qty_unit + threshold_qty_unit - labelled_units - packaged_units"))
-    return wanted.join(stock, "productgtin", "left").fillna(0).withColumn("short_units", units(short))
+    return wanted.join(stock, "productgtin", "full").fillna(0).withColumn("short_units", units(short))
 
 
 def unit_weights(log: DataFrame, product_map: DataFrame) -> DataFrame:
@@ -213,8 +235,8 @@ def bulk_requirements(shortfall: DataFrame, position: DataFrame, product_map: Da
     )
 
 
-def low_stock_alerts(report: DataFrame, product_map: DataFrame, forecast: DataFrame) -> DataFrame:
-    """The forecast products whose in-vault labelled units are below their threshold. Stock counts once."""
+def low_stock_alerts(report: DataFrame, skus: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The forecast products with fewer in-vault units of their ``product_skus`` than their threshold."""
     thresholds = (
         forecast.where(F.isnotnull("product_gtin"))
         .groupBy(fold("product_gtin").alias("gtin"))
@@ -223,7 +245,7 @@ def low_stock_alerts(report: DataFrame, product_map: DataFrame, forecast: DataFr
     on_hand = report.where(F.col("product_status") == IN_VAULT)
     per_sku = on_hand.groupBy(SKU).agg(F.sum("quantity_unit").alias("held"))
     per_product = (
-        lookup(product_skus(product_map, [LABELLED]), per_sku, SKU)
+        lookup(skus, per_sku, SKU)
         .groupBy("gtin")
         .agg(F.sum("held").alias("labelled_units"))
     )

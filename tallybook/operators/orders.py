@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.dates import days_until, has_ship_date_shape, ship_date
 from tallybook.functions.quantities import total, units
-from tallybook.functions.text import fold, folded, greatest_text
+from tallybook.functions.text import fold, folded, greatest_text, product_barcode
 from tallybook.scale.joins import lookup
 from tallybook.scale.sorting import sort_evenly
 from tallybook.schemas import PUBLISHED
 
-# The status of an order line that is still open, in comparison form.
-NOT_STARTED = "not started"
+# The statuses of an order line that is still open and of one that has left, in comparison form.
+NOT_STARTED, SHIPPED = "not started", "shipped"
 
 # Working columns: a customer's SKU in comparison form, and the group of a line in the order summary.
 CUSTOMER_SKU = "customer_sku"
@@ -27,6 +27,12 @@ def with_customer_sku(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CUSTOMER_SKU, fold("customersku"))
 
 
+def sku_products(catalogue: DataFrame) -> DataFrame:
+    """One ``productgtin`` per customer SKU: the greatest ``product_barcode`` that the catalogue lists for it."""
+    greatest = F.max(product_barcode("productgtin")).alias("productgtin")
+    return with_customer_sku(catalogue).groupBy(CUSTOMER_SKU).agg(greatest)
+
+
 def clean_ship_dates(shipments: DataFrame) -> DataFrame:
     """Clear ship dates that are not shaped like ``yyyy-MM-dd``. Every line stays."""
     text = F.col("po_shipdate")

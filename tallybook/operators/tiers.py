@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import days_until, pack_date
@@ -107,8 +107,13 @@ def tier_totals(report: DataFrame, product_map: DataFrame, tiers: Sequence[str]
 
 def tier_summary(report: DataFrame, product_map: DataFrame, tier: str) -> DataFrame:
     """One tier's stock per SKU, by SKU. Each label is the greatest among the SKU's items."""
-    totals = tier_totals(report, product_map, [tier]).orderBy(SKU)
-    return conform(totals.withColumnRenamed(SKU, f"cansku_{tier}"), PUBLISHED[f"{tier}_summary"])
+    return summary_of(tier_totals(report, product_map, [tier]), tier)
+
+
+def summary_of(totals: DataFrame, tier: str) -> DataFrame:
+    """One tier's part of the ``tier_totals``, as its summary."""
+    by_sku = totals.where(F.col("tier") == tier).orderBy(SKU)
+    return conform(by_sku.withColumnRenamed(SKU, f"cansku_{tier}"), PUBLISHED[f"{tier}_summary"])
 
 
 def totals_from_summary(summary: DataFrame, tier: str) -> DataFrame:

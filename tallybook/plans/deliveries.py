@@ -18,9 +18,12 @@ from tallybook.plans.ingest import append_new_records, ingest_records, loaded_ta
 from tallybook.plans.refresh import refresh_all
 from tallybook.schemas import INPUTS, SHEETS, TEXT, schema_of
 from tallybook.session import concurrently
+from tallybook.sources.folders import Folder
 from tallybook.sources.inputs import Sources
 from tallybook.sources.tables import StoredTable
 
+APPLIED_LOADS = "_applied_loads"
+
 
 def _working_copy(sources: Sources, copies: str, name: str) -> tuple[StoredTable, DataFrame]:
     """The stored copy of an input, and the input's current rows: the copy's if it exists."""
@@ -69,16 +72,26 @@ def refresh_from_sheets(
 
     Under ``output``, the records are loaded into ``deliveries`` and the updated inputs kept in ``inputs``,
     beside the folders of ``refresh_all``. All records loaded so far are applied, not just the new ones, so
-    the outcome depends neither on the order of deliveries nor on where an earlier run stopped.
+    the outcome depends neither on the order of deliveries nor on where an earlier run stopped. An input for which
+    nothing new has arrived is left alone. The copies build on the original inputs, which must not change.
     """
     spark, loaded, copies = sources.spark, f"{output}/deliveries", f"{output}/inputs"
     sources.check(INPUTS)
+    sources.pin(SHEETS, copies)
     ingest_records(records, loaded)
 
-    delivered = {sheet: loaded_table(spark, loaded, sheet).read() for sheet in SHEETS}
-    updates = [partial(upsert_order_lines, sources, delivered["shipments"], copies)]
+    updates = {"shipments": upsert_order_lines}
     for ledger in LEDGERS:
-        updates.append(partial(append_movements, sources, delivered[ledger.moves], copies, ledger))
-        updates.append(partial(upsert_counts, sources, delivered[ledger.log], copies, ledger))
-    concurrently(spark, updates)
+        updates[ledger.moves] = partial(append_movements, ledger=ledger)
+        updates[ledger.log] = partial(upsert_counts, ledger=ledger)
+    applied = Folder(spark, f"{copies}/{APPLIED_LOADS}")
+
+    def apply(sheet: str) -> None:
+        delivered = loaded_table(spark, loaded, sheet)
+        load = f"{sheet}-{len(delivered.commits())}"
+        if not applied.has(load):
+            updates[sheet](sources, delivered.read(), copies)
+            applied.mark(load)
+
+    concurrently(spark, [partial(apply, sheet) for sheet in SHEETS])
     return refresh_all(Sources(spark, [copies, *sources.locations]), output, report_date)

@@ -14,7 +14,7 @@ from tallybook.plans.refresh import TIER_REPORTS
 from tallybook.schemas import PUBLISHED
 from tallybook.session import concurrently, materialized
 from tallybook.sources.inputs import Sources
-from tallybook.sources.tables import CsvTable
+from tallybook.sources.published import CsvTable
 
 EXPORTED_REPORTS = ("stock_report", *TIER_REPORTS)
 

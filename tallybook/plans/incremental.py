@@ -1,4 +1,4 @@
-"""Keeping stored movement totals current, writing only the items that something has touched."""
+"""Keeping stored movement totals current, reading and writing only the items that something has touched."""
 
 from __future__ import annotations
 
@@ -12,18 +12,17 @@ from tallybook.operators.ledger import (
     ITEM,
     STOCK,
     Ledger,
-    Openings,
     combine_totals,
     item_of,
     move_totals,
-    moves_of_items,
     of_items,
+    with_item,
 )
 from tallybook.plans.ingest import append_new_records, loaded_table
 from tallybook.schemas import PUBLISHED, RECORD_ID
 from tallybook.session import concurrently, materialized
 from tallybook.sources.inputs import Sources
-from tallybook.sources.tables import KeyedTable, StoredTable, no_rows
+from tallybook.sources.tables import ADDED, KeyedCopy, KeyedTable, StoredTable, no_rows
 
 
 def totals_table(spark: SparkSession, location: str, ledger: Ledger = STOCK) -> KeyedTable:
@@ -32,13 +31,26 @@ def totals_table(spark: SparkSession, location: str, ledger: Ledger = STOCK) ->
     return KeyedTable(spark, f"{location}/{name}", PUBLISHED[name], [ledger.move_id])
 
 
-def add_movements(totals: KeyedTable, openings: Openings, moves: DataFrame, tag: str) -> None:
-    """Add movements to the stored totals, unless the write called ``tag`` has just done so."""
-    totals.accumulate(openings.labelled_totals(moves), partial(combine_totals, ledger=openings.ledger), tag)
+def by_item(rows: DataFrame, id_column: str, location: str, name: str) -> KeyedCopy:
+    """The input ``name``, to be looked up by ``item``."""
+    return KeyedCopy(with_item(rows, id_column), ITEM, f"{location}/_lookups/{name}_by_item")
+
+
+def add_movements(totals: KeyedTable, log: KeyedCopy, ledger: Ledger, moves: DataFrame, tag: str) -> None:
+    """Add movements to the stored totals, unless the write called ``tag`` has just done so.
+
+    The first movements are the backlog, which needs the whole log. Later ones need just the counts of their items.
+    """
+    if not totals.exists():
+        totals.replace(move_totals(moves, log.rows, ledger), tag)
+    elif totals.last_tag() != tag:
+        counts = log.read_keys(moves.select(item_of(ledger.move_id)).distinct())
+        with materialized(counts.select(ledger.log_id, "time")) as counts:
+            totals.accumulate(move_totals(moves, counts, ledger), partial(combine_totals, ledger=ledger), tag)
 
 
 def _appended_after(table: StoredTable, applied: int) -> DataFrame:
-    pending = table.commits()[applied:]
+    pending = [commit for commit in table.commits()[applied:] if commit.kind == ADDED]
     return table.read_commits(pending) if pending else no_rows(table.spark, table.schema)
 
 
@@ -51,7 +63,8 @@ def update_stock_totals(sources: Sources, records: DataFrame, location: str) ->
 
     The first call stores the totals of the inputs themselves, which must not change after that. An item that
     only moved has its new movements added; a recounted item is totalled afresh, and loses its row if nothing
-    follows the recount.
+    follows the recount. Only a recount reads the ledger: the first stores it in buckets, and later ones open just
+    those of their items.
 
     Delivered records are first loaded into tables beside the totals. The write that updates the totals also
     notes how many of those loads it covers, so whenever a run stops, nothing is lost or counted twice.
@@ -71,12 +84,14 @@ def update_stock_totals(sources: Sources, records: DataFrame, location: str) ->
 
     tag = _progress_tag(len(counts.commits()), len(movements.commits()))
     if totals.last_tag() != tag:
-        _apply_pending(totals, log, moves, counts, movements, tag)
+        keyed_log = by_item(log, STOCK.log_id, location, STOCK.log)
+        keyed_moves = by_item(moves, STOCK.move_id, location, STOCK.moves)
+        _apply_pending(totals, keyed_log, keyed_moves, counts, movements, tag)
     return totals.read()
 
 
 def _apply_pending(
-    totals: KeyedTable, log: DataFrame, moves: DataFrame, counts: StoredTable, movements: StoredTable, tag: str
+    totals: KeyedTable, log: KeyedCopy, moves: KeyedCopy, counts: StoredTable, movements: StoredTable, tag: str
 ) -> None:
     count_loads, move_loads = map(int, totals.last_tag().split("-")[1:])
     new_counts, new_moves = _appended_after(counts, count_loads), _appended_after(movements, move_loads)
@@ -89,11 +104,11 @@ def _apply_pending(
     )
     with materialized(touched) as touched:
         recounted, only_moved = touched.where("recounted"), touched.where("NOT recounted")
-        merged_log = sheets.merge_counts(of_items(log, touched), of_items(counts.read(), touched))
-        whole_ledger = moves.unionByName(movements.read().drop(*RECORD_ID.names))
-        to_total = moves_of_items(whole_ledger, recounted).unionByName(
-            of_items(new_moves.drop(*RECORD_ID.names), only_moved)
-        )
+        merged_log = sheets.merge_counts(log.read_keys(touched).drop(ITEM), of_items(counts.read(), touched))
+        to_total = of_items(new_moves, only_moved).drop(*RECORD_ID.names)
+        if not recounted.isEmpty():
+            delivered = of_items(movements.read(), recounted).drop(*RECORD_ID.names)
+            to_total = to_total.unionByName(moves.read_keys(recounted).drop(ITEM)).unionByName(delivered)
         with materialized(merged_log.select("inventory_id", "time")) as merged_log, materialized(to_total) as to_total:
             carried = totals.read_keys(only_moved.withColumnRenamed(ITEM, "inventory_id"))
             updated = combine_totals(carried.unionByName(move_totals(to_total, merged_log)))

@@ -11,9 +11,12 @@ from tallybook.functions.dates import midnight, month_of
 from tallybook.operators.snapshots import closing_counts
 from tallybook.schemas import DATE, INPUTS, schema_of
 from tallybook.session import concurrently
-from tallybook.sources.inputs import Sources
+from tallybook.sources.folders import Folder
+from tallybook.sources.inputs import CATALOG_PREFIX, ChangedInputError, Sources
 from tallybook.sources.tables import StoredTable
 
+CLOSE = "close-"
+
 
 def archive_table(spark: SparkSession, location: str) -> StoredTable:
     """The movements of all periods closed at ``location``, partitioned by ``month``."""
@@ -21,6 +24,17 @@ def archive_table(spark: SparkSession, location: str) -> StoredTable:
     return StoredTable(spark, f"{location}/stock_moves_archive", schema, partition_by=["month"])
 
 
+def _is_read_from(sources: Sources, name: str, table: StoredTable) -> bool:
+    address = sources.address(name)
+    if address.startswith(CATALOG_PREFIX):
+        return False
+    return Folder(sources.spark, address).uri() == Folder(sources.spark, table.path).uri()
+
+
+def _closes(table: StoredTable) -> list[str]:
+    return [commit.tag for commit in table.commits() if commit.tag.startswith(CLOSE)]
+
+
 def close_stock_period(sources: Sources, output: str, new_period: date) -> DataFrame:
     """Close the stock ledger before the day ``new_period``, and return the new log.
 
@@ -28,24 +42,38 @@ def close_stock_period(sources: Sources, output: str, new_period: date) -> DataF
     and the undated movements, and an archive of all earlier movements, partitioned by month. ``output`` can
     serve as the input of later runs, and of the next close.
 
-    A period closes once. A restart writes only the tables that are missing, and the live ledger comes last,
-    so no movement leaves it before it has been both folded and archived.
+    A close is known by its day and the state of its inputs. A restart writes only the tables that are missing, and
+    the live ledger comes last, so no movement leaves it before it has been both folded and archived. If the inputs
+    have changed, the close is made again from them, and the archive takes only what it does not hold yet. A close
+    that reads ``output`` itself cannot be made again once it has begun, and refuses a changed ledger. No close may
+    go back behind one that has been archived.
     """
     spark, log, moves = sources.spark, sources["stock_log"], sources["stock_moves"]
-    tag = f"close-{new_period}"
     is_closed = (F.col("time") < midnight(new_period)).eqNullSafe(True)
     counts = closing_counts(log, moves, new_period)
     new_log = StoredTable(spark, f"{output}/stock_log", counts.schema)
     archive = archive_table(spark, output)
     ledger = StoredTable(spark, f"{output}/stock_moves")
 
-    def is_due(table: StoredTable) -> bool:
-        return all(commit.tag != tag for commit in table.commits())
+    own_log, own_ledger = _is_read_from(sources, "stock_log", new_log), _is_read_from(sources, "stock_moves", ledger)
+    period = f"{CLOSE}{new_period}"
+    tag = f"{period}-{sources.fingerprint(['stock_moves'] if own_log else ['stock_moves', 'stock_log'])}"
+    if any(closed[: len(period)] > period for closed in _closes(archive)):
+        raise ChangedInputError(f"{output} has been closed at a later day than {new_period}")
+    unfinished = {*_closes(new_log)[-1:], *_closes(archive)[-1:]} - {*_closes(ledger)}
+    if (own_log or own_ledger) and unfinished - {tag}:
+        raise ChangedInputError(f"a close at {output} was begun for another day or ledger; finish that one first")
+    if own_ledger and ledger.last_tag().startswith(period):
+        return new_log.read()
 
+    old_moves = moves.where(is_closed).withColumn("month", month_of("time"))
+    # A ledger that earlier closes have left holds nothing that they archived. Any other may.
+    if archive.exists() and not own_ledger:
+        old_moves = old_moves.exceptAll(archive.read())
     # Rebalancing gathers each month into few files, and still splits a month that is too large for one task.
-    old_moves = moves.where(is_closed).withColumn("month", month_of("time")).hint("rebalance", "month")
+    old_moves = old_moves.hint("rebalance", "month")
     writes = {new_log: lambda: new_log.replace(counts, tag), archive: lambda: archive.append(old_moves, tag)}
-    concurrently(spark, [write for table, write in writes.items() if is_due(table)])
-    if is_due(ledger):
+    concurrently(spark, [write for table, write in writes.items() if _closes(table)[-1:] != [tag]])
+    if _closes(ledger)[-1:] != [tag]:
         ledger.replace(moves.where(~is_closed), tag)
     return new_log.read()

@@ -2,27 +2,29 @@
 
 Each job checks its inputs before it writes anything. A table that others build on is published first and
 read back, so the movements are scanned once however many reports there are. Every job returns control
-totals, taken from what it wrote.
+totals, taken from what it wrote. Columns that a site has added to its logs are carried into the two positions.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallybook.functions.columns import quoted
 from tallybook.functions.quantities import grams, total
 from tallybook.operators import demand, orders, position, supplies, tiers
 from tallybook.operators.ledger import SUPPLY, move_totals
 from tallybook.schemas import INPUTS, PUBLISHED
-from tallybook.session import concurrently
+from tallybook.session import concurrently, materialized
 from tallybook.sources.folders import Folder
 from tallybook.sources.inputs import Sources
-from tallybook.sources.tables import published_table
+from tallybook.sources.published import PublishedTable, published_table
 
 JOB_INPUTS = {
     "stock": ("stock_log", "stock_moves", "product_map"),
@@ -46,38 +48,57 @@ _STOCK_COLUMNS = tuple(f"inventory_{tier}_unit" for tier in tiers.TIERS)
 FINISHED_RUNS = "_finished_runs"
 
 
+def _with_site_columns(rows: DataFrame, schema: StructType) -> tuple[DataFrame, StructType]:
+    """Put a position's ``site`` columns between those of its log and the live ones, which win any clash of names."""
+    if "site" not in rows.columns:
+        return rows, schema
+    extra = [field for field in rows.schema["site"].dataType if field.name.lower() not in schema.names]
+    live = schema.names.index("unit_rt")
+    unpacked = rows.select(*schema.names, *[F.col("site")[field.name].alias(field.name) for field in extra])
+    return unpacked, StructType([*schema.fields[:live], *extra, *schema.fields[live:]])
+
+
 class _Publisher:
     """Publishes the tables of one run at one location, skipping those that the run has already written."""
 
     def __init__(self, spark: SparkSession, location: str, run: str | None = None):
         self.spark, self.location, self.run = spark, location, run or uuid.uuid4().hex[:8]
 
+    def is_due(self, name: str) -> bool:
+        return published_table(self.spark, self.location, name).last_tag() != self.run
+
     def one(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = published_table(self.spark, self.location, name)
-        if table.last_tag() != self.run:
-            table.replace(build(), self.run)
+        if self.is_due(name):
+            rows, schema = _with_site_columns(build(), table.schema)
+            PublishedTable(self.spark, table.path, schema).replace(rows, self.run)
         return table.read()
 
     def many(self, builds: dict[str, Callable[[], DataFrame]]) -> list[DataFrame]:
         return concurrently(self.spark, [partial(self.one, name, build) for name, build in builds.items()])
 
 
-def _publish_stock(
-    sources: Sources, publisher: _Publisher, report_date: date, wanted: Sequence[str] = JOB_TABLES["stock"]
-) -> None:
-    log, product_map = sources["stock_log"], sources["product_map"]
+def _publish_summaries(publisher: _Publisher, report: DataFrame, product_map: DataFrame) -> None:
+    """Publish the three tier summaries from one pass over the report."""
+    if any(publisher.is_due(f"{tier}_summary") for tier in tiers.TIERS):
+        with materialized(tiers.tier_totals(report, product_map)) as totals:
+            publisher.many({f"{tier}_summary": partial(tiers.summary_of, totals, tier) for tier in tiers.TIERS})
+
+
+def _publish_stock(sources: Sources, publisher: _Publisher, report_date: date, summaries_only: bool = False) -> None:
+    log, product_map = sources.with_site_columns("stock_log"), sources["product_map"]
     totals = publisher.one("stock_move_totals", lambda: move_totals(sources["stock_moves"], log))
     live = publisher.one("stock_position", lambda: position.live_stock(log, totals, report_date))
     report = position.stock_report(live)
-    reports = {"stock_report": lambda: report, "stock_errors": partial(position.stock_errors, live)}
+    lists = {"stock_report": lambda: report, "stock_errors": partial(position.stock_errors, live)}
     for tier in tiers.TIERS:
-        reports[f"{tier}_details"] = partial(tiers.tier_details, report, product_map, tier, report_date)
-        reports[f"{tier}_summary"] = partial(tiers.tier_summary, report, product_map, tier)
-    publisher.many({name: build for name, build in reports.items() if name in wanted})
+        lists[f"{tier}_details"] = partial(tiers.tier_details, report, product_map, tier, report_date)
+    summaries = partial(_publish_summaries, publisher, report, product_map)
+    concurrently(sources.spark, [summaries, partial(publisher.many, {} if summaries_only else lists)])
 
 
 def _publish_supply(sources: Sources, publisher: _Publisher) -> None:
-    log = sources["supply_log"]
+    log = sources.with_site_columns("supply_log")
     totals = publisher.one("supply_move_totals", lambda: move_totals(sources["supply_moves"], log, SUPPLY))
     live = publisher.one("supply_position", lambda: position.live_supplies(log, totals))
     publisher.many(
@@ -149,9 +170,8 @@ def refresh_stock(sources: Sources, output: str, report_date: date) -> DataFrame
 
 def refresh_tier_summaries(sources: Sources, output: str, report_date: date) -> None:
     """Replace just those stock tables that lead to the three tier summaries, which the demand job reads."""
-    summaries = [f"{tier}_summary" for tier in tiers.TIERS]
     sources.check(JOB_INPUTS["stock"])
-    _publish_stock(sources, _Publisher(sources.spark, output), report_date, summaries)
+    _publish_stock(sources, _Publisher(sources.spark, output), report_date, summaries_only=True)
 
 
 def refresh_supply(sources: Sources, output: str) -> DataFrame:
@@ -200,18 +220,14 @@ def refresh_all(
 
 
 def create_views(spark: SparkSession, output: str, database: str | None = None) -> None:
-    """Make the tables published under ``output`` available to SQL by name, as they are now.
+    """Make the tables published under ``output`` available to SQL by name.
 
-    The views last for the session, or with a ``database`` stay in the catalog for other tools to read. Each
-    switches to its new contents at once when this is called after a refresh.
+    The views last for the session, or with a ``database`` stay in the catalog for other tools to read.
     """
-
-    def quoted(name: str) -> str:
-        return "`" + name.replace("`", "``") + "`"
-
     for job, names in JOB_TABLES.items():
         for name in names:
+            table = published_table(spark, f"{output}/{job}", name)
             view = f"VIEW {quoted(database)}.{name}" if database else f"TEMPORARY VIEW {name}"
-            # A published table is always replaced whole, and so has one folder, or none before its first run.
-            for folder in published_table(spark, f"{output}/{job}", name).folders():
-                spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM parquet.{quoted(Folder(spark, folder).uri())}")
+            if table.exists():
+                files = quoted(Folder(spark, table.path).uri())
+                spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM parquet.{files}")

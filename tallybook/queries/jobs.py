@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallybook.operators import sheets
 from tallybook.operators.ledger import Ledger, both_ledgers
 from tallybook.plans import deliveries, export, incremental, ingest, period_close, refresh
-from tallybook.queries.defaults import REPORT_DATE, YEAR_START
-from tallybook.schemas import INPUTS, RECORD_ID
-from tallybook.session import scratch_location
+from tallybook.queries.defaults import REPORT_DATE, YEAR_END, YEAR_START
+from tallybook.schemas import INPUTS, PUBLISHED, RECORD_ID
+from tallybook.session import materialize, scratch_location
+from tallybook.sources.folders import STAGING, SUPERSEDED, Folder
 from tallybook.sources.inputs import Sources
 
 
@@ -51,6 +52,30 @@ def refresh_all(
     return refresh.refresh_all(sources, output, report_date)
 
 
+def _rows_in_files(spark: SparkSession, output: str) -> DataFrame:
+    """The ``stored_rows`` of each ``table_name`` in all Parquet files under ``output``, superseded ones included."""
+    folders = [f"{output}/{job}" for job in refresh.JOBS]
+    hidden = [f"{job}/{name}" for job in folders for name in (STAGING, SUPERSEDED) if Folder(spark, job).has(name)]
+    rows = spark.read.schema("unread int").parquet(*folders, *hidden, recursiveFileLookup=True)
+    table_name = F.regexp_extract("_metadata.file_path", f".*/({'|'.join(PUBLISHED)})/", 1)
+    return rows.select(table_name.alias("table_name")).groupBy("table_name").agg(F.count("*").alias("stored_rows"))
+
+
+def replace_published_tables(
+    spark: SparkSession, location: str, day: date = YEAR_END, report_date: date = REPORT_DATE, output: str | None = None
+) -> DataFrame:
+    """Publish all eighteen tables for ``day``, replace them with the current ones, and count what is left on disk."""
+    sources, output = Sources(spark, location), output or scratch_location(spark)
+    previous = materialize(refresh.refresh_all(sources, output, day))
+    return (
+        refresh.refresh_all(sources, output, report_date)
+        .join(previous.selectExpr("table_name", "row_count AS previous_rows"), "table_name")
+        .join(_rows_in_files(spark, output), "table_name", "left")
+        .select("job", "table_name", "previous_rows", "row_count", "unit_total", "stored_rows")
+        .fillna({"stored_rows": 0})
+    )
+
+
 def refresh_from_sheets(
     spark: SparkSession, location: str, report_date: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql.types import DataType, DecimalType
 
 from tallybook.queries import demand_sql, stock_sql, supplies_sql
-from tallybook.queries.defaults import YEAR_START
+from tallybook.queries.defaults import REPORT_DATE, YEAR_END, YEAR_START
 from tallybook.queries.history_sql import LATEST_COUNTS
 from tallybook.schemas import INPUTS, PUBLISHED, SHEETS, TEXT, TIME
 
@@ -55,6 +55,10 @@ REFRESH_ALL = " UNION ALL ".join(
     f"SELECT '{job}' AS job, table_name, row_count, unit_total FROM ({sql})"
     for job, sql in (("stock", STOCK_REFRESH), ("supply", SUPPLY_REFRESH), ("demand", DEMAND_REFRESH))
 )
+REPLACE_PUBLISHED_TABLES = f"""
+SELECT now.job, table_name, previous.row_count AS previous_rows, now.row_count, now.unit_total,
+       now.row_count AS stored_rows
+FROM ({REFRESH_ALL}) now JOIN ({REFRESH_ALL.replace(str(REPORT_DATE), str(YEAR_END))}) previous USING (table_name)"""
 
 
 def _all_text(report: str) -> str:

@@ -17,7 +17,7 @@ from tallybook.queries.defaults import REPORT_DATE
 from tallybook.session import scratch_location
 from tallybook.sources.inputs import Sources
 from tallybook.streaming import ledgers, orders, sheets
-from tallybook.streaming.runner import arriving
+from tallybook.streaming.runner import arriving, own_session
 
 
 def _standing(spark: SparkSession, location: str, output: str | None, *names: str) -> tuple[list[DataFrame], str]:
@@ -68,7 +68,8 @@ def stream_daily_flow(
 ) -> DataFrame:
     """Track daily inbound and outbound quantities on both ledgers while movements arrive."""
     output = output or scratch_location(spark)
-    stock, supply = (arriving(spark, location, name) for name in ("stock_moves", "supply_moves"))
+    session = own_session(spark, ledgers.DAILY_FLOW_PARTITIONS)
+    stock, supply = (arriving(session, location, name) for name in ("stock_moves", "supply_moves"))
     ledgers.stream_daily_flow(stock, supply, output, every).awaitTermination()
     return ledgers.daily_flow_table(spark, output).read()
 

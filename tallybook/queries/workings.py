@@ -14,7 +14,7 @@ from tallybook.operators import demand, ledger, orders, position, supplies, tier
 from tallybook.queries.defaults import REPORT_DATE
 from tallybook.schemas import PUBLISHED
 from tallybook.session import scratch_location
-from tallybook.sources import inputs, tables
+from tallybook.sources import inputs, published
 
 
 def _stock_balances(spark: SparkSession, location: str) -> DataFrame:
@@ -40,7 +40,7 @@ def load_source(spark: SparkSession, location: str, table: str = "stock_log") ->
 def publish_table(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The demand plan as published before any stock is looked up: declared types, and null stock columns."""
     path = f"{output or scratch_location(spark)}/demand_vs_stock"
-    return tables.publish_table(Books(spark, location).consolidated_demand, PUBLISHED["demand_vs_stock"], path)
+    return published.publish_table(Books(spark, location).consolidated_demand, PUBLISHED["demand_vs_stock"], path)
 
 
 def moves_after_opening(spark: SparkSession, location: str) -> DataFrame:

@@ -116,7 +116,10 @@ SHEETS = ("stock_log", "stock_moves", "supply_log", "supply_moves", "shipments")
 RECORD_ID = schema_of(export_id=NUMBER, row_no=NUMBER)
 SHEET_ROWS = schema_of(RECORD_ID, sheet=TEXT, csv_text=TEXT)
 
-SOURCES = {**INPUTS, "sheet_rows": SHEET_ROWS}
+# Why stock was taken out. An entry covers all of an item's movements at one time, and a later entry overrules it.
+MOVE_REASONS = schema_of(entry_id=NUMBER, inventory_id=TEXT, time=TIME, reason=TEXT)
+
+SOURCES = {**INPUTS, "sheet_rows": SHEET_ROWS, "move_reasons": MOVE_REASONS}
 
 _TOTALS = schema_of(
     unit_change=GRAMS, gross_weight_change=GRAMS, net_weight_sum=GRAMS, start_time=TIME, real_time=TIME

@@ -2,39 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.quantities import or_zero
+from tallybook.scale.running import Nearest, Slicing, Sum
+from tallybook.session import materialize
+
 # A cell that opens with a quote runs to its closing quote, or to the end of a file that was cut off. Any
 # other quote is ordinary text here, so that one stray quote spoils one record and not the rest of the file.
-_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+# Spark's name for a partition whose value is empty.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _part_of_path(name: str) -> Column:
+    return F.regexp_extract("file", f".*/{name}=([^/]*)/", 1)
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of each ``file``, with its ``place`` there and the number of ``records_before`` its own.
+
+    Whether a line starts inside quotes depends on all lines before it. Some lines settle the matter, as they end
+    inside or outside quotes however they start. Each of the others either flips it or leaves it.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
+    lines = materialize(
+        spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
+            place.alias("place"),
+            F.col("value").alias("line"),
+            F.col("value").rlike(_ENDS_IN_QUOTES).cast("int").alias("from_outside"),
+            F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).cast("int").alias("from_inside"),
+        )
+    )
+    in_order = Slicing("file", ["place"], lines)
+    lines = in_order.scan(lines, {"flips": Sum(F.expr("int(from_outside > from_inside)"))})
+    settled = F.expr("if(from_outside = from_inside, from_inside + flips, NULL)")
+    lines = in_order.scan(lines, {"settled": Nearest(settled)})
+    ends_record = 1 - (or_zero("settled") + F.col("flips")) % 2
+    return in_order.scan(lines, {"records_before": Sum(ends_record)}, exclusive=True)
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all exports in ``folder``: ``export_id``, ``row_no``, ``sheet`` and ``csv_text``.
 
-    An export is one CSV file in ``sheet=<table>/export_id=<number>/``, with a higher number for a later
-    export. Files are read in parallel, each by one task, which a spreadsheet's row limit keeps small. A
-    larger export comes in parts, each in a further subfolder ``first_row=<number of its first record>``.
+    An export is one CSV file in ``sheet=<table>/export_id=<number>/``, with a higher number for a later export.
+    Files of any size are read line by line, large ones by several tasks. An export may also come in parts, each in
+    a further subfolder ``first_row=<number of its first record>``. If a subfolder ``last_row=<number>`` follows,
+    any surplus lines stay in that record, and cannot take the numbers of the next part.
 
     Spark's CSV reader is not used, because it neither numbers records nor reports broken quoting.
     """
-    files = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
-
-    def part_of_path(name: str):
-        return F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
-
+    first_row, last_row = (_part_of_path(name).try_cast("bigint") for name in ("first_row", "last_row"))
+    row_no = F.least(F.coalesce(first_row, F.lit(1)) + or_zero("records_before"), last_row)
     # Paths are reported as URIs, on top of the escaping in the folder's own name.
-    sheet = part_of_path("sheet")
+    sheet = F.replace(_part_of_path("sheet"), F.lit(_NO_NAME))
     for _ in range(2):
         sheet = F.coalesce(F.try_url_decode(F.replace(sheet, F.lit("+"), F.lit("%2B"))), sheet)
-    misplaced = F.raise_error(F.concat(F.lit("no export_id=<number> in "), F.col("_metadata.file_path")))
-    return files.select(
-        F.coalesce(part_of_path("export_id").try_cast("bigint"), misplaced).alias("export_id"),
-        F.coalesce(part_of_path("first_row").try_cast("bigint"), F.lit(1)).alias("first_row"),
-        sheet.alias("sheet"),
-        F.regexp_extract_all("value", F.lit(_RECORD)).alias("records"),
-    ).select(
-        "export_id", "first_row", "sheet", F.posexplode("records").alias("place", "csv_text")
-    ).selectExpr("export_id", "first_row + place AS row_no", "sheet", "csv_text")
+    misplaced = F.raise_error(F.concat(F.lit("no export_id=<number> in "), "file"))
+    return (
+        _numbered_lines(spark, folder)
+        .groupBy("file", row_no.alias("row_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("lines"))
+        .select(
+            F.coalesce(_part_of_path("export_id").try_cast("bigint"), misplaced).alias("export_id"),
+            "row_no",
+            sheet.alias("sheet"),
+            F.regexp_replace(F.array_join("lines.line", "\n"), r"\r\z", "").alias("csv_text"),
+        )
+    )

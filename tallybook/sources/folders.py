@@ -5,15 +5,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+STAGING, SUPERSEDED = "_staging", "_superseded"
+
+# The folders that this application has put in place by ``Folder.replacement``, by address: the random name
+# of a marker file that each was given, and how many files and bytes it then held.
+_own_folders: dict[str, tuple[str, tuple[int, int]]] = {}
+
 
 class Folder:
     """A folder on any file system that the session can reach, accessed with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self._spark, self.path = spark, str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,12 +35,22 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries, in ascending order; none if the folder does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+        entries = self._entries()
+        if not entries:
+            return []
+        # One call fetches all the paths, however many there are.
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
     def size(self) -> int:
         """The number of the folder's entries, which is far quicker to get than their names."""
         return len(self._entries())
 
+    def total_bytes(self) -> int:
+        """The size of all files in and below the folder."""
+        return self._extent()[1]
+
     def mark(self, name: str) -> None:
         """Create an empty file. It is either there or not, on object stores too."""
         self._files.create(self._child(name), False).close()
@@ -53,8 +70,37 @@ class Folder:
         finally:
             self._files.delete(self._child(name), True)
 
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """Yield a new path to write to, which takes this folder's place if the block ends well.
+
+        The old folder is removed if this application put it there and nothing has been added. Any other is
+        kept under ``SUPERSEDED`` in the parent folder.
+        """
+        address = self.uri()
+        parent, _, name = address.rpartition("/")
+        with Folder(self._spark, f"{parent}/{STAGING}").temporary_subfolder() as staging:
+            yield f"{staging}/{name}"
+            if self._files.exists(self._root):
+                marker, extent = _own_folders.get(address, (None, None))
+                is_own = marker and self.has(marker) and extent == self._extent()
+                version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+                self._move(address, f"{staging}/{version}" if is_own else f"{parent}/{SUPERSEDED}/{name}/{version}")
+            self._move(f"{staging}/{name}", address)
+            self.mark(marker := f"_{uuid.uuid4().hex}")
+            _own_folders[address] = marker, self._extent()
+
+    def _move(self, source: str, target: str) -> None:
+        self._files.mkdirs(self._to_path(target).getParent())
+        if not self._files.rename(self._to_path(source), self._to_path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def _extent(self) -> tuple[int, int]:
+        summary = self._files.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getLength()
+
     def _new_subfolder(self) -> str:
-        """Create a folder under a fresh random name. These are the only folders that are ever removed."""
+        """Create a folder under a fresh random name. Only these are ever removed, and they hold only our own work."""
         name = f"tallybook-{uuid.uuid4().hex}"
         self._files.mkdirs(self._child(name))
         return name

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from tallybook.functions.cells import read_cell
+from tallybook.functions.columns import quoted
 from tallybook.functions.dates import stored_time
 from tallybook.schemas import SOURCES, TEXT, TIME
 from tallybook.session import concurrently
@@ -29,6 +30,8 @@ from tallybook.sources.tables import COMMITS, MissingTableError, StoredTable
 
 CATALOG_PREFIX = "catalog:"
 PINNED_INPUTS = "_pinned_inputs"
+# What the jobs note beside each row of the logs that they store.
+BOOKKEEPING_COLUMNS = ("action", "folded_moves")
 
 Locations = str | Sequence[str]
 
@@ -126,7 +129,7 @@ def normalize_types(rows: DataFrame, name: str, keep_extra: bool = False) -> Dat
     converted = _conversions(name, rows.schema, schema)
     if not converted and rows.columns == schema.names:
         return rows
-    extra = [f"`{column}`" for column in rows.columns if keep_extra and column.lower() not in schema.names]
+    extra = [quoted(column) for column in rows.columns if keep_extra and column.lower() not in schema.names]
     declared = [converted.get(column, F.col(column).alias(column)) for column in schema.names]
     return rows.select(*declared, *extra)
 
@@ -164,6 +167,18 @@ class Sources:
         """An input with the columns and types that it is stored in."""
         return self._input(name).rows
 
+    def with_site_columns(self, name: str) -> DataFrame:
+        """An input in its declared types, with any further columns of the site's own in a struct ``site``."""
+        rows, declared = normalize_types(self.as_stored(name), name, keep_extra=True), SOURCES[name].names
+        if len(rows.columns) > len(declared) and self._is_stored(name):
+            rows = rows.drop(*BOOKKEEPING_COLUMNS)
+        extra = [quoted(column) for column in rows.columns[len(declared) :]]
+        return rows.select(*declared, F.struct(*extra).alias("site")) if extra else rows
+
+    def _is_stored(self, name: str) -> bool:
+        address = self.address(name)
+        return not address.startswith(CATALOG_PREFIX) and _is_stored_table(self.spark, address)
+
     def _input(self, name: str) -> _Opened:
         if name not in self._opened:
             self._opened[name] = _open(self.spark, self.address(name))

@@ -1,4 +1,4 @@
-"""Stored tables that change all at once or not at all.
+"""The tables in which jobs keep their own state, which change all at once or not at all.
 
 Every write goes to a new numbered subfolder of the table, and takes effect when an empty file of the same
 name appears in ``_commits``. A job that stops half-way therefore leaves the table as it was, on object
@@ -11,20 +11,24 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tallybook.functions.columns import quoted
 from tallybook.scale.joins import lookup
-from tallybook.schemas import NUMBER, PUBLISHED, schema_of
+from tallybook.scale.sizing import shuffle_partitions
+from tallybook.schemas import NUMBER, schema_of
 from tallybook.session import materialized
 from tallybook.sources.folders import Folder
 
 COMMITS = "_commits"
-FULL, ADDED, CHANGED = "full", "added", "changed"
+BUCKETS = "_buckets"
+# The kinds of write. A merge is followed by the number of the first write that it takes the place of.
+FULL, ADDED, CHANGED, MERGED = "full", "added", "changed", "merged"
 UNTAGGED = "write"
 
 
@@ -44,13 +48,22 @@ class Commit(NamedTuple):
     def name(self) -> str:
         return f"{self.number:08d}.{self.kind}.{self.tag}.{self.attempt}"
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the first write whose rows this one holds or overrules."""
+        if self.kind.startswith(MERGED):
+            return int(self.kind.removeprefix(MERGED))
+        return 0 if self.kind == FULL else self.number
+
 
 class StoredTable:
-    """A table at ``path`` that can be replaced or appended to. Rows are cast to ``schema``, if given."""
+    """A table at ``path`` that can be replaced or appended to. Rows are cast to ``schema``, if given.
+
+    Its contents lie in at most ``MAX_FOLDERS`` folders. Small recent ones are merged with each other, and with an
+    older one only once they have grown as large, so a row is rewritten only a few times however long it stays.
+    """
 
-    file_format = "parquet"
-    write_options: dict[str, str] = {}
-    read_options: dict[str, str] = {}
+    MAX_FOLDERS = 16
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
@@ -69,10 +82,11 @@ class StoredTable:
         return [Commit(int(number), *rest) for number, *rest in parts]
 
     def live_commits(self) -> list[Commit]:
-        """The writes that make up the current contents: the last full one and those after it."""
-        commits = self.commits()
-        start = max((place for place, commit in enumerate(commits) if commit.kind == FULL), default=0)
-        return commits[start:]
+        """The writes that make up the current contents."""
+        live: list[Commit] = []
+        for commit in self.commits():
+            live = [*(earlier for earlier in live if earlier.number < commit.covers_from), commit]
+        return live
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -93,11 +107,10 @@ class StoredTable:
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that the given writes stored."""
-        reader = self.spark.read.format(self.file_format).options(**self.read_options)
         folders = self.folders(commits)
         # Spark discovers partitions below one root at a time.
         roots = folders if self.partition_by else [folders]
-        return reduce(DataFrame.unionByName, [reader.load(root, schema=self.schema) for root in roots])
+        return reduce(DataFrame.unionByName, [self.spark.read.load(root, "parquet", self.schema) for root in roots])
 
     def replace(self, rows: DataFrame, tag: str = UNTAGGED) -> None:
         """Make ``rows`` the whole contents."""
@@ -105,11 +118,20 @@ class StoredTable:
 
     def append(self, rows: DataFrame, tag: str = UNTAGGED) -> None:
         """Add ``rows`` to the contents."""
+        self._make_room()
         self._write(rows, ADDED, tag)
 
-    def compact(self) -> None:
-        """Rewrite the current contents as one write, which is quicker to read than many small ones."""
-        self.replace(self.read(), self.last_tag())
+    def _make_room(self) -> None:
+        live = self.live_commits()
+        if len(live) < self.MAX_FOLDERS:
+            return
+        sizes = [Folder(self.spark, folder).total_bytes() for folder in self.folders(live)]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(live) - 2)
+        kind = f"{MERGED}{live[start].number}" if start else FULL
+        self._write(self._merged(live[start:], is_whole=not start), kind, self.last_tag())
+
+    def _merged(self, commits: Sequence[Commit], is_whole: bool) -> DataFrame:
+        return self.read_commits(commits)
 
     def _require_commits(self) -> list[Commit]:
         commits = self.live_commits()
@@ -128,47 +150,65 @@ class StoredTable:
 
     def _save(self, rows: DataFrame, commit: Commit) -> None:
         typed = rows if self.schema is None else conform(rows, self.schema)
-        writer = typed.write.format(self.file_format).options(**self.write_options)
-        writer.save(f"{self.path}/{commit.name}", partitionBy=self.partition_by or None)
+        typed.write.parquet(f"{self.path}/{commit.name}", partitionBy=self.partition_by or None)
 
 
 class KeyedTable(StoredTable):
-    """A stored table in which the rows of single keys can be inserted, replaced and removed.
+    """A stored table in which the rows of single keys can be read, inserted, replaced and removed.
 
-    A change writes only the keys that it touches, and reading keeps each key's latest rows. Once
-    ``MAX_CHANGES`` changes have piled up, they are folded into a full copy before the next is written.
-    Null is a key like any other, and a table that has not been written to is empty.
+    A change writes only the keys that it touches, and reading keeps each key's latest rows. Every write is
+    partitioned by a hash of the key, so reading a few keys opens only their buckets. There are as many buckets as
+    the session that began the table had shuffle partitions, up to ``MAX_BUCKETS``. Null is a key like any other,
+    and a table that has not been written to is empty.
     """
 
-    MAX_CHANGES = 16
+    MAX_BUCKETS = 4096
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema_of(schema, _removed=BooleanType(), _commit=NUMBER))
+        stored = schema_of(schema, _removed=BooleanType(), _commit=NUMBER, _bucket=NUMBER)
+        super().__init__(spark, path, stored, partition_by=["_bucket"])
         self.keys = list(keys)
 
+    @cached_property
+    def _bucket(self) -> Column:
+        noted = Folder(self.spark, f"{self.path}/{BUCKETS}")
+        if not noted.size():
+            noted.mark(str(min(self.MAX_BUCKETS, shuffle_partitions(self.spark))))
+        typed = [F.col(key).cast(self.schema[key].dataType) for key in self.keys]
+        return F.pmod(F.xxhash64(*typed), F.lit(int(noted.names()[0])))
+
+    def _latest(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
+        """Of the ``wanted`` rows and removals in some writes, those of each key's latest write."""
+        rows = (self.read_commits(commits) if commits else no_rows(self.spark, self.schema)).where(wanted)
+        if len(commits) < 2:
+            return rows
+        changed = self.read_commits(commits[1:]).where(wanted)
+        latest = changed.groupBy(*self.keys).agg(F.max("_commit").alias("_latest"))
+        rows = lookup(rows, latest, *self.keys, nulls_match=True)
+        return rows.where(F.isnull("_latest") | (F.col("_commit") == F.col("_latest"))).drop("_latest")
+
+    def _rows(self, commits: Sequence[Commit], wanted: Column) -> DataFrame:
+        return self._latest(commits, wanted).where(F.isnull("_removed")).drop("_removed", "_commit", "_bucket")
+
+    def _merged(self, commits: Sequence[Commit], is_whole: bool) -> DataFrame:
+        return self._rows(commits, F.lit(True)) if is_whole else self._latest(commits, F.lit(True))
+
     def read(self) -> DataFrame:
-        commits = self.live_commits()
-        stored = self.read_commits(commits) if commits else no_rows(self.spark, self.schema)
-        rows = stored.where(F.isnull("_removed"))
-        if len(commits) > 1:
-            latest = self.read_commits(commits[1:]).groupBy(*self.keys).agg(F.max("_commit").alias("_latest"))
-            rows = lookup(rows, latest, *self.keys, nulls_match=True)
-            rows = rows.where(F.isnull("_latest") | (F.col("_commit") == F.col("_latest")))
-        return rows.drop("_removed", "_commit", "_latest")
+        return self._rows(self.live_commits(), F.lit(True))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given distinct keys."""
-        return lookup(self.read(), keys.select(*self.keys), *self.keys, how="semi", nulls_match=True)
+        """The current rows of the given distinct keys, which should be cheap to read twice."""
+        (buckets,) = keys.agg(F.collect_set(self._bucket)).first()
+        rows = self._rows(self.live_commits(), F.expr(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})"))
+        return lookup(rows, keys.select(*self.keys), *self.keys, how="semi", nulls_match=True)
 
     def read_last_change(self) -> DataFrame:
         """The rows that the latest write stored."""
-        rows = self.read_commits(self._require_commits()[-1:])
-        return rows.where(F.isnull("_removed")).drop("_removed", "_commit")
+        return self._rows(self._require_commits()[-1:], F.lit(True))
 
     def upsert(self, rows: DataFrame, tag: str = UNTAGGED, touched: DataFrame | None = None) -> None:
         """Replace the stored rows of the keys in ``rows``, and remove those of other ``touched`` keys."""
-        if len(self.live_commits()) > self.MAX_CHANGES:
-            self.compact()
+        self._make_room()
         if touched is not None:
             removals = touched.select(*self.keys, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
@@ -186,30 +226,25 @@ class KeyedTable(StoredTable):
                 self.upsert(combine(self.read_keys(added).unionByName(added)), tag)
 
     def _save(self, rows: DataFrame, commit: Commit) -> None:
-        super()._save(rows.withColumn("_commit", F.lit(commit.number)), commit)
+        placed = rows.withColumns({"_commit": F.lit(commit.number), "_bucket": self._bucket})
+        super()._save(placed.hint("rebalance", "_bucket"), commit)
 
 
-class CsvTable(StoredTable):
-    """A stored table as UTF-8 CSV files with header rows, which read back without loss.
+class KeyedCopy:
+    """An input that stands still, in which rows can be looked up by ``key`` without reading it whole.
 
-    Null is written as nothing and empty text as ``""``. Outer spaces, quotes and line breaks are kept.
+    The first lookup stores a copy in buckets at ``path``.
     """
 
-    file_format = "csv"
-    write_options = {
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        # Keeps every file within the 1,048,576 rows that a spreadsheet opens.
-        "maxRecordsPerFile": "1000000",
-    }
-    # Spark reads "" as null too, unless null is given a spelling that occurs nowhere in the data.
-    read_options = {**write_options, "nullValue": uuid.uuid4().hex}
+    def __init__(self, rows: DataFrame, key: str, path: str):
+        self.rows = rows
+        self._table = KeyedTable(rows.sparkSession, path, rows.schema, [key])
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of the given distinct keys."""
+        if not self._table.exists():
+            self._table.replace(self.rows)
+        return self._table.read_keys(keys)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -218,23 +253,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     declared = [(field.name, field.dataType.simpleString()) for field in schema]
     if declared == list(present.items()):
         return rows
-    return rows.selectExpr(
-        *[f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in declared]
-    )
+
+    def typed(name: str, kind: str) -> str:
+        if present.get(name) == kind:
+            return quoted(name)
+        return f"CAST({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
+
+    return rows.selectExpr(*[typed(name, kind) for name, kind in declared])
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with the given columns."""
     return conform(spark.range(0).limit(0), schema)
-
-
-def publish_table(rows: DataFrame, schema: StructType, path: str, tag: str = UNTAGGED) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` in the declared types, and return what was written."""
-    table = StoredTable(rows.sparkSession, path, schema)
-    table.replace(rows, tag)
-    return table.read()
-
-
-def published_table(spark: SparkSession, location: str, name: str) -> StoredTable:
-    """One of the tables that the refresh jobs publish at ``location``."""
-    return StoredTable(spark, f"{location}/{name}", PUBLISHED[name])

@@ -1,13 +1,15 @@
 """Streams of movements: running totals, daily flows, the live stock report and low-stock alerts.
 
 Each job owns the ``location`` that it is given. Per-item state lives in the stored tables and not in
-executor memory, and a batch writes only the keys that it touches. The other inputs must stand still; after
-new counts, start afresh at a new location. The report date may change from one start to the next.
+executor memory. The first batch holds the backlog, and works on whole tables. A later one reads only the buckets
+of its keys, in the state and in copies of the other inputs, and writes only those keys. The other inputs must
+stand still; after new counts, start afresh at a new location. The report date may change between starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -17,14 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.text import fold
 from tallybook.operators import activity, demand, position
-from tallybook.operators.ledger import ITEM, STOCK, SUPPLY, Ledger, Openings, of_items, with_item
+from tallybook.operators.ledger import ITEM, STOCK, SUPPLY, Ledger, with_item
 from tallybook.operators.tiers import LABELLED, SKU
-from tallybook.plans.incremental import add_movements, totals_table
-from tallybook.scale.joins import lookup
+from tallybook.plans.incremental import add_movements, by_item, totals_table
 from tallybook.schemas import DATE, GRAMS, NUMBER, PUBLISHED, TEXT, UNITS, schema_of
 from tallybook.session import materialized
-from tallybook.sources.tables import KeyedTable
-from tallybook.streaming.runner import start, state_partitions
+from tallybook.sources.tables import KeyedCopy, KeyedTable
+from tallybook.streaming.runner import start
 
 DAILY_FLOW = schema_of(
     ledger=TEXT, move_date=DATE, move_count=NUMBER, units_in=UNITS, units_out=UNITS, gross_in=GRAMS, gross_out=GRAMS
@@ -54,7 +55,8 @@ def stream_move_totals(
 ) -> StreamingQuery:
     """Keep a ledger's movement totals current, in ``incremental.totals_table``."""
     totals = totals_table(log.sparkSession, location, ledger)
-    return start(moves, partial(add_movements, totals, Openings(log, ledger)), location, every)
+    counts = by_item(log.select(ledger.log_id, "time"), ledger.log_id, location, ledger.log)
+    return start(moves, partial(add_movements, totals, counts, ledger), location, every)
 
 
 def stream_daily_flow(
@@ -64,8 +66,7 @@ def stream_daily_flow(
     table = daily_flow_table(stock_moves.sparkSession, location)
     deltas = activity.ledger_deltas(stock_moves, STOCK).union(activity.ledger_deltas(supply_moves, SUPPLY))
     # A batch holds the new totals of the days that changed, so writing it twice does no harm.
-    with state_partitions(table.spark, DAILY_FLOW_PARTITIONS):
-        return start(activity.daily_flow(deltas), table.upsert, location, every, output_mode="update")
+    return start(activity.daily_flow(deltas), table.upsert, location, every, output_mode="update")
 
 
 def _report_rows(log: DataFrame, totals: DataFrame, report_date: date) -> DataFrame:
@@ -91,12 +92,12 @@ def stream_stock_report(
     The report starts out showing the bare counts. The first batch holds the backlog, which touches nearly
     every item, and rewrites it whole. Later batches rewrite just the items whose totals they change.
     """
-    spark, openings = log.sparkSession, Openings(log)
+    spark, counts = log.sparkSession, by_item(log, STOCK.log_id, location, STOCK.log)
     totals, report = totals_table(spark, location), report_table(spark, location)
     _bring_to_date(report, report_date, lambda: _report_rows(log, totals.read(), report_date))
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
-        add_movements(totals, openings, batch, tag)
+        add_movements(totals, counts, STOCK, batch, tag)
         if report.last_tag() == tag:
             return
         changed = totals.read_last_change()
@@ -104,7 +105,7 @@ def stream_stock_report(
             report.replace(_report_rows(log, changed, report_date), tag)
         else:
             items = _items_of(changed)
-            report.upsert(_report_rows(of_items(log, items), changed, report_date), tag, touched=items)
+            report.upsert(_report_rows(counts.read_keys(items), changed, report_date), tag, touched=items)
 
     return start(moves, apply_batch, location, every)
 
@@ -122,21 +123,39 @@ def stream_low_stock_alerts(
 
     A batch leads to a review of just the products whose items it has moved.
     """
-    spark, openings = log.sparkSession, Openings(log)
+    spark, counts = log.sparkSession, by_item(log, STOCK.log_id, location, STOCK.log)
     totals, alerts = totals_table(spark, location), alerts_table(spark, location)
     listed = demand.product_skus(product_map, [LABELLED])
-
-    def open_alerts(counts: DataFrame, thresholds: DataFrame) -> DataFrame:
-        return demand.low_stock_alerts(_report_rows(counts, totals.read(), report_date), product_map, thresholds)
+    lookups = f"{location}/_lookups"
+    products_by_sku = KeyedCopy(listed, SKU, f"{lookups}/products_by_sku")
+    skus_by_product = KeyedCopy(listed, "gtin", f"{lookups}/skus_by_product")
+    counts_by_sku = KeyedCopy(counts.rows, SKU, f"{lookups}/{STOCK.log}_by_sku")
+    thresholds = KeyedCopy(forecast.withColumn("gtin", fold("product_gtin")), "gtin", f"{lookups}/thresholds")
+
+    def all_alerts() -> DataFrame:
+        return demand.low_stock_alerts(_report_rows(log, totals.read(), report_date), listed, forecast)
+
+    def review(items: DataFrame, tag: str) -> None:
+        with ExitStack() as steps:
+
+            def kept(rows: DataFrame) -> DataFrame:
+                return steps.enter_context(materialized(rows))
+
+            moved = kept(counts.read_keys(items).select(SKU).distinct())
+            products = kept(products_by_sku.read_keys(moved).select("gtin").distinct())
+            skus = kept(skus_by_product.read_keys(products))
+            stock = kept(counts_by_sku.read_keys(skus.select(SKU).distinct()))
+            their_totals = totals.read_keys(stock.select(ITEM).distinct().toDF("inventory_id"))
+            report = _report_rows(stock, their_totals, report_date)
+            still_low = demand.low_stock_alerts(report, skus, thresholds.read_keys(products))
+            alerts.upsert(still_low, tag, touched=products.toDF("productgtin"))
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
-        add_movements(totals, openings, batch, tag)
-        moved = of_items(log, _items_of(totals.read_last_change())).select(SKU).distinct()
-        with materialized(lookup(listed, moved, SKU, how="semi").select("gtin").distinct()) as products:
-            skus = lookup(listed, products, "gtin", how="semi").select(SKU).distinct()
-            thresholds = lookup(forecast.withColumn("gtin", fold("product_gtin")), products, "gtin", how="semi")
-            still_low = open_alerts(lookup(log, skus, SKU, how="semi"), thresholds)
-            alerts.upsert(still_low, tag, touched=products.toDF("productgtin"))
+        add_movements(totals, counts, STOCK, batch, tag)
+        if len(totals.commits()) == 1:
+            alerts.replace(all_alerts(), tag)
+        else:
+            review(_items_of(totals.read_last_change()), tag)
 
-    _bring_to_date(alerts, report_date, lambda: open_alerts(log, forecast))
+    _bring_to_date(alerts, report_date, all_alerts)
     return start(moves, apply_batch, location, every)

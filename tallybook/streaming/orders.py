@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.operators import orders
 from tallybook.schemas import PUBLISHED, TEXT, schema_of
-from tallybook.sources.tables import KeyedTable
+from tallybook.sources.tables import KeyedCopy, KeyedTable
 from tallybook.streaming.runner import start
 
 
@@ -21,9 +21,13 @@ def stream_order_summary(
 ) -> StreamingQuery:
     """Add each arriving open line to its group in the stored summary. No line replaces an earlier one."""
     table = _groups_table(catalogue.sparkSession, location)
+    entries = KeyedCopy(orders.with_customer_sku(catalogue), orders.CUSTOMER_SKU, f"{location}/_lookups/catalogue")
 
     def apply_batch(batch: DataFrame, tag: str) -> None:
-        table.accumulate(orders.order_groups(orders.open_orders(batch), catalogue), orders.combine_order_groups, tag)
+        lines = orders.with_customer_sku(orders.open_orders(batch))
+        # The first batch holds the backlog, which needs the whole catalogue.
+        needed = entries.read_keys(lines.select(orders.CUSTOMER_SKU).distinct()) if table.exists() else catalogue
+        table.accumulate(orders.order_groups(lines, needed), orders.combine_order_groups, tag)
 
     return start(shipments, apply_batch, location, every)
 

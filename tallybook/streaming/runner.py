@@ -5,8 +5,7 @@ No job uses a watermark. Staff enter movements days or weeks late, and a late mo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,16 +27,14 @@ def arriving(spark: SparkSession, location: Locations, name: str, files_per_batc
     return reader.parquet(f"{folder}/{{{entry}}}")
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Give the streams started in the block this many state stores, and not one per shuffle partition."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def own_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session like ``spark`` whose streams have this many state stores, and not one per shuffle partition."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name) or name.startswith("spark.tallybook."):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
 
 
 def start(

@@ -11,6 +11,7 @@ from tallybook.scale.graphs import EDGES_AT_ONCE_SETTING
 from tallybook.scale.sizing import TASK_ROWS_SETTING
 from tallybook.session import build_session
 from tallybook.sources.folders import Folder
+from tallybook.sources.published import WRITTEN_BY
 from tallybook.sources.tables import COMMITS
 from tests.helpers import write_inputs
 from tests.messy import messy_tables
@@ -46,6 +47,8 @@ def strained_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_inputs():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample inputs in sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -74,7 +77,7 @@ def stop_once(monkeypatch):
         passed = itertools.count()
 
         def mark_or_stop(folder: Folder, name: str) -> None:
-            stops = folder.path.endswith(f"/{table}/{COMMITS}") and next(passed) == 0
+            stops = folder.path.endswith((f"/{table}/{COMMITS}", f"/{table}/{WRITTEN_BY}")) and next(passed) == 0
             if committed or not stops:
                 mark(folder, name)
             if stops:

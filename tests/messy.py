@@ -35,7 +35,7 @@ BAD_RECORDS = [None, "", " , ,", "too,few", 'cut,"off', 'stray"quote,,,,', '"x"y
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """All nine inputs, as lists of rows."""
+    """All ten inputs, as lists of rows."""
     chance = random.Random(seed)
     pick = chance.choice
 
@@ -155,4 +155,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             for row_no in range(1, 40)
         ]
     )
+    reasons = ["sale", "sale", "Sale", "sale ", "processing", "", None]
+    tables["move_reasons"] = [
+        {"entry_id": entry_id, "inventory_id": moved["inventory_id"], "time": moved["time"], "reason": pick(reasons)}
+        for entry_id, moved in enumerate(chance.choices(tables["stock_moves"], k=700))
+    ]
     return tables

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from tallybook.operators import snapshots
 from tallybook.plans import deliveries, export, incremental, ingest, period_close, refresh
 from tallybook.queries import demand_sql, jobs, jobs_sql, stock_sql, supplies_sql
 from tallybook.schemas import PUBLISHED, SHEETS
-from tallybook.sources.inputs import SchemaError, Sources
-from tallybook.sources.tables import MissingTableError, published_table
+from tallybook.sources.inputs import ChangedInputError, SchemaError, Sources
+from tallybook.sources.published import published_table
+from tallybook.sources.tables import MissingTableError
 from tests.helpers import TODAY, arrow_table, bag, count, move, records, run_sql, table, write_inputs
 
 JOB_SQL = {"stock": stock_sql, "supply": supplies_sql, "demand": demand_sql}
@@ -38,19 +41,35 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_is_replaced(spark, messy_i
     stop_once("bulk_summary")
     with pytest.raises(RuntimeError, match="stopped"):
         refresh.refresh_all(Sources(spark, messy_inputs), tmp_path, TODAY)
-    assert tables["stock", "stock_position"].exists()
-    assert not tables["stock", "bulk_summary"].exists()
+    position_files = tables["stock", "stock_position"].read().inputFiles()
+    assert not Path(tables["stock", "bulk_summary"].path).exists()
 
     totals = bag(refresh.refresh_all(Sources(spark, messy_inputs), tmp_path, TODAY))
     assert totals == expected(jobs_sql.REFRESH_ALL, messy_inputs)
+    assert tables["stock", "stock_position"].read().inputFiles() == position_files
     for (job, name), stored in tables.items():
-        assert len(stored.commits()) == 1
-        written = spark.read.parquet(*stored.folders())
+        written = spark.read.parquet(stored.path)
         assert written.schema == PUBLISHED[name]
         assert bag(written) == expected(getattr(JOB_SQL[job], name.upper()), messy_inputs)
 
+    first_files = set(tmp_path.rglob("*.parquet"))
     assert bag(refresh.refresh_all(Sources(spark, messy_inputs), tmp_path, TODAY)) == totals
-    assert {len(stored.commits()) for stored in tables.values()} == {2}
+    assert first_files.isdisjoint(tmp_path.rglob("*.parquet"))
+    assert {(job, name, pq.read_table(stored.path).num_rows) for (job, name), stored in tables.items()} == {
+        row[:3] for row in totals
+    }
+
+
+def test_the_positions_keep_a_sites_own_columns(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs", stock_moves=[move("a", -4)])
+    own = {"Shelf no.": [7, None], "item": ["x", "y"], "unit_change": [[1], []]}
+    log = arrow_table("stock_log", [count("a"), count("b")])
+    pq.write_table(pa.table(dict(zip(log.column_names, log.columns)) | own), f"{inputs}/stock_log.parquet")
+    refresh.refresh_stock(Sources(spark, inputs), f"{tmp_path}/stock", TODAY)
+    published = pq.read_table(tmp_path / "stock/stock_position").sort_by("inventory_id")
+    declared = PUBLISHED["stock_position"].names
+    assert published.column_names == [*declared[:-6], *own, *declared[-6:]]
+    assert published.select([*own, "unit_rt"]).to_pydict() == own | {"unit_rt": [6, 10]}
 
 
 def test_a_stopped_refresh_starts_over_if_an_input_has_changed(spark, tmp_path):
@@ -75,15 +94,16 @@ def test_the_demand_job_needs_published_stock_summaries(spark, empty_inputs, tmp
     assert not (tmp_path / "demand").exists()
 
 
-def test_exported_files_hold_the_reports_in_order(spark, messy_inputs, tmp_path):
-    export.export_stock_reports(Sources(spark, messy_inputs), tmp_path, TODAY)
+def test_exported_files_hold_the_latest_reports_in_order(spark, messy_inputs, tmp_path):
+    for day in (date(2024, 12, 31), TODAY):
+        export.export_stock_reports(Sources(spark, messy_inputs), tmp_path, day)
     for name in export.EXPORTED_REPORTS:
-        stored = export.exported_report(spark, tmp_path, name)
-        assert bag(stored.read()) == expected(getattr(stock_sql, name.upper()), messy_inputs)
+        rows = expected(getattr(stock_sql, name.upper()), messy_inputs)
+        assert bag(export.exported_report(spark, tmp_path, name).read()) == rows
+        assert spark.read.csv(f"{tmp_path}/{name}", header=True, multiLine=True, escape='"').count() == rows.total()
 
     skus = []
-    (folder,) = export.exported_report(spark, tmp_path, "bulk_details").folders()
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(tmp_path.glob("bulk_details/*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             rows = csv.DictReader(file)
             assert rows.fieldnames == PUBLISHED["bulk_details"].names
@@ -175,3 +195,58 @@ def test_closing_periods_keeps_the_position_and_every_movement(spark, messy_inpu
     assert bag(archive.drop("month").union(closed["stock_moves"])) == bag(original["stock_moves"])
     assert archive.agg(F.max("month")).first()[0] == date(2025, 1, 1)
     assert list(tmp_path.glob("stock_moves_archive/*/month=2024-12-01/*.parquet"))
+
+
+def closed_movements(spark, output):
+    archive = period_close.archive_table(spark, output).read()
+    return bag(archive.drop("month").union(Sources(spark, output)["stock_moves"]))
+
+
+def test_a_close_takes_in_a_late_movement_and_archives_none_twice(spark, tmp_path, stop_once):
+    log, output = [count("a", "2023-06-01")], tmp_path / "output"
+    moves = [move("a", -1, time=day) for day in ("2023-07-01", "2024-07-01", "2025-02-01")]
+    inputs = write_inputs(tmp_path / "inputs", stock_log=log, stock_moves=moves)
+    stop_once("stock_moves")
+    with pytest.raises(RuntimeError, match="stopped"):
+        period_close.close_stock_period(Sources(spark, inputs), output, date(2024, 1, 1))
+
+    write_inputs(tmp_path / "inputs", stock_log=log, stock_moves=[*moves, moves[0]])
+    for year, folded in ((2024, 2), (2025, 3), (2025, 3)):
+        (closed,) = period_close.close_stock_period(Sources(spark, inputs), output, date(year, 1, 1)).collect()
+        assert (closed.folded_moves, closed.number_of_unit) == (folded, 10 - folded)
+        assert closed_movements(spark, output) == bag(Sources(spark, inputs)["stock_moves"])
+    with pytest.raises(ChangedInputError, match="later day"):
+        period_close.close_stock_period(Sources(spark, inputs), output, date(2024, 1, 1))
+
+
+def test_a_stopped_close_of_its_own_output_must_be_finished_first(spark, tmp_path, stop_once):
+    inputs = write_inputs(tmp_path / "inputs", stock_log=[count("a")], stock_moves=[move("a", -1)])
+    period_close.close_stock_period(Sources(spark, inputs), tmp_path, date(2025, 1, 1))
+    stop_once("stock_moves")
+    with pytest.raises(RuntimeError, match="stopped"):
+        period_close.close_stock_period(Sources(spark, tmp_path), tmp_path, date(2025, 3, 1))
+    with pytest.raises(ChangedInputError, match="finish that one first"):
+        period_close.close_stock_period(Sources(spark, tmp_path), tmp_path, date(2025, 4, 1))
+
+
+def test_a_delivery_without_recounts_does_not_read_the_ledger(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "inputs", stock_log=[count("a")], stock_moves=[move("a", -1)])
+    sources = Sources(spark, inputs)
+    incremental.update_stock_totals(sources, table(spark, "sheet_rows"), tmp_path)
+    # The ledger's file is corrupted on purpose, in a way that only reading it can reveal.
+    ledger = Path(inputs, "stock_moves.parquet")
+    before = ledger.stat()
+    ledger.write_bytes(bytes(before.st_size))
+    os.utime(ledger, ns=(before.st_atime_ns, before.st_mtime_ns))
+    delivered = table(spark, "sheet_rows", *records("stock_moves", "a,2025-01-05,-2,,"))
+    assert incremental.update_stock_totals(sources, delivered, tmp_path).first().unit_change == -3
+
+
+def test_sheets_are_not_applied_to_inputs_that_have_changed(spark, tmp_path, stop_once):
+    inputs = write_inputs(tmp_path / "inputs", stock_log=[count("a")])
+    stop_once("quarantine")
+    with pytest.raises(RuntimeError, match="stopped"):
+        deliveries.refresh_from_sheets(Sources(spark, inputs), table(spark, "sheet_rows"), tmp_path / "output", TODAY)
+    write_inputs(tmp_path / "inputs", stock_log=[count("a"), count("b")])
+    with pytest.raises(ChangedInputError):
+        deliveries.refresh_from_sheets(Sources(spark, inputs), table(spark, "sheet_rows"), tmp_path / "output", TODAY)

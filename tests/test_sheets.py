@@ -15,6 +15,7 @@ from tallybook.functions.quantities import rounded_ratio
 from tallybook.operators import sheets
 from tallybook.schemas import NUMBER, RECORDED_UNITS, TIME
 from tallybook.sources.exports import read_exports
+from tallybook.streaming.runner import own_session
 from tests.helpers import bag, count, records, table
 
 
@@ -103,6 +104,17 @@ def test_export_files_are_cut_into_numbered_records(spark, tmp_path):
     assert bag(read_exports(spark, tmp_path)) == bag([*expected, (8, 41, "to do", "a"), (8, 42, "to do", "b")])
 
 
+def test_a_large_export_is_read_by_many_tasks(strained_spark, tmp_path):
+    session = own_session(strained_spark, state_partitions=8)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    shapes = ['{},"a\nb"', '"{}\n\n"",x\n","\n"', '12" box,{}', "{}", '"\n",{}', '"{}"x"']
+    texts = [shapes[number % 7 % 6].format(number) for number in range(600)]
+    folder = tmp_path / "sheet=shipments/export_id=1"
+    folder.mkdir(parents=True)
+    (folder / "export.csv").write_text("\n".join(texts) + "\n")
+    assert bag(read_exports(session, tmp_path).select("row_no", "csv_text")) == bag(enumerate(texts, 1))
+
+
 def test_a_file_without_an_export_number_is_named(spark, tmp_path):
     (tmp_path / "stray.csv").write_text("a\n")
     with pytest.raises(PySparkException, match="no export_id.*stray.csv"):

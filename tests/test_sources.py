@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tallybook.schemas import INPUTS, NUMBER, TEXT, UNITS, schema_of
 from tallybook.session import SHARED_FOLDER_SETTING, materialize, materialized, shared_folder
 from tallybook.sources.folders import Folder
 from tallybook.sources.inputs import SchemaError, Sources, load_source, normalize_types
-from tallybook.sources.tables import CsvTable, KeyedTable, MissingTableError, StoredTable, publish_table
+from tallybook.sources.published import CsvTable, PublishedTable, publish_table
+from tallybook.sources.tables import KeyedTable, MissingTableError, StoredTable
 from tests.helpers import bag, table
 
 PAIRS = schema_of(key=TEXT, value=NUMBER)
@@ -70,7 +72,8 @@ def test_an_input_can_be_a_spreadsheet_saved_as_csv(spark, tmp_path):
 
 
 def test_publishing_casts_to_the_declared_types_and_fills_missing_columns(spark, tmp_path):
-    published = publish_table(spark.range(1).selectExpr("12.25 AS b", "id"), schema_of(a=TEXT, b=UNITS), tmp_path)
+    rows = spark.range(1).selectExpr("12.25 AS b", "id")
+    published = publish_table(rows, schema_of(a=TEXT, b=UNITS), tmp_path / "table")
     assert published.dtypes == [("a", "string"), ("b", "decimal(18,1)")]
     assert tuple(published.first()) == (None, Decimal("12.3"))
 
@@ -86,7 +89,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_keyed_tables_insert_replace_and_remove_through_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_CHANGES", 2)
+    monkeypatch.setattr(KeyedTable, "MAX_FOLDERS", 3)
     stored = KeyedTable(spark, tmp_path, PAIRS, ["key"])
     expected = {}
     for change in [{"a": [1, 1], None: [2], "b": [3]}, {"a": [4]}, {None: [], "c": [5]}, {"b": []}, {None: [6, 7]}]:
@@ -98,10 +101,56 @@ def test_keyed_tables_insert_replace_and_remove_through_compactions(spark, tmp_p
         assert len(stored.live_commits()) <= 3
 
 
+def test_a_replaced_table_is_removed_only_if_this_application_wrote_all_of_it(spark, tmp_path):
+    def kept() -> list[str]:
+        return sorted(path.name for path in tmp_path.glob("_superseded/table/*/*.txt"))
+
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table/earlier.txt").touch()
+    published = PublishedTable(spark, tmp_path / "table", PAIRS)
+    for value in (1, 2):
+        published.replace(pairs(spark, ("a", value)))
+    assert kept() == ["earlier.txt"] and len(list(tmp_path.rglob("*.parquet"))) == 1
+
+    (tmp_path / "table/_added.txt").touch()
+    published.replace(pairs(spark, ("a", 3)))
+    with pytest.raises(PySparkException):
+        published.replace(spark.range(8).selectExpr("'x' AS key", "if(id < 7, id, raise_error('stop')) AS value"))
+    assert kept() == ["_added.txt", "earlier.txt"]
+    assert spark.read.parquet(published.path).collect() == [("a", 3)]
+
+
+def test_small_writes_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "MAX_FOLDERS", 3)
+    large = spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS value").union(pairs(spark, ("gone", 0)))
+    appended = StoredTable(spark, tmp_path / "appended", PAIRS)
+    keyed = KeyedTable(spark, tmp_path / "keyed", PAIRS, ["key"])
+    appended.replace(large)
+    keyed.replace(large)
+    keyed.upsert(pairs(spark), touched=pairs(spark, ("gone", 0)))
+    for value in range(4):
+        appended.append(pairs(spark, ("new", value)))
+        keyed.upsert(pairs(spark, ("new", value)))
+    for stored, short_keys in ((appended, [("gone", 0), *(("new", n) for n in range(4))]), (keyed, [("new", 3)])):
+        assert len(stored.live_commits()) <= 3 and stored.live_commits()[0].number == 1
+        assert bag(stored.read().where("length(key) < 32")) == bag(short_keys)
+
+
+def test_reading_a_key_opens_only_its_bucket(spark, tmp_path):
+    stored = KeyedTable(spark, tmp_path, PAIRS, ["key"])
+    stored.replace(spark.range(200).selectExpr("string(id) AS key", "id AS value"))
+    others = [path for path in tmp_path.rglob("*.parquet") if "7" not in pq.ParquetFile(path).read()["key"].to_pylist()]
+    # These files are corrupted on purpose, so that opening one fails.
+    for path in others:
+        path.write_bytes(b"corrupt")
+    assert len(others) == 7
+    assert stored.read_keys(pairs(spark, ("7", 0))).collect() == [("7", 7)]
+
+
 def test_csv_tables_read_back_unchanged(spark, tmp_path):
     texts = [None, "", " ", " pad ", "007", "a,b", '"', '""', 'x"y', "a\nb", "a\r\nb", "\r", "\\", "\\N", "#", "é再"]
     rows = pairs(spark, *[(text, None) for text in texts])
-    stored = CsvTable(spark, tmp_path, PAIRS)
+    stored = CsvTable(spark, tmp_path / "table", PAIRS)
     stored.replace(rows)
     assert [row.key for row in stored.read().collect()] == texts
 
