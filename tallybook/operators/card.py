@@ -23,7 +23,12 @@ from tallybook.operators.ledger import GROSS_DELTA, ITEM, NET_DELTA, UNIT_DELTA,
 from tallybook.operators.position import is_weighed, net_weight_after
 from tallybook.scale.running import SLICE, Slicing
 
-_DELTAS = {"units": UNIT_DELTA, "net": NET_DELTA, "gross": GROSS_DELTA}
+_DELTAS = {
+    "units": UNIT_DELTA,
+    "net": NET_DELTA,
+    "gross": GROSS_DELTA,
+    "unweighed": f"if({NET_DELTA} IS NULL, {UNIT_DELTA}, NULL)",
+}
 _MOVED = (*_DELTAS, "moves")
 
 
@@ -74,22 +79,33 @@ def _baseline(labels: tuple[str, ...]) -> Column:
     """A count less what had moved on its page by then. Adding what has moved by a later time gives the balance."""
     moved = {name: F.when(F.isnotnull("time"), F.col(f"{name}_by_now")).otherwise(0) for name in _DELTAS}
     weighed = is_weighed("count.calculation_method")
+    unit_weight = to_hundredths("count.quantity_gram") / to_hundredths("count.number_of_unit")
     return F.struct(
         (to_hundredths("count.number_of_unit") - moved["units"]).alias("units"),
         (to_hundredths("count.gross_weight") - moved["gross"]).alias("gross"),
         (to_hundredths("count.quantity_gram") - F.when(weighed, moved["gross"]).otherwise(moved["net"])).alias("net"),
         to_hundredths("count.tare_weight").alias("tare"),
         weighed.alias("weighed"),
+        (-moved["unweighed"]).alias("unweighed"),
+        F.when(~weighed & (F.col("count.number_of_unit") > 0), unit_weight).alias("unit_weight"),
         *[f"count.{name}" for name in labels],
     )
 
 
 def _balance(baseline: Column, moved_by: str) -> Balance:
-    units, net, gross = (F.col(f"{name}_{moved_by}") for name in _DELTAS)
+    units, net, gross = (F.col(f"{name}_{moved_by}") for name in ("units", "net", "gross"))
     net_weight = net_weight_after(baseline["weighed"], baseline["net"], baseline["tare"], net, gross)
     return Balance(baseline["units"] + units, baseline["gross"] + gross, net_weight)
 
 
+def _physical(baseline: Column, moved_by: str) -> Balance:
+    """As ``_balance``, but discrete units that moved without a weight take the weight that they had at the count."""
+    book, unit_weight = _balance(baseline, moved_by), baseline["unit_weight"]
+    unrecorded = F.rint((baseline["unweighed"] + F.col(f"unweighed_{moved_by}")) * unit_weight).cast("bigint")
+    sold_out = F.isnotnull(unit_weight) & (book.units == 0)
+    return book._replace(net=F.when(sold_out, 0).otherwise(book.net + or_zero(unrecorded)))
+
+
 class StockCard:
     """The ``entries``: one per item and distinct time at which it was counted or moved, from its first count on.
 
@@ -105,6 +121,7 @@ class StockCard:
         in_range = F.isnotnull("time") if before is None else F.col("time") < midnight(before)
         wanted = F.isnotnull(ITEM) & in_range
 
+        self.labels = labels
         self.slicing = Slicing(ITEM, ["time"], changes, counts, where=wanted)
         events = changes.unionByName(counts, allowMissingColumns=True).where(wanted)
         self.entries = self._entries(self._paged(events), labels)
@@ -163,22 +180,29 @@ class StockCard:
             "previous_baseline.gross + gross_by_now AS book_gross",
         )
 
-    def postings(self, label: str, holdings: Callable[[Balance], dict[str, Column]]) -> DataFrame:
-        """The entries as changes to the ``holdings`` of each value of ``label``; unknown holdings count as 0.
+    def postings(self, holdings: Callable[[Balance], dict[str, Column]], physical: bool = False) -> DataFrame:
+        """The entries as changes to the ``holdings`` under each value of the labels; unknown holdings count as 0.
 
         An entry adds what the item holds now and takes back what it held before, so the changes up to any
         time add up to the holdings at that time, without finding each item's last entry per period. When a
-        recount changes the label, a second row takes the old holdings out of the old label.
+        recount changes a label, a second row, which ``is_release``, takes the old holdings out of the old labels.
+
+        ``physical`` holdings give a weight to movements in units only, and none to an item without units.
         """
-        now, held = holdings(self.balance), holdings(self.previous)
-        old_label = F.col(f"previous_baseline.{label}")
-        relabelled = ~F.col("is_new") & ~old_label.eqNullSafe(F.col(label))
+        balance = _physical if physical else _balance
+        now = holdings(balance(F.col("baseline"), "by_now"))
+        held = holdings(balance(F.col("previous_baseline"), "by_previous"))
+        old_labels = [F.col(f"previous_baseline.{label}") for label in self.labels]
+        relabelled = ~F.col("is_new") & (F.struct(*old_labels) != F.struct(*self.labels))
         change = [(or_zero(now[name]) - or_zero(F.when(~F.col("relabelled"), held[name]))).alias(name) for name in now]
         release = [(-or_zero(held[name])).alias(name) for name in now]
-        rows = F.array(F.struct(label, *change), F.when(F.col("relabelled"), F.struct(old_label, *release)))
+        rows = F.array(
+            F.struct(*self.labels, *change, F.lit(False).alias("is_release")),
+            F.when(F.col("relabelled"), F.struct(*old_labels, *release, F.lit(True).alias("is_release"))),
+        )
         return (
             self.entries.withColumn("relabelled", relabelled)
             .withColumn("posting", F.explode(rows))
             .where(F.isnotnull("posting"))
-            .select("time", "is_count", "is_new", "unit_change", "posting.*")
+            .select(ITEM, "time", "is_count", "is_new", "unit_change", "posting.*")
         )

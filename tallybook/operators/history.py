@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import day_of, month_of
-from tallybook.functions.quantities import from_hundredths, grams, inflow, outflow, total, units
-from tallybook.functions.text import folded
+from tallybook.functions.quantities import at_least_zero, from_hundredths, grams, inflow, outflow, total, units
+from tallybook.functions.text import fold, folded
 from tallybook.operators.card import Balance, StockCard
 from tallybook.operators.ledger import ITEM, of_recounted_items
+from tallybook.operators.position import ACTIVE, CLOSED, HELD_OUTSIDE
 from tallybook.operators.tiers import SKU
 from tallybook.scale.running import Nearest
 
+ON_SITE, OFF_SITE, UNKNOWN_SITE = "on-site", "off-site", "unknown"
+
 
 def _as_units(name: str, hundredths: Column | None = None) -> Column:
     return units(from_hundredths(name if hundredths is None else hundredths)).alias(name)
@@ -103,7 +107,7 @@ def monthly_stock_rollforward(log: DataFrame, moves: DataFrame, before: date) ->
     """
     changes = (
         StockCard(log, moves, (SKU,), before)
-        .postings(SKU, lambda held: {"unit_growth": held.units, "net_growth": held.net})
+        .postings(lambda held: {"unit_growth": held.units, "net_growth": held.net})
         .where(F.isnotnull(SKU))
         .groupBy(SKU, month_of("time").alias("month_start"))
         .agg(
@@ -128,30 +132,52 @@ def monthly_stock_rollforward(log: DataFrame, moves: DataFrame, before: date) ->
     )
 
 
-def monthly_flows(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
-    """What was produced, received, withdrawn and adjusted per SKU and month, in units and in net grams.
+def physical_flows(
+    log: DataFrame, moves: DataFrame, before: date, period_of: Callable[[str], Column] = month_of
+) -> DataFrame:
+    """What was produced, received, withdrawn and adjusted per SKU, ``site`` and ``period``, in units and net grams.
+
+    Units that moved without a weight weigh what they did at their item's count. The site follows the status of the
+    count in force. What is left of a closed item is written off, as an adjustment, with its last entry.
 
-    The ``closing`` columns and ``overdrawn_items`` hold the month's changes, which ``carry_forward`` adds up.
+    The ``closing`` columns and ``overdrawn_items`` hold the period's changes, which ``carry_forward`` adds up.
     """
 
     def holdings(held: Balance) -> dict[str, Column]:
         items = {"closing_items": held.is_stocked.cast("int"), "overdrawn_items": held.is_overdrawn.cast("int")}
-        return {"closing_units": held.units, "closing_net": held.net, **items}
-
-    postings = StockCard(log, moves, (SKU,), before).postings(SKU, holdings)
-    is_new, is_count = F.col("is_new"), F.col("is_count")
-    figures = [F.sum(name).alias(name) for name in ("closing_items", "overdrawn_items")]
-    for measure, typed in (("units", _as_units), ("net", _as_grams)):
+        available = {"closing_available": at_least_zero(held.units)}
+        return {"closing_units": held.units, "closing_net": held.net, **items, **available}
+
+    card = StockCard(log, moves, (SKU, "status"), before)
+    held = list(holdings(card.balance))
+    is_new, is_count, status = F.col("is_new"), F.col("is_count"), fold("status")
+    sums = {name: total(name) for name in held}
+    for measure in ("units", "net"):
         change = F.col(f"closing_{measure}")
-        sums = {
-            "produced": total(change, is_new),
-            "received": total(change, ~is_count & (change > 0)),
-            "withdrawn": total(-change, ~is_count & (change < 0)),
-            "adjusted": total(change, is_count & ~is_new),
-            "closing": total(change),
-        }
-        figures += [typed(f"{name}_{measure}", value) for name, value in sums.items()]
-    return postings.groupBy(SKU, month_of("time").alias("month_start")).agg(*figures)
+        sums[f"produced_{measure}"] = total(change, is_new)
+        sums[f"received_{measure}"] = total(change, ~is_count & (change > 0))
+        sums[f"withdrawn_{measure}"] = total(-change, ~is_count & (change < 0))
+        sums[f"adjusted_{measure}"] = total(change, is_count & ~is_new)
+    per_item = (
+        card.postings(holdings, physical=True)
+        .groupBy(ITEM, SKU, folded("status"), period_of("time").alias("period"))
+        .agg(F.max(F.when(~F.col("is_release"), F.col("time"))).alias("time"), *[s.alias(n) for n, s in sums.items()])
+    )
+
+    # An item has one row per period and set of labels here, so the calendar bounds its window.
+    whole_life = Window.partitionBy(ITEM)
+    closes = (status == CLOSED) & (F.col("time") == F.max("time").over(whole_life))
+    left = {name: F.when(closes, F.sum(name).over(whole_life)).otherwise(0) for name in held}
+    left |= {f"adjusted_{measure}": left[f"closing_{measure}"] for measure in ("units", "net")}
+    site = F.when(status.isin(ACTIVE, CLOSED), ON_SITE).when(status == HELD_OUTSIDE, OFF_SITE).otherwise(UNKNOWN_SITE)
+
+    def typed_sum(name: str) -> Column:
+        if name.endswith("_items"):
+            return F.sum(name).alias(name)
+        return (_as_grams if name.endswith("_net") else _as_units)(name, F.sum(name))
+
+    written_off = per_item.withColumns({name: F.col(name) - rest for name, rest in left.items()})
+    return written_off.groupBy(SKU, site.alias("site"), "period").agg(*map(typed_sum, sums))
 
 
 def daily_location_balance(log: DataFrame, moves: DataFrame, before: date) -> DataFrame:
@@ -159,7 +185,7 @@ def daily_location_balance(log: DataFrame, moves: DataFrame, before: date) -> Da
     figures = ["item_count", "quantity_unit", "net_weight"]
     changes = (
         StockCard(log, moves, ("location",), before)
-        .postings("location", lambda held: dict(zip(figures, (held.is_stocked.cast("int"), held.units, held.net))))
+        .postings(lambda held: dict(zip(figures, (held.is_stocked.cast("int"), held.units, held.net))))
         .groupBy(folded("location"), day_of("time").alias("balance_date"))
         .agg(*[F.sum(name).alias(name) for name in figures])
     )

@@ -183,34 +183,34 @@ def timed_totals(totals: DataFrame) -> DataFrame:
     return totals.where(F.isnotnull("start_time") & F.isnotnull("real_time"))
 
 
-def ranked_count(*fields: str) -> Column:
-    """A stock count as a struct that holds ``time`` and ``fields``, and is greater for the count that prevails.
+def ranked_count(*fields: str, ledger: Ledger = STOCK) -> Column:
+    """A count as a struct that holds ``time`` and ``fields``, and is greater for the count that prevails.
 
     The later count prevails. Counts taken at the same time are ranked by their remaining columns, in table
     order, so that row order never decides; columns after the last of ``fields`` cannot affect those.
     """
-    columns = INPUTS["stock_log"].names
+    columns = INPUTS[ledger.log].names
     return F.struct(*columns[1 : max(map(columns.index, fields)) + 1])
 
 
-def latest_counts(log: DataFrame, *fields: str) -> DataFrame:
-    """Each stock item's latest count, of whatever status: its lower-cased id, time and ``fields`` (or all)."""
-    fields = fields or INPUTS["stock_log"].names[2:]
+def latest_counts(log: DataFrame, *fields: str, ledger: Ledger = STOCK) -> DataFrame:
+    """Each item's latest count, of whatever status: its lower-cased id, time and ``fields`` (or all)."""
+    fields = fields or INPUTS[ledger.log].names[2:]
     return (
-        log.where(F.isnotnull("inventory_id"))
-        .groupBy(fold("inventory_id").alias("inventory_id"))
-        .agg(F.max(ranked_count(*fields)).alias("count"))
-        .select("inventory_id", *[f"count.{name}" for name in ("time", *fields)])
+        log.where(F.isnotnull(ledger.log_id))
+        .groupBy(fold(ledger.log_id).alias(ledger.log_id))
+        .agg(F.max(ranked_count(*fields, ledger=ledger)).alias("count"))
+        .select(ledger.log_id, *[f"count.{name}" for name in ("time", *fields)])
     )
 
 
-def totals_since_latest_count(moves: DataFrame, log: DataFrame) -> DataFrame:
-    """Stock movement totals in which only what follows an item's latest count is added, and only once."""
-    counted = log.groupBy(item_of()).agg(F.max("time").alias("start_time"))
+def totals_since_latest_count(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
+    """Movement totals in which only what follows an item's latest count is added, and only once."""
+    counted = log.groupBy(item_of(ledger.log_id)).agg(F.max("time").alias("start_time"))
     return (
-        lookup_items(with_item(moves), counted, how="inner")
+        lookup_items(with_item(moves, ledger.move_id), counted, how="inner")
         .where(F.col("time") > F.col("start_time"))
-        .groupBy(F.col(ITEM).alias("inventory_id"), "start_time")
+        .groupBy(F.col(ITEM).alias(ledger.move_id), "start_time")
         .agg(
             *_summed_deltas(),
             F.max("time").alias("real_time"),

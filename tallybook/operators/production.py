@@ -15,7 +15,7 @@ from tallybook.functions.quantities import (
     total,
 )
 from tallybook.functions.text import fold, folded
-from tallybook.operators.ledger import GROSS_DELTA, NET_DELTA, UNIT_DELTA
+from tallybook.operators.ledger import GROSS_DELTA, ITEM, NET_DELTA, UNIT_DELTA, lookup_items, with_item
 from tallybook.operators.position import WEIGHED
 from tallybook.operators.traceability import holdings, with_holdings
 from tallybook.scale.graphs import trace_roots
@@ -62,15 +62,17 @@ def material_trace(log: DataFrame, position: DataFrame) -> DataFrame:
     return with_holdings(families, holdings(placed, F.col("root_id")), "root_id")
 
 
-def _withdrawn(moves: DataFrame) -> DataFrame:
-    """All that has left each item: gross and net grams, and the units that were recorded without a net weight."""
+def _withdrawn(moves: DataFrame, first_counts: DataFrame) -> DataFrame:
+    """What has left each item since its first count: gross and net grams, and the units without a net weight."""
     deltas = {
         "gross_out": to_hundredths(GROSS_DELTA),
         "net_out": to_hundredths(NET_DELTA),
         "unweighed_out": F.when(F.isnull(NET_DELTA), to_hundredths(UNIT_DELTA)),
     }
     sums = [grams(from_hundredths(outflow(delta))).alias(name) for name, delta in deltas.items()]
-    return moves.groupBy(fold("inventory_id").alias("node")).agg(*sums)
+    opened = first_counts.selectExpr(f"node AS {ITEM}", "first.time AS opened")
+    counted = lookup_items(with_item(moves), opened, how="inner").where("time > opened")
+    return counted.groupBy(F.col(ITEM).alias("node")).agg(*sums)
 
 
 def production_yield(log: DataFrame, moves: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def production_yield(log: DataFrame, moves: DataFrame) -> DataFrame:
 
     ``made_net`` adds up the first dated counts of the items made. Units that left without a weight count at
     the unit weight of the source's first count. ``unaccounted_net`` is waste, loss or stock sold as it was; if
-    it is negative, more was made than the ledger shows to have been taken.
+    it is negative, more was made than the ledger shows to have been taken. As in the balances, withdrawals that
+    are undated or not after the source's first count are ignored.
     """
     count = F.struct("time", "quantity_gram", "number_of_unit", fold("calculation_method").alias("method"))
     first_counts = materialize(
@@ -97,7 +100,7 @@ def production_yield(log: DataFrame, moves: DataFrame) -> DataFrame:
     used, output = F.col("used_net"), F.col("made_net")
     return (
         made.join(first_counts, "node", "left")
-        .join(_withdrawn(moves), "node", "left")
+        .join(_withdrawn(moves, first_counts), "node", "left")
         .withColumn("used_net", F.when(F.col("first.method") == WEIGHED, F.col("gross_out")).otherwise(by_net))
         .withColumn("used_net", grams(or_zero(used)))
         .select(

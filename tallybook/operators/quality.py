@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.columns import computed_once
@@ -37,6 +39,8 @@ from tallybook.scale.joins import lookup
 
 # Movements lie apart from their item's history if it has no other entry within this many days.
 QUIET_DAYS = 180
+# Movements may be entered this many days ahead of the report date without suspicion.
+ADVANCE_DAYS = 31
 
 
 def profile_table(rows: DataFrame, name: str) -> DataFrame:
@@ -96,17 +100,19 @@ def repeated_movements(moves: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
     )
 
 
-def misdated_movements(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
+def misdated_movements(moves: DataFrame, log: DataFrame, report_date: date, ledger: Ledger = STOCK) -> DataFrame:
     """Movements that were probably entered with the wrong year, per item and month.
 
-    They lie apart from all other counts and movements of their item, but would fall into its lifetime if
-    they were moved by ``year_shift`` years.
+    Long pauses cut an item's entries into spells. Its lifetime spans the spells that have a count, and the busiest
+    one. A month is suspect if it is in another spell, or well after the report date, and would fall into that
+    lifetime, or soon after it, if it were moved by ``year_shift`` years.
     """
+    is_future = day_of("time") > F.lit(report_date + timedelta(days=ADVANCE_DAYS))
     months = (
         moves.select(item_of(ledger.move_id), "time", F.lit(False).alias("is_count"))
         .union(log.select(item_of(ledger.log_id), "time", F.lit(True)))
         .dropna()
-        .groupBy(ITEM, month_of("time").alias("month"))
+        .groupBy(ITEM, month_of("time").alias("month"), is_future.alias("is_future"))
         .agg(
             F.min(day_of("time")).alias("first_day"),
             F.max(day_of("time")).alias("last_day"),
@@ -114,22 +120,34 @@ def misdated_movements(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK)
             F.bool_or("is_count").alias("has_count"),
         )
     )
-    # An item has at most one row per month here, so the calendar bounds its window.
-    in_order = Window.partitionBy(ITEM).orderBy("month")
-    lifetime = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # An item has about one row per month here, so the calendar bounds its windows.
+    item = Window.partitionBy(ITEM)
+    in_order, spell = item.orderBy("first_day"), Window.partitionBy(ITEM, "is_future", "spell")
     first, last = F.col("first_day"), F.col("last_day")
-    previous, following = F.lag(last).over(in_order), F.lead(first).over(in_order)
-    apart = F.least(F.datediff(first, previous), F.datediff(following, last)) > QUIET_DAYS
-    fits_earlier = F.add_months(first, -12).between(F.min(first).over(lifetime), previous + QUIET_DAYS)
-    fits_later = F.add_months(first, 12).between(following, F.max(last).over(lifetime) + QUIET_DAYS)
-    return months.select(
-        F.lit(ledger.name).alias("ledger"),
-        F.col(ITEM).alias("inventory_id"),
-        first,
-        last,
-        "move_count",
-        F.when(apart & ~F.col("has_count"), F.when(fits_earlier, -1).when(fits_later, 1)).alias("year_shift"),
-    ).where(F.isnotnull("year_shift"))
+    after_pause = F.datediff(first, F.lag(last).over(in_order)) > QUIET_DAYS
+    standing = F.struct(~F.col("is_future"), F.sum("move_count").over(spell), "is_counted", -F.col("spell"))
+    is_trusted = F.col("is_counted") | (F.col("standing") == F.max("standing").over(item))
+    born, ended = (pick(F.when(F.col("is_trusted"), day)).over(item) for pick, day in ((F.min, first), (F.max, last)))
+
+    def if_it_fits(years: int) -> Column:
+        return F.when(F.add_months(first, 12 * years).between(born, ended + QUIET_DAYS), years)
+
+    return (
+        months.withColumn("after_pause", after_pause)
+        .withColumn("spell", F.count_if("after_pause").over(in_order))
+        .withColumn("is_counted", F.bool_or("has_count").over(spell))
+        .withColumn("standing", standing)
+        .withColumn("is_trusted", is_trusted)
+        .select(
+            F.lit(ledger.name).alias("ledger"),
+            F.col(ITEM).alias("inventory_id"),
+            first,
+            last,
+            "move_count",
+            F.when(~F.col("is_trusted"), F.coalesce(if_it_fits(-1), if_it_fits(1))).alias("year_shift"),
+        )
+        .where(F.isnotnull("year_shift"))
+    )
 
 
 def incomplete_movements(moves: DataFrame, log: DataFrame) -> DataFrame:

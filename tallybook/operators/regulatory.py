@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import month_of, ship_date
 from tallybook.functions.quantities import grams, total, units
 from tallybook.functions.text import fold
-from tallybook.operators.history import carry_forward, monthly_flows
+from tallybook.operators.history import ON_SITE, carry_forward, physical_flows
+from tallybook.operators.orders import SHIPPED
 from tallybook.operators.tiers import LABELLED, SKU, with_inventory_class
 
-SHIPPED = "shipped"
-
 _FLOWS = ("produced", "received", "withdrawn", "adjusted")
 _MEASURES = {"units": units, "net": grams}
 _ITEM_COUNTS = ("closing_items", "overdrawn_items")
 
 
 def _shipped(shipments: DataFrame, before: date) -> DataFrame:
-    """The shipped order lines, all of which leave from labelled stock."""
+    """The shipped order lines, all of which leave from labelled stock on site."""
     return (
         shipments.withColumn("day", ship_date(F.col("po_shipdate")))
         .where((fold("status") == SHIPPED) & (F.col("day") < F.lit(before)))
         .select(
             F.lit(LABELLED).alias("inventory_class"),
+            F.lit(ON_SITE).alias("site"),
             month_of("day").alias("month_start"),
             F.col("quantity_unit").alias("shipped_units"),
         )
@@ -36,26 +36,29 @@ def _shipped(shipments: DataFrame, before: date) -> DataFrame:
 def regulatory_stock_return(
     log: DataFrame, moves: DataFrame, product_map: DataFrame, shipments: DataFrame, before: date
 ) -> DataFrame:
-    """Account for all stock per month and inventory class, in units and in net grams.
+    """Account for all stock per month, inventory class and site, in units and in net grams.
 
     In both measures, opening + produced + received - withdrawn + adjusted = closing, and each month opens as
     the last one closed. ``produced`` is the first count of new items, ``received`` and ``withdrawn`` are
-    movements, and ``adjusted`` is what recounts found or lost. Stock of unmapped SKUs is declared as
-    ``unclassified``.
+    movements, and ``adjusted`` is what recounts found, lost or placed elsewhere, and what was left of closed
+    items. Movements in units only are given their weight; see ``history.physical_flows``. Stock of unmapped SKUs
+    is declared as ``unclassified``, and that of items without a known status at an ``unknown`` site.
 
     Two checks come with the figures. ``unshipped_units`` is the labelled stock that was withdrawn without a
     shipped order line to show for it (negative if more was shipped than withdrawn), and ``overdrawn_items``
     counts the items that close the month with a negative balance.
     """
     figures = (
-        with_inventory_class(monthly_flows(log, moves, before), product_map)
+        with_inventory_class(physical_flows(log, moves, before), product_map)
+        .withColumnRenamed("period", "month_start")
         .drop(SKU)
         .unionByName(_shipped(shipments, before), allowMissingColumns=True)
     )
-    keys = ("month_start", "inventory_class")
+    keys = ("month_start", "inventory_class", "site")
     changes = figures.groupBy(*keys).agg(*[total(name).alias(name) for name in figures.columns if name not in keys])
     held = [*_ITEM_COUNTS, *[f"closing_{measure}" for measure in _MEASURES]]
-    monthly = carry_forward(changes, "inventory_class", "month_start", "month", before - timedelta(days=1), held)
+    accounts = changes.withColumn("account", F.struct(*keys[1:])).drop(*keys[1:])
+    monthly = carry_forward(accounts, "account", "month_start", "month", before - timedelta(days=1), held)
 
     declared = []
     for measure, typed in _MEASURES.items():
@@ -63,8 +66,9 @@ def regulatory_stock_return(
         produced, received, withdrawn, adjusted, closing = map(F.col, names)
         declared.append(typed(closing - adjusted + withdrawn - received - produced).alias(f"opening_{measure}"))
         declared += [typed(F.col(name)).alias(name) for name in names]
-    unshipped = F.when(F.col("inventory_class") == LABELLED, F.col("withdrawn_units") - F.col("shipped_units"))
-    return monthly.select(
+    ships = (F.col("inventory_class") == LABELLED) & (F.col("site") == ON_SITE)
+    unshipped = F.when(ships, F.col("withdrawn_units") - F.col("shipped_units"))
+    return monthly.select("*", "account.*").select(
         *keys,
         *declared,
         units("shipped_units").alias("shipped_units"),

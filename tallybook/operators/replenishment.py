@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import day_of, days_until, midnight, months_until, pack_date
 from tallybook.functions.quantities import at_least_zero, grams, or_zero, rounded_ratio, total, units
 from tallybook.functions.text import fold, folded
-from tallybook.operators.card import StockCard
-from tallybook.operators.history import monthly_flows
+from tallybook.operators.history import ON_SITE, physical_flows
 from tallybook.operators.ledger import ITEM, STOCK, SUPPLY, UNIT_DELTA, Ledger, item_of
 from tallybook.operators.position import in_vault
 from tallybook.operators.tiers import LABELLED, SKU, of_tier, with_inventory_class
@@ -34,17 +33,18 @@ SAFETY_FACTOR = 1.645
 
 
 def stock_turnover(log: DataFrame, moves: DataFrame, product_map: DataFrame, before: date) -> DataFrame:
-    """How often each SKU's stock turned over in twelve calendar months, the last of which ends at ``before``.
+    """How often each SKU's stock on site turned over in the twelve calendar months that end at ``before``.
 
     ``turns`` is the net weight withdrawn over the mean of the month-end balances. Within each inventory
     class, the SKUs with most of the withdrawals are of ``abc_class`` A, and deserve the most frequent counts.
+    Withdrawals in units only count at their weight, and closed items are written off; see ``physical_flows``.
     """
-    months_ago = months_until(before - timedelta(days=1), "month_start")
+    months_ago = months_until(before - timedelta(days=1), "period")
     # A change in holdings is part of the balance of its own month and of every later one.
     balances = F.sum(F.col("closing_net") * F.least(months_ago + 1, F.lit(TURNOVER_MONTHS)))
     per_sku = (
-        monthly_flows(log, moves, before)
-        .where(F.isnotnull(SKU))
+        physical_flows(log, moves, before)
+        .where(F.isnotnull(SKU) & (F.col("site") == ON_SITE))
         .groupBy(SKU)
         .agg(
             grams(total("withdrawn_net", months_ago < TURNOVER_MONTHS)).alias("withdrawn_net"),
@@ -70,13 +70,13 @@ def stock_turnover(log: DataFrame, moves: DataFrame, product_map: DataFrame, bef
 def stockout_periods(log: DataFrame, moves: DataFrame, product_map: DataFrame, before: date) -> DataFrame:
     """Each run of days at whose end no item of a labelled SKU had units left, up to the day ``before``.
 
-    ``restocked_on`` is null while the SKU is still out of stock.
+    Only stock on site counts: that of active items, and of closed ones until their last entry. Items that are held
+    elsewhere or have no known status do not. ``restocked_on`` is null while the SKU is still out of stock.
     """
     changes = (
-        StockCard(log, moves, (SKU,), before)
-        .postings(SKU, lambda held: {"growth": at_least_zero(held.units)})
-        .groupBy(SKU, day_of("time").alias("day"))
-        .agg(F.sum("growth").alias("growth"))
+        physical_flows(log, moves, before, day_of)
+        .groupBy(SKU, F.col("period").alias("day"))
+        .agg(total("closing_available", F.col("site") == ON_SITE).alias("growth"))
     )
     # A SKU has at most one row per day here, so the calendar bounds its window.
     in_order = Window.partitionBy(SKU).orderBy("day")
@@ -123,18 +123,19 @@ def expiry_risk(
     """Per labelled SKU and pack date, the in-vault units that will still be unsold at the end of their shelf life.
 
     Stock is taken to sell oldest first, at its SKU's recent rate. What expires leaves the queue, which brings
-    the stock behind it forward. Items without a readable pack date are left out.
+    the stock behind it forward. Pack dates of which nothing expires are not listed. Units without a readable pack
+    date share one row per SKU, in which the date, the days left and the expiring units are unknown.
     """
     rates = _daily_use(log, moves, STOCK, F.col(SKU), report_date).groupBy(F.col("sku").alias(SKU))
     packs = (
         position.where(in_vault())
         .groupBy(SKU, pack_date(F.col("pack_on_date")).alias("pack_date"))
         .agg(units(F.sum("unit_rt")).alias("quantity_unit"))
-        .where(F.isnotnull("pack_date") & (F.col("quantity_unit") > 0))
+        .where(F.col("quantity_unit") > 0)
         .withColumn("days_left", shelf_life - days_until(report_date, F.col("pack_date")))
     )
     # A SKU has at most one row per pack date here, so the calendar bounds its window.
-    oldest_first = Window.partitionBy(SKU).orderBy("pack_date")
+    oldest_first = Window.partitionBy(SKU).orderBy(F.asc_nulls_last("pack_date"))
     so_far = oldest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ahead = oldest_first.rowsBetween(Window.unboundedPreceding, -1)
     saleable = rounded_ratio(or_zero("used") * at_least_zero("days_left"), F.lit(RATE_DAYS), decimals=1)
@@ -149,8 +150,9 @@ def expiry_risk(
             "pack_date",
             "days_left",
             "quantity_unit",
-            units(expiring).alias("expiring_units"),
+            units(F.when(F.isnotnull("pack_date"), expiring)).alias("expiring_units"),
         )
+        .where("pack_date IS NULL OR expiring_units > 0")
     )
 
 

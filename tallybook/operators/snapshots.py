@@ -10,18 +10,28 @@ from pyspark.sql import functions as F
 from tallybook.functions.dates import midnight
 from tallybook.functions.quantities import grams, or_zero, units
 from tallybook.functions.text import fold, folded
-from tallybook.operators.ledger import Openings, combine_totals, latest_counts, totals_since_latest_count
-from tallybook.operators.position import WEIGHED, live_stock, stock_position
+from tallybook.operators.ledger import SUPPLY, Openings, combine_totals, latest_counts, totals_since_latest_count
+from tallybook.operators.position import WEIGHED, live_stock, live_supplies, stock_position
 from tallybook.session import materialize
 
 _BALANCES = ("unit_rt", "gross_weight_rt", "net_weight_rt", "real_time", "status_rt")
 
 
-def stock_position_latest_count(log: DataFrame, moves: DataFrame, report_date: date) -> DataFrame:
+def latest_stock(log: DataFrame, moves: DataFrame, report_date: date) -> DataFrame:
     """The position from each item's latest count alone, so that recounts never multiply movements."""
     figures = ("number_of_unit", "quantity_gram", "gross_weight", "tare_weight")
     counts = latest_counts(log, *figures, "status", "calculation_method", "internal_cansku", "stage", "pack_on_date")
-    live = live_stock(counts, totals_since_latest_count(moves, log), report_date)
+    return live_stock(counts, totals_since_latest_count(moves, log), report_date)
+
+
+def latest_supplies(log: DataFrame, moves: DataFrame) -> DataFrame:
+    """As ``latest_stock``, for supplies."""
+    return live_supplies(latest_counts(log, ledger=SUPPLY), totals_since_latest_count(moves, log, SUPPLY))
+
+
+def stock_position_latest_count(log: DataFrame, moves: DataFrame, report_date: date) -> DataFrame:
+    """The balances of the ``latest_stock``, with the time of the count that they start from."""
+    live = latest_stock(log, moves, report_date)
     return live.selectExpr("inventory_id", "time AS count_time", "internal_cansku", *_BALANCES)
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.books import Books
-from tallybook.operators import history, regulatory, snapshots
+from tallybook.operators import history, reconciliation, regulatory, snapshots
 from tallybook.queries.defaults import REPORT_DATE, YEAR_END
 
 
@@ -45,6 +45,12 @@ def regulatory_stock_return(spark: SparkSession, location: str, report_date: dat
     return regulatory.regulatory_stock_return(*inputs, before=report_date)
 
 
+def shipment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """The units that orders show as shipped against those that the ledger books as sold, per product and month."""
+    names = ("stock_log", "stock_moves", "move_reasons", "product_map", "shipments", "customer_skus")
+    return reconciliation.shipment_reconciliation(*Books(spark, location).open(*names))
+
+
 def stock_position_latest_count(
     spark: SparkSession, location: str, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -20,23 +20,27 @@ QUALIFY row_number() OVER (PARTITION BY lower(inventory_id), time ORDER BY {_BES
 _ENTRIES = f"""
 WITH counts AS ({_COUNTS}), times AS (
     SELECT lower(inventory_id) AS inventory_id, time, coalesce(sum(quantity_change_unit), 0) AS u,
-           coalesce(sum(quantity_change_net_weight), 0) AS n, coalesce(sum(quantity_change_gross_weight), 0) AS g
+           coalesce(sum(quantity_change_net_weight), 0) AS n, coalesce(sum(quantity_change_gross_weight), 0) AS g,
+           coalesce(sum(quantity_change_unit) FILTER (quantity_change_net_weight IS NULL), 0) AS w
     FROM (FROM stock_moves UNION ALL BY NAME SELECT inventory_id, time FROM counts)
     WHERE time IS NOT NULL GROUP BY 1, 2
 ), moved AS (
     SELECT c.* REPLACE (t.time AS time), t.time = c.time AS is_count, if(is_count, 0, u) AS unit_change,
            sum(if(is_count, 0, u)) OVER since AS units, sum(if(is_count, 0, n)) OVER since AS net,
-           sum(if(is_count, 0, g)) OVER since AS gross
+           sum(if(is_count, 0, g)) OVER since AS gross, sum(if(is_count, 0, w)) OVER since AS unweighed
     FROM times t ASOF JOIN counts c ON t.inventory_id = c.inventory_id AND t.time >= c.time
     WINDOW since AS (PARTITION BY c.inventory_id, c.time ORDER BY t.time)
 )
 SELECT inventory_id, time, internal_cansku, is_count, unit_change::DECIMAL(18,1) AS unit_change,
        (number_of_unit + units)::DECIMAL(18,1) AS unit_balance,
        (gross_weight + gross)::DECIMAL(18,2) AS gross_balance, {net_weight("net", "gross")} AS net_balance,
-       lower(location) AS location, lead(time) OVER (PARTITION BY inventory_id ORDER BY time) AS next_time
+       lower(location) AS location, lead(time) OVER (PARTITION BY inventory_id ORDER BY time) AS next_time,
+       lower(status) AS status, unweighed,
+       if(lower(calculation_method) = 'net' AND number_of_unit > 0,
+          (100 * quantity_gram)::BIGINT / (100 * number_of_unit)::BIGINT, NULL) AS unit_weight
 FROM moved"""
 
-STOCK_CARD = f"SELECT * EXCLUDE (location, next_time) FROM ({_ENTRIES})"
+STOCK_CARD = f"SELECT * EXCLUDE (location, next_time, status, unweighed, unit_weight) FROM ({_ENTRIES})"
 
 OVERDRAFT_EPISODES = f"""
 WITH card AS (
@@ -62,6 +66,29 @@ GROUP BY 1, 2, 3, p.number_of_unit, p.gross_weight, c.number_of_unit, c.gross_we
 
 PAST_ENTRIES = f"FROM ({_ENTRIES}) WHERE time < DATE '{REPORT_DATE}'"
 
+# The same with a weight for units that moved without one, and a further entry that empties each closed item.
+PHYSICAL_ENTRIES = f"""
+WITH past AS ({PAST_ENTRIES}), entries AS (
+    SELECT inventory_id, time, 0 AS step, internal_cansku, status, is_count, unit_balance, gross_balance,
+           if(unit_weight IS NOT NULL AND unit_balance = 0, 0,
+              net_balance + coalesce(round_even((100 * unweighed)::BIGINT * unit_weight, 0)::BIGINT, 0) * 0.01)
+           AS net_balance
+    FROM past
+    UNION ALL
+    SELECT inventory_id, time, 1, internal_cansku, status, true, 0, 0, 0 FROM past
+    QUALIFY status = 'closed' AND time = max(time) OVER (PARTITION BY inventory_id)
+)
+SELECT *, lead(time) OVER (PARTITION BY inventory_id ORDER BY time, step) AS next_time,
+       CASE WHEN status IN ('active', 'closed') THEN 'on-site' WHEN status = 'outsidelp' THEN 'off-site'
+            ELSE 'unknown' END AS site
+FROM entries"""
+
+
+def product_barcode(column: str) -> str:
+    """A barcode with its leading zeros restored, or other text in lower case; null if it is empty."""
+    return f"""if(regexp_full_match(trim({column}), '[0-9]{{1,14}}'), lpad(trim({column}), 14, '0'),
+                  nullif(lower({column}), ''))"""
+
 
 def periods(key: str, unit: str) -> str:
     """``periods``: each key's calendar. ``closing``: each entry once per period at whose end it stands."""
@@ -69,7 +96,7 @@ def periods(key: str, unit: str) -> str:
     return f"""
     periods AS (
         SELECT {key}, unnest(range(date_trunc('{unit}', min(time)), {last}, INTERVAL 1 {unit}))::DATE AS period
-        FROM card GROUP BY 1
+        FROM card GROUP BY ALL
     ), closing AS (
         SELECT *, unnest(range(date_trunc('{unit}', time), date_trunc('{unit}', least(next_time, {last})),
                                INTERVAL 1 {unit}))::DATE AS period
@@ -114,7 +141,7 @@ def _declared(measure: str, kind: str) -> str:
     def summed(name: str) -> str:
         return f"coalesce(sum({name}_{measure}), 0)"
 
-    opening = f"lag({summed('now')}, 1, 0) OVER (PARTITION BY inventory_class ORDER BY period)"
+    opening = f"lag({summed('now')}, 1, 0) OVER (PARTITION BY inventory_class, site ORDER BY period)"
     explained = f"{summed('produced')} + {summed('received')} - {summed('withdrawn')}"
     figures = {
         "opening": opening,
@@ -134,29 +161,50 @@ WITH classes AS ({SKU_CLASSES}), card AS (
     SELECT e.*, coalesce(tier, 'unclassified') AS inventory_class,
            coalesce(unit_balance, 0) AS now_units, lag(now_units) OVER earlier AS before_units,
            coalesce(net_balance, 0) AS now_net, lag(now_net) OVER earlier AS before_net
-    FROM ({PAST_ENTRIES}) e LEFT JOIN classes USING (internal_cansku)
-    WINDOW earlier AS (PARTITION BY inventory_id ORDER BY time)
+    FROM ({PHYSICAL_ENTRIES}) e LEFT JOIN classes USING (internal_cansku)
+    WINDOW earlier AS (PARTITION BY inventory_id ORDER BY time, step)
     UNION ALL BY NAME
-    SELECT 'labelled' AS inventory_class, ({SHIP_DATE})::TIMESTAMP AS time, quantity_unit AS shipped
+    SELECT 'labelled' AS inventory_class, 'on-site' AS site, ({SHIP_DATE})::TIMESTAMP AS time, quantity_unit AS shipped
     FROM shipments WHERE lower(status) = 'shipped' AND {SHIP_DATE} < DATE '{REPORT_DATE}'
-), {periods("inventory_class", "month")},
+), {periods("inventory_class, site", "month")},
 figures AS (
-    SELECT inventory_class, date_trunc('month', time)::DATE AS period, shipped, {_flows("units")}, {_flows("net")}
+    SELECT inventory_class, site, date_trunc('month', time)::DATE AS period, shipped,
+           {_flows("units")}, {_flows("net")}
     FROM card
     UNION ALL BY NAME
-    SELECT inventory_class, period, now_units, now_net, unit_balance < 0 OR gross_balance < 0 AS overdrawn
+    SELECT inventory_class, site, period, now_units, now_net, unit_balance < 0 OR gross_balance < 0 AS overdrawn
     FROM closing
 )
-SELECT period AS month_start, inventory_class,
+SELECT period AS month_start, inventory_class, site,
        {_declared("units", "DECIMAL(18,1)")}, {_declared("net", "DECIMAL(18,2)")},
        coalesce(sum(shipped), 0)::DECIMAL(18,1) AS shipped_units,
-       if(inventory_class = 'labelled', coalesce(sum(withdrawn_units), 0) - shipped_units, NULL)::DECIMAL(18,1)
-       AS unshipped_units,
+       if(inventory_class = 'labelled' AND site = 'on-site', coalesce(sum(withdrawn_units), 0) - shipped_units, NULL)
+       ::DECIMAL(18,1) AS unshipped_units,
        count(*) FILTER (now_net > 0) AS closing_items, count(*) FILTER (overdrawn) AS overdrawn_items
-FROM periods LEFT JOIN figures USING (inventory_class, period) GROUP BY period, inventory_class"""
+FROM periods LEFT JOIN figures USING (inventory_class, site, period) GROUP BY period, inventory_class, site"""
+
+SHIPMENT_RECONCILIATION = f"""
+WITH reasons AS (
+    SELECT lower(inventory_id) AS inventory_id, time, lower(reason) AS reason FROM move_reasons
+    QUALIFY entry_id = max(entry_id) OVER (PARTITION BY lower(inventory_id), time)
+), booked AS (
+    SELECT (SELECT max({product_barcode("productgtin")}) FROM customer_skus c
+            WHERE lower(c.customersku) = lower(s.customersku)) AS productgtin,
+           {SHIP_DATE} AS day, quantity_unit AS shipped, NULL AS sold
+    FROM shipments s WHERE lower(status) = 'shipped'
+    UNION ALL
+    SELECT (SELECT max({product_barcode("gtin")}) FROM product_map WHERE cansku_labelled = internal_cansku),
+           time::DATE, NULL, -unit_change
+    FROM ({STOCK_CARD}) JOIN reasons USING (inventory_id, time) WHERE unit_change < 0 AND reason = 'sale'
+)
+SELECT productgtin, date_trunc('month', day)::DATE AS month_start,
+       coalesce(sum(shipped), 0)::DECIMAL(18,1) AS shipped_units, coalesce(sum(sold), 0)::DECIMAL(18,1) AS sold_units,
+       (shipped_units - sold_units)::DECIMAL(18,1) AS unbooked_units
+FROM booked GROUP BY 1, 2"""
 
+LATEST_STOCK = live_stock(f"({LATEST_COUNTS})")
 STOCK_POSITION_LATEST_COUNT = f"""
-SELECT inventory_id, time AS count_time, internal_cansku, {_BALANCES} FROM ({live_stock(f"({LATEST_COUNTS})")})"""
+SELECT inventory_id, time AS count_time, internal_cansku, {_BALANCES} FROM ({LATEST_STOCK})"""
 
 _LAST_YEAR = [f"(FROM {table} WHERE time < DATE '{YEAR_START}')" for table in ("stock_log", "stock_moves")]
 STOCK_POSITION_AS_OF = f"""

@@ -1,37 +1,44 @@
 """The planning reports in plain DuckDB SQL."""
 
 from tallybook.queries.demand_sql import DEMAND_VS_STOCK, OPEN_ORDERS
-from tallybook.queries.history_sql import STOCK_POSITION_LATEST_COUNT
+from tallybook.queries.history_sql import LATEST_STOCK, product_barcode
 from tallybook.queries.stock_sql import IN_VAULT, pack_date
 
 LABELLED_SKUS = "SELECT DISTINCT lower(gtin) AS gtin, cansku_labelled AS internal_cansku FROM product_map"
 
-
-def _product(column: str) -> str:
-    return f"if(regexp_full_match(trim({column}), '[0-9]{{1,14}}'), lpad(trim({column}), 14, '0'), lower({column}))"
-
-
 CORRECTED_DEMAND_PLAN = f"""
 WITH ordered AS (
     SELECT product, sum(quantity_unit) AS ordered FROM ({OPEN_ORDERS})
-    JOIN (SELECT DISTINCT lower(customersku) AS sku, {_product("productgtin")} AS product FROM customer_skus)
-    ON lower(customersku) = sku GROUP BY 1
-), wanted AS (SELECT {_product("product_gtin")} AS product, sum(qty) AS wanted FROM forecast GROUP BY 1),
+    JOIN (SELECT lower(customersku) AS sku, max({product_barcode("productgtin")}) AS product
+          FROM customer_skus GROUP BY 1) ON lower(customersku) = sku GROUP BY 1
+), wanted AS (SELECT {product_barcode("product_gtin")} AS product, sum(qty) AS wanted FROM forecast GROUP BY 1),
 skus AS (
-    SELECT product, internal_cansku, min(steps_left) AS steps_left
-    FROM (SELECT {_product("gtin")} AS product, unnest([0, 1, 2]) AS steps_left,
+    SELECT DISTINCT *
+    FROM (SELECT {product_barcode("gtin")} AS product, unnest([0, 1, 2]) AS steps_left,
                  unnest([cansku_labelled, cansku_packaged, cansku_bulk]) AS internal_cansku FROM product_map)
-    GROUP BY ALL
+    WHERE product IS NOT NULL QUALIFY steps_left = min(steps_left) OVER (PARTITION BY internal_cansku)
+), claims AS (
+    SELECT *, if(steps_left = 2, 100 * net, 10 * units)::HUGEINT AS stock,
+           greatest(10 * (coalesce(ordered, 0) + coalesce(wanted, 0)), 0)::HUGEINT AS demand,
+           if(sum(demand) OVER (PARTITION BY internal_cansku) > 0, demand, 1) AS weight
+    FROM skus LEFT JOIN ordered USING (product) LEFT JOIN wanted USING (product)
+    JOIN (SELECT internal_cansku, sum(unit_rt) AS units, sum(net_weight_rt) AS net
+          FROM ({LATEST_STOCK}) WHERE status_rt = 'in-vault' GROUP BY 1) USING (internal_cansku)
+), shares AS (
+    SELECT product, steps_left, stock * so_far // total - stock * (so_far - weight) // total AS share
+    FROM (SELECT *, sum(weight) OVER (PARTITION BY internal_cansku ORDER BY product) AS so_far,
+                 sum(weight) OVER (PARTITION BY internal_cansku) AS total FROM claims)
 ), held AS (
-    SELECT product, sum(unit_rt) FILTER (steps_left = 0) AS labelled, sum(unit_rt) FILTER (steps_left = 1) AS packaged,
-           sum(net_weight_rt) FILTER (steps_left = 2) AS bulk
-    FROM skus JOIN ({STOCK_POSITION_LATEST_COUNT}) USING (internal_cansku) WHERE status_rt = 'in-vault' GROUP BY 1
+    SELECT product, 0.1 * (sum(share) FILTER (steps_left = 0))::BIGINT AS labelled,
+           0.1 * (sum(share) FILTER (steps_left = 1))::BIGINT AS packaged,
+           0.01 * (sum(share) FILTER (steps_left = 2))::BIGINT AS bulk
+    FROM shares GROUP BY 1
 )
 SELECT product AS productgtin, coalesce(ordered, 0)::DECIMAL(18,1) AS po_qty_unit,
        coalesce(wanted, 0)::DECIMAL(18,1) AS threshold_qty_unit, coalesce(labelled, 0)::DECIMAL(18,1) AS labelled_units,
        coalesce(packaged, 0)::DECIMAL(18,1) AS packaged_units, coalesce(bulk, 0)::DECIMAL(18,2) AS bulk_net,
        greatest(po_qty_unit + threshold_qty_unit - labelled_units - packaged_units, 0)::DECIMAL(18,1) AS short_units
-FROM ordered FULL JOIN wanted USING (product) LEFT JOIN held USING (product) WHERE product != ''"""
+FROM ordered FULL JOIN wanted USING (product) FULL JOIN held USING (product) WHERE product IS NOT NULL"""
 
 PRODUCTION_SHORTFALL = f"""
 WITH weights AS (

@@ -33,10 +33,12 @@ def repeated_movements(spark: SparkSession, location: str) -> DataFrame:
     return both_ledgers(spark, lambda each: quality.repeated_movements(books[each.moves], each))
 
 
-def misdated_movements(spark: SparkSession, location: str) -> DataFrame:
+def misdated_movements(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Movements in both ledgers that were probably entered with the wrong year."""
     books = Books(spark, location)
-    return both_ledgers(spark, lambda each: quality.misdated_movements(books[each.moves], books[each.log], each))
+    return both_ledgers(
+        spark, lambda each: quality.misdated_movements(books[each.moves], books[each.log], report_date, each)
+    )
 
 
 def incomplete_movements(spark: SparkSession, location: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The data-quality reports in plain DuckDB SQL."""
 
 from tallybook.operators.catalogue import LABEL_COLUMNS
+from tallybook.queries.defaults import REPORT_DATE
 from tallybook.queries.demand_sql import OPEN_ORDERS
 from tallybook.queries.stock_sql import LIVE_STOCK, TIER_SKUS, greatest_text
 from tallybook.schemas import INPUTS
@@ -49,22 +50,28 @@ GROUP BY 1, 2, 3, 4, 5, 6 HAVING copies > 1"""
 MISDATED_MOVEMENTS = f"""
 WITH months AS (
     SELECT ledger, lower(inventory_id) AS inventory_id, min(time)::DATE AS first_day, max(time)::DATE AS last_day,
-           count(*) AS move_count, count(is_count) AS counts
+           count(*) AS move_count, count(is_count) AS counts, time::DATE > DATE '{REPORT_DATE}' + 31 AS is_future
     FROM (FROM ({ALL_MOVES})
           UNION ALL BY NAME SELECT 'stock' AS ledger, inventory_id, time, true AS is_count FROM stock_log
           UNION ALL BY NAME SELECT 'supply' AS ledger, nc_inventory_id AS inventory_id, time, true AS is_count
           FROM supply_log)
-    WHERE time IS NOT NULL GROUP BY 1, 2, date_trunc('month', time)
-)
-SELECT ledger, inventory_id, m.first_day, m.last_day, m.move_count,
-       CASE WHEN m.first_day - INTERVAL 1 year
-                 BETWEEN min(o.first_day) AND max(o.last_day) FILTER (o.last_day < m.first_day) + 180 THEN -1
-            WHEN m.first_day + INTERVAL 1 year
-                 BETWEEN min(o.first_day) FILTER (o.first_day > m.last_day) AND max(o.last_day) + 180 THEN 1
-       END AS year_shift
-FROM months m JOIN months o USING (ledger, inventory_id) WHERE m.counts = 0 AND o.first_day != m.first_day
-GROUP BY 1, 2, 3, 4, 5
-HAVING bool_and(o.last_day < m.first_day - 180 OR o.first_day > m.last_day + 180) AND year_shift IS NOT NULL"""
+    WHERE time IS NOT NULL AND inventory_id IS NOT NULL GROUP BY 1, 2, is_future, date_trunc('month', time)
+), numbered AS (
+    SELECT *, count(*) FILTER (pause > 180) OVER (PARTITION BY ledger, inventory_id ORDER BY first_day) AS spell
+    FROM (SELECT *, first_day - lag(last_day) OVER (PARTITION BY ledger, inventory_id ORDER BY first_day) AS pause
+          FROM months)
+), trusted AS (
+    SELECT ledger, inventory_id, is_future, spell, min(first_day) AS born, max(last_day) AS ended
+    FROM numbered GROUP BY 1, 2, 3, 4
+    QUALIFY sum(counts) > 0 OR 1 = row_number() OVER (
+        PARTITION BY ledger, inventory_id ORDER BY is_future, sum(move_count) DESC, sum(counts) = 0, spell)
+), lifetimes AS (SELECT ledger, inventory_id, min(born) AS born, max(ended) AS ended FROM trusted GROUP BY 1, 2)
+SELECT ledger, inventory_id, first_day, last_day, move_count,
+       CASE WHEN first_day - INTERVAL 1 year BETWEEN l.born AND l.ended + 180 THEN -1
+            WHEN first_day + INTERVAL 1 year BETWEEN l.born AND l.ended + 180 THEN 1 END AS year_shift
+FROM numbered JOIN lifetimes l USING (ledger, inventory_id)
+LEFT JOIN trusted t USING (ledger, inventory_id, is_future, spell)
+WHERE t.born IS NULL AND year_shift IS NOT NULL"""
 
 INCOMPLETE_MOVEMENTS = f"""{_BOTH_LEDGERS}
 SELECT inventory_id, time, {_DELTAS}, quantity_change_unit IS NULL AS missing_unit,

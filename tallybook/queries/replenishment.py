@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.books import Books
-from tallybook.operators import replenishment
+from tallybook.operators import replenishment, snapshots
 from tallybook.queries.defaults import REPORT_DATE
 
 
@@ -25,11 +25,12 @@ def stockout_periods(spark: SparkSession, location: str, report_date: date = REP
 
 def expiry_risk(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The labelled stock that will be a year old before it is sold, at the recent rate of sales."""
-    books = Books(spark, location, report_date)
-    return replenishment.expiry_risk(*books.stock_ledger, books.stock_position, books["product_map"], report_date)
+    books = Books(spark, location)
+    stock = snapshots.latest_stock(*books.stock_ledger, report_date)
+    return replenishment.expiry_risk(*books.stock_ledger, stock, books["product_map"], report_date)
 
 
 def supply_reorder_list(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The supplies that are down to their reorder point, and how many units of each to buy."""
-    books = Books(spark, location)
-    return replenishment.supply_reorder_list(*books.supply_ledger, books.supply_position, report_date)
+    ledger = Books(spark, location).supply_ledger
+    return replenishment.supply_reorder_list(*ledger, snapshots.latest_supplies(*ledger), report_date)

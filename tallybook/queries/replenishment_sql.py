@@ -1,18 +1,19 @@
 """The replenishment reports in plain DuckDB SQL."""
 
 from tallybook.queries.defaults import REPORT_DATE
-from tallybook.queries.history_sql import PAST_ENTRIES, SKU_CLASSES, periods
-from tallybook.queries.stock_sql import IN_VAULT, pack_date
+from tallybook.queries.history_sql import LATEST_STOCK, PHYSICAL_ENTRIES, SKU_CLASSES, periods
+from tallybook.queries.stock_sql import pack_date
 from tallybook.queries.supplies_sql import LIVE_SUPPLIES
+from tallybook.schemas import INPUTS
 
 _TODAY = f"DATE '{REPORT_DATE}'"
 _IS_LABELLED = "internal_cansku IN (SELECT cansku_labelled FROM product_map)"
 
 STOCK_TURNOVER = f"""
 WITH card AS (
-    SELECT *, lag(coalesce(net_balance, 0)) OVER (PARTITION BY inventory_id ORDER BY time)
+    SELECT *, lag(coalesce(net_balance, 0)) OVER (PARTITION BY inventory_id ORDER BY time, step)
               - coalesce(net_balance, 0) AS fall
-    FROM ({PAST_ENTRIES})
+    FROM ({PHYSICAL_ENTRIES}) QUALIFY site = 'on-site'
 ), {periods("internal_cansku", "month")},
 held AS (
     SELECT internal_cansku, sum(net_balance) AS balances,
@@ -33,10 +34,10 @@ FROM used LEFT JOIN held USING (internal_cansku) LEFT JOIN ({SKU_CLASSES}) USING
 WINDOW ranked AS (PARTITION BY tier ORDER BY used DESC, internal_cansku)"""
 
 STOCKOUT_PERIODS = f"""
-WITH card AS ({PAST_ENTRIES} AND {_IS_LABELLED}), {periods("internal_cansku", "day")},
+WITH card AS (FROM ({PHYSICAL_ENTRIES}) WHERE {_IS_LABELLED}), {periods("internal_cansku", "day")},
 empty_days AS (
     SELECT *, period - (row_number() OVER (PARTITION BY internal_cansku ORDER BY period))::INT AS run
-    FROM (FROM periods EXCEPT SELECT internal_cansku, period FROM closing WHERE unit_balance > 0)
+    FROM (FROM periods EXCEPT SELECT internal_cansku, period FROM closing WHERE unit_balance > 0 AND site = 'on-site')
 )
 SELECT internal_cansku AS cansku_labelled, min(period) AS out_from, nullif(max(period) + 1, {_TODAY}) AS restocked_on,
        count(*)::INT AS days_out
@@ -57,18 +58,26 @@ EXPIRY_RISK = f"""
 WITH packs AS (
     SELECT internal_cansku AS sku, {pack_date()} AS pack_date, (pack_date + 365 - {_TODAY})::INT AS days_left,
            sum(unit_rt)::DECIMAL(18,1) AS held
-    FROM ({IN_VAULT}) WHERE {_IS_LABELLED} AND pack_date IS NOT NULL GROUP BY ALL HAVING held > 0
+    FROM ({LATEST_STOCK}) WHERE status_rt = 'in-vault' AND {_IS_LABELLED} GROUP BY ALL HAVING held > 0
 ), rates AS (
     SELECT sku, sum(used) AS used
     FROM ({_daily_use("stock", "inventory_id", "inventory_id", "internal_cansku")}) GROUP BY 1
 ), queued AS (
     SELECT *, sum(held) OVER (PARTITION BY sku ORDER BY pack_date)
               - (coalesce(used, 0) * greatest(days_left, 0) / 91)::DECIMAL(18,1) AS surplus
-    FROM packs LEFT JOIN rates USING (sku)
+    FROM packs LEFT JOIN rates USING (sku) WHERE pack_date IS NOT NULL
 ), expired AS (SELECT *, greatest(max(surplus) OVER (PARTITION BY sku ORDER BY pack_date), 0) AS lost FROM queued)
 SELECT sku AS cansku_labelled, pack_date, days_left, held AS quantity_unit,
        (lost - lag(lost, 1, 0) OVER (PARTITION BY sku ORDER BY pack_date))::DECIMAL(18,1) AS expiring_units
-FROM expired"""
+FROM expired QUALIFY expiring_units > 0
+UNION ALL SELECT sku, NULL, NULL, held, NULL FROM packs WHERE pack_date IS NULL"""
+
+_BEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in INPUTS["supply_log"].names[1:])
+_LATEST_SUPPLIES = f"""
+WITH supply_log AS (
+    FROM main.supply_log WHERE nc_inventory_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY lower(nc_inventory_id) ORDER BY {_BEST_FIRST}) = 1
+) {LIVE_SUPPLIES}"""
 
 SUPPLY_REORDER_LIST = f"""
 WITH uses AS ({_daily_use("supply", "nc_inventory_id", "ncinventory_id", "lower(ncsku)")}),
@@ -78,7 +87,8 @@ needs AS (
            ceil(daily_units * 14 + 1.645 * sqrt(14 * var_pop(coalesce(used, 0))))::BIGINT AS reorder_point
     FROM days LEFT JOIN uses USING (sku, day) GROUP BY 1
 ), held AS (
-    SELECT lower(ncsku) AS ncsku, sum(unit_rt) AS held FROM ({LIVE_SUPPLIES}) WHERE status_rt = 'in-vault' GROUP BY 1
+    SELECT lower(ncsku) AS ncsku, sum(unit_rt) AS held
+    FROM ({_LATEST_SUPPLIES}) WHERE status_rt = 'in-vault' GROUP BY 1
 )
 SELECT needs.*, coalesce(held, 0)::DECIMAL(18,1) AS on_hand_units,
        ceil(reorder_point - on_hand_units + daily_units * 31)::BIGINT AS order_units

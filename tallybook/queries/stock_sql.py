@@ -19,8 +19,8 @@ def net_weight(net: str, gross: str) -> str:
     """The net weight of a stock count after the summed ``net`` and ``gross`` deltas."""
     return f"""(CASE lower(calculation_method)
         WHEN 'net' THEN quantity_gram + {net}
-        WHEN 'gross' THEN if(-{gross} = quantity_gram + tare_weight, 0,
-                             if(-{gross} <= quantity_gram, quantity_gram + {gross}, NULL))
+        WHEN 'gross' THEN CASE WHEN quantity_gram + {gross} + tare_weight = 0 THEN 0
+                               WHEN quantity_gram + {gross} >= 0 THEN quantity_gram + {gross} END
     END)::DECIMAL(18,2)"""
 
 
@@ -45,8 +45,10 @@ def classified(log: str = "stock_log", moves: str = "stock_moves") -> str:
             WHEN unit_rt = 0 AND (lower(calculation_method) = 'net' AND net_weight_rt = 0
                                OR lower(calculation_method) = 'gross' AND gross_weight_rt = 0)
             THEN 'outside-vault' END
-        WHEN 'outsidelp' THEN CASE WHEN lower(calculation_method) = 'net'
-            THEN 'outside-LP ' || ['error', 'depleted', 'available'][sign(net_weight_rt) + 2] END
+        WHEN 'outsidelp' THEN CASE WHEN lower(calculation_method) = 'net' THEN CASE
+            WHEN net_weight_rt > 0 THEN 'outside-LP available'
+            WHEN net_weight_rt = 0 THEN 'outside-LP depleted'
+            WHEN net_weight_rt < 0 THEN 'outside-LP error' END END
         END, 'error_unit/weight') AS status_rt
     FROM (
         SELECT c.*, unit_change, gross_weight_change, net_weight_sum, t.real_time AS last_move_time,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.books import Books
-from tallybook.operators import production, traceability
+from tallybook.operators import production, snapshots, traceability
 from tallybook.queries.defaults import REPORT_DATE
 
 
@@ -24,8 +24,8 @@ def item_genealogy(spark: SparkSession, location: str) -> DataFrame:
 
 def material_trace(spark: SparkSession, location: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Every original material, with how much of it and of all that was made from it is still held."""
-    books = Books(spark, location, report_date)
-    return production.material_trace(books["stock_log"], books.stock_position)
+    log, moves = Books(spark, location).stock_ledger
+    return production.material_trace(log, snapshots.latest_stock(log, moves, report_date))
 
 
 def production_yield(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The lot and genealogy reports in plain DuckDB SQL."""
 
+from tallybook.queries.history_sql import LATEST_STOCK
 from tallybook.queries.stock_sql import LIVE_STOCK
 
 _HOLDINGS = """
@@ -33,7 +34,7 @@ SELECT item AS inventory_id, parent AS parent_id, root AS root_id, depth FROM pa
 MATERIAL_TRACE = f"""
 SELECT root_id, count(DISTINCT g.inventory_id) FILTER (parent_id IS NOT NULL) AS descendants,
        max(depth) AS generations, {_HOLDINGS}
-FROM ({ITEM_GENEALOGY}) g LEFT JOIN ({LIVE_STOCK}) live ON g.inventory_id = lower(live.inventory_id) GROUP BY 1"""
+FROM ({ITEM_GENEALOGY}) g LEFT JOIN ({LATEST_STOCK}) live ON g.inventory_id = lower(live.inventory_id) GROUP BY 1"""
 
 PRODUCTION_YIELD = f"""
 WITH first_counts AS (
@@ -45,10 +46,10 @@ WITH first_counts AS (
     SELECT parent_id, count(*) AS items_made, coalesce(sum(quantity_gram), 0)::DECIMAL(18,2) AS made_net
     FROM ({ITEM_GENEALOGY}) LEFT JOIN first_counts USING (inventory_id) WHERE parent_id != inventory_id GROUP BY 1
 ), taken AS (
-    SELECT lower(inventory_id) AS parent_id, -sum(least(quantity_change_gross_weight, 0)) AS gross,
+    SELECT c.inventory_id AS parent_id, -sum(least(quantity_change_gross_weight, 0)) AS gross,
            -sum(least(quantity_change_net_weight, 0)) AS net,
            -sum(least(quantity_change_unit, 0)) FILTER (quantity_change_net_weight IS NULL) AS units
-    FROM stock_moves GROUP BY 1
+    FROM stock_moves m JOIN first_counts c ON lower(m.inventory_id) = c.inventory_id AND m.time > c.time GROUP BY 1
 ), sources AS (
     SELECT *, if(number_of_unit > 0, units * quantity_gram / number_of_unit, 0)::DECIMAL(28,7) AS unweighed
     FROM made LEFT JOIN taken USING (parent_id) LEFT JOIN first_counts ON parent_id = inventory_id

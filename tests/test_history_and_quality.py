@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tallybook.operators import catalogue, history, quality, regulatory
+from tallybook.operators import catalogue, history, quality, reconciliation, regulatory
 from tests.helpers import TODAY, bag, count, line, move, table
 
 
@@ -111,5 +111,39 @@ def test_a_stray_year_is_told_from_a_long_pause(spark):
         "revived": ["2025-01-09", "2025-02-01"],
     }
     moves = table(spark, "stock_moves", *[move(item, -1, time=day) for item in days for day in days[item]])
-    found = quality.misdated_movements(moves, log).select("inventory_id", "first_day", "year_shift")
+    found = quality.misdated_movements(moves, log, TODAY).select("inventory_id", "first_day", "year_shift")
     assert bag(found) == bag([("ahead", date(2025, 1, 9), -1), ("behind", date(2023, 1, 2), 1)])
+
+
+def test_stray_years_on_a_busy_item_do_not_hide_each_other(spark):
+    usual = [f"2024-{month:02}-15" for month in range(1, 13)] + ["2025-02-27", "2025-03-20"]
+    strays = ["2025-06-03", "2025-08-09", "2025-12-24", "2026-01-30"]
+    moves = table(spark, "stock_moves", *[move("a", -1, time=day) for day in usual + strays])
+    found = quality.misdated_movements(moves, table(spark, "stock_log", count("a", "2024-01-01")), TODAY)
+    assert bag(found.selectExpr("string(first_day)", "year_shift")) == bag((day, -1) for day in strays)
+
+
+def test_the_return_declares_only_weight_that_is_there(spark):
+    log = [count("sold out"), count("half sold"), count("closed", status="Closed"), count("away", status="OutsideLP")]
+    moves = [move("sold out", -10), move("half sold", -4), move("half sold", -1, -3), move("closed", -8, -28)]
+    ledger = table(spark, "stock_log", *log), table(spark, "stock_moves", *moves)
+    no_orders = table(spark, "product_map"), table(spark, "shipments")
+    declared = regulatory.regulatory_stock_return(*ledger, *no_orders, TODAY)
+    figures = [f"{name}_net" for name in ("opening", "withdrawn", "adjusted", "closing")]
+    february = declared.where("month_start = '2025-02-01'").select("site", *figures, "closing_items")
+    assert february.collect() == [("off-site", 35, 0, 0, 35, 1), ("on-site", 105, 35 + 17 + 28, -7, 18, 1)]
+
+
+def test_shipments_are_held_against_the_latest_reason(spark):
+    days = ("2025-02-01", "2025-02-02", "2025-02-03")
+    entries = enumerate([(days[0], "Sale"), (days[1], "sale"), (days[1], "loss")])
+    reasons = [{"entry_id": n, "inventory_id": "A", "time": day, "reason": reason} for n, (day, reason) in entries]
+    found = reconciliation.shipment_reconciliation(
+        table(spark, "stock_log", count("a", internal_cansku=1)),
+        table(spark, "stock_moves", *[move("a", -2, time=day) for day in days]),
+        table(spark, "move_reasons", *reasons),
+        table(spark, "product_map", *[{"gtin": gtin, "cansku_labelled": 1} for gtin in ("042", "7")]),
+        table(spark, "shipments", line("c", 5, status="Shipped", po_shipdate=days[2]), line("?", 1, status="shipped")),
+        table(spark, "customer_skus", *[{"customersku": "C", "productgtin": "42"}] * 2),
+    )
+    assert bag(found) == bag([("00000000000042", date(2025, 2, 1), 5, 2, 3), (None, None, 1, 0, 1)])

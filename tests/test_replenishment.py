@@ -30,6 +30,14 @@ def test_turnover_is_withdrawals_over_the_mean_balance(spark, tmp_path):
     )
 
 
+def test_an_item_sold_by_units_turns_over_and_runs_out_despite_stock_elsewhere(spark, tmp_path):
+    log = [count(item, "2024-01-01", internal_cansku=1, status=item) for item in ("Active", "OutsideLP")]
+    moves = [move("active", -10, time="2024-09-01")]
+    inputs = write_inputs(tmp_path, stock_log=log, stock_moves=moves, product_map=LABELLED)
+    assert replenishment.stock_turnover(spark, inputs).collect() == [("labelled", 1, 35, 17.5, 0, 2.0, "A")]
+    assert replenishment.stockout_periods(spark, inputs).collect() == [(1, date(2024, 9, 1), None, 181)]
+
+
 def test_a_sku_is_out_of_stock_only_while_all_its_items_are_empty(spark, tmp_path):
     log = [count("a", internal_cansku=1), count("b", internal_cansku=1), count("c", "2025-02-01", internal_cansku=1)]
     moves = [
@@ -51,9 +59,11 @@ def test_expired_stock_makes_room_for_the_packs_behind_it(spark, tmp_path):
         return count(f"left {days_left}", internal_cansku=3, pack_on_date=packed, number_of_unit=units)
 
     log = [pack(-3, 5), pack(10, 30), pack(40, 20), pack(50, 25), count("sold", internal_cansku=3, number_of_unit=91)]
+    log += [count("undated", internal_cansku=3, pack_on_date="NA"), pack(50, 25)]
     inputs = write_inputs(tmp_path, stock_log=log, stock_moves=[move("sold", -91)], product_map=LABELLED)
     risk = replenishment.expiry_risk(spark, inputs)
-    assert {row.days_left: row.expiring_units for row in risk.collect()} == {-3: 5, 10: 20, 40: 0, 50: 5}
+    found = risk.select("days_left", "quantity_unit", "expiring_units")
+    assert bag(found) == bag([(-3, 5, 5), (10, 30, 20), (50, 25, 5), (None, 10, None)])
 
 
 def test_irregular_use_calls_for_more_safety_stock(spark, tmp_path):

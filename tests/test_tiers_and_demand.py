@@ -118,3 +118,17 @@ def test_the_corrected_plan_restores_barcodes_and_counts_everything_once(spark):
     assert bag(demand.corrected_demand_plan(lines, catalogue, forecast, product_map, stock)) == bag(
         [("00000000000042", 42, 8, 20, 10, 35, 20), ("1.2e+13", 0, 5, 0, 0, 0, 5)]
     )
+
+
+def test_the_corrected_plan_shares_stock_and_gives_each_line_one_product(spark):
+    lines = orders.open_orders(table(spark, "shipments", line("one", 10), line("both", 20)))
+    listings = [{"customersku": sku, "productgtin": gtin} for sku, gtin in (("one", "a"), ("both", "a"), ("both", "b"))]
+    skus = [{"gtin": gtin, "cansku_bulk": 1} for gtin in "abc"]
+    skus += [{"gtin": gtin, "cansku_labelled": 2} for gtin in "cd"]
+    log = table(spark, "stock_log", count("x", internal_cansku=1, quantity_gram=100), count("y", internal_cansku=2))
+    stock = position.stock_position(log, table(spark, "stock_moves"), TODAY)
+    master_data = table(spark, "customer_skus", *listings), table(spark, "forecast"), table(spark, "product_map", *skus)
+    plan = demand.corrected_demand_plan(lines, *master_data, stock)
+    assert bag(plan.selectExpr("productgtin", "po_qty_unit", "labelled_units", "double(bulk_net)")) == bag(
+        [("a", 10, 0, 33.33), ("b", 20, 0, 66.67), ("c", 0, 5, 0.0), ("d", 0, 5, 0.0)]
+    )

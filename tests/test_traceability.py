@@ -78,6 +78,7 @@ def milled_and_packed(spark):
         count("loop", note="from loop", status=None),
     ]
     moves = [move("harvest", 0, -1, -400), move("harvest", 0, None, 50), move("milled", -0.5), move("milled", 0, -2.5)]
+    moves += [move("harvest", 0, None, -99, time) for time in ("2024-12-01", "2025-01-01 08:00", None)]
     return table(spark, "stock_log", *log), table(spark, "stock_moves", *moves)
 
 
