@@ -96,7 +96,7 @@ def periods(key: str, unit: str) -> str:
     return f"""
     periods AS (
         SELECT {key}, unnest(range(date_trunc('{unit}', min(time)), {last}, INTERVAL 1 {unit}))::DATE AS period
-        FROM card GROUP BY ALL
+        FROM card GROUP BY {key}
     ), closing AS (
         SELECT *, unnest(range(date_trunc('{unit}', time), date_trunc('{unit}', least(next_time, {last})),
                                INTERVAL 1 {unit}))::DATE AS period
