@@ -35,16 +35,24 @@ class Books(Sources):
         """The supply log and the supply movements."""
         return self.open("supply_log", "supply_moves")
 
+    @cached_property
+    def _stock_openings(self) -> ledger.Openings:
+        return ledger.Openings(self["stock_log"])
+
+    def _live(self, log: DataFrame) -> DataFrame:
+        return position.live_stock(log, self.stock_totals, self.report_date, self._stock_openings.is_even)
+
     @cached_property
     def stock_totals(self) -> DataFrame:
         """Each stock item's summed movements since its opening count."""
-        log, moves = self.stock_ledger
-        return ledger.move_totals(moves, log)
+        _, moves = self.stock_ledger
+        return self._stock_openings.totals(moves)
 
     @cached_property
     def live_stock(self) -> DataFrame:
         """The stock position, still with all of its log columns."""
-        return position.live_stock(self["stock_log"], self.stock_totals, self.report_date)
+        log, _ = self.stock_ledger
+        return self._live(log)
 
     @cached_property
     def stock_position(self) -> DataFrame:
@@ -59,8 +67,7 @@ class Books(Sources):
     def tier_position(self, tier: str) -> DataFrame:
         """The part of the stock position whose SKUs belong to one tier. The rest of the log is dropped first."""
         log, _, product_map = self.open("stock_log", "stock_moves", "product_map")
-        live = position.live_stock(tiers.of_tier(log, product_map, tier), self.stock_totals, self.report_date)
-        return position.position_columns(live)
+        return position.position_columns(self._live(tiers.of_tier(log, product_map, tier)))
 
     def tier_details(self, tier: str) -> DataFrame:
         """One tier's items with their product barcodes."""

@@ -27,7 +27,7 @@ def product_skus(product_map: DataFrame, tiers: Sequence[str] = TIERS) -> DataFr
 
 def _per_product(plan: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
     """Look the plan's barcodes up in a table with one row per lower-cased ``gtin``."""
-    return lookup(plan.withColumn("gtin", fold("productgtin")), table, "gtin", how=how).drop("gtin")
+    return plan.withColumn("gtin", fold("productgtin")).join(table, "gtin", how).drop("gtin")
 
 
 def stack_demand(summary: DataFrame, forecast: DataFrame) -> DataFrame:
@@ -66,13 +66,8 @@ def plan_stock(
     A product with several SKUs in a tier shows the highest one that has stock; without any it shows null.
     Products that share a SKU each show its whole total.
     """
-    stocked = lookup(
-        product_skus(product_map, tiers),
-        totals.select("tier", SKU, "quantity_unit", "net_weight"),
-        "tier",
-        SKU,
-        how="inner",
-    )
+    quantities = totals.select("tier", SKU, "quantity_unit", "net_weight")
+    stocked = lookup(tier_skus(product_map, tiers), quantities, "tier", SKU, how="inner")
     shown = [(tier, "quantity_unit", f"inventory_{tier}_unit") for tier in tiers]
     if BULK in tiers:
         shown.append((BULK, "net_weight", "inventory_bulk_netweight"))
@@ -80,7 +75,7 @@ def plan_stock(
         units(F.max_by(measure, F.when(F.col("tier") == tier, F.col(SKU)))).alias(name)
         for tier, measure, name in shown
     ]
-    return _per_product(plan, stocked.groupBy("gtin").agg(*chosen))
+    return _per_product(plan, stocked.groupBy(folded("gtin")).agg(*chosen))
 
 
 def demand_vs_stock(

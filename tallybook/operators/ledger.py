@@ -118,11 +118,17 @@ class Openings:
 
     def __init__(self, log: DataFrame, ledger: Ledger = STOCK):
         self.ledger = ledger
-        self._counts = log.select(item_of(ledger.log_id), "time").where(F.isnotnull("time"))
+        self._rows = log.select(item_of(ledger.log_id), "time")
+        self._counts = self._rows.where(F.isnotnull("time"))
 
     @cached_property
     def _often_counted(self) -> Column | None:
-        return crowded_keys(self._counts, ITEM, MAX_JOINED_COUNTS)
+        return crowded_keys(self._rows, ITEM, MAX_JOINED_COUNTS)
+
+    @property
+    def is_even(self) -> bool:
+        """Whether no id has more than a few log rows."""
+        return self._often_counted is None
 
     def _counted(self, moves: DataFrame) -> DataFrame:
         """Rows of the movements in which ``earlier_counts`` adds up to the number of counts before each."""

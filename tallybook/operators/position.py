@@ -67,10 +67,17 @@ def open_items(log: DataFrame) -> DataFrame:
     return log.where(is_open())
 
 
-def attach_totals(items: DataFrame, totals: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
-    """Set each item's summed deltas and ``last_move_time`` beside it; null for items that never moved."""
+def attach_totals(items: DataFrame, totals: DataFrame, ledger: Ledger = STOCK, is_even: bool = False) -> DataFrame:
+    """Set each item's summed deltas and ``last_move_time`` beside it; null for items that never moved.
+
+    If the log is known to have no hot id, ``is_even`` lets fresh totals be joined where they were added up.
+    """
     sums = timed_totals(totals).selectExpr(f"{ledger.move_id} AS {ITEM}", *SUMS, "real_time AS last_move_time")
-    return lookup(with_item(items, ledger.log_id), sums, ITEM).drop(ITEM)
+    if not is_even:
+        return lookup(with_item(items, ledger.log_id), sums, ITEM).drop(ITEM)
+    # Rows without an id are spread under keys in upper case, which match no id.
+    key = F.coalesce(fold(ledger.log_id), F.expr("concat('NONE', hash(time, number_of_unit, gross_weight))"))
+    return items.withColumn(ITEM, key).join(sums, ITEM, "left").drop(ITEM)
 
 
 def unit_gross_balance(items: DataFrame) -> DataFrame:
@@ -161,26 +168,26 @@ def position_columns(items: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
     return items.drop(*SUPERSEDED[ledger.name], *SUMS, "last_move_time")
 
 
-def stock_balances(log: DataFrame, totals: DataFrame) -> DataFrame:
+def stock_balances(log: DataFrame, totals: DataFrame, is_even: bool = False) -> DataFrame:
     """Every open stock log row with its live units, weights and last activity."""
-    return last_activity(stock_net_weight(unit_gross_balance(attach_totals(open_items(log), totals))))
+    return last_activity(stock_net_weight(unit_gross_balance(attach_totals(open_items(log), totals, STOCK, is_even))))
 
 
-def supply_balances(log: DataFrame, totals: DataFrame) -> DataFrame:
+def supply_balances(log: DataFrame, totals: DataFrame, is_even: bool = False) -> DataFrame:
     """Every open supply log row with its live units, quantity and last activity."""
-    items = attach_totals(open_items(log), totals, SUPPLY)
+    items = attach_totals(open_items(log), totals, SUPPLY, is_even)
     return last_activity(supply_net_quantity(unit_gross_balance(items)))
 
 
-def live_stock(log: DataFrame, totals: DataFrame, report_date: date) -> DataFrame:
+def live_stock(log: DataFrame, totals: DataFrame, report_date: date, is_even: bool = False) -> DataFrame:
     """The stock position from ready-made totals, still with all of its log columns."""
-    current = drop_stale_empty(stock_status(stock_balances(log, totals)), report_date)
+    current = drop_stale_empty(stock_status(stock_balances(log, totals, is_even)), report_date)
     return flag_future_pack_date(current, report_date)
 
 
-def live_supplies(log: DataFrame, totals: DataFrame) -> DataFrame:
+def live_supplies(log: DataFrame, totals: DataFrame, is_even: bool = False) -> DataFrame:
     """The supply position from ready-made totals, still with all of its log columns."""
-    return supply_status(supply_balances(log, totals))
+    return supply_status(supply_balances(log, totals, is_even))
 
 
 def stock_position(log: DataFrame, moves: DataFrame, report_date: date) -> DataFrame:
@@ -189,12 +196,14 @@ def stock_position(log: DataFrame, moves: DataFrame, report_date: date) -> DataF
     The report date ages items and checks pack dates. It does not cut off movements; for that, see
     ``snapshots.stock_position_as_of``.
     """
-    return position_columns(live_stock(log, Openings(log).totals(moves), report_date))
+    openings = Openings(log)
+    return position_columns(live_stock(log, openings.totals(moves), report_date, openings.is_even))
 
 
 def supply_position(log: DataFrame, moves: DataFrame) -> DataFrame:
     """Live units, quantity and status: one row per open supply log row, idle or not."""
-    return position_columns(live_supplies(log, Openings(log, SUPPLY).totals(moves)), SUPPLY)
+    openings = Openings(log, SUPPLY)
+    return position_columns(live_supplies(log, openings.totals(moves), openings.is_even), SUPPLY)
 
 
 def _report(position: DataFrame, name: str) -> DataFrame:

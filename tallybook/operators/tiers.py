@@ -92,17 +92,18 @@ def tier_totals(report: DataFrame, product_map: DataFrame, tiers: Sequence[str]
             grams(F.sum("net_weight")).alias("actual_net"),
         )
     )
+    # Both sides are grouped by the keys that they are joined on, so neither is shuffled again.
     listed = (
         tier_skus(product_map, tiers)
-        .groupBy("tier", SKU)
-        .agg(F.count("*").alias("map_rows"))
-        .withColumn("any_status", F.col("tier") == BULK)
+        .groupBy(SKU, (F.col("tier") == BULK).alias("any_status"))
+        .agg(*[F.count_if(F.col("tier") == tier).alias(tier) for tier in tiers])
     )
     reported = {
         "quantity_unit": units(F.col("actual_units") * F.col("map_rows")),
         "net_weight": grams(F.col("actual_net") * F.col("map_rows")),
     }
-    return stock.join(listed, [SKU, "any_status"]).withColumns(reported).drop("any_status")
+    per_tier = stock.join(listed, [SKU, "any_status"]).unpivot(stock.columns, list(tiers), "tier", "map_rows")
+    return per_tier.where("map_rows > 0").withColumns(reported).drop("any_status")
 
 
 def tier_summary(report: DataFrame, product_map: DataFrame, tier: str) -> DataFrame:

@@ -91,9 +91,12 @@ def crowded_keys(table: DataFrame, key: str, limit: int) -> Column | None:
     """A filter for the keys on more than ``limit`` rows of a table, which a join to it would multiply as often.
 
     It is None if there are no such keys. It goes by a hash, so each also lets one in ``KEY_CLASSES`` of the other
-    keys pass.
+    keys pass. With several times as many of them as classes, nearly all would, and the filter passes every key.
     """
-    key_class = f"int(pmod(xxhash64({key}), {KEY_CLASSES}))"
-    crowded = table.where(F.isnotnull(key)).groupBy(F.xxhash64(key).alias("hashed")).count().where(f"count > {limit}")
-    (classes,) = crowded.agg(F.expr(f"collect_set(pmod(hashed, {KEY_CLASSES}))")).first()
-    return F.expr(f"{key_class} IN ({', '.join(map(str, classes))})") if classes else None
+    most = 4 * KEY_CLASSES
+    crowded = table.where(F.isnotnull(key)).groupBy(F.xxhash64(key)).count().where(f"count > {limit}")
+    hashes = crowded.limit(most).toArrow().column(0).to_pylist()
+    if not hashes:
+        return None
+    classes = ", ".join({str(hashed % KEY_CLASSES) for hashed in hashes})
+    return F.expr(f"pmod(xxhash64({key}), {KEY_CLASSES}) IN ({classes})" if len(hashes) < most else "true")
