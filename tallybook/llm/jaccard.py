@@ -1,12 +1,12 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
+"""An exact Jaccard join on word shingles, and the groups of near-duplicate documents that its links form.
 
 The join follows PPJoin+ (Xiao et al., 2008). With shingles in one rare-first order, two similar sets must share
 one of their first few. Texts are joined on those prefixes, thinned by length, positional and suffix filters, and
 each remaining pair is verified once.
 
-A group of near copies has quadratically many links, and few of them are needed to hold it together. So each text
-is first tried against just one central text per prefix shingle. The join proper then leaves out all pairs that
-those links have already connected, and no other, so the groups are those that all links would give.
+A group of near copies has quadratically many links, and few of them are needed to hold it together. So for groups,
+each text is first tried against just one central text per prefix shingle. The join proper then leaves out all pairs
+that those links have already connected, and no other, so the groups are those that all links would give.
 """
 
 from __future__ import annotations
@@ -56,6 +56,11 @@ def _prefix_entries(batches: Batches, threshold: Fraction) -> Batches:
         yield pa.RecordBatch.from_pydict(entries)
 
 
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    columns = ", ".join(f"{name} bigint" for name in ("shingle", *ENTRY))
+    return stored(sets.dropna().mapInArrow(partial(_prefix_entries, threshold=threshold), columns))
+
+
 def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets, with ``sizes`` added up, are similar enough if they have this ``overlap``."""
     return threshold.denominator * overlap >= threshold.numerator * (sizes - overlap)
@@ -79,12 +84,17 @@ def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs, and whether each ``is_link``."""
+    """The pairs with their ``similarity``, and whether each ``is_link``."""
     for end in "ab":
-        own = sets.selectExpr(f"node AS {end}", f"size AS {end}_size", f"shared AS {end}_shared")
+        own = sets.dropna().selectExpr(f"node AS {end}", f"size AS {end}_size", f"shared AS {end}_shared")
         pairs = lookup(pairs, own, end, how="inner")
-    overlap = F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint")
-    return pairs.select("a", "b", _suffices(overlap, F.col("a_size") + F.col("b_size"), threshold).alias("is_link"))
+    overlap, sizes = F.col("overlap"), F.col("a_size") + F.col("b_size")
+    return pairs.withColumn("overlap", F.size(F.array_intersect("a_shared", "b_shared")).cast("bigint")).select(
+        "a",
+        "b",
+        (overlap / (sizes - overlap)).alias("similarity"),
+        _suffices(overlap, sizes, threshold).alias("is_link"),
+    )
 
 
 def _meet_centres(entries: DataFrame) -> DataFrame:
@@ -98,9 +108,8 @@ def _meet_centres(entries: DataFrame) -> DataFrame:
     return join_counted(entries, stored(_as_other(centres)), "shingle", spread_by="node").where("node != other_node")
 
 
-def _meet_across(entries: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each two entries of a shingle that lie in different groups. One of them is outside its largest group."""
-    entries = stored(lookup(entries, groups, "node").withColumn("group", F.coalesce("group", "node")))
+def _meet_across(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each two entries of a shingle that differ in their ``group``. One of them is outside its largest group."""
     contested = (
         entries.groupBy("shingle", "group")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
@@ -139,29 +148,53 @@ def _groups(tried: DataFrame) -> DataFrame:
 
 def _linked_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``group`` of every ``node`` that is linked to another."""
-    sets = sets.where(F.isnotnull("shared"))
-    columns = ", ".join(f"{name} bigint" for name in ("shingle", *ENTRY))
-    entries = stored(sets.mapInArrow(partial(_prefix_entries, threshold=threshold), columns))
+    entries = _prefixes(sets, threshold)
     first = stored(_verified(_candidates(_meet_centres(entries), threshold), sets, threshold))
-    remaining = _candidates(_meet_across(entries, _groups(first), threshold), threshold)
+    grouped = stored(lookup(entries, _groups(first), "node").withColumn("group", F.coalesce("group", "node")))
+    remaining = _candidates(_meet_across(grouped, threshold), threshold)
     second = stored(_verified(remaining.join(first, ["a", "b"], "anti"), sets, threshold))
     return stored(_groups(first.union(second)))
 
 
-def _classified(docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
-    """The wrapped rows with their text's ``digest``, its set's ``size``, and the ``leader`` of their group."""
+def _exact(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    texts = stored(
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text once, numbered as a ``node``, with its ``digest``, its smallest ``doc_id`` and its ``n_rows``."""
+    return stored(
         texts_of(docs)
         .groupBy(F.sha2("text", 256).alias("digest"))
         .agg(F.first("text").alias("text"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
         .withColumns({"node": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")})
     )
+
+
+def similar_pairs(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link between two different texts, once, with its ``similarity``; see ``near_duplicate_groups``.
+
+    Copies are not expanded. A text stands as its SHA-256 and the smallest id that has it, null if none has one:
+    ``digest_a`` and ``doc_id_a``, and likewise ``_b``. Null and blank texts are in no pair. The result grows with
+    the square of a group of near copies, so ask for the groups where those will do.
+    """
+    exact, texts = _exact(threshold), _distinct_texts(docs)
+    sets = stored(rare_first_sets(texts, n_words, min_shared=threshold))
+    meetings = _meet_across(_prefixes(sets, exact).withColumn("group", F.col("node")), exact)
+    links = _verified(_candidates(meetings, exact), sets, exact).where("is_link")
+    for end in "ab":
+        names = texts.selectExpr(f"node AS {end}", f"doc_id AS doc_id_{end}", f"digest AS digest_{end}")
+        links = lookup(links, names, end, how="inner")
+    return links.select("doc_id_a", "doc_id_b", "digest_a", "digest_b", "similarity")
+
+
+def _classified(docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
+    """The wrapped rows with their text's ``digest``, its set's ``size``, and the ``leader`` of their group."""
+    exact, texts = _exact(threshold), _distinct_texts(docs)
     sets = stored(rare_first_sets(texts, n_words, min_shared=threshold))
     nodes = texts.select("node", "digest", "n_rows", seniority("digest").alias("own"))
-    groups = _linked_groups(sets, Fraction(threshold).limit_denominator(10**6))
-    linked = groups.join(nodes.select("node", "own"), "node")
+    linked = _linked_groups(sets, exact).join(nodes.select("node", "own"), "node")
     leaders = stored(linked.groupBy("group").agg(F.min("own").alias("leader"), F.count("*").alias("n_rows")))
     led = join_counted(linked, leaders, "group", spread_by="node").select("node", "leader")
     classes = (

@@ -10,13 +10,17 @@ from fractions import Fraction
 import pytest
 
 from tallybook.llm import jaccard
-from tallybook.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from tallybook.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import clashing_columns_survive, documents, prose, with_clashing_columns, with_odd_rows
 
 
+def shingles(text, n_words):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words + 1, bool(words)))}
+
+
 def brute_force(rows, n_words, threshold):
-    words = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(own[i : i + n_words]) for i in range(max(len(own) - n_words + 1, bool(own)))} for own in words]
+    sets = [shingles(text, n_words) for _, text in rows]
     group = list(range(len(rows)))
     for a, b in itertools.combinations(range(len(rows)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
@@ -50,6 +54,18 @@ def test_equals_brute_force(request, monkeypatch, name, n_words, threshold):
     assert clashing_columns_survive(result)
 
 
+def test_the_join_gives_every_link_between_different_texts_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SIDE", 8)
+    chance = random.Random(0)
+    texts = sorted({edited(prose(n % 3, 70), chance, chance.randint(0, 2)) for n in range(150)})
+    sets = [shingles(text, 5) for text in texts]
+    pairs = itertools.combinations(range(len(texts)), 2)
+    similarities = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+    found = similar_pairs(documents(spark, enumerate([*texts, *texts, None, "", " "]))).collect()
+    assert sorted((*sorted(row[:2]), row.similarity) for row in found) == [row for row in similarities if row[2] >= 0.8]
+    assert len(found) > 100
+
+
 def test_a_large_group_needs_few_pairs_and_none_twice(spark, monkeypatch):
     tried, verify = [], jaccard._verified
 
