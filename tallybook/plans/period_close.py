@@ -63,7 +63,7 @@ def close_stock_period(sources: Sources, output: str, new_period: date) -> DataF
     unfinished = {*_closes(new_log)[-1:], *_closes(archive)[-1:]} - {*_closes(ledger)}
     if (own_log or own_ledger) and unfinished - {tag}:
         raise ChangedInputError(f"a close at {output} was begun for another day or ledger; finish that one first")
-    if own_ledger and ledger.last_tag().startswith(period):
+    if own_ledger and (ledger.last_tag() or "").startswith(period):
         return new_log.read()
 
     old_moves = moves.where(is_closed).withColumn("month", month_of("time"))
