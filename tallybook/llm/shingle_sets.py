@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.batches import SLICE_BYTES, Batches, chain, hash_strings, offsets_of, split_words, tally
 from tallybook.llm.frames import stored
-from tallybook.scale.sizing import shuffle_partitions
 
 # The bytes of text whose shingles fill one bucket.
 BUCKET_BYTES = 4 << 20
-GROUPS_PER_PARTITION = 4
 _HALF = np.uint64(32)
 
 
@@ -122,9 +120,8 @@ def rare_first_sets(texts: DataFrame, n_words: int, min_shared: float) -> DataFr
     table of ``text`` and ``n_bytes`` in random order, in which ``node`` numbers the rows.
     """
     n_texts, n_bytes = texts.agg(F.count("*"), F.greatest(F.sum("n_bytes"), F.lit(1))).first()
-    groups = GROUPS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    buckets = max(groups, math.ceil(n_bytes / BUCKET_BYTES))
-    block_rows = max(1, math.ceil(n_texts / max(groups, n_bytes / SLICE_BYTES)))
+    buckets = math.ceil(n_bytes / BUCKET_BYTES)
+    block_rows = max(1, n_texts * SLICE_BYTES // n_bytes)
     blocks = texts.selectExpr(f"node DIV {block_rows} AS block", "node", "text")
 
     lists = "bucket bigint, block bigint, slots binary, counts binary"
