@@ -8,12 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallybook.llm.frames import unwrapped
-
 # The working arrays of a slice are some tens of times its size.
 SLICE_BYTES = 2 << 20
 
@@ -21,9 +18,16 @@ Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 
 
-def valid_text(name: str) -> Column:
-    """A text column as Python can read it: empty if null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(name, F.lit("")))
+def readable(values: pa.Array) -> pa.Array:
+    """Texts as Python can read them: empty if null, and with U+FFFD for bytes that are not UTF-8."""
+    if not (pa.types.is_string(values.type) or pa.types.is_large_string(values.type)):
+        return values
+    texts = values.fill_null("") if values.null_count else values
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
 
 
 def slices(batches: Batches, column: str) -> Batches:
@@ -37,22 +41,25 @@ def slices(batches: Batches, column: str) -> Batches:
             yield batch.slice(start, end - start)
 
 
-def with_computed(rows: DataFrame, source: Column, start_kernel: Callable[[], Kernel], results: str) -> DataFrame:
+def with_computed(rows: DataFrame, source: str, start_kernel: Callable[[], Kernel], results: str) -> DataFrame:
     """Add the columns declared in ``results``, computed from ``source`` by a kernel that each task starts once."""
     fields = StructType.fromDDL(results)
-    names = ["row", *fields.names]
+    inputs = rows.drop(*fields.names)
+    (source,) = (name for name in inputs.columns if name.lower() == source)
+    names = [*inputs.columns, *fields.names]
+    # Spark cannot hand columns with dots in their names to a task, so all are numbered for the trip.
+    numbered = [f"column_{place}" for place in range(len(inputs.columns))]
+    source = numbered[names.index(source)]
 
     def compute(batches: Batches) -> Batches:
         kernel = None
-        for piece in slices(batches, "source"):
+        for piece in slices(batches, source):
             kernel = kernel or start_kernel()
-            yield pa.RecordBatch.from_arrays([piece["row"], *kernel(piece["source"])], names)
+            yield pa.record_batch([*piece.columns, *kernel(readable(piece[source]))], [*numbered, *fields.names])
+            pa.default_memory_pool().release_unused()
 
-    replaced = {name.lower() for name in fields.names}
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in replaced]
-    inputs = rows.select(F.struct("*").alias("row"), source.alias("source")).withColumn("row", F.struct(*kept))
-    computed = inputs.mapInArrow(compute, StructType([inputs.schema["row"], *fields]))
-    return unwrapped(computed, **{name: F.col(name) for name in fields.names})
+    inputs = inputs.toDF(*numbered)
+    return inputs.mapInArrow(compute, StructType([*inputs.schema, *fields])).toDF(*names)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tallybook.llm.batches import Kernel, offsets_of, valid_text, with_computed
+from tallybook.llm.batches import Kernel, offsets_of, with_computed
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The most words whose ids a task remembers, and the most that go to the library in one call.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 WORDS_PER_CALL = 2_000
 PACKED_ID = np.dtype("<u4")
 
@@ -64,12 +64,27 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array(tokens, pa.binary())
 
 
+def _decode(sequences: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    if pa.types.is_list(sequences.type):
+        ids = sequences.flatten().fill_null(-1).to_numpy()
+        bounds = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
+    else:
+        data, byte_bounds = _contents(sequences.fill_null(b""))
+        bounds, loose = divmod(byte_bounds, PACKED_ID.itemsize)
+        if loose.any():
+            raise ValueError("packed ids must be whole 32-bit numbers")
+        ids = data.view(PACKED_ID)
+    unknown = len(token_bytes) - 1
+    data, token_bounds = _contents(token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return _strings(data, token_bounds[bounds], pa.binary())
+
+
 class _Encoder:
     """A task's encoder. Most words recur, so it asks the library only about those that it has not met yet."""
 
-    def __init__(self, definition: str, token_sizes: np.ndarray):
+    def __init__(self, definition: str, token_bytes: pa.Array):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.token_sizes = token_sizes
+        self.token_sizes = pc.binary_length(token_bytes).to_numpy()
         self._forget()
 
     def _forget(self) -> None:
@@ -141,27 +156,37 @@ class ByteBpe:
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.token_bytes = _token_bytes(self.tokenizer)
 
-    def encode(self, docs: DataFrame, offsets: bool = False, packed: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, offsets: bool = False, packed: bool = False, decoded: bool = False) -> DataFrame:
         """Add the ``ids`` of each whole ``text``, and their number as ``n_tokens``.
 
         The ids are an array or, if ``packed``, little-endian 32-bit numbers as training shards hold them. With
         ``offsets``, ``starts`` and ``ends`` give each token's code points in the text; tokens that split a character
         each cover it. A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Each row is
         encoded by itself, so repeated rows get the same ids.
+
+        With ``decoded``, the ids are turned back into bytes under that name in the same pass. That takes half the
+        Python workers that a ``decode`` right after would.
         """
-        sizes = pc.binary_length(self.token_bytes).to_numpy()
-        vocabulary = docs.sparkSession.sparkContext.broadcast((self.tokenizer.to_str(), sizes))
+        vocabulary = docs.sparkSession.sparkContext.broadcast((self.tokenizer.to_str(), self.token_bytes))
 
         def start() -> Kernel:
             # Spark runs a task on every core already.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encoder = _Encoder(*vocabulary.value)
-            return lambda texts: encoder.encode(texts, offsets, packed)
+            definition, token_bytes = vocabulary.value
+            encoder = _Encoder(definition, token_bytes)
+
+            def kernel(texts: pa.Array) -> list[pa.Array]:
+                columns = encoder.encode(texts, offsets, packed)
+                return [*columns, _decode(columns[0], token_bytes)] if decoded else columns
+
+            return kernel
 
         results = f"ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
         if offsets:
             results += ", starts array<int>, ends array<int>"
-        return with_computed(docs, valid_text("text"), start, results)
+        if decoded:
+            results += ", decoded binary"
+        return with_computed(docs, "text", start, results)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the bytes that each row's ``ids``, packed or not, stand for as ``decoded``, and as ``decoded_text``.
@@ -172,18 +197,7 @@ class ByteBpe:
         vocabulary = rows.sparkSession.sparkContext.broadcast(self.token_bytes)
 
         def to_bytes(sequences: pa.Array) -> list[pa.Array]:
-            if pa.types.is_list(sequences.type):
-                ids = sequences.flatten().fill_null(-1).to_numpy()
-                bounds = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
-            else:
-                data, byte_bounds = _contents(sequences.fill_null(b""))
-                bounds, loose = divmod(byte_bounds, PACKED_ID.itemsize)
-                if loose.any():
-                    raise ValueError("packed ids must be whole 32-bit numbers")
-                ids = data.view(PACKED_ID)
-            unknown = len(vocabulary.value) - 1
-            data, token_bounds = _contents(vocabulary.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-            return [_strings(data, token_bounds[bounds], pa.binary())]
-
-        decoded = with_computed(rows, F.col("ids"), lambda: to_bytes, "decoded binary")
+            return [_decode(sequences, vocabulary.value)]
+
+        decoded = with_computed(rows, "ids", lambda: to_bytes, "decoded binary")
         return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded").cast("string")))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.batches import valid_text, with_computed
+from tallybook.llm.batches import with_computed
 from tallybook.llm.html_blocks import FEATURES, text_blocks
 from tallybook.llm.html_examples import labelled_blocks
 
@@ -61,7 +61,7 @@ def page_blocks(pages: DataFrame) -> DataFrame:
         return [pa.array(rows, pa.list_(block))]
 
     declared = f"blocks array<struct<text string, {', '.join(f'{name} double' for name in FEATURES)}>>"
-    flat = with_computed(pages.select("page_id", "html"), valid_text("html"), lambda: flatten, declared)
+    flat = with_computed(pages.select("page_id", "html"), "html", lambda: flatten, declared)
     numbered = flat.select("page_id", F.posexplode("blocks").alias("block_no", "block"))
     return numbered.select("page_id", "block_no", "block.*")
 
@@ -95,5 +95,5 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
     def articles(htmls: pa.Array) -> list[pa.Array]:
         return [pa.array(map(article, htmls.to_pylist()), pa.string())]
 
-    extracted = with_computed(pages, valid_text("html"), lambda: articles, "text string")
+    extracted = with_computed(pages, "html", lambda: articles, "text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

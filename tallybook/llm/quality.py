@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.batches import Batches, chain, hash_strings, split_words, tally, valid_text, with_computed
+from tallybook.llm.batches import Batches, chain, hash_strings, split_words, tally, with_computed
 from tallybook.llm.frames import stored
 
 # What stands for each run of capitals, of other letters and of digits in a word's shape.
@@ -123,7 +123,7 @@ class QualityModel:
             margins = np.bincount(rows, weights.value[places] * values, len(texts))
             return [pa.array(0.5 + 0.5 * np.tanh(margins / 2))]
 
-        scored = with_computed(docs, valid_text("text"), lambda: probabilities, "score double")
+        scored = with_computed(docs, "text", lambda: probabilities, "score double")
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -165,7 +165,7 @@ def train_quality_model(
         .agg(F.min("text").alias("text"))
     )
     sparse = "places array<int>, values array<float>"
-    vectors = with_computed(examples, valid_text("text"), lambda: features.vectors, sparse)
+    vectors = with_computed(examples, "text", lambda: features.vectors, sparse)
     in_order = stored(vectors.drop("text")).coalesce(1).sortWithinPartitions("doc_id")
     fitted = in_order.mapInArrow(partial(_fit, features=features, optimizer=optimizer), "weights binary").collect()
     weights = np.frombuffer(fitted[0].weights, "<f4") if fitted else np.zeros(1 << features.bits, np.float32)

@@ -78,8 +78,7 @@ def quality_scores(spark: SparkSession, inputs: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, inputs: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    codec = ByteBpe()
-    return codec.decode(codec.encode(_documents(spark, inputs), packed=True).drop("text")).select(
+    return ByteBpe().encode(_documents(spark, inputs), packed=True, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

@@ -50,9 +50,9 @@ def test_ids_offsets_and_round_trip(spark, codec, expected_ids):
 def test_packed_ids_over_many_slices_and_scripts(spark, codec, expected_ids):
     characters = [chr(code) for code in range(0x32400) if not 0xD800 <= code < 0xE000]
     texts = [" ".join(f"{c}'s" for c in characters[start::40]) for start in range(40)] + [prose(1, 3000) * 150] * 2
-    result = codec.decode(codec.encode(documents(spark, enumerate(texts)).coalesce(2), packed=True)).collect()
+    result = codec.encode(documents(spark, enumerate(texts)).coalesce(2), packed=True, decoded=True).collect()
     assert all(row.ids == struct.pack(f"<{row.n_tokens}I", *expected_ids(row.text)) for row in result)
-    assert all(row.decoded_text == row.text for row in result)
+    assert all(row.decoded == row.text.encode() for row in result)
 
 
 def test_split_characters_and_unknown_ids(spark, codec, expected_ids):
@@ -63,5 +63,10 @@ def test_split_characters_and_unknown_ids(spark, codec, expected_ids):
     assert result[0].decoded == "a😀".encode()[:-1]
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, codec):
+    broken = spark.sql("SELECT 1 AS doc_id, string(x'61ff62') AS text")
+    assert codec.decode(codec.encode(broken, packed=True)).select("decoded_text").first() == ("a\ufffdb",)
+
+
 def test_an_empty_table(spark, codec):
     assert codec.decode(codec.encode(documents(spark, []))).collect() == []
