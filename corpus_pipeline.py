@@ -66,10 +66,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one.
     """
-    codec = ByteBpe()
-    decoded = codec.decode(codec.encode(_shielded(docs)))
     return unwrapped(
-        decoded,
+        ByteBpe().encode(_shielded(docs), decoded=True),
         text=F.col("text"),
         ids=F.col("ids"),
         n_tokens=F.col("n_tokens"),
