@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +21,7 @@ FEATURES = (
     "is_prose",
     "in_furniture",
     "in_article",
+    "next_in_article",
     "page_marks_article",
 )
 
@@ -45,8 +47,9 @@ FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-ARTICLE_TAGS = frozenset("article main".split())
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+# These mark a wider area, which may hold more than the article.
+MAIN_WORDS = frozenset("content main".split())
 # Classes like "has-sidebar" or "tag-social" say something about an element, not what it is.
 QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -63,12 +66,19 @@ class _Element:
     linked: bool = False
     furniture: bool = False
     article: bool = False
+    main: bool = False
 
     @property
     def block(self) -> _Element:
         return self if self.tag in BLOCKS else self.container
 
 
+class _Block(NamedTuple):
+    words: list[str]
+    n_linked: int
+    element: _Element
+
+
 class _Flattener(HTMLParser):
     """Reads tag soup: end tags may be missing or stray, and the page may break off anywhere."""
 
@@ -79,7 +89,7 @@ class _Flattener(HTMLParser):
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked_words = 0
-        self.blocks: list[tuple[list[str], int, _Element]] = []
+        self.blocks: list[_Block] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -110,13 +120,13 @@ class _Flattener(HTMLParser):
 
     def end_block(self) -> None:
         if words := "".join(self.pieces).split():
-            self.blocks.append((words, self.linked_words, self.current.block))
+            self.blocks.append(_Block(words, min(self.linked_words, len(words)), self.current.block))
         self.pieces, self.linked_words = [], 0
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self.current
         element = _Element(tag, parent, parent.block, parent.unseen or tag in UNSEEN, parent.linked)
-        element.furniture, element.article = tag in FURNITURE_TAGS, tag in ARTICLE_TAGS
+        element.furniture, element.article, element.main = tag in FURNITURE_TAGS, tag == "article", tag == "main"
         if attributes and tag not in ("html", "body"):
             element.linked |= tag == "a" and "href" in attributes
             element.unseen |= "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style") or ""))
@@ -125,6 +135,7 @@ class _Flattener(HTMLParser):
                 words = {word.lower() for word in NAME_WORD.findall(names)}
                 element.furniture |= not words.isdisjoint(FURNITURE_WORDS)
                 element.article |= not words.isdisjoint(ARTICLE_WORDS)
+                element.main |= not words.isdisjoint(MAIN_WORDS)
         self.current = element
         self.elements.append(element)
         self.open_tags[tag] += 1
@@ -138,29 +149,43 @@ class _Flattener(HTMLParser):
             self.current = self.current.parent
 
 
-def _settle_regions(elements: list[_Element]) -> None:
-    """Hand each element's marks down to all inside it.
-
-    What encloses the headline of a tagged article is not furniture, whatever it is called. A page that marks no
-    article has it in the innermost elements that hold both a headline and prose.
-    """
+def _settle_furniture(elements: list[_Element]) -> None:
+    """Hand the mark down. What encloses the headline of a tagged article is no furniture, whatever it is called."""
     tagged = set()
     for element in elements:
-        if element.tag in ARTICLE_TAGS or element.parent in tagged:
+        if element.tag in ("article", "main") or element.parent in tagged:
             tagged.add(element)
     enclosing = next((element for element in elements if element.tag == "h1" and element in tagged), None)
     while enclosing:
         enclosing.furniture, enclosing = False, enclosing.parent
     for element in elements[1:]:
         element.furniture |= element.parent.furniture
-    plain = [element for element in elements[1:] if not element.furniture]
-    if not any(element.article for element in plain):
-        with_prose = {element.container for element in plain if element.tag in PROSE}
-        for element in plain:
-            if element.tag == "h1" and element.container in with_prose:
-                element.container.article = element.container.tag not in ("html", "body")
-    for element in elements[1:]:
-        element.article |= element.parent.article
+
+
+def _likely_articles(blocks: list[_Block]) -> set[_Element]:
+    """The elements that directly hold both a headline and prose, or else most of the page's own words as prose."""
+    prose: Counter[_Element] = Counter()
+    for words, n_linked, element in blocks:
+        if element.tag in PROSE and element.container.tag not in ("html", "body"):
+            prose[element.container] += len(words) - n_linked
+    headed = {block.element.container for block in blocks if block.element.tag == "h1"} & prose.keys()
+    own_words = sum(len(block.words) - block.n_linked for block in blocks)
+    return headed or {container for container, size in prose.items() if 4 * size > 3 * own_words}
+
+
+def _settle_article(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Mark all that lies in the article: the marked one if it has the headline, else the main area, else a guess."""
+
+    def include(areas: set[_Element]) -> None:
+        for element in elements[1:]:
+            element.article |= element.parent.article or element in areas
+
+    blocks = [block for block in blocks if not block.element.furniture]
+    include(set())
+    if not any(block.element.article and block.element.tag == "h1" for block in blocks):
+        include({element for element in elements if element.main})
+    if not any(block.element.article for block in blocks):
+        include(_likely_articles(blocks))
 
 
 def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
@@ -170,11 +195,13 @@ def text_blocks(html: str) -> tuple[list[str], np.ndarray]:
     parser.feed(re.sub(r"&#0*[1-9][0-9]{7,};?|&#0{99,}[0-9]*;?", "\ufffd", html.removeprefix("\ufeff")))
     parser.close()
     parser.end_block()
-    _settle_regions(parser.elements)
-
-    measured = [(len(words), min(1, linked / len(words))) for words, linked, _ in parser.blocks]
-    sizes = np.array([(0, 0), *measured, (0, 0)])
-    marks = [(e.tag in HEADINGS, e.tag in PROSE, e.furniture, e.article) for _, _, e in parser.blocks]
-    marks_article = any(article and not furniture for *_, furniture, article in marks)
-    columns = sizes[1:-1], sizes[:-2], sizes[2:], np.reshape(marks, (-1, 4)), np.full((len(marks), 1), marks_article)
-    return [" ".join(words) for words, _, _ in parser.blocks], np.hstack(columns, dtype=float)
+    _settle_furniture(parser.elements)
+    _settle_article(parser.elements, parser.blocks)
+
+    sizes = np.array([(0, 0), *((len(words), n_linked / len(words)) for words, n_linked, _ in parser.blocks), (0, 0)])
+    elements = [block.element for block in parser.blocks]
+    marks = np.reshape([(e.tag in HEADINGS, e.tag in PROSE, e.furniture) for e in elements], (-1, 3))
+    in_article = np.array([*(element.article and not element.furniture for element in elements), False])
+    regions = in_article[:-1], in_article[1:], np.full(len(elements), in_article.any())
+    features = np.column_stack([sizes[1:-1], sizes[:-2], sizes[2:], marks, *regions])
+    return [" ".join(block.words) for block in parser.blocks], features.astype(float)

@@ -11,7 +11,7 @@ from tallybook.llm.html_blocks import text_blocks
 # The made-up pages spell each block with one of these two words, which so carries its label through the parser.
 KEPT, DROPPED = "keep", "drop"
 STYLES = ("semantic", "named", "bare")
-PAGES_PER_STYLE = 40
+PAGES_PER_STYLE = 120
 # For each part of a page: its element in semantic markup, and its class where plain divisions are named.
 PARTS = {
     "header": ("header", "site-header"),
@@ -42,41 +42,46 @@ def _page(style: str, chance: random.Random) -> str:
         attributes = "" if style == "bare" else f' class="{marked_as}"'
         return f"<{tag}{attributes}>{inside}</{tag}>" if chance.random() < odds else ""
 
+    def boilerplate() -> str:
+        """Only markup tells long boilerplate from an article, so that of bare pages is short."""
+        words = text(DROPPED, 1, 16 if style == "bare" else chance.choice([16, 150]))
+        tag = chance.choice(["div"] if style == "bare" else ["div", "div", "p", "p", "h3"])
+        return f"<{tag}>{words} {link(DROPPED, 3) * chance.randint(0, 1)}</{tag}>"
+
     def passage() -> str:
         options = {
             f"<p>{text(KEPT, 15, 150)}</p>": 8,
             f"<p>{text(KEPT, 1, 14)}</p>": 3,
+            f"<div>{text(KEPT, 20, 150)}</div>": 2,
             f"<p>{text(KEPT, 2, 50)} {link(KEPT, 6)}</p>": 3,
             f"<h2>{text(KEPT, 1, 8)}</h2><div>{text(KEPT, 25, 90)}</div>": 1,
             f"<ul><li>{text(KEPT, 1, 12)}</li><li>{text(KEPT, 2, 12)} {link(KEPT, 2)}</li></ul>": 1,
         }
         if style != "bare":
-            options[part("advert", f"<p>{text(DROPPED, 2, 30)}</p>")] = 1
+            options[part("advert", boilerplate())] = 1
             options[f"<p>{link(KEPT, 10)}</p>"] = 0.5
             options[links(3)] = 0.5
         return chance.choices(list(options), options.values())[0]
 
-    story = f"<h1>{text(KEPT, 1, 12)}</h1>" + "".join(passage() for _ in range(chance.randint(1, 9)))
-    readers = range(chance.randint(1, 3))
-    remarks = "".join(f"<div>{link(DROPPED, 2)}</div><p>{text(DROPPED, 3, 40)}</p>" for _ in readers)
-    return "".join(
-        [
-            part("notice", f"{text(DROPPED, 6, 25)} {link(DROPPED, 3)}", 0.5),
-            part("header", text(DROPPED, 1, 6), 0.7),
-            part("menu", links(2)),
-            f"<div><p>{text(DROPPED, 3, 40)}</p></div>" * (style != "bare" and chance.random() < 0.4),
-            part("advert", text(DROPPED, 2, 16), 0.5),
-            story if style == "bare" and chance.random() < 0.6 else part("article", story),
-            part("comments", remarks, 0.4),
-            part("sidebar", f"<h3>{text(DROPPED, 1, 3)}</h3>{links(8)}", 0.6),
-            part("form", text(DROPPED, 3, 10), 0.3),
-            part("footer", f"{text(DROPPED, 3, 16)} {link(DROPPED, 3) * chance.randint(0, 1)}"),
-        ]
-    )
+    headline, body = f"<h1>{text(KEPT, 1, 12)}</h1>", "".join(passage() for _ in range(chance.randint(1, 9)))
+    headline *= chance.random() < 0.7
+    is_enclosed = chance.random() < 0.6
+    enclosed = chance.choice([part("article", headline + body), headline + part("article", body)])
+    story = enclosed if is_enclosed else headline + body
+    remarks = "".join(f"<div>{link(DROPPED, 2)}</div>{boilerplate()}" for _ in range(chance.randint(1, 3)))
+    before = [part(name, boilerplate(), 0.5) for name in ("notice", "header", "advert")] + [part("menu", links(2))]
+    after = [part(name, boilerplate(), 0.5) for name in ("form", "footer")] + [part("comments", remarks, 0.4)]
+    after.append(part("sidebar", f"<h3>{text(DROPPED, 1, 3)}</h3>{links(8)}", 0.6))
+    for side in (before, after):
+        side.append(f"<div>{boilerplate()}</div>".replace("h3>", "p>") * chance.randint(0, is_enclosed))
+        chance.shuffle(side)
+        if chance.random() < 0.15:
+            side.clear()
+    return "".join([*before, story, *after])
 
 
 def labelled_blocks(seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The features of some two thousand blocks, and whether each belongs to its page's article."""
+    """The features of some six thousand blocks, and whether each belongs to its page's article."""
     chance = random.Random(seed)
     pages = [text_blocks(_page(style, chance)) for style in STYLES for _ in range(PAGES_PER_STYLE)]
     labels = [text.startswith(KEPT) for texts, _ in pages for text in texts]

@@ -31,8 +31,7 @@ def decide(tree: Split | bool, features: list[float]) -> bool:
     return tree
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 8, min_leaf: int = 3) -> Split | bool:
-    """Fit a tree by Gini impurity. Ties go to the earlier feature, and a tied or empty leaf keeps its blocks."""
+def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Split | bool:
     size, kept = len(labels), labels.sum()
     verdict = bool(2 * kept >= size)
     if depth == 0 or kept in (0, size):
@@ -47,10 +46,24 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 8, min_leaf
     feature, place = np.unravel_index(np.argmax(np.where(allowed, purity, -1)), purity.shape)
     limit = float(values[feature, place : place + 2].mean())
     is_low = features[:, feature] <= limit
-    low, high = (grow_tree(features[side], labels[side], depth - 1, min_leaf) for side in (is_low, ~is_low))
+    low, high = (_grow(features[side], labels[side], depth - 1, min_leaf) for side in (is_low, ~is_low))
     return low if low == high else Split(int(feature), limit, low, high)
 
 
+def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6, min_leaf: int = 8) -> Split | bool:
+    """Fit a tree by Gini impurity. Ties go to the earlier feature, and a tied or empty leaf keeps its blocks.
+
+    Pages that mark their article and pages that do not follow different rules, so that is the first question
+    wherever the examples have both kinds.
+    """
+    first = FEATURES.index("page_marks_article")
+    is_marked = features[:, first] > 0.5
+    if is_marked.all() or not is_marked.any():
+        return _grow(features, labels, depth, min_leaf)
+    unmarked, marked = (_grow(features[side], labels[side], depth, min_leaf) for side in (~is_marked, is_marked))
+    return Split(first, 0.5, unmarked, marked)
+
+
 def page_blocks(pages: DataFrame) -> DataFrame:
     """One row per text block, to label for ``train_tree``: ``page_id``, ``block_no``, ``text`` and the features."""
     block = pa.struct([("text", pa.string()), *((name, pa.float64()) for name in FEATURES)])

@@ -31,6 +31,9 @@ PAGES = {
         f"Title\n{ONE}\nYes."
     ),
     f"{LINKS}<p>{ONE}</p><p>In between.</p><p>{TWO}</p>{LINKS}<div>All of it ours</div>": f"{ONE}\nIn between.\n{TWO}",
+    f"<main><article><h1>Title</h1><p>Yes.</article><div><p>{NOISE}</div></main>": "Title\nYes.",
+    f"{LINKS}<h1>Title</h1><div><p>Yes.<p>{ONE}<p>No.</div><div>{prose(4, 18)}</div>": f"Title\nYes.\n{ONE}\nNo.",
+    f"<aside><p>{NOISE}</aside><p>{ONE}<p>{TWO}<div id=comments><h3>Hi</h3><p>{NOISE}</div>": f"{ONE}\n{TWO}",
     f"<form><nav>{LINKS}</nav><article><h1>Wrapped</h1><p>{ONE}</p></article></form>": f"Wrapped\n{ONE}",
     f"</div></html><![odd]><article><p>{ONE}</span> &#{'9' * 5000};": f"{ONE} \ufffd",
     "<article>" + "<div>" * 20_000 + f"<p>{ONE}</p>" * 3_000: "\n".join([ONE] * 3_000),
