@@ -71,9 +71,16 @@ def join_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> Da
     return lookup(rows, stored(findings).hint("shuffle_hash"), "doc_key", how=how)
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a stored ``table`` whose ``n_rows`` says how many of them have each key; hot keys are salted."""
-    return HotKeys(table, key, spread_by, counted_in="n_rows").lookup(rows, table.drop("n_rows"), how)
+def join_counted(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", by_hash: bool = False
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` whose ``n_rows`` says how many of them have each key; hot keys are salted.
+
+    ``by_hash`` suits wide rows and a narrow table, as in ``join_findings``.
+    """
+    partners = table.drop("n_rows")
+    hot = HotKeys(table, key, spread_by, counted_in="n_rows")
+    return hot.lookup(rows, partners.hint("shuffle_hash") if by_hash else partners, how)
 
 
 def join_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import any_of, indexes, let, matches, share_of
-from tallybook.llm.frames import join_counted, seniority, stored, texts_of, unwrapped, wrapped
-from tallybook.scale.joins import lookup
+from tallybook.llm.frames import join_counted, join_findings, seniority, stored, texts_of, unwrapped, wrapped
 
 WILDCARD = "<*>"
 # Tokens that are variable by their look: those with a digit, mail addresses and URLs.
@@ -68,48 +67,50 @@ def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= tree.min_documents)
     return (
-        join_counted(lines, stored(leaves), "leaf", spread_by="doc_key")
+        join_counted(lines, stored(leaves), "leaf", spread_by="doc_key", by_hash=True)
         .select("doc_key", "doc_id", "line_no", "leaf", _wording(F.col("line")).alias("wording"))
         .withColumn("variant", F.unhex(F.md5("wording")))
     )
 
 
-def _spell(constants: Column) -> Column:
-    """A template as text, from its constant tokens in order."""
+def _spell(tokens: Column) -> Column:
+    """A template as text, from a line's tokens and the positions of its ``constants`` in order."""
+    constants = F.col("constants")
 
     def wildcards(after: Column, before: Column) -> Column:
-        return F.array_repeat(F.lit(WILDCARD), before - F.coalesce(after["position"], F.lit(-1)) - 1)
+        return F.array_repeat(F.lit(WILDCARD), before - F.coalesce(after, F.lit(-1)) - 1)
 
-    def up_to(cell: Column, i: Column) -> Column:
-        return F.array_append(wildcards(F.get(constants, i - 1), cell["position"]), cell["token"])
+    def up_to(position: Column, i: Column) -> Column:
+        return F.array_append(wildcards(F.get(constants, i - 1), position), tokens[position])
 
-    tail = wildcards(F.try_element_at(constants, F.lit(-1)), F.col("n_tokens"))
+    tail = wildcards(F.element_at(constants, -1), F.size(tokens))
     return F.array_join(F.concat(F.flatten(F.transform(constants, up_to)), tail), " ")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each ``variant``, or distinct wording, that has enough in common with others of its leaf."""
-    variants = stored(
-        lines.groupBy("leaf", "variant", "wording").agg(
-            F.count_distinct("doc_key").alias("documents"), F.count("*").alias("n_lines")
-        )
-    )
-    cells = (
-        variants.withColumn("tokens", F.split("wording", " "))
-        .withColumn("n_tokens", F.size("tokens"))
-        .selectExpr("leaf", "variant", "documents", "n_lines", "n_tokens", "posexplode(tokens) AS (position, token)")
-        .withColumn("cell", F.xxhash64("leaf", "position", "token"))
-    )
+    usage = lines.groupBy("variant").agg(F.count_distinct("doc_key").alias("documents"), F.count("*").alias("n_rows"))
+    wordings = lines.select("variant", "leaf", "wording").dropDuplicates(["variant"])
+    variants = stored(wordings.join(usage, "variant").withColumn("number", F.monotonically_increasing_id()))
+    tokens = F.split("wording", " ")
+    # There is a cell for every token, so cells hold nothing but a few numbers.
+    cells = variants.select("number", "leaf", "documents", F.posexplode(tokens).alias("position", "token"))
+    cells = cells.withColumn("cell", F.xxhash64("leaf", "position", "token"))
     support = cells.groupBy("cell").agg(F.sum("documents").alias("support"), F.count("*").alias("n_rows"))
-    frame_size = share_of(F.col("n_tokens"), tree.similarity)
+    common = (
+        join_counted(cells, stored(support.where(F.col("support") >= tree.min_documents)), "cell", spread_by="number")
+        .repartition("number")
+        .groupBy("number")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "support"))).alias("common"))
+    )
+    frame_size = share_of(F.size(tokens), tree.similarity)
     frame_support = F.sort_array("common.support", asc=False)[frame_size - 1]
     constants = let(frame_support, lambda least: F.filter("common", lambda cell: cell["support"] * RARITY > least))
     return (
-        join_counted(cells, stored(support.where(F.col("support") >= tree.min_documents)), "cell", spread_by="variant")
-        .groupBy("variant", "n_tokens", "n_lines")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("common"))
+        variants.join(common, "number")
         .where(F.size("common") >= frame_size)
-        .select("variant", F.col("n_lines").alias("n_rows"), let(constants, _spell).alias("template"))
+        .withColumn("constants", constants["position"])
+        .select("variant", "n_rows", let(tokens, _spell).alias("template"))
     )
 
 
@@ -149,14 +150,14 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
     lines = recurring_lines(docs, tree)
     if keep_first:
         lines = lines.where(~F.col("in_first"))
-    dropped = stored(lines.groupBy("doc_key").agg(F.collect_set("line_no").alias("dropped")))
+    dropped = lines.groupBy("doc_key").agg(F.collect_set("line_no").alias("dropped"))
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(indexes(F.size(all_lines)), "dropped")
         return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
 
     return unwrapped(
-        lookup(wrapped(docs), dropped, "doc_key"),
+        join_findings(wrapped(docs), dropped),
         text=F.when(F.isnull("dropped"), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), remaining)),
         n_dropped=F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint"),
     )
