@@ -37,6 +37,8 @@ SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew at every adaptive step, even with no page to show it on.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

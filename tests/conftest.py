@@ -24,8 +24,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            # With inputs this small, describing each plan in full takes a good part of the time.
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
