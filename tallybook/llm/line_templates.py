@@ -34,7 +34,7 @@ class TemplateTree:
 
     leading_tokens: int = 2
     similarity: float = 0.7
-    min_documents: int = 3
+    min_documents: int = 2
 
 
 def _masked(tokens: Column) -> Column:

@@ -27,7 +27,7 @@ def plain_dedup(rows, keep_first):
     def template(leaf, tokens):
         counts = [support[(leaf, *cell)] for cell in enumerate(tokens)]
         frame = sorted(counts, reverse=True)[math.ceil(Fraction(7, 10) * len(counts)) - 1] if counts else 0
-        return tuple(t if n >= 3 and 2 * n > frame else "<*>" for t, n in zip(tokens, counts)) if frame >= 3 else None
+        return tuple(t if n >= 2 and 2 * n > frame else "<*>" for t, n in zip(tokens, counts)) if frame >= 2 else None
 
     holders = defaultdict(set)
     for row, own in lines.items():
@@ -37,7 +37,7 @@ def plain_dedup(rows, keep_first):
     def clean(row):
         def stays(line):
             found = holders[template(*line)] if template(*line) else ()
-            return len(found) < 3 or keep_first and row == min(found, key=lambda r: (r[0] is None, r[0] or 0))
+            return len(found) < 2 or keep_first and row == min(found, key=lambda r: (r[0] is None, r[0] or 0))
 
         kept = [text for text, line in zip((row[1] or "").split("\n"), lines[row]) if stays(line)]
         return row[0], row[1] and "\n".join(kept), len(lines[row]) - len(kept)
@@ -67,5 +67,14 @@ def test_variable_fields_are_generalised_and_other_lines_stay(spark):
     assert sorted(map(tuple, found)) == [(n, 2, "Posted by <*> on <*> in the news", 4, n == 0) for n in range(4)]
 
 
+@pytest.mark.parametrize(("n_lines", "keep_first"), [(1, False), (10, True)])
+def test_a_passage_in_just_two_documents_is_dropped(spark, n_lines, keep_first):
+    passage = "\n".join(prose(("passage", n), 60 // n_lines) for n in range(n_lines))
+    texts = [f"{prose(0, 200)}\n{passage}", f"{passage}\n{prose(1, 200)}", prose(2, 60)]
+    result = drop_recurring_lines(documents(spark, enumerate(texts)), keep_first=keep_first).orderBy("doc_id")
+    first = texts[0] if keep_first else prose(0, 200)
+    assert [row.text for row in result.collect()] == [first, prose(1, 200), texts[2]]
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []

@@ -61,7 +61,7 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, rows):
     for _, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, folder)
         added = ["ids", "n_tokens", "round_trips"] if stage is corpus_pipeline.encode else []
-        copies = 2 if rows and stage is corpus_pipeline.keep_one_copy else 0
+        copies = {corpus_pipeline.strip_boilerplate: 1, corpus_pipeline.keep_one_copy: 2}.get(stage, 0) if rows else 0
         kept = result.collect()
         assert result.columns == docs.columns + added and len(kept) == len(rows) - copies
         assert clashing_columns_survive(kept)
