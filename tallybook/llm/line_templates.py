@@ -3,7 +3,7 @@
 Lines are parsed as log messages are in Drain (He et al., 2017), by a tree of fixed depth: the first level is
 the number of tokens, and the next ones are the leading tokens. Drain then merges a leaf's lines one after the
 other. Here a leaf's templates come from counts of its tokens by position, which needs no order and no task that
-holds a whole leaf.
+holds a whole leaf: each wording proposes a template, and then joins the earliest one that it is similar to.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import any_of, indexes, let, matches, share_of
 from tallybook.llm.frames import join_counted, join_findings, seniority, stored, texts_of, unwrapped, wrapped
+from tallybook.scale.joins import HotKeys, lookup
 
 WILDCARD = "<*>"
 # Tokens that are variable by their look: those with a digit, mail addresses and URLs.
@@ -28,8 +29,8 @@ class TemplateTree:
     """How lines are generalised to templates, and when a template recurs.
 
     Lines of a template have equally many tokens and the same ``leading_tokens``. At least the share
-    ``similarity`` of their tokens agree, once variable-looking ones are masked. It recurs if it is found in
-    ``min_documents`` documents.
+    ``similarity`` of their tokens agree with it, once variable-looking ones are masked. It recurs if it is found
+    in ``min_documents`` documents.
     """
 
     leading_tokens: int = 2
@@ -88,7 +89,11 @@ def _spell(tokens: Column) -> Column:
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``variant``, or distinct wording, that has enough in common with others of its leaf."""
+    """The ``template`` of each ``variant``, or distinct wording, that has enough in common with others of its leaf.
+
+    A cell is a token at a position of a leaf. ``cells`` are the wording's common ones and ``fixed`` those that its
+    template keeps, both with the rarest first. To match a template, a wording must have ``needed`` of its cells.
+    """
     usage = lines.groupBy("variant").agg(F.count_distinct("doc_key").alias("documents"), F.count("*").alias("n_rows"))
     wordings = lines.select("variant", "leaf", "wording").dropDuplicates(["variant"])
     variants = stored(wordings.join(usage, "variant").withColumn("number", F.monotonically_increasing_id()))
@@ -101,7 +106,7 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         join_counted(cells, stored(support.where(F.col("support") >= tree.min_documents)), "cell", spread_by="number")
         .repartition("number")
         .groupBy("number")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "support"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("support", "position", "cell"))).alias("common"))
     )
     frame_size = share_of(F.size(tokens), tree.similarity)
     frame_support = F.sort_array("common.support", asc=False)[frame_size - 1]
@@ -109,11 +114,68 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return (
         variants.join(common, "number")
         .where(F.size("common") >= frame_size)
-        .withColumn("constants", constants["position"])
-        .select("variant", "n_rows", let(tokens, _spell).alias("template"))
+        .withColumn("kept", constants)
+        .withColumn("constants", F.sort_array("kept.position"))
+        .withColumns({"template": let(tokens, _spell), "needed": frame_size})
+        .selectExpr("variant", "number", "n_rows", "template", "needed", "common.cell AS cells", "kept.cell AS fixed")
+        .withColumn("template_key", F.unhex(F.md5("template")))
+    )
+
+
+def _holders(parsed: DataFrame) -> DataFrame:
+    """For each ``template_key`` of some lines, the numbers of documents and of lines, and the ``first`` document."""
+    return (
+        parsed.groupBy("template_key", "doc_key", "doc_id")
+        .count()
+        .groupBy("template_key")
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.sum("count").alias("n_rows"),
+            F.min(seniority("doc_key")).alias("first"),
+        )
     )
 
 
+def _rarest(cells: str) -> Column:
+    """A row for each of so many of the rarest ``cells`` that a wording and a template that match have one in common."""
+    return F.explode(F.slice(cells, 1, F.size(cells) - F.col("needed") + 1)).alias("cell")
+
+
+def _merged(variants: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``variant`` with the ``template_key`` of the best template that it matches, and its own as ``proposed``.
+
+    A template that recurs by itself is better than one that does not, and then that of the earlier document is.
+    """
+    rank = F.struct(
+        (F.col("n_documents") < tree.min_documents).alias("is_rare"), "first.unnamed", "first.doc_id", "template_key"
+    )
+    proposals = variants.select("template_key", "needed", "fixed").distinct()
+    templates = stored(
+        proposals.join(holders.hint("shuffle_hash"), "template_key").select(*proposals.columns, rank.alias("rank"))
+    )
+    index = templates.select("rank", _rarest("fixed"))
+    hot = HotKeys(variants.select("number", _rarest("cells")), "cell", spread_by="number")
+
+    def candidates(wordings: DataFrame, offers: DataFrame) -> DataFrame:
+        return hot.lookup(wordings.select("number", _rarest("cells")), offers.hint("merge"), "inner").drop("cell")
+
+    def best_match(pairs: DataFrame) -> DataFrame:
+        wordings = variants.selectExpr("number", "variant", "n_rows", "needed", "cells", "template_key AS proposed")
+        pairs = lookup(pairs.select("*", "rank.template_key"), wordings.hint("merge"), "number", how="inner")
+        return (
+            lookup(pairs, templates.select("template_key", "fixed").hint("merge"), "template_key", how="inner")
+            .where(F.size(F.array_intersect("cells", "fixed")) >= F.col("needed"))
+            .groupBy("number", "variant", "n_rows", "proposed")
+            .agg(F.min("rank")["template_key"].alias("template_key"))
+        )
+
+    # Most wordings match their best candidate. Trying that first spares comparing near copies pair by pair.
+    best = F.min("rank").alias("rank")
+    settled = stored(best_match(candidates(variants, index.groupBy("cell").agg(best)).groupBy("number").agg(best)))
+    others = variants.join(settled.select("number").hint("shuffle_hash"), "number", "anti")
+    return settled.unionByName(best_match(candidates(others, index).distinct())).drop("number")
+
+
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """One row per line whose template recurs: ``doc_key``, ``doc_id``, ``line_no`` from 0, and ``template``.
 
@@ -122,20 +184,20 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """
     lines = stored(_lines_in_shared_leaves(docs, tree))
     places = lines.select("doc_key", "doc_id", "line_no", "variant")
-    parsed = join_counted(places, stored(_templates(lines, tree)), "variant", spread_by="doc_key")
-    recurring = (
-        parsed.groupBy("template", "doc_key", "doc_id")
-        .count()
-        .groupBy("template")
-        .agg(
-            F.count("*").alias("n_documents"),
-            F.sum("count").alias("n_rows"),
-            F.min(seniority("doc_key"))["doc_key"].alias("first_key"),
-        )
-        .where(F.col("n_documents") >= tree.min_documents)
-    )
-    return join_counted(parsed, stored(recurring), "template", spread_by="doc_key").selectExpr(
-        "doc_key", "doc_id", "line_no", "template", "n_documents", "doc_key = first_key AS in_first"
+    variants = stored(_templates(lines, tree))
+
+    def placed(keys: DataFrame) -> DataFrame:
+        return join_counted(places, keys, "variant", spread_by="doc_key", by_hash=True)
+
+    proposers = _holders(placed(variants.select("variant", "n_rows", "template_key")))
+    parsed = placed(stored(_merged(variants, proposers, tree)))
+    # A line still counts for the template that it proposed, so that those it leaves there go on recurring.
+    counted = parsed.withColumn("template_key", F.explode(F.array_distinct(F.array("template_key", "proposed"))))
+    spellings = variants.select("template_key", "template").distinct()
+    holders = _holders(counted).where(F.col("n_documents") >= tree.min_documents)
+    recurring = stored(spellings.join(holders.hint("shuffle_hash"), "template_key"))
+    return join_counted(parsed, recurring, "template_key", spread_by="doc_key").selectExpr(
+        "doc_key", "doc_id", "line_no", "template", "n_documents", "doc_key = first.doc_key AS in_first"
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -24,20 +25,43 @@ def plain_dedup(rows, keep_first):
     distinct = [line for own in lines.values() for line in set(own)]
     support = Counter((leaf, *cell) for leaf, tokens in distinct for cell in enumerate(tokens))
 
-    def template(leaf, tokens):
+    def needed(tokens):
+        return math.ceil(Fraction(7, 10) * len(tokens))
+
+    def fixed(leaf, tokens):
         counts = [support[(leaf, *cell)] for cell in enumerate(tokens)]
-        frame = sorted(counts, reverse=True)[math.ceil(Fraction(7, 10) * len(counts)) - 1] if counts else 0
-        return tuple(t if n >= 2 and 2 * n > frame else "<*>" for t, n in zip(tokens, counts)) if frame >= 2 else None
+        frame = sorted(counts, reverse=True)[needed(tokens) - 1] if counts else 0
+        return {cell for cell, n in zip(enumerate(tokens), counts) if n >= 2 and 2 * n > frame >= 2}
+
+    def template(leaf, tokens):
+        cells = fixed(leaf, tokens)
+        return " ".join(cell[1] if cell in cells else "<*>" for cell in enumerate(tokens)) if cells else None
+
+    def seniority(row):
+        return row[0] is None, row[0] or 0
+
+    def holders_by(*choices):
+        found = defaultdict(set)
+        for row, own in lines.items():
+            for name in (choose(*line) for line in own for choose in choices):
+                found[name].add(row)
+        return found
 
-    holders = defaultdict(set)
-    for row, own in lines.items():
-        for line in own:
-            holders[template(*line)].add(row)
+    def rank(name):
+        return len(proposers[name]) < 2, min(map(seniority, proposers[name])), hashlib.md5(name.encode()).digest()
+
+    def merged(leaf, tokens):
+        cells, others = set(enumerate(tokens)), {line for line in distinct if line[0] == leaf and template(*line)}
+        similar = (template(*line) for line in others if len(fixed(*line) & cells) >= needed(tokens))
+        return min(similar, key=rank, default=None)
+
+    proposers = holders_by(template)
+    holders = holders_by(template, merged)
 
     def clean(row):
         def stays(line):
-            found = holders[template(*line)] if template(*line) else ()
-            return len(found) < 2 or keep_first and row == min(found, key=lambda r: (r[0] is None, r[0] or 0))
+            found = holders[merged(*line)] if merged(*line) else ()
+            return len(found) < 2 or keep_first and row == min(found, key=seniority)
 
         kept = [text for text, line in zip((row[1] or "").split("\n"), lines[row]) if stays(line)]
         return row[0], row[1] and "\n".join(kept), len(lines[row]) - len(kept)
@@ -76,5 +100,19 @@ def test_a_passage_in_just_two_documents_is_dropped(spark, n_lines, keep_first):
     assert [row.text for row in result.collect()] == [first, prose(1, 200), texts[2]]
 
 
+def edited(line, *positions):
+    """A line with some words deliberately changed, made up for the test."""
+    return " ".join(word.upper() if n in positions else word for n, word in enumerate(line.split()))
+
+
+def test_rare_variants_join_the_template_of_similar_lines(spark):
+    common, rare = prose("common", 50), prose("rare", 50)
+    variants = [edited(common, 20), edited(common, *range(35, 50)), edited(common, *range(2, 18))]
+    texts = [*[common] * 4, *variants, rare, edited(rare, *range(10, 20)), edited(rare, *range(20, 30))]
+    found = recurring_lines(documents(spark, enumerate(texts))).drop("doc_key", "line_no").collect()
+    expected = [(n, common, 6, n == 0) for n in range(6)] + [(n, rare, 3, n == 7) for n in (7, 8, 9)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
