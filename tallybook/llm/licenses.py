@@ -125,33 +125,48 @@ def _passages(docs: DataFrame, catalogue: DataFrame, banding: Banding) -> DataFr
     return join_findings(texts, retrieved, how="inner").select("doc_key", F.inline(passages))
 
 
-def _best_span() -> Column:
-    """Of a passage's spans that begin with a wanted shingle, the first that lacks the fewest of them."""
+def _stretches(needed: Column) -> Column:
+    """All of a passage's stretches that hold ``needed`` wanted shingles, begin with one and end with a new one."""
     shingles, wanted = F.col("shingles"), F.col("wanted")
 
-    def rate(start: Column) -> Column:
-        stretch = F.slice(shingles, start + 1, F.col("span"))
+    def starting_at(start: Column) -> Column:
+        def ends_in(longest: Column) -> Column:
+            def describe(last: Column, extra: Column) -> Column:
+                length = F.array_position(longest, last).cast("int") + SHINGLE_WORDS - 1
+                return F.struct(
+                    (F.size(wanted) - needed - extra).alias("lacking"),
+                    length.alias("length"),
+                    (F.col("first") + start).alias("start"),
+                    (F.col("first") + start + length).alias("end"),
+                    (needed + extra).alias("shared"),
+                )
 
-        def describe(shared: Column) -> Column:
-            length = F.array_position(stretch, F.element_at(shared, -1)).cast("int") + SHINGLE_WORDS - 1
-            return F.struct(
-                (F.size(wanted) - F.size(shared)).alias("lacking"),
-                (F.col("first") + start).alias("start"),
-                (F.col("first") + start + length).alias("end"),
-                F.size(shared).alias("shared"),
-            )
+            return F.transform(F.slice(F.array_intersect(longest, wanted), needed, F.size(wanted)), describe)
 
-        return let(F.array_intersect(stretch, wanted), describe)
+        return let(F.slice(shingles, start + 1, F.col("span")), ends_in)
 
     starts = F.filter(indexes(F.size(shingles)), lambda start: F.array_contains(wanted, shingles[start]))
-    return F.array_min(F.transform(starts, rate))
+    return F.flatten(F.transform(starts, starting_at))
+
+
+def _overlap(one: Column, other: Column) -> Column:
+    return (other["start"] < one["end"]) & (one["start"] < other["end"])
+
+
+def _apart(stretches: Column) -> Column:
+    """Of some stretches with the best first, each that overlaps none taken before it."""
+
+    def take(taken: Column, own: Column) -> Column:
+        return F.when(F.exists(taken, lambda other: _overlap(own, other)), taken).otherwise(F.array_append(taken, own))
+
+    return F.aggregate(stretches, F.slice(stretches, 1, 0), take)
 
 
 def _undisputed(found: Column) -> Column:
     """Related licenses have much the same notice, so of overlapping matches only the best explanations count."""
 
     def is_outdone(own: Column) -> Column:
-        rivals = F.filter(found, lambda other: (other["start"] < own["end"]) & (own["start"] < other["end"]))
+        rivals = F.filter(found, lambda other: _overlap(own, other))
         return F.array_max(rivals["fit"]) > own["fit"]
 
     return F.transform(F.filter(found, lambda own: ~is_outdone(own)), lambda own: own.dropFields("fit"))
@@ -164,23 +179,24 @@ def scan_licenses(
 
     ``templates`` has a ``license`` and a ``text``, by default of the ``common_licenses``. Words are runs of letters
     and digits, in any case. A template matches if one stretch of the text, longer than it by no more than the
-    share that may be lacking, holds ``min_containment`` of its distinct three-word shingles. Its best stretch is
-    reported, the first of equals, with ``start`` and exclusive ``end`` in words. Templates with a null or under
-    three words are ignored. Null and empty texts match nothing. Repeated rows get the same result.
+    share that may be lacking, holds ``min_containment`` of its distinct three-word shingles. Every such stretch is
+    reported, with ``start`` and exclusive ``end`` in words; of a template's overlapping ones the fullest, then the
+    shortest, then the first. Templates with a null or under three words are ignored. Null and empty texts match
+    nothing. Repeated rows get the same result.
     """
     templates = common_licenses(docs.sparkSession) if templates is None else templates
     catalogue = stored(_catalogue(templates, min_containment))
-    needed = share_of(F.size("wanted"), min_containment)
-    shared, lacking = F.col("best.shared"), F.col("best.lacking")
+    needed = F.greatest(share_of(F.size("wanted"), min_containment), F.lit(1))
+    shared, lacking = F.col("shared"), F.col("lacking")
     containment, fit = shared / (shared + lacking), shared - lacking
-    match = F.struct("best.start", "best.end", "license", containment.alias("containment"), fit.alias("fit"))
+    match = F.struct("start", "end", "license", containment.alias("containment"), fit.alias("fit"))
     verified = (
         join_small(_passages(docs, catalogue, banding), catalogue.drop("text"), "template")
         .where(F.size(F.array_intersect("shingles", "wanted")) >= needed)
-        .select("doc_key", "template", "license", needed.alias("needed"), _best_span().alias("best"))
-        .groupBy("doc_key", "template", "license", "needed")
-        .agg(F.min("best").alias("best"))
-        .where(shared >= F.col("needed"))
+        .select("doc_key", "template", "license", F.explode(_stretches(needed)).alias("stretch"))
+        .groupBy("doc_key", "template", "license")
+        .agg(F.sort_array(F.collect_set("stretch")).alias("stretches"))
+        .select("doc_key", "license", F.inline(_apart(F.col("stretches"))))
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list(match)).alias("found"))
         .select("doc_key", _undisputed(F.col("found")).alias("matches"))

@@ -50,6 +50,22 @@ def test_each_common_notice_gives_just_its_own_license(spark):
     assert [tuple(match) for match in result[0].matches] == [(20, 23, TEMPLATES[0][0], 1.0)]
 
 
+def test_every_occurrence_of_a_notice_is_reported(spark):
+    notice = prose("notice", 52)
+    reworded = " ".join("other" if n == 3 else word for n, word in enumerate(notice.split()))
+    texts = [f"{notice} {prose(1, 300)} {notice} {notice}", f"{reworded} {notice}"]
+    catalogue = spark.createDataFrame([("L", notice)], "license string, text string")
+    result = scan_licenses(documents(spark, enumerate(texts)), catalogue).orderBy("doc_id").collect()
+    found = [[(match.start, match.end, match.containment) for match in row.matches] for row in result]
+    assert found == [[(0, 52, 1.0), (352, 404, 1.0), (404, 456, 1.0)], [(0, 52, 0.94), (52, 104, 1.0)]]
+
+
+def test_a_notice_is_found_after_a_longer_one_that_contains_it(spark):
+    two, three = (max((text for name, text in TEMPLATES if name == f"BSD-{n}-Clause"), key=len) for n in (2, 3))
+    (row,) = scan_licenses(documents(spark, [(1, f"{three}\n{prose(1, 300)}\n{two}")])).collect()
+    assert [match.license for match in row.matches] == ["BSD-3-Clause", "BSD-2-Clause"]
+
+
 @pytest.mark.parametrize("banding", [Banding(), Banding(width=4, rows=2, miss_rate=0.01)])
 def test_the_bands_keep_their_promise(banding):
     assert banding.collision_probability(1 / banding.width) >= 1 - banding.miss_rate
