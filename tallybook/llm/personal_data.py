@@ -1,6 +1,6 @@
 """Finding personal data, and the other terms that would give it away.
 
-Patterns find the protected entities. Masking those is not enough when a name or a street always stands next to
+Patterns find the protected entities. Masking those is not enough when a name or a street always comes with
 one. Following C-sanitisation (Sánchez and Batet, 2016), a term discloses an entity to the degree that their
 pointwise mutual information in the corpus approaches the entity's own information content.
 """
@@ -80,16 +80,15 @@ def listed_kind(name: str, phrases: Sequence[str]) -> Kind:
 class Policy:
     """What is protected, and how much a term may tell about it.
 
-    A term occurs with an entity if it lies within ``context_chars`` of it. It is revealing if it does so in
-    ``min_contexts`` different contexts, so that neither chance nor copies count as evidence, and if it conveys at
-    least the share ``max_disclosure`` of the entity's information. It is then generalised to its first
-    ``stem_chars`` characters, or removed if even those are revealing.
+    A term occurs with an entity if a document has both, however far apart. It is revealing if it stands outside
+    the entity in ``min_texts`` different texts that have it, so that neither chance nor exact copies count as
+    evidence, and if it conveys at least the share ``max_disclosure`` of the entity's information. It is then
+    generalised to its first ``stem_chars`` characters, or removed if even those are revealing.
     """
 
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = 0.9
-    min_contexts: int = 3
-    context_chars: int = 60
+    min_texts: int = 3
     stem_chars: int = 2
 
 
@@ -139,23 +138,41 @@ def _terms_and_stems(text: Column, policy: Policy) -> Column:
     return let(_terms(text), with_stems)
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each mention of an ``entity``, with its ``row_no`` and the whole terms around it as ``context``."""
-    reach = policy.context_chars + 1
-    margin = F.lit(" " * reach)
+def _blanked(text: Column, spans: Column) -> Column:
+    return _splice(text, spans, lambda span, length: F.repeat(F.lit(" "), length))
 
-    def describe(padded: Column, span: Column) -> Column:
-        before = cut(padded, span["start"], span["start"] + reach)
-        after = cut(padded, span["end"] + reach, span["end"] + 2 * reach)
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{TERM}|{TERM}\z", "")
-        return F.struct(F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"), context.alias("context"))
 
-    def describe_all(spans: Column) -> Column:
-        chunks = chunked(F.concat(margin, "text", margin))
-        return F.when(F.size(spans) > 0, let(chunks, lambda padded: F.transform(spans, lambda s: describe(padded, s))))
+def _entity(span: Column) -> Column:
+    return F.xxhash64(span["kind"], F.lower(span["value"]))
 
-    numbered = texts.select(F.monotonically_increasing_id().alias("row_no"), "text")
-    return numbered.select("row_no", F.inline(let(entity_spans(F.col("text"), policy.kinds), describe_all)))
+
+def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct ``entity`` of each row, with the ``doc_key`` and a hash of the text as ``wording``."""
+    entities = F.array_distinct(F.transform(entity_spans(F.col("text"), policy.kinds), _entity))
+    hashed = texts.withColumn("wording", F.xxhash64("text"))
+    return hashed.select("doc_key", "wording", F.explode(entities).alias("entity"))
+
+
+def _pairs(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each mentioned ``entity`` with each ``term`` of its row. ``wording`` is null for one that is only inside it."""
+    text = F.col("text")
+    listed = mentions.groupBy("doc_key").agg(F.collect_set("entity").alias("entities"))
+    rows = join_findings(texts, listed, how="inner").withColumns(
+        {"spans": entity_spans(text, policy.kinds), "terms": _terms_and_stems(text, policy), "hash": F.xxhash64(text)}
+    )
+
+    def by_place(outside: Column) -> Column:
+        return F.array(
+            F.struct(F.col("hash").alias("wording"), outside.alias("found")),
+            F.struct(F.lit(None).cast("bigint").alias("wording"), F.array_except("terms", outside).alias("found")),
+        )
+
+    rest = let(F.filter("spans", lambda span: _entity(span) == F.col("entity")), lambda own: _blanked(text, own))
+    return (
+        rows.withColumn("entity", F.explode("entities"))
+        .select("entity", F.inline(let(_terms_and_stems(rest, policy), by_place)))
+        .select("entity", "wording", F.explode("found").alias("term"))
+    )
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -167,13 +184,17 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts = texts_of(docs)
     mentions = stored(_mentions(texts, policy))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("with_entity"))
+    n_texts = F.count_distinct("wording").alias("n_texts")
+    has_evidence = F.col("n_texts") >= policy.min_texts
+    # No pair is in more texts than its entity, so the terms of most documents need not be paired at all.
+    entities = stored(
+        mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), n_texts).where(has_evidence).drop("n_texts")
+    )
     pairs = (
-        mentions.withColumn("wording", F.xxhash64("context"))
-        .select("row_no", "entity", "wording", F.explode(_terms_and_stems(F.col("context"), policy)).alias("term"))
+        _pairs(texts, lookup(mentions, entities, "entity", how="inner"), policy)
         .groupBy("entity", "term")
-        .agg(F.count_distinct("row_no").alias("with_both"), F.count_distinct("wording").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+        .agg(F.count("*").alias("with_both"), n_texts)
+        .where(has_evidence)
     )
     vocabulary = (
         texts.select(F.explode(_terms_and_stems(F.col("text"), policy)).alias("term"))
@@ -224,7 +245,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     text = wrapped_text()
 
     def with_terms(entities: Column) -> Column:
-        blanked = _splice(text, entities, lambda span, length: F.repeat(F.lit(" "), length))
+        blanked = _blanked(text, entities)
         added = let(blanked, lambda rest: _term_spans(rest, F.col("revealing"), len(policy.kinds)))
         return F.when(F.isnull("revealing"), entities).otherwise(F.sort_array(F.concat(entities, added)))
 

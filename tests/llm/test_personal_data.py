@@ -81,6 +81,16 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert found == pytest.approx({"quillon": quillon, "xanthe": 1.0, "at": 1.0})
 
 
+def test_distant_terms_and_identical_signatures_are_revealing(spark):
+    # The names, the addresses and the signature are made up for the test.
+    padding = "and so on " * 10
+    distant = [f"Quillon {prose(n, 40)} q@mail.test" for n in range(3)]
+    signed = [f"{prose(n, 40)} {padding} Zorvath z@mail.test" for n in range(3, 6)]
+    others = [f"{padding} {prose(('other', n), 30)}" for n in range(50)]
+    found = revealing_terms(documents(spark, enumerate([*distant, *signed, *others]))).collect()
+    assert {row.term: row.disclosure for row in found} == {"quillon": 1.0, "zorvath": 1.0}
+
+
 def test_listed_phrases_are_protected_too(spark):
     policy = Policy(kinds=[*KINDS, listed_kind("illness", ["grey fever", "grey"])])
     (row,) = sanitize(documents(spark, [(1, "Grey Fever, not greyish")]), policy).collect()
