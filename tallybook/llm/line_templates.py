@@ -9,19 +9,27 @@ holds a whole leaf: each wording proposes a template, and then joins the earlies
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.llm.arrays import any_of, indexes, let, matches, share_of
+from tallybook.llm.arrays import any_of, indexes, let, share_of
 from tallybook.llm.frames import join_counted, join_findings, seniority, stored, texts_of, unwrapped, wrapped
-from tallybook.scale.joins import HotKeys, lookup
+from tallybook.scale.joins import MAX_SALTED_KEYS, HotKeys, lookup
 
 WILDCARD = "<*>"
 # Tokens that are variable by their look: those with a digit, mail addresses and URLs.
-VARIABLE_FIELD = any_of("0123456789@") + "|://"
+VARIABLE_CHARACTER, URL_MARK = any_of("0123456789@"), "://"
+VARIABLE_FIELD = f"[^ ]*?(?:{VARIABLE_CHARACTER}|{URL_MARK})[^ ]*+"
+UNEVEN_SPACES = ("  ", "\t", "\v", "\f", "\r")
 # A token is variable by its count if the line's fixed frame is at least this many times as common.
 RARITY = 2
+# No line has more tokens than this, so a token's count and its position fit into one number.
+POSITIONS = 1 << 30
+# The share of the documents in which the busiest leaves are looked for. It decides only where lines are processed.
+SAMPLE_RATE = 0.01
 
 
 @dataclass(frozen=True)
@@ -38,107 +46,158 @@ class TemplateTree:
     min_documents: int = 2
 
 
-def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike(VARIABLE_FIELD), WILDCARD).otherwise(token))
+def _evenly_spaced(line: Column) -> Column:
+    """A line's tokens with one space between them. Most lines are so already, which plain searches tell quickly."""
+    is_uneven = reduce(or_, map(line.contains, UNEVEN_SPACES))
+    return F.trim(F.when(is_uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
-def _leaf(line: Column, tree: TemplateTree) -> Column:
-    def path(tokens: Column) -> Column:
-        return F.struct(F.size(tokens), _masked(F.slice(tokens, 1, tree.leading_tokens)))
+def _padded(line: Column) -> Column:
+    return F.concat(F.lit(" "), line)
 
-    return F.xxhash64(let(matches(line, r"\S+"), path))
 
+def _masked(line: Column) -> Column:
+    has_fields = line.contains(URL_MARK) | line.rlike(VARIABLE_CHARACTER)
+    masked = F.ltrim(F.regexp_replace(_padded(line), f" {VARIABLE_FIELD}", f" {WILDCARD}"))
+    return F.when(has_fields, masked).otherwise(line)
 
-def _wording(line: Column) -> Column:
-    """A line with its variable fields masked. One that has nothing else, like a row of figures, stays as it is."""
 
-    def choose(tokens: Column) -> Column:
-        return F.when(F.forall(tokens, lambda token: token.rlike(VARIABLE_FIELD)), tokens).otherwise(_masked(tokens))
+def _n_tokens(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
 
-    return F.array_join(let(matches(line, r"\S+"), choose), " ")
 
+def _leaf(line: Column, tree: TemplateTree) -> Column:
+    return F.xxhash64(_n_tokens(line), _masked(F.substring_index(line, " ", tree.leading_tokens)))
 
-def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines whose leaf has enough lines for any template to recur, which most prose has not."""
-    lines = (
+
+def _wording(line: Column) -> Column:
+    """A line with its variable fields masked. One that has nothing else, like a row of figures, stays as it is."""
+    return F.when(_padded(line).rlike(f" (?!{VARIABLE_FIELD})"), _masked(line)).otherwise(line)
+
+
+def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    return (
         texts_of(docs)
         .select("doc_key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
+        .withColumn("line", _evenly_spaced(F.col("line")))
         .withColumn("leaf", _leaf(F.col("line"), tree))
     )
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= tree.min_documents)
+
+
+def _lines_in_shared_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose leaf may have enough lines for a template to recur, which most prose has not.
+
+    A leaf ``is_mixed`` unless all its lines are known to be equal. The busiest ones need no counting to pass, so
+    their lines are not brought together.
+    """
+    sampled = _lines(docs.sample(SAMPLE_RATE, seed=0), tree).groupBy("leaf").count().where("count > 1")
+    busiest = sampled.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
+    is_busy = F.col("leaf").isin([row.leaf for row in busiest])
+    leaf = Window.partitionBy("part")
     return (
-        join_counted(lines, stored(leaves), "leaf", spread_by="doc_key", by_hash=True)
-        .select("doc_key", "doc_id", "line_no", "leaf", _wording(F.col("line")).alias("wording"))
+        _lines(docs, tree)
+        .withColumn("part", F.when(is_busy, F.xxhash64("doc_key", "line_no")).otherwise(F.col("leaf")))
+        .withColumn("hashed", F.xxhash64("line"))
+        .select(
+            "*",
+            F.count("*").over(leaf).alias("n_rows"),
+            (is_busy | (F.min("hashed").over(leaf) < F.max("hashed").over(leaf))).alias("is_mixed"),
+        )
+        .where(is_busy | (F.col("n_rows") >= tree.min_documents))
+        .select("doc_key", "doc_id", "line_no", "leaf", "is_mixed", _wording(F.col("line")).alias("wording"))
         .withColumn("variant", F.unhex(F.md5("wording")))
     )
 
 
-def _spell(tokens: Column) -> Column:
-    """A template as text, from a line's tokens and the positions of its ``constants`` in order."""
-    constants = F.col("constants")
+def _spell(gaps: Column) -> Column:
+    """A template as text, from a line's ``tokens`` and the ascending positions of the ``gaps`` in its constants."""
+    tokens = F.col("tokens")
+
+    def constants(i: Column, end: Column) -> Column:
+        start = F.coalesce(F.get(gaps, i - 1) + 1, F.lit(0))
+        return F.slice(tokens, start + 1, end - start)
+
+    pieces = F.transform(gaps, lambda gap, i: F.array_append(constants(i, gap), WILDCARD))
+    return F.concat_ws(" ", F.flatten(pieces), constants(F.size(gaps), F.size(tokens)))
 
-    def wildcards(after: Column, before: Column) -> Column:
-        return F.array_repeat(F.lit(WILDCARD), before - F.coalesce(after, F.lit(-1)) - 1)
 
-    def up_to(position: Column, i: Column) -> Column:
-        return F.array_append(wildcards(F.get(constants, i - 1), position), tokens[position])
+def _holders(lines: DataFrame, key: str = "template_key") -> DataFrame:
+    """For each ``key`` of some lines, the numbers of documents and of lines, and the ``first`` document."""
+    return (
+        lines.groupBy(key, "doc_key", "doc_id")
+        .count()
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.sum("count").alias("n_rows"),
+            F.min(seniority("doc_key")).alias("first"),
+        )
+    )
+
 
-    tail = wildcards(F.element_at(constants, -1), F.size(tokens))
-    return F.array_join(F.concat(F.flatten(F.transform(constants, up_to)), tail), " ")
+def _variants(lines: DataFrame) -> DataFrame:
+    """Each ``variant``, or distinct wording, with its ``_holders`` and a ``number``."""
+    wordings = lines.select("variant", "leaf", "is_mixed", "wording").dropDuplicates(["variant"])
+    return wordings.join(_holders(lines, "variant"), "variant").withColumn("number", F.monotonically_increasing_id())
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``variant``, or distinct wording, that has enough in common with others of its leaf.
+def _templates(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` of each ``variant`` that has enough in common with others of its leaf.
 
-    A cell is a token at a position of a leaf. ``cells`` are the wording's common ones and ``fixed`` those that its
-    template keeps, both with the rarest first. To match a template, a wording must have ``needed`` of its cells.
+    A cell is a token at a position of a leaf. ``cells`` are the common ones that the wording shares with others, with
+    the rarest first, and its template keeps the last ``n_fixed`` of them. To match a template, a wording must
+    have ``needed`` of its cells. A cell of just one wording links it to no other, and so is never listed.
     """
-    usage = lines.groupBy("variant").agg(F.count_distinct("doc_key").alias("documents"), F.count("*").alias("n_rows"))
-    wordings = lines.select("variant", "leaf", "wording").dropDuplicates(["variant"])
-    variants = stored(wordings.join(usage, "variant").withColumn("number", F.monotonically_increasing_id()))
-    tokens = F.split("wording", " ")
+    variants = variants.where("is_mixed")
+    tokens, documents = F.split("wording", " "), F.col("n_documents")
     # There is a cell for every token, so cells hold nothing but a few numbers.
-    cells = variants.select("number", "leaf", "documents", F.posexplode(tokens).alias("position", "token"))
+    cells = variants.select("number", "leaf", documents, F.posexplode(tokens).alias("position", "token"))
     cells = cells.withColumn("cell", F.xxhash64("leaf", "position", "token"))
-    support = cells.groupBy("cell").agg(F.sum("documents").alias("support"), F.count("*").alias("n_rows"))
+    support = cells.groupBy("cell").agg(F.sum(documents).alias("support"), F.count("*").alias("n_rows"))
+    shared = stored(support.where((F.col("n_rows") > 1) & (F.col("support") >= tree.min_documents)))
     common = (
-        join_counted(cells, stored(support.where(F.col("support") >= tree.min_documents)), "cell", spread_by="number")
+        join_counted(cells, shared, "cell", spread_by="number", by_hash=True)
+        .select("number", (F.col("support") * POSITIONS + F.col("position")).alias("entry"))
         .repartition("number")
         .groupBy("number")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "position", "cell"))).alias("common"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("common"))
     )
-    frame_size = share_of(F.size(tokens), tree.similarity)
-    frame_support = F.sort_array("common.support", asc=False)[frame_size - 1]
-    constants = let(frame_support, lambda least: F.filter("common", lambda cell: cell["support"] * RARITY > least))
+
+    def support_of(entry: Column) -> Column:
+        return F.call_function("div", entry, F.lit(POSITIONS))
+
+    def position_of(entry: Column) -> Column:
+        return (entry % POSITIONS).cast("int")
+
+    def cell_at(position: Column) -> Column:
+        return F.xxhash64("leaf", position, F.col("tokens")[position])
+
+    frame_support = F.col("frame_support")
+    # No cell is rarer than its wording.
+    keeps_all = (documents >= tree.min_documents) & (documents * RARITY > frame_support)
+    gaps = F.array_except(indexes(F.size("tokens")), _fixed("positions"))
     return (
         variants.join(common, "number")
-        .where(F.size("common") >= frame_size)
-        .withColumn("kept", constants)
-        .withColumn("constants", F.sort_array("kept.position"))
-        .withColumns({"template": let(tokens, _spell), "needed": frame_size})
-        .selectExpr("variant", "number", "n_rows", "template", "needed", "common.cell AS cells", "kept.cell AS fixed")
+        .withColumn("needed", share_of(_n_tokens(F.col("wording")), tree.similarity))
+        .where(F.size("common") >= F.col("needed"))
+        .withColumns({"tokens": tokens, "positions": F.transform("common", position_of)})
+        .withColumn("frame_support", support_of(F.element_at("common", -F.col("needed"))))
+        .withColumn("n_fixed", F.size(F.filter("common", lambda entry: support_of(entry) * RARITY > frame_support)))
+        .withColumn("cells", F.transform("positions", cell_at))
+        .withColumn("template", F.when(keeps_all, F.col("wording")).otherwise(let(gaps, _spell)))
+        .select("variant", "number", "template", "needed", "n_fixed", "cells", _rarest("cells"))
         .withColumn("template_key", F.unhex(F.md5("template")))
     )
 
 
-def _holders(parsed: DataFrame) -> DataFrame:
-    """For each ``template_key`` of some lines, the numbers of documents and of lines, and the ``first`` document."""
-    return (
-        parsed.groupBy("template_key", "doc_key", "doc_id")
-        .count()
-        .groupBy("template_key")
-        .agg(
-            F.count("*").alias("n_documents"),
-            F.sum("count").alias("n_rows"),
-            F.min(seniority("doc_key")).alias("first"),
-        )
-    )
+def _fixed(cells: str) -> Column:
+    return F.slice(cells, -F.col("n_fixed"), F.col("n_fixed"))
 
 
 def _rarest(cells: str) -> Column:
-    """A row for each of so many of the rarest ``cells`` that a wording and a template that match have one in common."""
-    return F.explode(F.slice(cells, 1, F.size(cells) - F.col("needed") + 1)).alias("cell")
+    """So many of the rarest ``cells`` that a wording and a template that match have one in common."""
+    return F.slice(cells, 1, F.size(cells) - F.col("needed") + 1).alias("rarest")
 
 
 def _merged(variants: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -149,23 +208,27 @@ def _merged(variants: DataFrame, holders: DataFrame, tree: TemplateTree) -> Data
     rank = F.struct(
         (F.col("n_documents") < tree.min_documents).alias("is_rare"), "first.unnamed", "first.doc_id", "template_key"
     )
-    proposals = variants.select("template_key", "needed", "fixed").distinct()
+    # Wordings with one template can differ in which of its masked fields they keep, so each such form is offered.
+    proposals = variants.select("template_key", "needed", _fixed("cells").alias("fixed")).distinct()
     templates = stored(
-        proposals.join(holders.hint("shuffle_hash"), "template_key").select(*proposals.columns, rank.alias("rank"))
+        proposals.join(holders.hint("shuffle_hash"), "template_key").select(
+            "template_key", "fixed", _rarest("fixed"), rank.alias("rank")
+        )
     )
-    index = templates.select("rank", _rarest("fixed"))
-    hot = HotKeys(variants.select("number", _rarest("cells")), "cell", spread_by="number")
+    cell = F.explode("rarest").alias("cell")
+    index = templates.select("rank", cell)
+    hot = HotKeys(variants.select("number", cell), "cell", spread_by="number")
 
     def candidates(wordings: DataFrame, offers: DataFrame) -> DataFrame:
-        return hot.lookup(wordings.select("number", _rarest("cells")), offers.hint("merge"), "inner").drop("cell")
+        return hot.lookup(wordings.select("number", cell), offers.hint("merge"), "inner").drop("cell")
 
     def best_match(pairs: DataFrame) -> DataFrame:
-        wordings = variants.selectExpr("number", "variant", "n_rows", "needed", "cells", "template_key AS proposed")
+        wordings = variants.selectExpr("number", "variant", "needed", "cells", "template_key AS proposed")
         pairs = lookup(pairs.select("*", "rank.template_key"), wordings.hint("merge"), "number", how="inner")
         return (
             lookup(pairs, templates.select("template_key", "fixed").hint("merge"), "template_key", how="inner")
             .where(F.size(F.array_intersect("cells", "fixed")) >= F.col("needed"))
-            .groupBy("number", "variant", "n_rows", "proposed")
+            .groupBy("number", "variant", "proposed")
             .agg(F.min("rank")["template_key"].alias("template_key"))
         )
 
@@ -184,19 +247,29 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """
     lines = stored(_lines_in_shared_leaves(docs, tree))
     places = lines.select("doc_key", "doc_id", "line_no", "variant")
-    variants = stored(_templates(lines, tree))
+    variants = stored(_variants(lines))
+    proposals = stored(_templates(variants, tree))
+    hot = HotKeys(variants, "variant", spread_by="doc_key", counted_in="n_rows")
+    recurs = F.col("n_documents") >= tree.min_documents
 
     def placed(keys: DataFrame) -> DataFrame:
-        return join_counted(places, keys, "variant", spread_by="doc_key", by_hash=True)
+        return hot.lookup(places, keys.hint("shuffle_hash"), "inner")
 
-    proposers = _holders(placed(variants.select("variant", "n_rows", "template_key")))
-    parsed = placed(stored(_merged(variants, proposers, tree)))
+    proposers = _holders(placed(proposals.select("variant", "template_key")))
+    merged = stored(_merged(proposals, proposers, tree))
     # A line still counts for the template that it proposed, so that those it leaves there go on recurring.
-    counted = parsed.withColumn("template_key", F.explode(F.array_distinct(F.array("template_key", "proposed"))))
-    spellings = variants.select("template_key", "template").distinct()
-    holders = _holders(counted).where(F.col("n_documents") >= tree.min_documents)
+    either = F.explode(F.array_distinct(F.array("template_key", "proposed")))
+    holders = _holders(placed(merged).withColumn("template_key", either)).where(recurs)
+    spellings = proposals.select("template_key", "template").distinct()
     recurring = stored(spellings.join(holders.hint("shuffle_hash"), "template_key"))
-    return join_counted(parsed, recurring, "template_key", spread_by="doc_key").selectExpr(
+    # A wording that is like no other is its own template.
+    alone = (
+        variants.where(recurs)
+        .join(proposals.select("number").hint("shuffle_hash"), "number", "anti")
+        .selectExpr("variant", "wording AS template", "n_documents", "first")
+    )
+    joined = join_counted(merged, recurring, "template_key", spread_by="variant").select(*alone.columns)
+    return placed(alone.union(joined)).selectExpr(
         "doc_key", "doc_id", "line_no", "template", "n_documents", "doc_key = first.doc_key AS in_first"
     )
 

@@ -11,7 +11,10 @@ from fractions import Fraction
 
 import pytest
 
+from tallybook.llm import line_templates
 from tallybook.llm.line_templates import drop_recurring_lines, recurring_lines
+from tallybook.session import shared_folder
+from tallybook.sources.folders import Folder
 from tests.llm.corpora import clashing_columns_survive, documents, prose, with_clashing_columns, with_odd_rows
 
 
@@ -114,5 +117,23 @@ def test_rare_variants_join_the_template_of_similar_lines(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_lines_that_only_repeat_exactly_are_not_stored_token_by_token(spark):
+    texts = [prose(n // 2, 1000) for n in range(200)]
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.total_bytes()
+    found = recurring_lines(documents(spark, enumerate(texts))).drop("doc_key", "line_no").collect()
+    assert sorted(map(tuple, found)) == [(n, text, 2, n % 2 == 0) for n, text in enumerate(texts)]
+    assert scratch.total_bytes() - before < sum(map(len, texts))
+
+
+@pytest.mark.parametrize("rate", [0.0, 1.0])
+def test_neither_spacing_nor_the_sample_of_leaves_changes_a_template(spark, monkeypatch, rate):
+    monkeypatch.setattr(line_templates, "SAMPLE_RATE", rate)
+    # The addresses are made up for the test.
+    texts = ["see x://a now", " \t\r\n\tsee  a@b\x0b\x0cnow \r", "see\u00a07 now", "1  2", "1 2 ", "1 3"]
+    found = recurring_lines(documents(spark, enumerate(texts))).select("doc_id", "line_no", "template").collect()
+    assert sorted(map(tuple, found)) == [(0, 0, "see <*> now"), (1, 1, "see <*> now"), (3, 0, "1 2"), (4, 0, "1 2")]
+
+
 def test_an_empty_table(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
