@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,10 +114,13 @@ class Openings:
     Nearly every item has just a few counts, so its movements are joined to them and added up on the spot.
     For an item with many, that would multiply rows without bound. Its movements are sorted in among its
     counts instead, where each learns how many precede it.
+
+    ``in_bulk`` suits a whole ledger, as against a small batch: no movement is shuffled twice or sorted for the join,
+    and those of busy items are added up where they are read, for which the movements are read once more.
     """
 
-    def __init__(self, log: DataFrame, ledger: Ledger = STOCK):
-        self.ledger = ledger
+    def __init__(self, log: DataFrame, ledger: Ledger = STOCK, in_bulk: bool = False):
+        self.ledger, self.in_bulk = ledger, in_bulk
         self._rows = log.select(item_of(ledger.log_id), "time")
         self._counts = self._rows.where(F.isnotnull("time"))
 
@@ -130,30 +133,36 @@ class Openings:
         """Whether no id has more than a few log rows."""
         return self._often_counted is None
 
-    def _counted(self, moves: DataFrame) -> DataFrame:
-        """Rows of the movements in which ``earlier_counts`` adds up to the number of counts before each."""
+    def _counted(self, moves: DataFrame) -> list[DataFrame]:
+        """Rows of the movements in which ``earlier_counts`` adds up to the number of counts before each.
+
+        They come in parts that share no item.
+        """
         moves = with_item(moves, self.ledger.move_id)
         busy, often_counted = concurrently(moves.sparkSession, [lambda: busy_items(moves), lambda: self._often_counted])
         partners = self._counts.selectExpr(ITEM, "1L AS earlier_counts", "time AS start_time")
 
-        def joined(items: Column) -> DataFrame:
-            return busy.lookup(moves.where(items), partners.where(items), how="inner").where("time > start_time")
+        def joined(items: Column) -> list[DataFrame]:
+            sides = moves.where(items), partners.where(items)
+            parts = busy.join_apart(*sides) if self.in_bulk else [busy.lookup(*sides, how="inner")]
+            return [part.where("time > start_time") for part in parts]
 
         if often_counted is None:
             return joined(F.lit(True))
-        return joined(~often_counted).unionByName(_sorted_among(moves, self._counts, often_counted))
+        parts = [*joined(~often_counted), _sorted_among(moves, self._counts, often_counted)]
+        return parts if self.in_bulk else [reduce(DataFrame.unionByName, parts)]
 
     def totals(self, moves: DataFrame, per: Sequence[Column | str] = ()) -> DataFrame:
         """The summed deltas and the span of time that they cover, per lower-cased id and any keys in ``per``."""
-        return (
-            self._counted(moves)
-            .groupBy(F.col(ITEM).alias(self.ledger.move_id), *per)
-            .agg(
+        totals = [
+            part.groupBy(F.col(ITEM).alias(self.ledger.move_id), *per).agg(
                 *_summed_deltas(times=F.col("earlier_counts")),
                 F.min("start_time").alias("start_time"),
                 F.max("time").alias("real_time"),
             )
-        )
+            for part in self._counted(moves)
+        ]
+        return reduce(DataFrame.union, totals)
 
     def labelled_totals(self, moves: DataFrame) -> DataFrame:
         """The ``totals``, with the greatest value of each label that the ledger's movements carry.
@@ -164,14 +173,14 @@ class Openings:
         return combine_totals(self.totals(moves, labels), self.ledger) if labels else self.totals(moves)
 
 
-def move_totals(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK) -> DataFrame:
+def move_totals(moves: DataFrame, log: DataFrame, ledger: Ledger = STOCK, in_bulk: bool = False) -> DataFrame:
     """Total each item's movements since its opening count: one row per lower-cased id.
 
     A movement counts once for every earlier log row of its id, closed rows included, so a recount or a row
     pasted twice inflates the totals. ``quality.duplicate_log_ids`` measures by how much, and
     ``snapshots.stock_position_latest_count`` is free of it.
     """
-    return Openings(log, ledger).labelled_totals(moves)
+    return Openings(log, ledger, in_bulk).labelled_totals(moves)
 
 
 def combine_totals(parts: DataFrame, ledger: Ledger = STOCK) -> DataFrame:

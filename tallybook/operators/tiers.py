@@ -17,7 +17,7 @@ from tallybook.functions.dates import days_until, pack_date
 from tallybook.functions.quantities import grams, units
 from tallybook.functions.text import greatest_text
 from tallybook.operators.position import IN_VAULT
-from tallybook.scale.joins import lookup
+from tallybook.scale.joins import likely_listed, lookup
 from tallybook.scale.sorting import sort_evenly
 from tallybook.schemas import PUBLISHED
 from tallybook.sources.tables import conform
@@ -63,7 +63,7 @@ def product_age(details: DataFrame, report_date: date) -> DataFrame:
 def tier_items(report: DataFrame, product_map: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
     """Each stock report row, of any status, once per map row and tier that lists its SKU."""
     products = tier_skus(product_map, tiers).withColumnRenamed("gtin", "productgtin")
-    return lookup(report, products, SKU, how="inner")
+    return lookup(likely_listed(report, products, SKU), products, SKU, how="inner")
 
 
 def tier_details(report: DataFrame, product_map: DataFrame, tier: str, report_date: date) -> DataFrame:
@@ -82,9 +82,11 @@ def tier_totals(report: DataFrame, product_map: DataFrame, tiers: Sequence[str]
     the summaries publish, count it once for each of the SKU's ``map_rows``.
     """
     scopes = sorted({tier == BULK for tier in tiers})
+    skus = tier_skus(product_map, tiers).withColumn("any_status", F.col("tier") == BULK)
     stock = (
         report.withColumn("any_status", F.explode(F.lit(scopes)))
         .where(F.col("any_status") | (F.col("product_status") == IN_VAULT))
+        .transform(likely_listed, skus, SKU, "any_status")
         .groupBy(SKU, "any_status")
         .agg(
             *map(greatest_text, ("product_description", "stage", "unit_name")),
@@ -93,11 +95,7 @@ def tier_totals(report: DataFrame, product_map: DataFrame, tiers: Sequence[str]
         )
     )
     # Both sides are grouped by the keys that they are joined on, so neither is shuffled again.
-    listed = (
-        tier_skus(product_map, tiers)
-        .groupBy(SKU, (F.col("tier") == BULK).alias("any_status"))
-        .agg(*[F.count_if(F.col("tier") == tier).alias(tier) for tier in tiers])
-    )
+    listed = skus.groupBy(SKU, "any_status").agg(*[F.count_if(F.col("tier") == tier).alias(tier) for tier in tiers])
     reported = {
         "quantity_unit": units(F.col("actual_units") * F.col("map_rows")),
         "net_weight": grams(F.col("actual_net") * F.col("map_rows")),

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tallybook.functions.columns import quoted
 from tallybook.functions.quantities import grams, total
 from tallybook.operators import demand, orders, position, supplies, tiers
-from tallybook.operators.ledger import SUPPLY, move_totals
+from tallybook.operators.ledger import STOCK, SUPPLY, Ledger, move_totals
 from tallybook.schemas import INPUTS, PUBLISHED
 from tallybook.session import concurrently, materialized
 from tallybook.sources.folders import Folder
@@ -85,9 +85,15 @@ def _publish_summaries(publisher: _Publisher, report: DataFrame, product_map: Da
             publisher.many({f"{tier}_summary": partial(tiers.summary_of, totals, tier) for tier in tiers.TIERS})
 
 
+def _publish_totals(sources: Sources, publisher: _Publisher, log: DataFrame, ledger: Ledger) -> DataFrame:
+    """Publish a ledger's movement totals. They are to be joined by hash, which spares sorting the wide log rows."""
+    build = partial(move_totals, sources[ledger.moves], log, ledger, in_bulk=True)
+    return publisher.one(f"{ledger.name}_move_totals", build).hint("shuffle_hash")
+
+
 def _publish_stock(sources: Sources, publisher: _Publisher, report_date: date, summaries_only: bool = False) -> None:
     log, product_map = sources.with_site_columns("stock_log"), sources["product_map"]
-    totals = publisher.one("stock_move_totals", lambda: move_totals(sources["stock_moves"], log))
+    totals = _publish_totals(sources, publisher, log, STOCK)
     live = publisher.one("stock_position", lambda: position.live_stock(log, totals, report_date))
     report = position.stock_report(live)
     lists = {"stock_report": lambda: report, "stock_errors": partial(position.stock_errors, live)}
@@ -99,7 +105,7 @@ def _publish_stock(sources: Sources, publisher: _Publisher, report_date: date, s
 
 def _publish_supply(sources: Sources, publisher: _Publisher) -> None:
     log = sources.with_site_columns("supply_log")
-    totals = publisher.one("supply_move_totals", lambda: move_totals(sources["supply_moves"], log, SUPPLY))
+    totals = _publish_totals(sources, publisher, log, SUPPLY)
     live = publisher.one("supply_position", lambda: position.live_supplies(log, totals))
     publisher.many(
         {

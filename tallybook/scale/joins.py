@@ -15,6 +15,8 @@ SALTS_PER_PARTITION = 4
 SAMPLES_PER_TASK = 400
 # ``crowded_keys`` lists classes of keys, and so at most this many, whatever the size of the data.
 KEY_CLASSES = 65_536
+# ``likely_listed`` marks keys in at most this many words of 64 bits, whatever the size of the data.
+BITMAP_WORDS = 262_144
 
 
 def lookup(
@@ -45,6 +47,19 @@ def lookup(
     return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*others)
 
 
+def likely_listed(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """All ``rows`` whose keys ``table`` lists, and few others, so that a join need not shuffle the rest.
+
+    It goes by a bitmap of hashes, which has a fixed upper size. Each million listed keys let about 6% of the
+    other rows pass.
+    """
+    kinds = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST({key} AS {kinds[key]})' for key in keys)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = table.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "semi")
+
+
 def _hashes_to(key: str, hashes: Iterable[int]) -> str:
     """A condition that lists keys by their hashes, which serves for null and for any type."""
     return f"xxhash64({key}) IN ({', '.join(f'{hashed}L' for hashed in hashes)})"
@@ -86,6 +101,22 @@ class HotKeys:
         copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return lookup(dealt, copied, self.key, "_salt", how=how).drop("_salt")
 
+    def join_apart(self, rows: DataFrame, table: DataFrame) -> list[DataFrame]:
+        """An inner join in parts that share no key, each to be grouped by it. ``table`` must have few rows per key.
+
+        Rows of hot keys are not shuffled: their partners, few like the listed keys, come to them. The others are
+        shuffled once, without a sort, and can be grouped where they were joined.
+        """
+        if len(self.salts) >= MAX_SALTED_KEYS:
+            return [self.lookup(rows, table.hint("shuffle_hash"), "inner")]
+        if not self.salts:
+            return [rows.join(table.hint("shuffle_hash"), self.key)]
+        is_hot = F.expr(_hashes_to(self.key, self.salts))
+        return [
+            rows.where(~is_hot).join(table.hint("shuffle_hash"), self.key),
+            rows.where(is_hot).join(F.broadcast(table.where(is_hot)), self.key),
+        ]
+
 
 def crowded_keys(table: DataFrame, key: str, limit: int) -> Column | None:
     """A filter for the keys on more than ``limit`` rows of a table, which a join to it would multiply as often.

@@ -10,9 +10,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallybook.books import Books
+from tallybook.operators import tiers
 from tallybook.operators.ledger import MAX_JOINED_COUNTS, move_totals
 from tallybook.scale import joins
-from tallybook.scale.joins import HotKeys, crowded_keys, lookup
+from tallybook.scale.joins import HotKeys, crowded_keys, likely_listed, lookup
 from tallybook.scale.running import SLICE, Least, Nearest, Slicing, Sum, as_of
 from tallybook.scale.sizing import TASK_ROWS_SETTING
 from tallybook.scale.sorting import sort_evenly
@@ -129,6 +130,43 @@ def test_a_salted_lookup_is_exact_and_even_without_adaptive_execution(spark, how
     assert max(loads.values()) < 9000 / 10
 
 
+@pytest.mark.parametrize("most_keys", [1, joins.MAX_SALTED_KEYS], ids=["some busy items listed", "all listed"])
+def test_totals_in_bulk_are_the_same(strained_spark, monkeypatch, most_keys):
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", most_keys)
+    sizes = {"calm": (1, 2), "busy": (2, 20), "Busier": (1, 28), "many": (12, 20), "unknown": (0, 9), None: (1, 9)}
+    counts = [count(item, f"2025-01-{day + 1:02}") for item, (size, _) in sizes.items() for day in range(size)]
+    moves = [move(item, day, time=f"2025-01-{day + 1:02}") for item, (_, size) in sizes.items() for day in range(size)]
+    inputs = table(strained_spark, "stock_moves", *moves), table(strained_spark, "stock_log", *counts)
+    totals = bag(move_totals(*inputs, in_bulk=True))
+    assert len(totals) == 4
+    assert totals == bag(move_totals(*inputs))
+
+
+def test_totals_in_bulk_shuffle_each_input_once(strained_spark, capsys):
+    inputs = table(strained_spark, "stock_moves", move("a", 1)), table(strained_spark, "stock_log", count("a"))
+    move_totals(*inputs, in_bulk=True).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_all_listed_keys_and_few_others_are_likely_listed(spark):
+    listed = spark.range(-500, 500).selectExpr("int(id * 10) AS id")
+    passed = {row.id for row in likely_listed(spark.range(-5000, 5000), listed, "id").collect()}
+    assert passed >= set(range(-5000, 5000, 10))
+    assert len(passed) < 1010
+
+
+def test_stock_of_other_tiers_is_left_out_before_the_shuffle(strained_spark, capsys):
+    report = strained_spark.range(100).toDF(tiers.SKU)
+    product_map = table(strained_spark, "product_map", {"gtin": "01", "cansku_bulk": 1, "cansku_labelled": 2})
+    items = tiers.tier_items(report, product_map, [tiers.BULK])
+    items.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning") < plan.find("LeftSemi") < plan.index("Range")
+    assert bag(items) == {(1, "01", "bulk"): 1}
+
+
 def test_only_keys_over_the_limit_are_crowded(spark):
     rows = skewed(spark, 3000)
     crowded = crowded_keys(rows, "key", limit=5)
